@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playtally import schemas
 from playtally.functions.draws import DEFAULT_SEED
-from playtally.functions.numeric import or_zero, round_half_even
+from playtally.functions.numeric import round_half_even
 from playtally.models import kmeans
 from playtally.models.blocks import packed
 from playtally.models.features import BEHAVIOUR_FEATURES, behaviour_features
@@ -170,7 +170,7 @@ def segment_migration(events: DataFrame, model: SegmentModel, k: int = SEGMENTS)
     one_month = F.expr("INTERVAL 1 MONTH")
 
     history = Window.partitionBy("player_id").orderBy("month")
-    monthly = tallies.merge_tallies(tallies.event_tallies(events, month), "month")
+    monthly = tallies.tally_events(events, month)
     so_far = tallies.accumulate_tallies(monthly.where(F.col("month") <= last), history)
     # A snapshot holds until the player's next month with events.
     holds_until = F.coalesce(F.add_months(F.lead("month").over(history), -1), last)

@@ -4,7 +4,6 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from playtally import schemas
 from playtally.functions.numeric import round_half_away
@@ -30,7 +29,7 @@ def fact_sessions(events: DataFrame, players: DataFrame, games: DataFrame) -> Da
     return (
         surrogate_keys(rows, LOG_ORDER, "session_key")
         .withColumns({"date": date, "hour": F.hour("event_ts"), **calendar_parts(date)})
-        .select(StructType.fromDDL(schemas.WAREHOUSE["fact_sessions"]).names)
+        .select(schemas.column_names(schemas.WAREHOUSE["fact_sessions"]))
     )
 
 
@@ -57,7 +56,7 @@ def dim_date(fact: DataFrame) -> DataFrame:
         fact.agg(F.sequence(F.min("date"), F.max("date")).alias("span"))
         .select(F.explode("span").alias("date"))
         .withColumns(calendar_parts("date"))
-        .select(StructType.fromDDL(schemas.WAREHOUSE["dim_date"]).names)
+        .select(schemas.column_names(schemas.WAREHOUSE["dim_date"]))
     )
 
 

@@ -15,8 +15,13 @@ NOT_RATED = "Not Rated"
 
 def dim_games(catalog: DataFrame, store: DataFrame) -> DataFrame:
     """One row per catalog game and matching store app, keyed 1..N by game id, then app id."""
-    games = conform_games(join_catalogs(catalog, store))
-    return surrogate_keys(games, ["game_id", "app_id"], "game_key").drop("game_id", "app_id")
+    games = described_games(catalog, store).withColumnRenamed("game_key", "ids")
+    return surrogate_keys(games, ["ids"], "game_key").drop("ids")
+
+
+def described_games(catalog: DataFrame, store: DataFrame) -> DataFrame:
+    """The dimension before numbering: ``game_key`` is the pair of ids, which sorts the same way."""
+    return conform_games(join_catalogs(catalog, store))
 
 
 def join_catalogs(catalog: DataFrame, store: DataFrame) -> DataFrame:
@@ -41,8 +46,7 @@ def conform_games(joined: DataFrame) -> DataFrame:
     genre = text("genres", UNKNOWN)
     positive, negative = truncated("positive_reviews"), truncated("negative_reviews")
     return joined.select(
-        "game_id",
-        "app_id",
+        F.struct("game_id", "app_id").alias("game_key"),
         F.col("name").alias("game_name"),
         genre.alias("genre"),
         text("platforms", UNKNOWN).alias("platform_tags"),

@@ -20,24 +20,25 @@ def peak_concurrency(sessions: DataFrame, slot: timedelta = timedelta(minutes=10
     """
     # However short a session is, it is open at its own start.
     minutes = F.greatest("duration_mins", F.lit(timedelta(microseconds=1) / timedelta(minutes=1)))
-    changes = F.expr("stack(2, event_ts, 1, ends_at, -1) AS (instant, change)")
+    edges = F.expr("stack(2, event_ts, true, ends_at, false) AS (instant, opens)")
     instants = (
         sessions.where("duration_mins > 0")
         .withColumn("ends_at", add_minutes(F.col("event_ts"), minutes))
-        .select("region", changes)
+        .select("region", edges)
         .groupBy("region", "instant")
-        .agg(F.sum("change").alias("change"), F.expr("count_if(change > 0)").alias("starts"))
-    )
-    levels = running_total(
-        instants, F.col("change"), ["instant"], ["region"], time_slot(F.col("instant"), slot)
+        .agg(F.expr("count_if(opens) AS starts"), F.expr("count_if(NOT opens) AS ends"))
     )
+    slices = time_slot(F.col("instant"), slot)
     return (
-        levels.where("starts > 0")
-        .groupBy("region", F.col("instant").cast("date").alias("date"))
+        running_total(instants, F.expr("starts - ends"), ["instant"], ["region"], slices)
+        .where("starts > 0")
+        .groupBy("region", F.col("instant").cast("date").alias("date"), "running")
+        .agg(F.sum("starts").alias("starts"), F.min("instant").alias("first_reached"))
+        .groupBy("region", "date")
         .agg(
             F.sum("starts").alias("sessions_started"),
             F.max("running").alias("peak_sessions"),
-            F.min_by("instant", F.struct(-F.col("running"), "instant")).alias("peak_at"),
+            F.max_by("first_reached", "running").alias("peak_at"),
         )
     )
 

@@ -1,18 +1,20 @@
 """The player dimension, built from tallies that can be merged in any order.
 
-Every event is turned into a tally of itself, and tallies combine by sum, minimum or maximum. One
-definition therefore serves the full rebuild, incremental loads, monthly snapshots and streams.
-Sessions, purchases and quits are tallied together, so the log is read once and needs no join, and
-a hot account is combined on the map side like any other.
+A tally is a sum, minimum or maximum over a player's events, so tallies of different parts of the
+log combine by the same function. One definition therefore serves the full rebuild, incremental
+loads, monthly snapshots and streams. Sessions, purchases and quits are tallied in one aggregate
+rather than joined, and a hot account is combined on the map side like any other.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from playtally.functions.numeric import nan_to_null, or_zero, round_half_even
+from playtally import schemas
+from playtally.functions.numeric import or_zero, round_half_even
 from playtally.functions.times import whole_days_between
 from playtally.operators.events import (
     LOG_ORDER,
@@ -20,110 +22,93 @@ from playtally.operators.events import (
     QUIT_GAME,
     SESSION_START,
     filter_events,
-    is_event,
     signed_in,
 )
 from playtally.operators.ordering import surrogate_keys
 
-PROFILE_COLUMNS = (
-    "player_id",
-    "total_sessions",
-    "total_playtime_mins",
-    "avg_session_mins",
-    "first_seen",
-    "last_seen",
-    "favorite_game",
-    "favorite_platform",
-    "region",
-    "player_type",
-    "total_purchases",
-    "total_spent_usd",
-    "is_churned",
-    "total_playtime_hrs",
-    "days_active",
-)
 
-# How two tallies of a player combine.
-_MERGE: dict[str, Callable[[Column | str], Column]] = {
-    "total_sessions": F.sum,
-    "timed_sessions": F.sum,
-    "total_playtime_mins": F.sum,
-    "first_seen": F.min,
-    "last_seen": F.max,
-    "first_session": F.min,
-    "first_region": F.min,
-    "first_type": F.min,
-    "latest_game": F.max,
-    "total_purchases": F.sum,
-    "total_spent_usd": F.sum,
-    "first_quit": F.min,
-    "last_quit": F.max,
-}
+class Tally(NamedTuple):
+    """An aggregate function, the SQL value that one event gives it, and the type of the result."""
 
+    merge: str
+    value: str
+    data_type: str
 
-def event_tallies(events: DataFrame, *keep: Column | str) -> DataFrame:
-    """One tally per session, purchase or quit of a signed-in player, with the ``keep`` columns."""
-    by_type = {
-        SESSION_START: {**session_rollup(), **first_attributes()},
-        PURCHASE: purchase_rollup(),
-        QUIT_GAME: quit_rollup(),
-    }
-    tallies = []
-    for event_type, values in by_type.items():
-        applies = is_event(event_type)
-        tallies += [F.when(applies, value).alias(name) for name, value in values.items()]
-    return signed_in(filter_events(events, *by_type)).select("player_id", *keep, *tallies)
 
+def _placed(merge: str, column: str) -> Tally:
+    """The first (``min``) or latest (``max``) non-null value, behind its place in the log."""
+    value = f"IF({column} IS NOT NULL, struct(event_ts, event_seq, {column} AS value), NULL)"
+    return Tally(merge, value, "struct<event_ts: timestamp_ntz, event_seq: bigint, value: string>")
 
-def session_rollup() -> dict[str, Column]:
-    """What a session adds to its player's counts, playtime and span."""
-    minutes = nan_to_null("session_duration_mins")
-    return {
-        "total_sessions": F.lit(1),
-        "timed_sessions": minutes.isNotNull().cast("int"),
-        "total_playtime_mins": minutes,
-        "first_seen": F.col("event_ts"),
-        "last_seen": F.col("event_ts"),
-    }
 
+SESSION_ROLLUP = {
+    "total_sessions": Tally("sum", "1", "bigint"),
+    "timed_sessions": Tally("sum", "int(nanvl(session_duration_mins, NULL) IS NOT NULL)", "bigint"),
+    "total_playtime_mins": Tally("sum", "nanvl(session_duration_mins, NULL)", "double"),
+    "first_seen": Tally("min", "event_ts", "timestamp_ntz"),
+    "last_seen": Tally("max", "event_ts", "timestamp_ntz"),
+}
+SESSION_ATTRIBUTES = {
+    "first_region": _placed("min", "region"),
+    "first_type": _placed("min", "player_type"),
+    "latest_game": _placed("max", "game"),
+}
+PURCHASE_ROLLUP = {
+    "total_purchases": Tally("sum", "1", "bigint"),
+    "total_spent_usd": Tally("sum", "nanvl(amount_usd, NULL)", "double"),
+}
+# Only a quit event makes a player churned; the client's own flag is unreliable.
+QUIT_ROLLUP = {
+    "first_quit": Tally("min", "event_ts", "timestamp_ntz"),
+    "last_quit": Tally("max", "event_ts", "timestamp_ntz"),
+}
+_TALLIES_BY_EVENT = {
+    SESSION_START: SESSION_ROLLUP | SESSION_ATTRIBUTES,
+    PURCHASE: PURCHASE_ROLLUP,
+    QUIT_GAME: QUIT_ROLLUP,
+}
 
-def first_attributes() -> dict[str, Column]:
-    """A session's non-null attributes behind its place in the log, by which they are compared."""
 
-    def placed(name: str) -> Column:
-        return F.when(F.isnotnull(name), F.struct(*LOG_ORDER, name))
+def _tallies() -> Iterator[tuple[str, str, Tally]]:
+    for event_type, tallies in _TALLIES_BY_EVENT.items():
+        for name, tally in tallies.items():
+            yield event_type, name, tally
 
-    return {
-        "first_session": F.struct(*LOG_ORDER),
-        "first_region": placed("region"),
-        "first_type": placed("player_type"),
-        "latest_game": placed("game"),
-    }
 
+TALLY_SCHEMA = "player_id string, " + ", ".join(f"{n} {t.data_type}" for _, n, t in _tallies())
 
-def purchase_rollup() -> dict[str, Column]:
-    """What a purchase adds. Refunds count with their negative amount."""
-    return {"total_purchases": F.lit(1), "total_spent_usd": nan_to_null("amount_usd")}
+# The attributes of which the dimension names each player's favourite.
+FAVORITES = ("game", "platform")
+CHOICE_SCHEMA = """
+    player_id string, attribute string, choice string, sessions bigint,
+    first_session struct<event_ts: timestamp_ntz, event_seq: bigint>"""
 
 
-def quit_rollup() -> dict[str, Column]:
-    """What a quit adds. It alone makes a player churned; the client's own flag is unreliable."""
-    return {"first_quit": F.col("event_ts"), "last_quit": F.col("event_ts")}
+def tally_events(events: DataFrame, *by: Column | str) -> DataFrame:
+    """The tallies of everyone who played, bought or quit, per player and ``by``. Streams too."""
+    tallies = [
+        F.expr(f"{tally.merge}(IF(event_type = '{event_type}', {tally.value}, NULL)) AS {name}")
+        for event_type, name, tally in _tallies()
+    ]
+    counted = signed_in(filter_events(events, *_TALLIES_BY_EVENT))
+    return counted.groupBy("player_id", *by).agg(*tallies)
 
 
-def merge_tallies(tallies: DataFrame, *by: str) -> DataFrame:
-    """Combine tallies into one per player and ``by``. Works on streams too."""
-    merged = [merge(name).alias(name) for name, merge in _MERGE.items()]
-    return tallies.groupBy("player_id", *by).agg(*merged)
+def merge_tallies(tallies: DataFrame) -> DataFrame:
+    """Combine several tallies of each player into one."""
+    merged = [F.expr(f"{tally.merge}({name}) AS {name}") for _, name, tally in _tallies()]
+    return tallies.groupBy("player_id").agg(*merged)
 
 
 def accumulate_tallies(tallies: DataFrame, history: WindowSpec) -> DataFrame:
     """Replace each tally by the combination of all those in its window."""
-    return tallies.withColumns({name: merge(name).over(history) for name, merge in _MERGE.items()})
+    return tallies.withColumns(
+        {name: F.expr(f"{tally.merge}({name})").over(history) for _, name, tally in _tallies()}
+    )
 
 
 def player_measures(tallies: DataFrame) -> DataFrame:
-    """Finish merged tallies: fill zeros, round, and add the derived columns."""
+    """Finish tallies: fill zeros, round, and add the derived columns."""
     minutes = or_zero("total_playtime_mins")
     return tallies.withColumns(
         {
@@ -132,9 +117,9 @@ def player_measures(tallies: DataFrame) -> DataFrame:
             "avg_session_mins": round_half_even(F.try_divide(minutes, "timed_sessions"), 1),
             "total_playtime_hrs": round_half_even(minutes / 60, 1),
             "days_active": activity_span(F.col("first_seen"), F.col("last_seen")),
-            "region": F.col("first_region.region"),
-            "player_type": F.col("first_type.player_type"),
-            "last_game": F.col("latest_game.game"),
+            "region": F.col("first_region.value"),
+            "player_type": F.col("first_type.value"),
+            "last_game": F.col("latest_game.value"),
             "total_purchases": or_zero("total_purchases"),
             "total_spent_usd": round_half_even(or_zero("total_spent_usd"), 2),
             "is_churned": F.isnotnull("first_quit"),
@@ -153,46 +138,53 @@ def has_played(tallies: DataFrame) -> DataFrame:
 
 
 def player_totals(events: DataFrame) -> DataFrame:
-    """All measures of every player with a session. One shuffle: no favourites and no keys."""
-    return player_measures(has_played(merge_tallies(event_tallies(events))))
-
-
-def habit_tallies(events: DataFrame) -> DataFrame:
-    """Tallies per player, game and platform: all that the dimension needs to know of a log."""
-    return merge_tallies(event_tallies(events, "game", "platform"), "game", "platform")
-
+    """All measures of every player with a session, in one shuffle: no favourites and no keys."""
+    return player_measures(has_played(tally_events(events)))
+
+
+def session_choices(events: DataFrame, *attributes: str) -> DataFrame:
+    """One row per session and attribute, such as ``game``, with its non-null ``choice``."""
+    pairs = ", ".join(f"'{name}', {name}" for name in attributes)
+    return (
+        signed_in(filter_events(events, SESSION_START))
+        .selectExpr(
+            "player_id",
+            f"stack({len(attributes)}, {pairs}) AS (attribute, choice)",
+            "1L AS sessions",
+            f"struct({', '.join(LOG_ORDER)}) AS first_session",
+        )
+        .where("choice IS NOT NULL")
+    )
 
-def player_favorites(habits: DataFrame) -> DataFrame:
-    """Merge habit tallies per player, adding the most played game and platform.
 
-    Nulls are no candidates, and a tie goes to the value seen first.
-    """
+def merge_choices(choices: DataFrame) -> DataFrame:
+    """How often, and since when, each player has made each choice."""
+    return choices.groupBy("player_id", "attribute", "choice").agg(
+        F.sum("sessions").alias("sessions"), F.min("first_session").alias("first_session")
+    )
 
-    def favorite(name: str) -> Column:
-        claim = F.struct(-F.col("total_sessions"), "first_session", name)
-        eligible = F.expr(f"{name} IS NOT NULL AND total_sessions > 0")
-        return F.min(F.when(eligible, claim))[name].alias(f"favorite_{name}")
 
-    per_choice = habits.groupingSets(
-        [["player_id", "game"], ["player_id", "platform"]], "player_id", "game", "platform"
-    ).agg(
-        (F.grouping("game") == 1).alias("per_platform"),
-        *[merge(name).alias(name) for name, merge in _MERGE.items()],
-    )
-    # Each of the two grouping sets covers all events, so the totals come from one of them.
-    once = F.col("per_platform")
-    totals = [merge(F.when(once, F.col(name))).alias(name) for name, merge in _MERGE.items()]
-    return per_choice.groupBy("player_id").agg(favorite("game"), favorite("platform"), *totals)
+def player_favorites(merged_choices: DataFrame, *attributes: str) -> DataFrame:
+    """Each player's most frequent choice per attribute; a tie goes to the one made first."""
+    claim = "struct(-sessions, first_session, choice)"
+    favorites = [
+        F.expr(f"min(IF(attribute = '{name}', {claim}, NULL)).choice AS favorite_{name}")
+        for name in attributes
+    ]
+    return merged_choices.groupBy("player_id").agg(*favorites)
 
 
-def player_profiles(habits: DataFrame) -> DataFrame:
-    """The dimension's rows, without keys, from habit tallies."""
-    return player_measures(has_played(player_favorites(habits))).select(*PROFILE_COLUMNS)
+def with_favorites(players: DataFrame, events: DataFrame, *attributes: str) -> DataFrame:
+    """Add ``favorite_<attribute>`` columns, null for a player who never sent the attribute."""
+    favorites = player_favorites(merge_choices(session_choices(events, *attributes)), *attributes)
+    return players.join(favorites, "player_id", "left")
 
 
 def dim_players(events: DataFrame) -> DataFrame:
     """One row per player with a session, keyed 1..N by player id."""
-    return surrogate_keys(player_profiles(habit_tallies(events)), ["player_id"], "player_key")
+    key, *columns = schemas.column_names(schemas.WAREHOUSE["dim_players"])
+    players = with_favorites(player_totals(events), events, *FAVORITES)
+    return surrogate_keys(players.select(columns), ["player_id"], key)
 
 
 def player_keys(events: DataFrame) -> DataFrame:

@@ -15,32 +15,37 @@ from playtally.functions.times import timestamp_literal
 from playtally.operators import facts, players
 from playtally.operators.events import sessions, signed_in
 from playtally.operators.ordering import surrogate_keys
-from playtally.sources.batch_tables import DatedTable, KeyedTable, LoadLedger
+from playtally.session import cached, run_together
+from playtally.sources.batch_tables import AppendTable, DatedTable, KeyedTable, LoadLedger
 
 _FACT = """
     event_seq bigint, player_id string, player_key bigint, game_key bigint, event_ts timestamp_ntz,
     date date, platform string, region string, player_type string, duration_mins double"""
 
-_HABITS = """
-    player_id string, game string, platform string, total_sessions bigint, timed_sessions bigint,
-    total_playtime_mins double, first_seen timestamp_ntz, last_seen timestamp_ntz,
-    first_session struct<event_ts: timestamp_ntz, event_seq: bigint>,
-    first_region struct<event_ts: timestamp_ntz, event_seq: bigint, region: string>,
-    first_type struct<event_ts: timestamp_ntz, event_seq: bigint, player_type: string>,
-    latest_game struct<event_ts: timestamp_ntz, event_seq: bigint, game: string>,
-    total_purchases bigint, total_spent_usd double, first_quit timestamp_ntz,
-    last_quit timestamp_ntz"""
+
+class PlayerKeys:
+    """Gives every player a key with their first session, and never changes it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = AppendTable(spark, path, "player_id string, player_key bigint")
+
+    def extend(self, batch_id: int, events: DataFrame) -> DataFrame:
+        """Hand the next free keys to a batch's new players, and return everyone's."""
+        known = self._table.read(before=batch_id)
+        seen = signed_in(sessions(events)).select("player_id").distinct()
+        new = surrogate_keys(seen.join(known, "player_id", "left_anti"), ["player_id"], "place")
+        highest = or_zero(known.agg(F.max("player_key")).scalar())
+        self._table.append(batch_id, new.withColumn("player_key", highest + F.col("place")))
+        return self._table.read(before=batch_id + 1)
 
 
 class SessionFactLoader:
-    """A session fact with each ``event_seq`` once, and player keys that never change."""
+    """A session fact that holds each ``event_seq`` once, with stable player keys."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.ledger = LoadLedger(spark, f"{path}/loaded")
+        self._keys = PlayerKeys(spark, f"{path}/player_keys")
         self._fact = DatedTable(spark, f"{path}/fact_sessions", _FACT, ["event_seq"])
-        self._keys = KeyedTable(
-            spark, f"{path}/player_keys", "player_id string, player_key bigint", ["player_id"]
-        )
 
     def load(self, batch_id: int, events: DataFrame, games: DataFrame) -> bool:
         """Merge a batch's sessions into the fact. Returns False if the batch was loaded before."""
@@ -51,25 +56,26 @@ class SessionFactLoader:
         return self._fact.read()
 
     def _merge(self, batch_id: int, events: DataFrame, games: DataFrame) -> None:
-        rows = sessions(events)
-        seen = signed_in(rows).select("player_id").distinct()
-        known = self._keys.read(before=batch_id)
-        newcomers = key_newcomers(seen, known)
-        self._keys.upsert(batch_id, newcomers)
-        rows = facts.lookup_player_key(rows, known.unionByName(newcomers))
-        self._fact.append_new(batch_id, facts.lookup_game_key(rows, games))
+        own = [name for name in self._fact.columns if name not in ("player_key", "game_key")]
+        rows = facts.lookup_game_key(sessions(events).select("game", *own), games).drop("game")
+        rows = facts.lookup_player_key(rows, self._keys.extend(batch_id, events))
+        self._fact.append(batch_id, self._fact.new_rows(batch_id, rows))
 
 
 class PlayerDimensionLoader:
     """A player dimension equal to a rebuild from all loaded events, apart from its stable keys.
 
-    The stored tallies per player, game and platform let a late event change first values and
-    favourites, and keep purchases and quits that arrive before a player's first session.
+    The stored tallies and choices let a late event change first values and favourites, and keep
+    purchases and quits that arrive before a player's first session.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.ledger = LoadLedger(spark, f"{path}/loaded")
-        self._habits = KeyedTable(spark, f"{path}/habits", _HABITS, ["player_id", "game", "platform"])
+        self._keys = PlayerKeys(spark, f"{path}/player_keys")
+        self._tallies = KeyedTable(spark, f"{path}/tallies", players.TALLY_SCHEMA, ["player_id"])
+        self._choices = KeyedTable(
+            spark, f"{path}/choices", players.CHOICE_SCHEMA, ["player_id", "attribute", "choice"]
+        )
         self._players = KeyedTable(
             spark, f"{path}/dim_players", schemas.WAREHOUSE["dim_players"], ["player_id"]
         )
@@ -83,22 +89,24 @@ class PlayerDimensionLoader:
         return self._players.read()
 
     def _merge(self, batch_id: int, events: DataFrame) -> None:
-        arrived = players.event_tallies(events, "game", "platform")
-        self._habits.accumulate(
-            batch_id, arrived, lambda tallies: players.merge_tallies(tallies, "game", "platform")
-        )
-        habits = self._habits.read(batch_id + 1, matching=arrived.select("player_id"))
-        known = self._players.read(before=batch_id).select("player_id", "player_key")
-        seen = players.has_played(arrived).select("player_id").distinct()
-        keys = known.unionByName(key_newcomers(seen, known))
-        self._players.upsert(batch_id, players.player_profiles(habits).join(keys, "player_id"))
-
-
-def key_newcomers(seen: DataFrame, known: DataFrame) -> DataFrame:
-    """Give the distinct players in ``seen`` that have no key yet the next free ones, by id."""
-    newcomers = surrogate_keys(seen.join(known, "player_id", "left_anti"), ["player_id"], "place")
-    highest = or_zero(known.agg(F.max("player_key")).scalar())
-    return newcomers.select("player_id", (highest + F.col("place")).alias("player_key"))
+        choices = players.session_choices(events, *players.FAVORITES)
+        with cached(players.tally_events(events)) as tallies:
+            keys, _, _ = run_together(
+                events.sparkSession,
+                lambda: self._keys.extend(batch_id, events),
+                lambda: self._tallies.accumulate(batch_id, tallies, players.merge_tallies),
+                lambda: self._choices.accumulate(batch_id, choices, players.merge_choices),
+            )
+            profiles = self._profiles(batch_id, tallies.select("player_id"))
+            self._players.upsert(batch_id, profiles.join(keys, "player_id"))
+
+    def _profiles(self, batch_id: int, touched: DataFrame) -> DataFrame:
+        """The dimension rows of some players, from the state that a batch has left."""
+        tallies = self._tallies.read(batch_id + 1, matching=touched)
+        choices = self._choices.read(batch_id + 1, matching=touched)
+        totals = players.player_measures(players.has_played(tallies))
+        favorites = players.player_favorites(choices, *players.FAVORITES)
+        return totals.join(favorites, "player_id", "left")
 
 
 def arrival_cutoffs(events: DataFrame, count: int) -> list[datetime]:

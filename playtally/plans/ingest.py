@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally import schemas
+from playtally.functions.text import empty_to_null
 from playtally.operators.events import order_events
 from playtally.operators.ordering import running_total
 from playtally.operators.summaries import stack
@@ -74,8 +75,12 @@ def export_polls(
 
 
 def export_event_log(events: DataFrame, path: str) -> None:
-    """Replace a folder of CSV files that, taken in name order, hold the log in time order."""
-    csv.export_csv(order_events(events), path)
+    """Replace a folder of CSV files that, taken in name order, hold the log in time order.
+
+    Empty text is written as missing, since few consumers of CSV can tell the two apart.
+    """
+    texts = {name: empty_to_null(name) for name, kind in events.dtypes if kind == "string"}
+    csv.export_csv(order_events(events.withColumns(texts)), path)
 
 
 def read_event_export(spark: SparkSession, path: str) -> DataFrame:

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators import engagement, intervals, sketches
 from playtally.operators.events import sessions
-from playtally.operators.games import games_by_title
+from playtally.operators.games import described_games, games_by_title
 from playtally.plans.activity_sketches import ActivitySketches
-from playtally.queries.warehouse import dim_games
-from playtally.sources.inputs import scan_events
+from playtally.sources.inputs import read_catalogs, scan_events
 from playtally.sources.scratch import scratch_path
 
 
@@ -23,9 +22,9 @@ def rolling_dau(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog games ranked by distinct players, with sessions and hours."""
-    described = ("game_name", "primary_genre", "catalog_rating")
-    games = games_by_title(dim_games(spark, data_dir), *described)
-    return engagement.game_engagement(sessions(scan_events(spark, data_dir)), games)
+    games = described_games(*read_catalogs(spark, data_dir))
+    titles = games_by_title(games, "game_name", "primary_genre", "catalog_rating")
+    return engagement.game_engagement(sessions(scan_events(spark, data_dir)), titles)
 
 
 def player_type_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators import audience, portfolio, titles
 from playtally.operators.events import sessions
-from playtally.operators.players import habit_tallies, player_profiles
-from playtally.queries.warehouse import dim_games
-from playtally.sources.inputs import read_input, scan_events
+from playtally.operators.games import described_games
+from playtally.operators.players import player_totals, with_favorites
+from playtally.sources.inputs import read_catalogs, read_input, scan_events
 
 
 def genre_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,8 +17,9 @@ def genre_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's reviews and price beside the behaviour of those who play it most."""
-    players = player_profiles(habit_tallies(scan_events(spark, data_dir)))
-    return portfolio.game_scorecard(players, dim_games(spark, data_dir))
+    events = scan_events(spark, data_dir)
+    players = with_favorites(player_totals(events), events, "game")
+    return portfolio.game_scorecard(players, described_games(*read_catalogs(spark, data_dir)))
 
 
 def top_games_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,11 +35,8 @@ def game_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The played titles that the game report loses, with their volume and likely cause."""
-    return titles.unmatched_titles(
-        sessions(scan_events(spark, data_dir)),
-        read_input(spark, data_dir, "game_catalog"),
-        read_input(spark, data_dir, "store_stats"),
-    )
+    played = sessions(scan_events(spark, data_dir))
+    return titles.unmatched_titles(played, *read_catalogs(spark, data_dir))
 
 
 def title_match_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from playtally.operators import facts, games, players
 from playtally.operators.events import sessions
 from playtally.plans.warehouse import build_warehouse, run_warehouse
 from playtally.session import run_together
-from playtally.sources.inputs import read_input, scan_events
+from playtally.sources.inputs import read_catalogs, scan_events
 from playtally.sources.scratch import scratch_path
 
 MONTHLY_PLAY_BY_GENRE = """
@@ -25,8 +25,7 @@ MONTHLY_PLAY_BY_GENRE = """
 
 def dim_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The game dimension: the catalog with store statistics, defaults and review sentiment."""
-    catalog = read_input(spark, data_dir, "game_catalog")
-    return games.dim_games(catalog, read_input(spark, data_dir, "store_stats"))
+    return games.dim_games(*read_catalogs(spark, data_dir))
 
 
 def dim_players(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Declared schemas of the raw inputs, the warehouse and the result tables, by table name."""
 
+from pyspark.sql.types import StructType
+
 INPUTS = {
     "player_events": """
         event_seq bigint, player_id string, event_type string, game string, platform string,
@@ -100,3 +102,8 @@ FIGURES = {
         coefficient_text string, direction string, pct_of_max int""",
     "ab_test_card": RESULTS["ab_test_results"],
 }
+
+
+def column_names(schema: str) -> list[str]:
+    """The columns of a schema, in order."""
+    return StructType.fromDDL(schema).names

@@ -1,20 +1,23 @@
 """Plain Parquet tables that are loaded in numbered batches, where repeating a batch is harmless.
 
-A batch reads only what earlier batches wrote and overwrites only its own folders. After a stop at
-any point it can therefore simply run again, even if it writes to several tables. Each table must
-have a single writer.
+A batch reads only what earlier batches wrote and overwrites only its own ``batch=<n>`` partitions.
+After a stop at any point it can therefore simply run again, even if it writes to several tables.
+Each table must have a single writer.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from playtally.schemas import column_names
 from playtally.session import small_table
 from playtally.sources import files
 
+# Every this many batches, a keyed table is written whole. Stored tables depend on the value.
+SNAPSHOT_EVERY = 16
+
 
 @dataclass(frozen=True)
 class _Table:
@@ -24,101 +27,97 @@ class _Table:
 
     @property
     def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+        return column_names(self.schema)
+
+    def _partition_values(self, column: str) -> list[str]:
+        names = (name.partition("=") for name in files.list_names(self.spark, self.path))
+        return [value for prefix, _, value in names if prefix == column]
+
+    def _complete_batches(self, before: int | None) -> Iterable[int]:
+        """The completely written batches, newest first."""
+        for batch_id in sorted(map(int, self._partition_values("batch")), reverse=True):
+            in_time = before is None or batch_id < before
+            if in_time and files.is_complete(self.spark, f"{self.path}/batch={batch_id}"):
+                yield batch_id
 
-    def _scan(self, folders: Sequence[str], bookkeeping: str) -> DataFrame:
-        schema = f"{self.schema}, {bookkeeping}"
+    def _scan(self, column: str, values: Iterable, extra: str = "batch bigint") -> DataFrame:
+        schema = f"{self.schema}, {extra}"
+        folders = [f"{self.path}/{column}={value}" for value in values]
         if not folders:
             return small_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
-
-    def _partitions(self, column: str) -> list[str]:
-        names = files.list_names(self.spark, self.path)
-        return [name for name in names if name.startswith(f"{column}=")]
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
 
 @dataclass(frozen=True)
 class AppendTable(_Table):
-    """Rows are only ever added, in one folder per batch."""
+    """Rows are only ever added."""
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch's rows."""
         rows.select(self.columns).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
-    def read(self) -> DataFrame:
-        """The rows of all completely written batches."""
-        folders = self._partitions("batch")
-        complete = [name for name in folders if files.is_complete(self.spark, f"{self.path}/{name}")]
-        return self._scan(complete, "batch bigint").select(self.columns)
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is, or as it was ``before`` a batch."""
+        return self._scan("batch", self._complete_batches(before)).select(self.columns)
 
 
 @dataclass(frozen=True)
 class DatedTable(_Table):
     """Holds each ``key`` once, partitioned by a ``date`` column that all its copies share.
 
-    A new row is checked against its own date only. So redeliveries are caught however late they
-    come, at a cost that does not grow with the table's history.
+    A row is checked against its own date only. So redeliveries are caught however late they come,
+    at a cost that does not grow with the table's history.
     """
 
     key: Sequence[str]
 
-    def append_new(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store the rows whose key is new, and return them. ``rows`` is read twice."""
+    def new_rows(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """The distinct rows whose key no earlier batch has stored."""
         rows = rows.select(self.columns)
-        dates = rows.selectExpr("concat('date=', date)").distinct()
-        touched = {folder for (folder,) in dates.collect()}
+        if dates := set(self._partition_values("date")):
+            dates &= {date for (date,) in rows.selectExpr("string(date)").distinct().collect()}
+        known = self._scan("date", sorted(dates)).where(F.col("batch") < batch_id)
+        return rows.distinct().join(known, list(self.key), "left_anti")
 
-        def stored() -> DataFrame:
-            return self._scan(sorted(touched.intersection(self._partitions("date"))), "batch bigint")
-
-        known = stored().where(F.col("batch") < batch_id)
+    def append(self, batch_id: int, new_rows: DataFrame) -> None:
+        """Store a batch's ``new_rows``, in few files per date."""
         (
-            rows.distinct()
-            .join(known, list(self.key), "left_anti")
-            .withColumn("batch", F.lit(batch_id))
+            new_rows.withColumn("batch", F.lit(batch_id))
             .hint("rebalance", "date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date", "batch")
             .parquet(self.path)
         )
-        return stored().where(F.col("batch") == batch_id).select(self.columns)
 
     def read(self) -> DataFrame:
         """All stored rows."""
-        return self._scan(self._partitions("date"), "batch bigint").select(self.columns)
+        return self._scan("date", self._partition_values("date")).select(self.columns)
 
 
 @dataclass(frozen=True)
 class KeyedTable(_Table):
     """The latest row per ``key``. A batch writes only the rows that it changes.
 
-    Every ``SNAPSHOT_EVERY``-th batch writes the whole table instead, which bounds what readers
-    must merge. Folders before the latest snapshot are never read again and can be expired.
+    The regular snapshots bound how much a reader must merge. Batches before the latest snapshot
+    are not read again, and may be expired once the batch after that snapshot is stored.
     """
 
-    SNAPSHOT_EVERY = 16
-
     key: Sequence[str]
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is, or as it was ``before`` a batch.
 
-        ``matching`` has some of the key's columns and narrows the result to its values.
+        ``matching`` has some of the key's columns, and narrows the result to its values.
         """
-        folders = self._live_folders(before)
-        rows = self._scan(folders, "deleted boolean, batch bigint")
-        if matching is not None:
+        batches = self._live_batches(before)
+        history = self._history(batches)
+        if matching is not None and batches:
             wanted = matching.distinct().toDF(*[f"_{name}" for name in matching.columns])
             same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in matching.columns]
-            rows = rows.join(wanted, same, "left_semi")
-        return self._current(rows, overlapping=len(folders) > 1)
-
-    def written_by(self, batch_id: int) -> DataFrame:
-        """The rows that a batch stored: those it changed or, for a snapshot, all."""
-        rows = self._scan([f"batch={batch_id}"], "deleted boolean, batch bigint")
-        return self._current(rows, overlapping=False)
+            history = history.join(wanted, same, "left_semi")
+        current = self._latest(history) if len(batches) > 1 else history
+        return current.where("NOT deleted").select(self.columns)
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Insert or update rows, which must have distinct keys."""
@@ -127,7 +126,7 @@ class KeyedTable(_Table):
     def accumulate(
         self, batch_id: int, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Fold rows into the stored ones with the same key; ``merge`` gives one row per key."""
+        """Fold rows into the stored ones of the same key; ``merge`` leaves one row per key."""
         stored = self.read(batch_id, matching=rows.select(*self.key))
         self.upsert(batch_id, merge(stored.unionByName(rows)))
 
@@ -145,30 +144,25 @@ class KeyedTable(_Table):
 
     def _write(self, batch_id: int, changes: DataFrame) -> None:
         changes = changes.select(*self.columns, "deleted")
-        if batch_id % self.SNAPSHOT_EVERY == 0 and (folders := self._live_folders(batch_id)):
-            history = self._scan(folders, "deleted boolean, batch bigint")
-            history = history.unionByName(changes.withColumn("batch", F.lit(batch_id)))
-            changes = self._current(history, overlapping=True).withColumn("deleted", F.lit(False))
+        if batch_id % SNAPSHOT_EVERY == 0 and (earlier := self._live_batches(batch_id)):
+            newest = changes.withColumn("batch", F.lit(batch_id))
+            changes = self._latest(self._history(earlier).unionByName(newest)).where("NOT deleted")
         changes.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
-    def _current(self, history: DataFrame, overlapping: bool) -> DataFrame:
-        if overlapping:
-            latest = F.max_by(F.struct(*self.columns, "deleted"), "batch")
-            history = history.groupBy(*self.key).agg(latest.alias("latest")).select("latest.*")
-        return history.where("NOT deleted").select(self.columns)
-
-    def _live_folders(self, before: int | None) -> list[str]:
-        """The complete batch folders, from the newest back to the latest snapshot."""
-        batch_ids = [int(name.partition("=")[2]) for name in self._partitions("batch")]
-        folders = []
-        for batch_id in sorted(batch_ids, reverse=True):
-            folder = f"batch={batch_id}"
-            in_time = before is None or batch_id < before
-            if in_time and files.is_complete(self.spark, f"{self.path}/{folder}"):
-                folders.append(folder)
-                if batch_id % self.SNAPSHOT_EVERY == 0:
-                    break
-        return folders
+    def _history(self, batches: list[int]) -> DataFrame:
+        return self._scan("batch", batches, "deleted boolean, batch bigint")
+
+    def _latest(self, history: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*self.columns, "deleted"), "batch")
+        return history.groupBy(*self.key).agg(latest.alias("latest")).select("latest.*")
+
+    def _live_batches(self, before: int | None) -> list[int]:
+        batches = []
+        for batch_id in self._complete_batches(before):
+            batches.append(batch_id)
+            if batch_id % SNAPSHOT_EVERY == 0:
+                break
+        return batches
 
 
 @dataclass(frozen=True)

@@ -17,14 +17,15 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WRITING = {**_DIALECT, "emptyValue": "", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+_WRITING = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 _READING = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+_UNUSED_TEXT = "\uffffnull"
 
 
 def export_csv(table: DataFrame, path: str) -> None:
     """Replace a folder of CSV files. Sorted rows stay sorted when files are taken in name order.
 
-    Null, NaN and empty text all become an empty field.
+    Null and NaN become an empty field, and empty text a pair of quotes.
     """
     without_nan(table).write.mode("overwrite").options(**_WRITING).csv(path)
 
@@ -32,11 +33,12 @@ def export_csv(table: DataFrame, path: str) -> None:
 def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read what ``export_csv`` wrote. A wrong header or a damaged record is an error."""
     files.require_complete(spark, path)
-    return spark.read.schema(schema).options(**_READING).csv(path)
+    # With another text standing for null, a pair of quotes reads back as empty text.
+    return spark.read.schema(schema).options(**_READING, nullValue=_UNUSED_TEXT).csv(path)
 
 
 def read_text_columns(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV from any producer as text columns named by its header."""
+    """Read CSV from any producer as text columns named by its header. Empty text is null."""
     return spark.read.options(**_READING).csv(path)
 
 

@@ -45,7 +45,7 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
             text = csv.read_text_columns(spark, path)
             if not set(text.columns) & set(StructType.fromDDL(schema).names):
                 raise UnreadableInput(f"{path} has no header that names a column of {name}")
-            return csv.bind_by_name(_as_log(text) if name == "player_events" else text, schema)
+            return _as_log(text) if name == "player_events" else csv.bind_by_name(text, schema)
     raise FileNotFoundError(f"no table named {name} in {folder}")
 
 
@@ -54,6 +54,11 @@ def scan_events(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "player_events")
 
 
+def read_catalogs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Read the game catalog and the store statistics, without any fallback."""
+    return read_input(spark, folder, "game_catalog"), read_input(spark, folder, "store_stats")
+
+
 def scan_with_fallback(
     spark: SparkSession, folder: str, name: str, fallback_folder: str | None = None
 ) -> CatalogRead:
@@ -83,10 +88,14 @@ def scan_with_fallback(
 
 
 def _as_log(text: DataFrame) -> DataFrame:
-    """Accept the clients' own layout too: its time is ``timestamp``, and file order breaks ties."""
+    """Type a CSV log, in which every event must have a time.
+
+    The clients' own layout is accepted too: its time is ``timestamp``, and file order breaks ties.
+    """
     if "event_ts" not in text.columns:
-        text = text.withColumn("event_ts", F.col("timestamp"))
-    stand_ins = {"event_seq": F.monotonically_increasing_id(), "received_at": F.col("event_ts")}
-    return text.withColumns(
-        {name: value.cast("string") for name, value in stand_ins.items() if name not in text.columns}
-    )
+        text = text.withColumnRenamed("timestamp", "event_ts")
+    events = csv.bind_by_name(text, schemas.INPUTS["player_events"])
+    if "event_seq" not in text.columns:
+        events = events.withColumn("event_seq", F.monotonically_increasing_id())
+    time = F.coalesce("event_ts", F.raise_error("the event log has a row without a readable time"))
+    return events.withColumns({"event_ts": time, "received_at": F.coalesce("received_at", time)})

@@ -1,8 +1,8 @@
 """Flattening the landed JSON replies of the game metadata and store statistics services.
 
-Every key is declared as a variant. That tells an absent key from an explicit null, and keeps one
-value of the wrong type from spoiling the rest of its reply. The flatteners keep all replies and
-give the bad ones a ``skip_reason``, so that skips can be reported.
+Numbers are declared as text and texts as variants, so that one value of the wrong type becomes null
+instead of spoiling its whole reply. The flatteners keep all replies and give the bad ones a
+``skip_reason``, so that skips can be reported.
 """
 
 from collections.abc import Callable
@@ -11,26 +11,16 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from playtally import schemas
 from playtally.functions.numeric import round_half_even
 from playtally.functions.text import if_matches
 from playtally.sources.inputs import read_input
 
-_METADATA_KEYS = (
-    "id",
-    "slug",
-    "name",
-    "released",
-    "rating",
-    "ratings_count",
-    "metacritic",
-    "playtime",
-    "genres",
-    "platforms",
-    "esrb_rating",
-)
+_METADATA_BODY = """
+    id string, slug variant, name variant, released variant, rating string, ratings_count string,
+    metacritic string, playtime string, genres array<struct<name: variant>>,
+    platforms array<struct<platform: struct<name: variant>>>, esrb_rating variant"""
 
 # The store's counters: our column and the service's key.
 _STORE_COUNTERS = {
@@ -43,7 +33,9 @@ _STORE_COUNTERS = {
     "positive_reviews": "positive",
     "negative_reviews": "negative",
 }
-_STORE_KEYS = ("name", "owners", *_STORE_COUNTERS.values(), "price")
+_STORE_BODY = "name variant, owners variant, price string, " + ", ".join(
+    f"{key} string" for key in _STORE_COUNTERS.values()
+)
 _NO_OWNERS = "0 .. 0"
 
 _NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
@@ -57,10 +49,10 @@ _STRICT_JSON = {
 def flatten_game_metadata(replies: DataFrame) -> DataFrame:
     """One catalog row per metadata reply, after its id, time, requested slug and skip reason."""
     body = F.col("json")
-    genres = _names(body["genres"], "$.name")
-    platforms = _names(body["platforms"], "$.platform.name")
+    genres = _unless_absent("genres", _joined(body["genres"]["name"]), "")
+    platforms = _unless_absent("platforms", _joined(body["platforms"]["platform"]["name"]), "")
     fault = F.when(genres.isNull(), "bad_genres").when(platforms.isNull(), "bad_platforms")
-    return _parse_bodies(replies, _METADATA_KEYS).select(
+    return _parse_bodies(replies, _METADATA_BODY).select(
         "response_id",
         "fetched_at",
         F.col("slug").alias("requested"),
@@ -85,20 +77,20 @@ def flatten_store_stats(replies: DataFrame) -> DataFrame:
     Defaults fill absent keys only; an explicit null stays null. Prices arrive in cents.
     """
     body = F.col("json")
-
-    def unless_absent(key: str, read: Callable[[Column], Column], default: Any) -> Column:
-        return F.when(body[key].isNull(), default).otherwise(read(body[key]))
-
-    cents = unless_absent("price", _number, 0.0)
-    return _parse_bodies(replies, _STORE_KEYS).select(
+    cents = _unless_absent("price", _number(body["price"]), 0.0)
+    counters = [
+        _unless_absent(key, _integer(body[key]), 0).alias(name)
+        for name, key in _STORE_COUNTERS.items()
+    ]
+    return _parse_bodies(replies, _STORE_BODY).select(
         "response_id",
         "fetched_at",
         F.col("app_id").cast("string").alias("requested"),
         F.coalesce("failure", F.when(cents.isNull(), "bad_price")).alias("skip_reason"),
         "app_id",
-        unless_absent("name", _text, F.col("requested_name")).alias("name"),
-        unless_absent("owners", _text, _NO_OWNERS).alias("owners_estimate"),
-        *[unless_absent(key, _integer, 0).alias(name) for name, key in _STORE_COUNTERS.items()],
+        _unless_absent("name", _text(body["name"]), F.col("requested_name")).alias("name"),
+        _unless_absent("owners", _text(body["owners"]), _NO_OWNERS).alias("owners_estimate"),
+        *counters,
         round_half_even(cents / 100, 2).alias("price_usd"),
     )
 
@@ -115,7 +107,7 @@ class Service:
     @property
     def columns(self) -> list[str]:
         """The catalog's columns."""
-        return StructType.fromDDL(schemas.INPUTS[self.catalog]).names
+        return schemas.column_names(schemas.INPUTS[self.catalog])
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """All replies that landed in an input folder, flattened."""
@@ -153,9 +145,8 @@ def latest(flat: DataFrame, key: str) -> DataFrame:
     return flat.groupBy(key).agg(newest.alias("reply")).select("reply.*")
 
 
-def _parse_bodies(replies: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Add ``json``, the declared keys of the body, and ``failure``, why there is no usable body."""
-    schema = ", ".join([*(f"{key} variant" for key in keys), "_unparsed string"])
+def _parse_bodies(replies: DataFrame, schema: str) -> DataFrame:
+    """Add the body's values as ``json``, its ``keys``, and as ``failure`` why it is unusable."""
     status = F.col("http_status")
     # The parser stops after the first value. Inside a list, anything that follows it is noticed.
     one_value = F.json_array_length(F.concat(F.lit("["), "body", F.lit(",0]"))) == 2
@@ -166,27 +157,31 @@ def _parse_bodies(replies: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         .when(~one_object.eqNullSafe(True), "malformed_body")
     )
     # Behind a generator the body is parsed once, instead of once in each pushed-down condition.
-    json = F.explode(F.array(F.from_json("body", schema, _STRICT_JSON)))
-    return replies.withColumn("json", json).withColumn("failure", failure)
+    parsed = F.struct(
+        F.from_json("body", f"{schema}, _unparsed string", _STRICT_JSON).alias("json"),
+        F.json_object_keys("body").alias("keys"),
+    )
+    return replies.select("*", F.inline(F.array(parsed))).withColumn("failure", failure)
+
+
+def _unless_absent(key: str, value: Column, default: Any) -> Column:
+    return F.when(F.array_contains("keys", key), value).otherwise(default)
 
 
 def _text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def _number(value: Column) -> Column:
-    return if_matches(value.cast("string"), _NUMBER).try_cast("double")
+def _number(text: Column) -> Column:
+    return if_matches(text, _NUMBER).cast("double")
 
 
-def _integer(value: Column) -> Column:
-    return F.when(_number(value) % 1 == 0, value.try_cast("long"))
+def _integer(text: Column) -> Column:
+    whole = F.when(_number(text) % 1 == 0, _number(text))
+    return F.coalesce(text.try_cast("long"), whole.try_cast("long"))
 
 
-def _names(entries: Column, path: str) -> Column:
-    """Join the names in a list. An absent list is empty; null unless every entry has a name."""
-    names = F.transform(
-        entries.try_cast("array<variant>"),
-        lambda entry: _text(F.try_variant_get(entry, path, "variant")),
-    )
-    all_named = F.forall(names, lambda name: name.isNotNull())
-    return F.when(entries.isNull(), "").when(all_named, F.array_join(names, ", "))
+def _joined(names: Column) -> Column:
+    """A list of names as one text; null unless every one of them is a text."""
+    texts = F.transform(names, _text)
+    return F.when(F.forall(texts, F.isnotnull), F.array_join(texts, ", "))

@@ -73,7 +73,8 @@ class LiveSessionFact(StreamJob):
         return sessions(stream).select("game", *own)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._fact.append_new(batch_id, lookup_game_key(batch, self._games, "primary_genre"))
+        rows = lookup_game_key(batch, self._games, "primary_genre")
+        self._fact.append(batch_id, self._fact.new_rows(batch_id, rows))
 
     def read(self) -> DataFrame:
         return self._fact.read()

@@ -35,7 +35,7 @@ _ALERTS = """
 
 def _running_totals(stream: DataFrame) -> DataFrame:
     """Each player's measures so far. The state is one row of fixed size per player."""
-    return players.player_measures(players.merge_tallies(players.event_tallies(stream)))
+    return players.player_measures(players.tally_events(stream))
 
 
 class LivePlayerProfiles(StreamJob):

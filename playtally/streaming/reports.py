@@ -1,12 +1,13 @@
 """Live reports on activity, revenue, titles and experiments."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
 from playtally.functions.numeric import nan_to_null, or_zero, round_half_away, round_half_even
 from playtally.functions.times import hour_start
-from playtally.operators import experiments
+from playtally.operators import experiments, moments
 from playtally.operators.events import PURCHASE, filter_events, sessions, signed_in
 from playtally.operators.summaries import place, stack
 from playtally.session import cached
@@ -43,14 +44,15 @@ class LiveDailyActivity(StreamJob):
         return sessions(stream).select("date", "player_id", "duration_mins")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        newcomers = self._seen.append_new(batch_id, signed_in(batch))
         played = batch.selectExpr(
             "date",
             "1 AS sessions",
             "int(duration_mins IS NOT NULL) AS timed_sessions",
             "duration_mins AS minutes",
         )
-        _add_to(self._totals, batch_id, stack(played, newcomers.selectExpr("date", "1 AS dau")))
+        with cached(self._seen.new_rows(batch_id, signed_in(batch))) as newcomers:
+            _add_to(self._totals, batch_id, stack(played, newcomers.selectExpr("date", "1 AS dau")))
+            self._seen.append(batch_id, newcomers)
 
     def read(self) -> DataFrame:
         minutes = F.col("minutes")
@@ -83,15 +85,17 @@ class LiveHourlyRevenue(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        additions = self._purchases.append_new(batch_id, batch).selectExpr(
-            "hour_start",
-            "platform",
-            "1 AS purchases",
-            "int(amount_usd < 0) AS refunds",
-            "greatest(amount_usd, 0) AS gross_usd",
-            "amount_usd AS net_usd",
-        )
-        _add_to(self._hours, batch_id, additions)
+        with cached(self._purchases.new_rows(batch_id, batch)) as purchases:
+            additions = purchases.selectExpr(
+                "hour_start",
+                "platform",
+                "1 AS purchases",
+                "int(amount_usd < 0) AS refunds",
+                "greatest(amount_usd, 0) AS gross_usd",
+                "amount_usd AS net_usd",
+            )
+            _add_to(self._hours, batch_id, additions)
+            self._purchases.append(batch_id, purchases)
 
     def read(self) -> DataFrame:
         cents = {name: round_half_even(F.col(name), 2) for name in ("gross_usd", "net_usd")}
@@ -151,28 +155,19 @@ class ExperimentMonitor(StreamJob):
         return sessions(stream).select("player_id", "event_ts", "duration_mins")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        moments = (
-            experiments.observations(batch, self._enrolled)
-            .groupBy("experiment", "arm", F.col("event_ts").cast("date").alias("date"))
-            .agg(
-                F.count("*").alias("n"),
-                F.avg("duration_mins").alias("mean"),
-                (F.var_pop("duration_mins") * F.count("*")).alias("squares"),
-            )
-        )
-        same_day = Window.partitionBy(*self._days.key)
-        with cached(moments):
-            self._days.accumulate(batch_id, moments, lambda parts: _pool(parts, same_day).distinct())
+        observed = experiments.observations(batch, self._enrolled)
+        dated = observed.withColumn("date", F.col("event_ts").cast("date"))
+        with cached(moments.summarize(dated, "duration_mins", self._days.key)) as days:
+            self._days.accumulate(batch_id, days, partial(moments.merge_pairs, by=self._days.key))
 
     def read(self) -> DataFrame:
         so_far = Window.partitionBy("experiment", "arm").orderBy("date")
-        days = self._days.read().withColumn("day_observations", F.col("n"))
-        return _pool(days, so_far).selectExpr(
+        return moments.pooled(self._days.read(), so_far).selectExpr(
             *self._days.key,
-            "day_observations",
-            "n AS observations",
-            "mean AS mean_mins",
-            "sqrt(try_divide(squares, n - 1)) AS std_mins",
+            "n AS day_observations",
+            "pooled_n AS observations",
+            "pooled_mean AS mean_mins",
+            "pooled_std AS std_mins",
         )
 
 
@@ -180,19 +175,3 @@ def _add_to(table: KeyedTable, batch_id: int, additions: DataFrame) -> None:
     """Add rows to a table of sums."""
     sums = [F.sum(name).alias(name) for name in table.columns if name not in table.key]
     table.accumulate(batch_id, additions, lambda rows: rows.groupBy(*table.key).agg(*sums))
-
-
-def _pool(moments: DataFrame, together: WindowSpec) -> DataFrame:
-    """Pool the count, mean and summed squared deviations of the samples in each row's window."""
-    n = F.col("n")
-    # Measuring the means from one of them avoids subtracting large, nearly equal numbers.
-    offsets = moments.withColumn("offset", F.col("mean") - F.first("mean").over(together))
-    count, shift = F.sum(n).over(together), F.sum(n * F.col("offset")).over(together)
-    squares = F.sum(F.expr("squares + n * offset * offset")).over(together) - shift * shift / count
-    return offsets.withColumns(
-        {
-            "n": count,
-            "mean": F.first("mean").over(together) + shift / count,
-            "squares": F.greatest(squares, F.lit(0.0)),
-        }
-    ).drop("offset")
