@@ -96,17 +96,17 @@ def describe_exactly(table: DataFrame, value: str, by: Sequence[str]) -> DataFra
     read once into a histogram, which stays distributed.
     """
     x, n = F.col(value), F.col("n")
-    histogram = table.groupBy(*by, value).agg(F.count(value).alias("n"))
+    histogram = table.groupBy(F.struct(*by).alias("group"), value).agg(F.count(value).alias("n"))
+    ranked = running_total(histogram, n, [value], ["group"])
+    means = ranked.groupBy("group").agg(F.try_divide(F.sum(n * x), F.sum(n)).alias("mean"))
+    squares = F.sum(n * (x - F.col("mean")) ** 2)
     lower_middle = F.min(F.when(F.expr("2 * running >= total"), x))
     upper_middle = F.min(F.when(F.expr("2 * running > total"), x))
-    mean = F.try_divide(F.sum(n * x), F.sum(n))
-    squares = F.when(F.min(x) == F.max(x), 0.0).otherwise(F.sum(n * x * x) - F.sum(n * x) * mean)
     return (
-        running_total(histogram, n, [value], by)
-        .groupBy(*by)
+        ranked.join(means, "group")
+        .groupBy(*[F.col("group")[name].alias(name) for name in by], "mean")
         .agg(
-            mean.alias("mean"),
-            F.sqrt(F.try_divide(F.abs(squares), F.sum(n) - 1)).alias("std"),
+            F.sqrt(F.try_divide(squares, F.sum(n) - 1)).alias("std"),
             F.sum(n).alias("count"),
             ((lower_middle + upper_middle) / 2).alias("median"),
         )

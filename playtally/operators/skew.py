@@ -7,6 +7,7 @@ from playtally.session import shuffle_partitions
 
 # Keys beyond the heaviest hundred hold under 1% each; adaptive execution splits those if needed.
 _MAX_HOT_KEYS = 100
+_MIN_SALTS = 512
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
@@ -31,7 +32,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left")
     """
     if _within_broadcast_limit(lookup):
         return rows.join(lookup, key, how)
-    ways = shuffle_partitions(rows.sparkSession)
+    # Salts are hashed to tasks, so it takes several per task to load the tasks evenly.
+    ways = max(4 * shuffle_partitions(rows.sparkSession), _MIN_SALTS)
     is_hot = F.col(key).isin(hot_keys(rows, key))
     salt = F.when(F.col(key).isNull() | is_hot, _spread(rows, ways)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0)))

@@ -7,6 +7,7 @@ from playtally import schemas
 from playtally.functions.numeric import without_nan
 from playtally.sources import replies
 from playtally.sources.batch_tables import KeyedTable, LoadLedger
+from playtally.sources.inputs import read_input
 from playtally.sources.scratch import materialize
 
 
@@ -22,7 +23,11 @@ class StoredCatalog:
         schema = f"{schemas.INPUTS[service.catalog]}, {origin}"
         self._service = service
         self._ledger = LoadLedger(spark, f"{path}/loaded")
-        self._table = KeyedTable(spark, f"{path}/{service.catalog}", schema, [service.key])
+        self._table = KeyedTable(spark, f"{path}/entries", schema, [service.key])
+
+    def is_started(self) -> bool:
+        """Whether anything has been stored yet."""
+        return self._ledger.next_batch() > 0
 
     def seed(self, catalog: DataFrame) -> None:
         """Start from a flat catalog that is older than all replies, unless already started."""
@@ -57,3 +62,14 @@ class StoredCatalog:
         """Settle between an entry's stored row and its update. A seeded row has no time and loses."""
         ever_seeded = F.max("seeded").over(Window.partitionBy(self._service.key))
         return replies.latest(versions.withColumn("seeded", ever_seeded), self._service.key)
+
+
+def run_catalog_update(
+    spark: SparkSession, service: replies.Service, input_dir: str, output_dir: str
+) -> DataFrame:
+    """Merge a folder's replies into the stored catalog, which starts from that folder's flat one."""
+    catalog = StoredCatalog(spark, f"{output_dir}/{service.catalog}", service)
+    if not catalog.is_started():
+        catalog.seed(read_input(spark, input_dir, service.catalog))
+    catalog.apply(service.read(spark, input_dir))
+    return catalog.read()

@@ -14,9 +14,12 @@ from playtally.functions.numeric import or_zero
 from playtally.functions.times import timestamp_literal
 from playtally.operators import facts, players
 from playtally.operators.events import sessions, signed_in
+from playtally.operators.games import dim_games
 from playtally.operators.ordering import surrogate_keys
+from playtally.plans.activity_sketches import ActivitySketches
 from playtally.session import cached, run_together
 from playtally.sources.batch_tables import AppendTable, DatedTable, KeyedTable, LoadLedger
+from playtally.sources.inputs import read_catalogs, scan_events
 
 _FACT = """
     event_seq bigint, player_id string, player_key bigint, game_key bigint, event_ts timestamp_ntz,
@@ -109,6 +112,17 @@ class PlayerDimensionLoader:
         return totals.join(favorites, "player_id", "left")
 
 
+def run_batch_load(spark: SparkSession, input_dir: str, output_dir: str, batch_id: int) -> None:
+    """Load a folder's events as one batch into the fact, the players and the activity sketches."""
+    events, games = scan_events(spark, input_dir), dim_games(*read_catalogs(spark, input_dir))
+    run_together(
+        spark,
+        lambda: SessionFactLoader(spark, f"{output_dir}/sessions").load(batch_id, events, games),
+        lambda: PlayerDimensionLoader(spark, f"{output_dir}/players").load(batch_id, events),
+        lambda: ActivitySketches(spark, f"{output_dir}/activity").load(batch_id, events),
+    )
+
+
 def arrival_cutoffs(events: DataFrame, count: int) -> list[datetime]:
     """The ends of ``count`` equally long periods that together cover all arrivals."""
     first, last = events.agg(F.min("received_at"), F.max("received_at")).first()

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from playtally.operators.audit import audit_event_log
 from playtally.operators.summaries import stack
 from playtally.plans import ingest
-from playtally.plans.catalog_updates import StoredCatalog
+from playtally.plans.catalog_updates import run_catalog_update
 from playtally.plans.restatement import restate_daily_report
 from playtally.sources import replies
-from playtally.sources.inputs import read_input, scan_events
+from playtally.sources.inputs import scan_events
 from playtally.sources.scratch import scratch_path
 
 
@@ -68,16 +68,9 @@ def late_event_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The game catalog after merging the newest good reply about each game."""
-    return _updated_catalog(spark, data_dir, replies.METADATA)
+    return run_catalog_update(spark, replies.METADATA, data_dir, scratch_path(spark, "catalogs"))
 
 
 def store_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store statistics after merging the newest good reply about each app."""
-    return _updated_catalog(spark, data_dir, replies.STORE)
-
-
-def _updated_catalog(spark: SparkSession, data_dir: str, service: replies.Service) -> DataFrame:
-    catalog = StoredCatalog(spark, scratch_path(spark, "catalog"), service)
-    catalog.seed(read_input(spark, data_dir, service.catalog))
-    catalog.apply(service.read(spark, data_dir))
-    return catalog.read()
+    return run_catalog_update(spark, replies.STORE, data_dir, scratch_path(spark, "catalogs"))
