@@ -98,7 +98,7 @@ def refine(
     A centre without members stays where it is.
     """
     fits: dict[int, Clustering] = {}
-    active = {index: (centres, None) for index, centres in enumerate(starts)}
+    active = {index: (start.round(_CENTRE_DECIMALS), None) for index, start in enumerate(starts)}
     for _ in range(max_iterations):
         if not active:
             break

@@ -2,10 +2,15 @@
 
 The shared players of all games are the product of the player-by-game matrix with itself. Joining
 players to themselves would emit every pair of a player's games, and a shared account plays nearly
-the whole catalog. The product is therefore built row by row, as "stripes" (Lin and Dyer,
-Data-Intensive Text Processing with MapReduce, section 3.2): a task sums the libraries of its
-players into one sparse vector per game, and a second step adds the vectors of each game and keeps
-its best partners. Every account counts, and all memory is bounded by the size of the catalog.
+the whole catalog. The product is therefore built from "stripes", sparse vectors that are added to
+some of its rows (Lin and Dyer, Data-Intensive Text Processing with MapReduce, section 3.2):
+
+- Ordinary libraries are summed where they lie, into one stripe per game and task. A hit game thus
+  sends on no more rows than any other.
+- A wide library is a stripe as it stands, and is sent once to each block of games that it touches.
+
+One task per block then adds up its rows of the product and keeps their best partners. Every account
+counts, and all memory is linear in the size of the catalog.
 """
 
 from collections.abc import Iterable, Iterator
@@ -22,12 +27,14 @@ from playtally.operators.ordering import surrogate_keys
 from playtally.operators.skew import lookup_join
 from playtally.sources.scratch import materialize
 
-_STRIPES = "game_no long, partners array<long>, shared array<long>, audiences array<long>"
+_STRIPES = """
+    block long, games array<long>, partners array<long>, shared array<long>, audiences array<long>"""
 _OVERLAPS = "game_no long, overlap_rank int, other_no long, shared_players long, jaccard double"
 
-# How much a task sums into one set of stripes, and how much of them it hands over at once.
-_LIBRARY_BYTES_PER_STEP = 64 << 20
-_ENTRIES_PER_BATCH = 1 << 18
+_GAMES_PER_BLOCK = 64
+_WIDE_LIBRARY = 64
+# How many bytes of libraries a task sums into one set of stripes.
+_BYTES_PER_STEP = 16 << 20
 
 
 def audience_overlap(sessions: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
@@ -39,16 +46,20 @@ def audience_overlap(sessions: DataFrame, catalog: DataFrame, k: int = 10) -> Da
     games = surrogate_keys(
         members.groupBy("game").agg(F.count("*").alias("audience")), ["game"], "game_no"
     )
-    overlaps = (
+    # A library holds each catalog game at most once, however many sessions the account has.
+    libraries = (
         lookup_join(members, games, "game", "inner")
         .groupBy("player_id")
         .agg(F.collect_list(F.struct("game_no", "audience")).alias("library"))
-        .where("size(library) > 1")
         .select("library")
-        .mapInArrow(_sum_libraries, _STRIPES)
-        .repartition("game_no")
-        .sortWithinPartitions("game_no")
-        .mapInArrow(partial(_best_partners, k=k), _OVERLAPS)
+    )
+    ordinary = libraries.where(F.size("library").between(2, _WIDE_LIBRARY))
+    overlaps = (
+        ordinary.mapInArrow(_sum_libraries, _STRIPES)
+        .unionByName(_as_stripes(libraries.where(F.size("library") > _WIDE_LIBRARY)))
+        .repartition("block")
+        .sortWithinPartitions("block")
+        .mapInArrow(partial(_best_partners, last_game=games.count(), k=k), _OVERLAPS)
     )
     return (
         overlaps.join(games.select("game_no", "game"), "game_no")
@@ -57,70 +68,72 @@ def audience_overlap(sessions: DataFrame, catalog: DataFrame, k: int = 10) -> Da
     )
 
 
+def _as_stripes(libraries: DataFrame) -> DataFrame:
+    blocks = F.expr(f"array_distinct(transform(library.game_no, n -> n DIV {_GAMES_PER_BLOCK}))")
+    return libraries.withColumn("block", F.explode(blocks)).selectExpr(
+        "block",
+        f"filter(library.game_no, n -> n DIV {_GAMES_PER_BLOCK} = block) AS games",
+        "library.game_no AS partners",
+        "array_repeat(1L, size(library)) AS shared",
+        "library.audience AS audiences",
+    )
+
+
 def _sum_libraries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn a task's player libraries into stripes, a bounded amount at a time."""
     pending, size = [], 0
     for batch in batches:
         pending.append(batch["library"])
         size += batch.nbytes
-        if size >= _LIBRARY_BYTES_PER_STEP:
-            yield from _stripes(pa.concat_arrays(pending))
+        if size >= _BYTES_PER_STEP:
+            yield _summed_stripes(pa.concat_arrays(pending))
             pending, size = [], 0
     if pending:
-        yield from _stripes(pa.concat_arrays(pending))
+        yield _summed_stripes(pa.concat_arrays(pending))
 
 
-def _stripes(libraries: pa.ListArray) -> Iterator[pa.RecordBatch]:
+def _summed_stripes(libraries: pa.ListArray) -> pa.RecordBatch:
     """For each game in these libraries, count the games in the libraries that hold it."""
     entries = libraries.flatten()
-    lengths = libraries.value_lengths().to_numpy()
-    starts = np.cumsum(lengths) - lengths
     numbers, first, game_of = np.unique(
         entries.field("game_no").to_numpy(), return_index=True, return_inverse=True
     )
     audiences = entries.field("audience").to_numpy()[first]
-    owners = np.repeat(np.arange(len(lengths)), lengths)[np.argsort(game_of)]
-    owners_by_game = np.split(owners, np.cumsum(np.bincount(game_of))[:-1])
-
-    stripes, size = [], 0
-    for number, players in zip(numbers, owners_by_game):
-        counts = np.bincount(game_of[_ranges(starts[players], lengths[players])])
-        partners = np.flatnonzero(counts)
-        stripes.append((number, numbers[partners], counts[partners], audiences[partners]))
-        size += len(partners)
-        if size >= _ENTRIES_PER_BATCH or number == numbers[-1]:
-            yield _to_batch(stripes, ["game_no", "partners", "shared", "audiences"])
-            stripes, size = [], 0
-
-
-def _best_partners(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Add up the stripes of each game, which arrive together, and keep its top ``k``."""
-    stripes = (row for batch in batches for row in zip(*batch.columns))
-    overlaps = []
-    for game, parts in groupby(stripes, key=lambda row: row[0].as_py()):
-        partners = shared = audiences = np.empty(0, np.int64)
-        for _, more_partners, more_shared, more_audiences in parts:
-            partners, first, slot = np.unique(
-                np.append(partners, more_partners.values), return_index=True, return_inverse=True
-            )
-            shared = np.bincount(slot, np.append(shared, more_shared.values))
-            audiences = np.append(audiences, more_audiences.values)[first]
-        jaccard = shared / (audiences[partners == game] + audiences - shared)
-        ranking = np.argsort(-jaccard, kind="stable")
-        overlaps += [
-            (game, np.int32(rank), partners[best], int(shared[best]), jaccard[best])
-            for rank, best in enumerate(ranking[partners[ranking] != game][:k], start=1)
-        ]
-    if overlaps:
+    renumbered = pa.ListArray.from_arrays(libraries.offsets, game_of)
+    owners = libraries.value_parent_indices().to_numpy()[np.argsort(game_of)]
+
+    stripes = []
+    for game, own in zip(numbers, np.split(owners, np.cumsum(np.bincount(game_of)))):
+        partners, shared = np.unique(renumbered.take(own).flatten().to_numpy(), return_counts=True)
+        block = game // _GAMES_PER_BLOCK
+        stripes.append((block, [game], numbers[partners], shared, audiences[partners]))
+    return _to_batch(stripes, ["block", "games", "partners", "shared", "audiences"])
+
+
+def _best_partners(
+    batches: Iterable[pa.RecordBatch], last_game: int, k: int
+) -> Iterator[pa.RecordBatch]:
+    """Add up the stripes of each block, which arrive together, and keep each game's top ``k``."""
+    stripes = (row for batch in batches for row in batch.to_pandas().itertuples())
+    audience = np.zeros(last_game + 1, np.int64)
+    for block, own_stripes in groupby(stripes, key=lambda stripe: stripe.block):
+        first_game = block * _GAMES_PER_BLOCK
+        product = np.zeros((_GAMES_PER_BLOCK, last_game + 1), np.int64)
+        for stripe in own_stripes:
+            product[np.ix_(stripe.games - first_game, stripe.partners)] += stripe.shared
+            audience[stripe.partners] = stripe.audiences
+
+        overlaps = []
+        for game, shared in enumerate(product, start=first_game):
+            others = np.setdiff1d(np.flatnonzero(shared), [game], assume_unique=True)
+            if len(others):
+                jaccard = shared[others] / (audience[game] + audience[others] - shared[others])
+                for rank, best in enumerate(np.argsort(-jaccard, kind="stable")[:k], start=1):
+                    other = others[best]
+                    overlaps.append((game, np.int32(rank), other, shared[other], jaccard[best]))
         yield _to_batch(
             overlaps, ["game_no", "overlap_rank", "other_no", "shared_players", "jaccard"]
         )
 
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The indexes of several ranges, one after the other."""
-    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-
-
 def _to_batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(column) for column in zip(*rows)], names=names)

@@ -1,15 +1,13 @@
 """Where money and playtime come from."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.numeric import nan_to_null, or_zero, percent, round_half_even
-from playtally.functions.times import seconds_between, time_slot
+from playtally.functions.times import seconds_between
+from playtally.operators.asof import with_latest_session
 from playtally.operators.events import (
     ACHIEVEMENT,
-    LOG_ORDER,
     PURCHASE,
     SESSION_START,
     filter_events,
@@ -19,13 +17,10 @@ from playtally.operators.events import (
 )
 from playtally.operators.ordering import describe_exactly, surrogate_keys
 from playtally.operators.players import player_totals
-from playtally.operators.skew import hot_keys, lookup_join
+from playtally.operators.skew import lookup_join
 from playtally.operators.summaries import side_by_side, stack
 from playtally.sources.scratch import materialize
 
-# The stretch of a hot account's history that one window partition holds.
-_HOT_SLOT = timedelta(minutes=5)
-
 
 def daily_revenue(events: DataFrame) -> DataFrame:
     """Net revenue per date, per active player, per paying player, and so far."""
@@ -119,48 +114,12 @@ def purchase_attribution(events: DataFrame) -> DataFrame:
     purchases = filter_events(events, PURCHASE).select(
         "event_seq", "player_id", "event_ts", nan_to_null("amount_usd").alias("amount_usd")
     )
-    starts = signed_in(sessions(events)).select(
-        "player_id", "event_ts", F.struct(*LOG_ORDER, "game", "duration_mins").alias("session")
-    )
-    hot = hot_keys(filter_events(events, SESSION_START, PURCHASE), "player_id")
+    purchases = materialize(purchases.distinct())
     minutes = seconds_between(F.col("session.event_ts"), F.col("event_ts")) / 60
-    return _with_latest_session(purchases.distinct(), starts, hot).select(
+    return with_latest_session(purchases, sessions(events), "game", "duration_mins").select(
         *purchases.columns,
         F.col("session.event_seq").alias("session_seq"),
         F.col("session.game").alias("session_game"),
         minutes.alias("mins_since_start"),
         (minutes < F.col("session.duration_mins")).eqNullSafe(True).alias("in_session"),
     )
-
-
-def _with_latest_session(purchases: DataFrame, starts: DataFrame, hot: list[str]) -> DataFrame:
-    """As-of join: sort both kinds of row along each player's time and carry sessions forward.
-
-    An ordinary player is one window partition. A hot account is cut into time slots, and each
-    slot with a purchase is handed the last session of the slots before it.
-    """
-    is_hot = F.col("player_id").isNull() | F.col("player_id").isin(hot)
-    slot = F.when(is_hot, time_slot(F.col("event_ts"), _HOT_SLOT))
-    purchases, starts = purchases.withColumn("slot", slot), starts.withColumn("slot", slot)
-    latest = F.max("session").alias("session")
-
-    # Only the last session of an instant can be chosen, which also collapses floods of copies.
-    hot_starts = starts.where(is_hot).groupBy("player_id", "slot", "event_ts").agg(latest)
-    earlier_slots = (
-        Window.partitionBy("player_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    handed_over = (
-        stack(hot_starts, purchases.where(is_hot))
-        .groupBy("player_id", "slot")
-        .agg(latest, F.count("event_seq").alias("purchases"))
-        .withColumn("session", F.max("session").over(earlier_slots))
-        .where("purchases > 0")
-        .select("player_id", "slot", "session.event_ts", "session")
-    )
-    # The default frame includes rows of the same instant, so a tie finds its session too.
-    until_now = Window.partitionBy("player_id", "slot").orderBy("event_ts")
-    return (
-        stack(purchases, starts.where(~is_hot), hot_starts, handed_over)
-        .withColumn("session", F.max("session").over(until_now))
-        .where("event_seq IS NOT NULL")
-    )

@@ -10,15 +10,18 @@ from playtally.sources.inputs import read_catalogs, scan_events
 from playtally.sources.scratch import scratch_path
 
 MONTHLY_PLAY_BY_GENRE = """
-    SELECT d.year, d.month, d.month_name, g.primary_genre, p.is_churned,
-           count(*) AS sessions,
+    WITH play AS (
+        SELECT year, month, month_name, player_key, game_key,
+               count(*) AS sessions, sum(duration_mins) AS minutes
+        FROM fact_sessions JOIN dim_date USING (date, month)
+        GROUP BY ALL
+    )
+    SELECT year, month, month_name, primary_genre, is_churned,
+           sum(sessions) AS sessions,
            count(DISTINCT player_key) AS players,
            count(DISTINCT game_key) AS games,
-           sum(duration_mins) / 60 AS total_hrs
-    FROM fact_sessions
-    JOIN dim_players p USING (player_key)
-    JOIN dim_games g USING (game_key)
-    JOIN dim_date d USING (date)
+           sum(minutes) / 60 AS total_hrs
+    FROM play JOIN dim_players USING (player_key) JOIN dim_games USING (game_key)
     GROUP BY ALL
 """
 

@@ -8,15 +8,15 @@ Each table must have a single writer.
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.schemas import column_names
 from playtally.session import small_table
 from playtally.sources import files
 
-# Every this many batches, a keyed table is written whole. Stored tables depend on the value.
-SNAPSHOT_EVERY = 16
+# How many batches of a keyed table are folded into one. Stored tables depend on the value.
+FOLD = 16
 
 
 @dataclass(frozen=True)
@@ -33,12 +33,13 @@ class _Table:
         names = (name.partition("=") for name in files.list_names(self.spark, self.path))
         return [value for prefix, _, value in names if prefix == column]
 
-    def _complete_batches(self, before: int | None) -> Iterable[int]:
-        """The completely written batches, newest first."""
-        for batch_id in sorted(map(int, self._partition_values("batch")), reverse=True):
-            in_time = before is None or batch_id < before
-            if in_time and files.is_complete(self.spark, f"{self.path}/batch={batch_id}"):
-                yield batch_id
+    def _batches(self, before: int | None) -> list[int]:
+        """The batches that have a folder, newest first."""
+        stored = map(int, self._partition_values("batch"))
+        return sorted((n for n in stored if before is None or n < before), reverse=True)
+
+    def _is_complete(self, batch_id: int) -> bool:
+        return files.is_complete(self.spark, f"{self.path}/batch={batch_id}")
 
     def _scan(self, column: str, values: Iterable, extra: str = "batch bigint") -> DataFrame:
         schema = f"{self.schema}, {extra}"
@@ -58,7 +59,8 @@ class AppendTable(_Table):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was ``before`` a batch."""
-        return self._scan("batch", self._complete_batches(before)).select(self.columns)
+        complete = filter(self._is_complete, self._batches(before))
+        return self._scan("batch", complete).select(self.columns)
 
 
 @dataclass(frozen=True)
@@ -99,19 +101,24 @@ class DatedTable(_Table):
 class KeyedTable(_Table):
     """The latest row per ``key``. A batch writes only the rows that it changes.
 
-    The regular snapshots bound how much a reader must merge. Batches before the latest snapshot
-    are not read again, and may be expired once the batch after that snapshot is stored.
+    Every 16th batch also takes in the changes of the 15 before it, every 256th those of 255, and so
+    on. Readers therefore merge few folders, and no batch has to rewrite the whole table regularly.
     """
 
     key: Sequence[str]
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, matching: DataFrame | None = None, only: Column | None = None
+    ) -> DataFrame:
         """The table as it is, or as it was ``before`` a batch.
 
-        ``matching`` has some of the key's columns, and narrows the result to its values.
+        ``matching`` has some of the key's columns, and narrows the result to its values. ``only``
+        is pushed down to the files, where it selects among all the versions of a row.
         """
         batches = self._live_batches(before)
         history = self._history(batches)
+        if only is not None:
+            history = history.where(only)
         if matching is not None and batches:
             wanted = matching.distinct().toDF(*[f"_{name}" for name in matching.columns])
             same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in matching.columns]
@@ -136,17 +143,16 @@ class KeyedTable(_Table):
         def versions(rows: DataFrame, age: str) -> DataFrame:
             return rows.select(F.struct(*self.key).alias("key"), F.struct(*self.columns).alias(age))
 
-        values = [f"{'key' if name in self.key else 'new'}.{name}" for name in self.columns]
-        changes = versions(old, "old").join(versions(new, "new"), "key", "full")
-        self._write(
-            batch_id, changes.where("NOT old <=> new").selectExpr(*values, "new IS NULL AS deleted")
-        )
+        pairs = versions(old, "old").join(versions(new, "new"), "key", "full")
+        changes = pairs.where("NOT old <=> new").withColumn("row", F.coalesce("new", "old"))
+        self._write(batch_id, changes.selectExpr("row.*", "new IS NULL AS deleted"))
 
     def _write(self, batch_id: int, changes: DataFrame) -> None:
         changes = changes.select(*self.columns, "deleted")
-        if batch_id % SNAPSHOT_EVERY == 0 and (earlier := self._live_batches(batch_id)):
+        if _first_folded(batch_id) < batch_id:
+            folded = [n for n in self._live_batches(batch_id) if n >= _first_folded(batch_id)]
             newest = changes.withColumn("batch", F.lit(batch_id))
-            changes = self._latest(self._history(earlier).unionByName(newest)).where("NOT deleted")
+            changes = self._latest(self._history(folded).unionByName(newest))
         changes.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
     def _history(self, batches: list[int]) -> DataFrame:
@@ -158,13 +164,21 @@ class KeyedTable(_Table):
 
     def _live_batches(self, before: int | None) -> list[int]:
         batches = []
-        for batch_id in self._complete_batches(before):
-            batches.append(batch_id)
-            if batch_id % SNAPSHOT_EVERY == 0:
-                break
+        for batch_id in self._batches(before):
+            folded = batches and batch_id >= _first_folded(batches[-1])
+            if not folded and self._is_complete(batch_id):
+                batches.append(batch_id)
         return batches
 
 
+def _first_folded(batch_id: int) -> int:
+    """The earliest batch whose changes a keyed table's batch holds."""
+    span = 1
+    while batch_id and batch_id % (span * FOLD) == 0:
+        span *= FOLD
+    return batch_id - span + 1
+
+
 @dataclass(frozen=True)
 class LoadLedger:
     """Records which batches, numbered from 0, have been loaded completely."""

@@ -95,7 +95,10 @@ class LiveVisits(StreamJob):
         return intervals.session_spans(sessions(stream))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self._visits.read(batch_id, matching=batch.select("player_id"))
+        # A visit's end only ever moves later, so this skips old files without reviving old versions.
+        earliest = batch.agg(F.min("visit_start")).first()[0]
+        in_reach = F.col("visit_end") >= timestamp_literal(earliest) - F.lit(intervals.VISIT_GAP)
+        stored = self._visits.read(batch_id, matching=batch.select("player_id"), only=in_reach)
         self._visits.replace(batch_id, stored, intervals.merge_visits(stored.unionByName(batch)))
 
     def read(self) -> DataFrame:
@@ -123,8 +126,10 @@ class InactivityAlerts(StreamJob):
         arrived = retention.activity_marks(batch)
         self._marks.accumulate(batch_id, arrived, retention.merge_marks)
 
-        alert_at = F.col("last_session") + F.lit(retention.SILENCE)
-        due = self._marks.read(batch_id).where(alert_at.between(before, now))
+        # An outdated mark may name a player who is not due after all; revisiting them is harmless.
+        silence = F.lit(retention.SILENCE)
+        falling_due = F.col("last_session").between(before - silence, now - silence)
+        due = self._marks.read(batch_id, only=falling_due)
         affected = arrived.select("player_id").union(due.select("player_id"))
         alerts = retention.silences(self._marks.read(batch_id + 1, matching=affected), now)
         self._alerts.replace(batch_id, self._alerts.read(batch_id, matching=affected), alerts)

@@ -73,8 +73,9 @@ def test_the_closest_game_wins_then_the_lowest_id(spark):
 
 
 def test_overlap_stays_exact_when_stripes_come_in_many_pieces(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(audience, "_LIBRARY_BYTES_PER_STEP", 200)
-    monkeypatch.setattr(audience, "_ENTRIES_PER_BATCH", 20)
+    monkeypatch.setattr(audience, "_BYTES_PER_STEP", 200)
+    monkeypatch.setattr(audience, "_GAMES_PER_BLOCK", 5)
+    monkeypatch.setattr(audience, "_WIDE_LIBRARY", 3)
     draw, names = random.Random(5), [f"{letter} game" for letter in "abcdefghijklmnÖ🎲Z"]
     libraries = {f"p{n}": draw.sample(names, draw.randint(1, 4)) for n in range(150)}
     libraries |= {"guest": names, "loner": ["solo"]}

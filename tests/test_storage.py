@@ -121,8 +121,8 @@ def test_a_dated_table_checks_only_the_dates_of_the_batch(spark, tmp_path):
     assert rows(stored.read()) == [(1, first), (2, second), (3, second)]
 
 
-def test_a_keyed_table_follows_updates_and_deletions_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batch_tables, "SNAPSHOT_EVERY", 3)
+def test_a_keyed_table_follows_updates_and_deletions_across_folds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "FOLD", 2)
     stored = KeyedTable(spark, str(tmp_path), "k string, v int", ["k"])
     versions = [
         [(None, 1), ("a", 1), ("b", 1), ("c", 1)],
@@ -130,12 +130,14 @@ def test_a_keyed_table_follows_updates_and_deletions_across_snapshots(spark, tmp
         [(None, 2), ("a", None), ("c", 1)],
         [("a", None), ("b", 3), ("c", 1)],
         [("b", 4), ("c", 1)],
+        [("c", 1)],
     ]
     for batch_id, version in enumerate(versions):
         stored.replace(batch_id, stored.read(batch_id), small_table(spark, version, stored.schema))
-    assert [rows(stored.read(before=n + 1)) for n in range(5)] == versions
-    assert {path.split("/")[-2] for path in stored.read().inputFiles()} == {"batch=3", "batch=4"}
-    assert spark.read.parquet(str(tmp_path / "batch=2")).count() == 1
+    assert [rows(stored.read(before=n + 1)) for n in range(6)] == versions
+    folders = {path.split("/")[-2] for path in stored.read().inputFiles()}
+    assert folders == {"batch=0", "batch=4", "batch=5"}
+    assert rows(spark.read.parquet(str(tmp_path / "batch=5"))) == [("b", 4, True)]
     assert rows(stored.read(3, matching=small_table(spark, [(None,)], "k string"))) == [(None, 2)]
 
 
