@@ -40,3 +40,8 @@ def title_label(name: Column | str) -> Column:
 def signed_label(number: Column | str, digits: int = 2) -> Column:
     """Show a number with its sign and a fixed number of decimals, such as ``+0.40``."""
     return F.format_string(f"%+.{digits}f", number)
+
+
+def count_label(count: Column | str) -> Column:
+    """Show a count with thousands separators, such as ``12,345``."""
+    return F.format_number(count, 0)

@@ -101,6 +101,19 @@ def held_out_report(fit: HoldoutFit) -> DataFrame:
     return evaluation.classification_report(fit.test_rows, "churn_probability")
 
 
+def risk_calibration(fit: HoldoutFit) -> DataFrame:
+    """Per risk band of the test players: the churn that was predicted, and the churn observed."""
+    return (
+        fit.test_rows.select("label", *published_score(F.col("churn_probability")))
+        .groupBy("churn_risk")
+        .agg(
+            F.count("*").alias("players"),
+            F.avg("churn_probability").alias("predicted_rate"),
+            F.avg("label").alias("observed_rate"),
+        )
+    )
+
+
 def feature_importance(spark: SparkSession, model: LogisticModel) -> DataFrame:
     """The standardized coefficients, largest in size first. Positive means more churn."""
     terms = zip(model.scaling.features, (round(value, 4) + 0.0 for value in model.coefficients))

@@ -4,17 +4,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.numeric import nan_to_null, or_zero
+from playtally.functions.times import seconds_between
+from playtally.operators.asof import with_latest_session
 from playtally.operators.events import (
     EVENT_TYPES,
     PURCHASE,
     QUIT_GAME,
+    SESSION_END,
     SESSION_START,
     filter_events,
     is_event,
+    sessions,
     signed_in,
 )
 from playtally.operators.skew import lookup_join
 from playtally.operators.summaries import side_by_side
+from playtally.sources.scratch import materialize
 
 
 def _row_checks() -> dict[str, Column]:
@@ -63,16 +68,40 @@ def _sessions_after_quit(events: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_session_ends(events: DataFrame, tolerance_mins: float = 1.0) -> DataFrame:
+    """Per platform, how well the declared session lengths agree with the end events that came.
+
+    All playtime rests on the length declared at a session's start. Each distinct end event is set
+    against its player's latest start, so overlapping sessions show as disagreement too.
+    """
+    ends = signed_in(filter_events(events, SESSION_END))
+    ends = materialize(ends.select("event_seq", "player_id", "event_ts", "platform").distinct())
+    elapsed = seconds_between(F.col("session.event_ts"), F.col("event_ts")) / 60
+    excess = F.col("excess")
+    return (
+        with_latest_session(ends, sessions(events), "duration_mins")
+        .withColumn("excess", elapsed - F.col("session.duration_mins"))
+        .groupBy("platform")
+        .agg(
+            F.count("*").alias("session_ends"),
+            F.count_if(F.abs(excess) <= tolerance_mins).alias("as_declared"),
+            F.count_if(excess < -tolerance_mins).alias("ended_earlier"),
+            F.count_if(excess > tolerance_mins).alias("ended_later"),
+            F.count_if(excess.isNull()).alias("nothing_declared"),
+        )
+    )
+
+
 def arrived_on_time() -> Column:
     """Whether a session had arrived by the midnight that ends its date."""
     return F.col("received_at").cast("date") <= F.col("date")
 
 
-def daily_restatements(sessions: DataFrame) -> DataFrame:
+def daily_restatements(played: DataFrame) -> DataFrame:
     """Each date's sessions and players as known at its midnight, beside those known now."""
     return (
         # One row per player and date turns the two distinct counts into plain ones.
-        sessions.groupBy("date", "player_id")
+        played.groupBy("date", "player_id")
         .agg(
             F.count_if(arrived_on_time()).alias("on_time"),
             F.count("*").alias("sessions"),

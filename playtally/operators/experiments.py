@@ -69,9 +69,7 @@ def enrolments(assignments: DataFrame) -> DataFrame:
 
 def observations(sessions: DataFrame, enrolled: DataFrame) -> DataFrame:
     """The timed sessions that players had once enrolled, one row per experiment they are in."""
-    timed = signed_in(sessions).where("duration_mins IS NOT NULL")
-    narrow = timed.select("player_id", "event_ts", "duration_mins")
-    return lookup_join(narrow, enrolled, "player_id", "inner").where("event_ts >= assigned_at")
+    return _enrolled_sessions(sessions, enrolled).where("event_ts >= assigned_at")
 
 
 def player_means(observed: DataFrame) -> DataFrame:
@@ -81,6 +79,30 @@ def player_means(observed: DataFrame) -> DataFrame:
     )
 
 
+def adjusted_player_means(sessions: DataFrame, enrolled: DataFrame) -> DataFrame:
+    """Like ``player_means``, less what each player's sessions before enrolment predict.
+
+    Habits differ far more than treatments do, so this narrows the intervals without biasing the
+    difference (CUPED: Deng, Xu, Kohavi and Walker, 2013). Players without a past stay as they are.
+    """
+    means = materialize(
+        _enrolled_sessions(sessions, enrolled.where(F.col("arm").isin(*ARMS)))
+        .groupBy("experiment", "arm", "player_id")
+        .agg(
+            F.expr("avg(duration_mins) FILTER (WHERE event_ts < assigned_at) AS before"),
+            F.expr("avg(duration_mins) FILTER (WHERE event_ts >= assigned_at) AS after"),
+        )
+        .where("after IS NOT NULL")
+    )
+    trends = means.groupBy("experiment").agg(
+        F.regr_slope("after", "before").alias("slope"), F.avg("before").alias("usual")
+    )
+    adjusted = "after - zeroifnull(slope * (before - usual)) AS duration_mins"
+    return lookup_join(means, trends, "experiment").selectExpr(
+        "experiment", "arm", "player_id", adjusted
+    )
+
+
 def with_every_experiment(observed: DataFrame, assignments: DataFrame) -> DataFrame:
     """Add one empty observation per experiment, so that those without data are reported too."""
     return stack(observed, assignments.select("experiment").distinct())
@@ -193,3 +215,9 @@ def balance_check(enrolled: DataFrame) -> DataFrame:
         )
         .withColumns({"chi_square": chi_square, "is_unbalanced": chi_square > UNEVEN_SPLIT})
     )
+
+
+def _enrolled_sessions(sessions: DataFrame, enrolled: DataFrame) -> DataFrame:
+    timed = signed_in(sessions).where("duration_mins IS NOT NULL")
+    narrow = timed.select("player_id", "event_ts", "duration_mins")
+    return lookup_join(narrow, enrolled, "player_id", "inner")

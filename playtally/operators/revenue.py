@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.numeric import nan_to_null, or_zero, percent, round_half_even
-from playtally.functions.times import seconds_between
+from playtally.functions.times import seconds_between, week_start
 from playtally.operators.asof import with_latest_session
 from playtally.operators.events import (
     ACHIEVEMENT,
@@ -16,9 +16,9 @@ from playtally.operators.events import (
     signed_in,
 )
 from playtally.operators.ordering import describe_exactly, surrogate_keys
-from playtally.operators.players import player_totals
+from playtally.operators.players import player_totals, tally_events
 from playtally.operators.skew import lookup_join
-from playtally.operators.summaries import side_by_side, stack
+from playtally.operators.summaries import fill_gaps, side_by_side
 from playtally.sources.scratch import materialize
 
 
@@ -52,6 +52,33 @@ def daily_revenue(events: DataFrame) -> DataFrame:
     )
 
 
+def cohort_lifetime_value(events: DataFrame) -> DataFrame:
+    """What each first-week cohort has spent per player by the end of each week, net of refunds.
+
+    Purchases from before a player's first session count in their cohort's first week.
+    """
+    weekly = tally_events(events, week_start(F.col("event_ts").cast("date")).alias("week"))
+    first_week = F.min(F.expr("IF(total_sessions > 0, week, NULL)"))
+    spend = (
+        weekly.withColumn("cohort_week", first_week.over(Window.partitionBy("player_id")))
+        .where("cohort_week IS NOT NULL")
+        .groupBy("cohort_week", F.greatest("week", "cohort_week").alias("spent_in"))
+        .agg(
+            F.expr("count_if(week = cohort_week)").alias("joined"),
+            round_half_even(or_zero(F.sum("total_spent_usd")), 2).alias("revenue_usd"),
+        )
+    )
+    so_far = Window.partitionBy("cohort_week").orderBy("spent_in")
+    players = F.sum("joined").over(so_far)
+    return fill_gaps(spend, "spent_in", 7, by=["cohort_week"]).select(
+        "cohort_week",
+        (F.datediff("spent_in", "cohort_week") / 7).cast("int").alias("week_offset"),
+        players.alias("cohort_players"),
+        "revenue_usd",
+        (F.sum("revenue_usd").over(so_far) / players).alias("value_per_player"),
+    )
+
+
 def playtime_concentration(players: DataFrame) -> DataFrame:
     """The playtime and spend of each tenth of the players, heaviest first."""
     ranked = surrogate_keys(

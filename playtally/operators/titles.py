@@ -1,10 +1,11 @@
-"""Played titles that the catalog doesn't know, and what their senders probably meant."""
+"""Played titles that match no game or several, and what their senders probably meant."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.numeric import percent
 from playtally.functions.text import normalize_name
+from playtally.operators.games import ambiguous_titles
 from playtally.sources.scratch import materialize
 
 
@@ -14,9 +15,6 @@ def unmatched_titles(sessions: DataFrame, catalog: DataFrame, store: DataFrame)
     def known_to(table: DataFrame, flag: str) -> DataFrame:
         return table.select(normalize_name("name").alias("title"), F.lit(True).alias(flag)).distinct()
 
-    played = sessions.groupBy("game").agg(
-        F.count("*").alias("sessions"), F.count_distinct("player_id").alias("players")
-    )
     reason = F.expr("""
         CASE WHEN game IS NULL THEN 'no_title'
              WHEN in_catalog THEN 'spelling'
@@ -25,13 +23,19 @@ def unmatched_titles(sessions: DataFrame, catalog: DataFrame, store: DataFrame)
         END""")
     share = percent("sessions", sessions.agg(F.count("*")).scalar())
     return (
-        _not_in_catalog(played, catalog)
+        _not_in_catalog(_play_per_title(sessions), catalog)
         .join(known_to(catalog, "in_catalog"), "title", "left")
         .join(known_to(store, "in_store"), "title", "left")
         .select("game", reason.alias("reason"), "sessions", "players", share.alias("sessions_pct"))
     )
 
 
+def ambiguous_play(sessions: DataFrame, games: DataFrame) -> DataFrame:
+    """The titles that several games share, with the play that is all credited to one of them."""
+    played = _play_per_title(sessions).withColumnRenamed("game", "game_name")
+    return ambiguous_titles(games).join(played, "game_name", "left").fillna(0)
+
+
 def suggest_matches(events: DataFrame, catalog: DataFrame, max_edits: int = 2) -> DataFrame:
     """For each unknown title, the catalog game within ``max_edits`` edits, with or without subtitle.
 
@@ -99,6 +103,12 @@ def edit_distance_join(titles: DataFrame, spellings: DataFrame, max_edits: int)
     )
 
 
+def _play_per_title(sessions: DataFrame) -> DataFrame:
+    return sessions.groupBy("game").agg(
+        F.count("*").alias("sessions"), F.count_distinct("player_id").alias("players")
+    )
+
+
 def _not_in_catalog(played: DataFrame, catalog: DataFrame) -> DataFrame:
     """The rows whose ``game`` equals no catalog name, with its normalized form as ``title``."""
     names = catalog.select(F.col("name").alias("game"))

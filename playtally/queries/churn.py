@@ -36,6 +36,11 @@ def churn_classification_report(spark: SparkSession, data_dir: str) -> DataFrame
     return churn.held_out_report(churn.churn_fit(_players(spark, data_dir)))
 
 
+def churn_risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether held-out players in each risk band quit as often as the model says."""
+    return churn.risk_calibration(churn.churn_fit(_players(spark, data_dir)))
+
+
 def churn_final_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on all players and save the model; returns its terms as they load again."""
     path = scratch_path(spark, "churn-model")

@@ -30,6 +30,11 @@ def inject_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return treated.select("event_seq", "player_id", "arm", "original_mins", "duration_mins")
 
 
+def trial_arm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, spread, count and exact median of session length in both arms of the trial."""
+    return experiments.arm_summary(inject_effect(spark, data_dir))
+
+
 def arm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, spread, count and exact median of session length for every recorded arm."""
     enrolled = experiments.enrolments(_assignments(spark, data_dir))
@@ -50,6 +55,13 @@ def experiment_player_level_test(spark: SparkSession, data_dir: str) -> DataFram
     return experiments.player_level_test(_player_means(spark, data_dir))
 
 
+def experiment_adjusted_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The player-level test, made more sensitive by each player's habits before enrolment."""
+    assignments, played = _assignments(spark, data_dir), sessions(scan_events(spark, data_dir))
+    means = experiments.adjusted_player_means(played, experiments.enrolments(assignments))
+    return experiments.player_level_test(experiments.with_every_experiment(means, assignments))
+
+
 def experiment_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% resampling interval for each experiment's relative lift."""
     return bootstrap.lift_interval(_player_means(spark, data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators import audience, portfolio, titles
 from playtally.operators.events import sessions
-from playtally.operators.games import described_games
+from playtally.operators.games import described_games, dim_games
 from playtally.operators.players import player_totals, with_favorites
 from playtally.sources.inputs import read_catalogs, read_input, scan_events
 
@@ -39,6 +39,12 @@ def unmatched_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles.unmatched_titles(played, *read_catalogs(spark, data_dir))
 
 
+def ambiguous_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The titles that several games share, with the key that their sessions get and how many."""
+    games = dim_games(*read_catalogs(spark, data_dir))
+    return titles.ambiguous_play(sessions(scan_events(spark, data_dir)), games)
+
+
 def title_match_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog game that each misspelt or shortened title probably means."""
     catalog = read_input(spark, data_dir, "game_catalog")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.operators.audit import audit_event_log
+from playtally.operators.audit import audit_event_log, reconcile_session_ends
 from playtally.operators.summaries import stack
 from playtally.plans import ingest
 from playtally.plans.catalog_updates import run_catalog_update
@@ -61,6 +61,11 @@ def event_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_event_log(scan_events(spark, data_dir))
 
 
+def session_end_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per platform, whether sessions end when their declared length says they do."""
+    return reconcile_session_ends(scan_events(spark, data_dir))
+
+
 def late_event_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date's activity as first published, and as corrected for late events."""
     return restate_daily_report(scan_events(spark, data_dir), scratch_path(spark, "restatement"))

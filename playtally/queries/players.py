@@ -44,6 +44,11 @@ def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.daily_revenue(scan_events(spark, data_dir))
 
 
+def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative net spend per player, week by week, for each first-week cohort."""
+    return revenue.cohort_lifetime_value(scan_events(spark, data_dir))
+
+
 def playtime_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The playtime and spend of each tenth of the players, heaviest first."""
     return revenue.playtime_concentration(player_totals(scan_events(spark, data_dir)))

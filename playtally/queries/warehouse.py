@@ -50,11 +50,6 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.dim_date(sessions(scan_events(spark, data_dir)))
 
 
-def ambiguous_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The titles that several games share, with the one key that all their sessions get."""
-    return games.ambiguous_titles(dim_games(spark, data_dir))
-
-
 def warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, store, validate and export the warehouse; one row of control totals."""
     return run_warehouse(spark, data_dir, scratch_path(spark, "warehouse"))

@@ -96,6 +96,13 @@ def test_scores_and_metrics_come_from_the_train_rows_alone(fit):
     assert area > 0.5 + 4 * chance_error
 
 
+def test_risk_bands_are_checked_against_held_out_churn(fit):
+    scores = churn.churn_scores(fit).where("split = 'test'").toPandas()
+    bands = scores.groupby(scores["churn_risk"].fillna("none"))
+    expected = bands.agg({"player_id": "size", "churn_probability": "mean", "is_churned": "mean"})
+    assert_same_rows(churn.risk_calibration(fit).fillna("none").collect(), expected.itertuples())
+
+
 def test_predictors_are_ranked_by_the_size_of_their_coefficient(spark, fit):
     terms = zip(CHURN_FEATURES, np.round(fit.model.coefficients, 4))
     ranked = sorted(terms, key=lambda term: -abs(term[1]))

@@ -17,6 +17,15 @@ SESSIONS = "-- uses: enrolled_sessions\nSELECT experiment, arm, mins FROM enroll
 PLAYER_MEANS = """
     -- uses: enrolled_sessions
     SELECT experiment, arm, avg(mins) FROM enrolled_sessions GROUP BY experiment, arm, player_id"""
+ADJUSTED_MEANS = """
+    -- uses: enrolments, session_rows
+    SELECT experiment, arm, y - coalesce(regr_slope(y, x) OVER same * (x - avg(x) OVER same), 0)
+    FROM (SELECT experiment, arm,
+                 avg(mins) FILTER (event_ts >= assigned_at AND arm <> 'holdout') AS y,
+                 avg(mins) FILTER (event_ts < assigned_at) + 0 * y AS x
+          FROM enrolments LEFT JOIN session_rows USING (player_id)
+          GROUP BY experiment, arm, player_id)
+    WINDOW same AS (PARTITION BY experiment)"""
 
 
 def samples(sql, folder):
@@ -63,9 +72,17 @@ def test_readout_of_recorded_experiments(spark, folder):
     assert_same_rows(queries.experiment_readout(spark, folder).collect(), expected)
 
 
-def test_player_level_test_and_its_interval(spark, folder):
-    found = {row[0]: row[1:] for row in rows(queries.experiment_player_level_test(spark, folder))}
-    expected = samples(PLAYER_MEANS, folder)
+@pytest.mark.parametrize(
+    ("query", "values"),
+    [
+        (queries.experiment_player_level_test, PLAYER_MEANS),
+        (queries.experiment_adjusted_test, ADJUSTED_MEANS),
+    ],
+    ids=["plain", "adjusted"],
+)
+def test_player_level_test_and_its_interval(spark, folder, query, values):
+    found = {row[0]: row[1:] for row in rows(query(spark, folder))}
+    expected = samples(values, folder)
     assert found.keys() == expected.keys()
     for name, (a, b) in expected.items():
         *_, difference, t, p, low, high = found[name]
@@ -113,6 +130,11 @@ def test_the_job_tests_exactly_the_sessions_with_the_injected_effect(spark, awkw
     arms = [np.array([r.duration_mins for r in injected if r.arm == arm]) for arm in experiments.ARMS]
     expected = [("session_duration_mins", *readout(*arms))]
     assert_same_rows(ab_test_job(spark, awkward_dir).collect(), expected)
+    summaries = [
+        (arm, values.mean(), values.std(ddof=1), len(values), np.median(values))
+        for arm, values in zip(experiments.ARMS, arms)
+    ]
+    assert_same_rows(queries.trial_arm_summary(spark, awkward_dir).collect(), summaries)
 
 
 def test_the_injected_effect_has_its_distribution_and_spares_control(spark):

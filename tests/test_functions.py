@@ -47,6 +47,7 @@ def test_labels(apply):
     assert apply(text.capitalize, ["hARD core", "", None], "string") == ["Hard core", "", None]
     assert apply(text.title_label, ["total_spent_usd"], "string") == ["Total Spent Usd"]
     assert apply(text.signed_label, [0.4, 0.0, -0.001], "double") == ["+0.40", "+0.00", "-0.00"]
+    assert apply(text.count_label, [1234567], "long") == ["1,234,567"]
     assert apply(times.date_label, [date(2025, 1, 5)], "date") == ["Jan 05"]
     assert apply(times.hour_label, [0, 1, 12, 23], "int") == ["12am", "1am", "12pm", "11pm"]
 
