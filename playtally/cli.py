@@ -121,7 +121,8 @@ def _warehouse(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _analysis(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write a warehouse's reports, A/B test, churn scores and segments."""
-    return analysis.run_analysis(spark, args.input, args.output, not args.no_trial_effect, args.seed)
+    trial_effect = not args.no_trial_effect
+    return analysis.run_analysis(spark, args.input, args.output, trial_effect, args.seed)
 
 
 def _figures(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -29,8 +29,9 @@ class Blocks:
     def total(self, kernel: Kernel) -> np.ndarray:
         """The sum of ``kernel`` over all blocks."""
         task = partial(_reduce, kernel=kernel, width=self.width)
-        sums = self.matrices.mapInArrow(task, "slot long, value double").groupBy("slot").sum("value")
-        return np.array([value for _, value in sorted(sums.collect())])
+        per_task = self.matrices.mapInArrow(task, "slot long, value double")
+        sums = per_task.groupBy("slot").sum("value").collect()
+        return np.array([value for _, value in sorted(sums)])
 
 
 @contextmanager

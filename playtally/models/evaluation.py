@@ -37,7 +37,8 @@ def roc_auc(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
 
 def feature_auc(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     """How well each feature alone separates the classes. Near 0 or 1, suspect a leak."""
-    return roc_auc(labelled.unpivot("label", list(features), "feature", "value"), "value", ["feature"])
+    values = labelled.unpivot("label", list(features), "feature", "value")
+    return roc_auc(values, "value", ["feature"])
 
 
 def classification_report(scored: DataFrame, score: str, threshold: float = 0.5) -> DataFrame:

@@ -32,7 +32,13 @@ BEHAVIOUR_FEATURES = (
     "days_active",
 )
 CHURN_FEATURES = (*BEHAVIOUR_FEATURES, "player_type_enc")
-EARLY_FEATURES = ("early_sessions", "early_mins", "early_days", "early_purchases", "early_spent_usd")
+EARLY_FEATURES = (
+    "early_sessions",
+    "early_mins",
+    "early_days",
+    "early_purchases",
+    "early_spent_usd",
+)
 
 # Player types in order of engagement; a type's code is its position.
 PLAYER_TYPES = ("casual", "regular", "hardcore")

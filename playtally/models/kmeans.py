@@ -42,9 +42,9 @@ class Clustering:
 
 
 def squared_distances(features: Sequence[str], centres: np.ndarray) -> Column:
-    """An array of a row's squared distance to each centre."""
+    """An array of a row's squared distance to each centre; ``features`` are SQL expressions."""
     sums = [
-        " + ".join(f"pow({name} - ({value!r}D), 2)" for name, value in zip(features, centre))
+        " + ".join(f"pow({feature} - {value!r}D, 2)" for feature, value in zip(features, centre))
         for centre in np.asarray(centres).tolist()
     ]
     return F.expr(f"CAST(array({', '.join(sums)}) AS array<double>)")
@@ -166,9 +166,10 @@ def _seed_centres(
         centres, closest = np.vstack([centres, candidates[winner]]), outcomes[winner]
     for _ in range(MAX_ITERATIONS):
         members = _distances(sample, centres).argmin(axis=0)
-        previous, centres = centres, _means(centres, _totals(sample, members, len(centres), weights))
-        if np.array_equal(previous, centres):
+        means = _means(centres, _totals(sample, members, len(centres), weights))
+        if np.array_equal(means, centres):
             break
+        centres = means
     return centres
 
 

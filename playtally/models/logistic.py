@@ -38,8 +38,9 @@ class LogisticModel:
 
     def probability(self) -> Column:
         """The probability of label 1, as an expression over the unscaled feature columns."""
-        terms = zip(self.scaling.z_scores().values(), self.coefficients)
-        return 1 / (1 + F.exp(-sum((z * weight for z, weight in terms), self.intercept)))
+        terms = zip(self.coefficients, self.scaling.z_scores())
+        margin = " + ".join(f"{weight!r}D * {z_score}" for weight, z_score in terms)
+        return F.expr(f"1 / (1 + exp(-({margin} + {self.intercept!r}D)))")
 
     def to_document(self) -> dict[str, Any]:
         """The model as plain JSON values."""

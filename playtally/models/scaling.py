@@ -3,11 +3,11 @@
 MLlib's ``StandardScaler`` uses the sample deviation, and fits one subset of rows per pass.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 
@@ -24,16 +24,14 @@ class Scaling:
         """The deviations, with 1 for a constant feature."""
         return [deviation or 1.0 for deviation in self.deviations]
 
-    def z_scores(self) -> dict[str, Column]:
-        """The standardized features by name."""
-        return {
-            name: (F.col(name) - mean) / divisor
-            for name, mean, divisor in zip(self.features, self.means, self.divisors)
-        }
+    def z_scores(self) -> list[str]:
+        """The standardized features, as SQL expressions. A missing value counts as 0."""
+        terms = zip(self.features, self.means, self.divisors)
+        return [f"((coalesce({x}, 0) - {mean!r}D) / {divisor!r}D)" for x, mean, divisor in terms]
 
     def apply(self, table: DataFrame) -> DataFrame:
         """Replace the feature columns by their z-scores."""
-        return table.withColumns(self.z_scores())
+        return table.withColumns(dict(zip(self.features, map(F.expr, self.z_scores()))))
 
 
 def fit_scaling(table: DataFrame, features: Sequence[str]) -> Scaling:
@@ -41,26 +39,41 @@ def fit_scaling(table: DataFrame, features: Sequence[str]) -> Scaling:
     return fit_scalings(table, features, ["true"])[0]
 
 
-def fit_scalings(table: DataFrame, features: Sequence[str], subsets: Sequence[str]) -> list[Scaling]:
-    """One scaling per subset of rows, each given as a SQL condition, in a single pass."""
-
-    def moments(value: str) -> str:
-        # Rounding could leave a constant with a tiny deviation, and so with wild z-scores.
-        deviation = f"IF(min({value}) < max({value}), stddev_pop({value}), 0)"
-        return f"array(coalesce(avg({value}), 0), {deviation})"
-
-    per_subset = [
-        ", ".join(moments(f"IF({subset}, {name}, NULL)") for name in features) for subset in subsets
+def fit_scalings(
+    table: DataFrame, features: Sequence[str], subsets: Sequence[str]
+) -> list[Scaling]:
+    """One scaling per subset of rows, each given as a SQL condition, in a single pass.
+
+    Rows are summarized by the subsets that they belong to, which for k folds makes k groups.
+    """
+    moments = ", ".join(f"array(avg({x}), var_pop({x}), min({x}), max({x}))" for x in features)
+    groups = sorted(
+        table.groupBy(F.expr(f"array({', '.join(subsets)})").alias("member_of"))
+        .agg(F.count("*").alias("size"), F.expr(f"array({moments})").alias("moments"))
+        .collect()
+    )
+    return [
+        _pool(features, [group for group in groups if group["member_of"][index]])
+        for index in range(len(subsets))
     ]
-    scalings = []
-    for pairs in table.selectExpr(*[f"array({pairs})" for pairs in per_subset]).first():
-        means, deviations = map(list, zip(*pairs))
-        if not all(map(math.isfinite, means + deviations)):
-            raise ValueError(f"features must be finite; their means are {dict(zip(features, means))}")
-        scalings.append(Scaling(list(features), means, deviations))
-    return scalings
 
 
 def standardize(fit_on: DataFrame, apply_to: DataFrame, features: Sequence[str]) -> DataFrame:
     """Turn the features of one table into z-scores by the moments of another."""
     return fit_scaling(fit_on, features).apply(apply_to)
+
+
+def _pool(features: Sequence[str], groups: list[Row]) -> Scaling:
+    if not groups:
+        return Scaling(list(features), [0.0] * len(features), [0.0] * len(features))
+    moments = np.array([group["moments"] for group in groups], dtype=float)
+    if not np.isfinite(moments).all():
+        raise ValueError(f"the features {', '.join(features)} must be finite numbers")
+    means, variances, lows, highs = np.moveaxis(moments, 2, 0)
+    sizes = [group["size"] for group in groups]
+    mean = np.average(means, axis=0, weights=sizes)
+    deviation = np.sqrt(np.average(variances + (means - mean) ** 2, axis=0, weights=sizes))
+    # Rounding could leave a constant with a tiny deviation, and so with wild z-scores.
+    constant = lows.min(axis=0) == highs.max(axis=0)
+    mean[constant], deviation[constant] = lows[0, constant], 0.0
+    return Scaling(list(features), mean.tolist(), deviation.tolist())

@@ -44,9 +44,8 @@ class SegmentModel:
 
     def assign(self, players: DataFrame) -> DataFrame:
         """Add each player's ``cluster``; the players' own columns stay unscaled."""
-        points = self.scaling.apply(behaviour_features(players.withColumn("_row", F.struct("*"))))
-        cluster = kmeans.nearest_centre(BEHAVIOUR_FEATURES, self.centres)
-        return points.select("_row.*", cluster.alias("cluster"))
+        cluster = kmeans.nearest_centre(self.scaling.z_scores(), self.centres)
+        return players.withColumn("cluster", cluster)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the scaling and centres as one JSON file."""
@@ -134,7 +133,7 @@ def player_segments(clustered: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def repeatable_segments(players: DataFrame, k: int = SEGMENTS) -> DataFrame:
-    """K-means without randomness: start from equal bands of playtime, and run until nobody moves."""
+    """K-means without randomness: from equal bands of playtime until nobody moves."""
     ranked = surrogate_keys(
         players.select("player_id", "total_playtime_mins", *BEHAVIOUR_FEATURES),
         ["total_playtime_mins", "player_id"],
@@ -164,8 +163,8 @@ def segment_migration(events: DataFrame, model: SegmentModel, k: int = SEGMENTS)
     ``from_cluster`` is null for a player's first month. The log is read once: a snapshot is the
     running combination of a player's monthly tallies.
     """
-    months = sessions(events).select(F.trunc("date", "month").alias("month"))
-    first, last = (F.lit(end).cast("date") for end in months.agg(F.min("month"), F.max("month")).first())
+    span = sessions(events).agg(F.min("date"), F.max("date")).first()
+    first, last = (F.trunc(F.lit(date).cast("date"), "month") for date in span)
     month = F.greatest(F.trunc(F.col("event_ts").cast("date"), "month"), first).alias("month")
     one_month = F.expr("INTERVAL 1 MONTH")
 

@@ -28,7 +28,8 @@ from playtally.operators.skew import lookup_join
 from playtally.sources.scratch import materialize
 
 _STRIPES = """
-    block long, games array<long>, partners array<long>, shared array<long>, audiences array<long>"""
+    block long, games array<long>, partners array<long>, shared array<long>,
+    audiences array<long>"""
 _OVERLAPS = "game_no long, overlap_rank int, other_no long, shared_players long, jaccard double"
 
 _GAMES_PER_BLOCK = 64

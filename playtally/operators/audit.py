@@ -61,10 +61,11 @@ def audit_event_log(events: DataFrame) -> DataFrame:
 
 def _sessions_after_quit(events: DataFrame) -> DataFrame:
     known = signed_in(events)
-    quits = filter_events(known, QUIT_GAME).groupBy("player_id").agg(F.min("event_ts").alias("quit"))
+    first_quit = F.min("event_ts").alias("first_quit")
+    quits = filter_events(known, QUIT_GAME).groupBy("player_id").agg(first_quit)
     starts = filter_events(known, SESSION_START).select("player_id", "event_ts")
     return lookup_join(starts, quits, "player_id", "inner").selectExpr(
-        "count_if(event_ts > quit) AS session_after_quit"
+        "count_if(event_ts > first_quit) AS session_after_quit"
     )
 
 

@@ -202,9 +202,8 @@ def lift_by_type(sessions: DataFrame, enrolled: DataFrame, players: DataFrame) -
 
 def balance_check(enrolled: DataFrame) -> DataFrame:
     """Whether each experiment's split is uneven, and how many players saw several arms."""
-    chi_square = F.expr(
-        "try_divide(pow(control_players - treatment_players, 2), control_players + treatment_players)"
-    )
+    control, treatment = F.col("control_players"), F.col("treatment_players")
+    chi_square = F.try_divide((control - treatment) ** 2, control + treatment)
     arm = F.col("arm")
     return (
         enrolled.groupBy("experiment")

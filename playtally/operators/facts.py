@@ -47,7 +47,7 @@ def report_ambiguous_titles(games: DataFrame) -> None:
     """Log how many titles match several games, since their sessions all go to one of them."""
     titles, example = ambiguous_titles(games).agg(F.count("*"), F.min("game_name")).first()
     if titles:
-        log.warning("%d titles match several games and get the lowest key: %r, ...", titles, example)
+        log.warning("%d titles match several games, such as %r", titles, example)
 
 
 def dim_date(fact: DataFrame) -> DataFrame:

@@ -132,7 +132,9 @@ def churn_drivers(importance: DataFrame, k: int = 6, digits: int = 2) -> DataFra
     )
 
 
-def chart_series(daily: DataFrame, games: DataFrame, types: DataFrame, hourly: DataFrame) -> DataFrame:
+def chart_series(
+    daily: DataFrame, games: DataFrame, types: DataFrame, hourly: DataFrame
+) -> DataFrame:
     """One row per chart series, with parallel arrays of ``labels`` and ``points``."""
     return stack(
         _series(rolling_dau(daily), F.col("date"), "date_label", dau="dau", dau_7d="dau_7d"),

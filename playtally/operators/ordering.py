@@ -40,7 +40,7 @@ def running_total(
     by: Sequence[str] = (),
     slice_of: Column | None = None,
 ) -> DataFrame:
-    """Add ``running``, the sum of ``amount`` up to each row of its group, and the group's ``total``.
+    """Add ``running``, the sum of ``amount`` up to each row, and its group's ``total``.
 
     ``slice_of`` is an expression that never falls along ``order`` and cuts every group into small
     pieces. Without one, the table is sorted into even slices and stored first.
@@ -66,7 +66,7 @@ def running_total(
     )
     # Each slice starts with one extra row that carries the balance brought forward.
     so_far = (
-        Window.partitionBy(*by, "_slice")
+        Window.partitionBy("_slice", *by)
         .orderBy(F.desc_nulls_last("_opening"), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

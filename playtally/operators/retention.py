@@ -158,7 +158,7 @@ def merge_marks(marks: DataFrame) -> DataFrame:
 
 
 def silences(merged_marks: DataFrame, now: Column) -> DataFrame:
-    """Every gap longer than ``SILENCE`` between a player's sessions, or from the last to ``now``."""
+    """Every gap longer than ``SILENCE`` from a session to the player's next, or to ``now``."""
     player = Window.partitionBy("player_id")
     alert_at = F.col("last_session") + F.lit(SILENCE)
     return (

@@ -17,8 +17,8 @@ def stack(*tables: DataFrame) -> DataFrame:
 def side_by_side(*tables: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Combine the columns of tables that each have at most one row per group. Null is a group."""
     rows = stack(*tables)
-    values = [F.first(name, ignorenulls=True).alias(name) for name in rows.columns if name not in by]
-    return rows.groupBy(*by).agg(*values)
+    names = [name for name in rows.columns if name not in by]
+    return rows.groupBy(*by).agg(*[F.first(name, ignorenulls=True).alias(name) for name in names])
 
 
 def percent_of_max(column: str) -> Column:

@@ -13,7 +13,8 @@ def unmatched_titles(sessions: DataFrame, catalog: DataFrame, store: DataFrame)
     """The titles that the game report loses, with their volume and the likely cause."""
 
     def known_to(table: DataFrame, flag: str) -> DataFrame:
-        return table.select(normalize_name("name").alias("title"), F.lit(True).alias(flag)).distinct()
+        names = table.select(normalize_name("name").alias("title"))
+        return names.distinct().withColumn(flag, F.lit(True))
 
     reason = F.expr("""
         CASE WHEN game IS NULL THEN 'no_title'
@@ -37,7 +38,7 @@ def ambiguous_play(sessions: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def suggest_matches(events: DataFrame, catalog: DataFrame, max_edits: int = 2) -> DataFrame:
-    """For each unknown title, the catalog game within ``max_edits`` edits, with or without subtitle.
+    """Per unknown title, the catalog game within ``max_edits`` edits, with or without subtitle.
 
     The closest game wins, then the lowest id. Titles without a suggestion are listed too.
     """

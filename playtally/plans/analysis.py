@@ -105,7 +105,7 @@ def run_churn_model(warehouse: Warehouse, results: Results, seed: int = DEFAULT_
 
 
 def run_segmentation(warehouse: Warehouse, results: Results, seed: int = DEFAULT_SEED) -> None:
-    """Cluster the players, and write the elbow curve, the named profiles and each player's segment."""
+    """Cluster the players, and write the elbow curve, the profiles and each player's segment."""
     players = warehouse.read("dim_players")
     segmentation = segments.fit_segments(players, segments.ELBOW_KS, seed=seed)
     clustered = segmentation.cluster_players(players)

@@ -48,18 +48,23 @@ class StoredCatalog:
         )
         newest = materialize(replies.latest(updates, self._service.key))
         rows, batch_id = newest.withColumn("seeded", F.lit(False)), self._ledger.next_batch()
-        self._ledger.load_once(batch_id, lambda: self._table.accumulate(batch_id, rows, self._newest))
+        self._ledger.load_once(
+            batch_id, lambda: self._table.accumulate(batch_id, rows, self._newest)
+        )
 
     def read(self) -> DataFrame:
         """The catalog, with each row's reply time and its ``outcome`` compared with the seed."""
         outcome = """
-            CASE WHEN fetched_at IS NULL THEN 'kept' WHEN seeded THEN 'updated' ELSE 'inserted' END"""
+            CASE WHEN fetched_at IS NULL THEN 'kept'
+                 WHEN seeded THEN 'updated'
+                 ELSE 'inserted'
+            END"""
         return self._table.read().select(
             *self._service.columns, "fetched_at", F.expr(outcome).alias("outcome")
         )
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        """Settle between an entry's stored row and its update. A seeded row has no time and loses."""
+        """Choose between a stored row and its update. A seeded row has no time and loses."""
         ever_seeded = F.max("seeded").over(Window.partitionBy(self._service.key))
         return replies.latest(versions.withColumn("seeded", ever_seeded), self._service.key)
 
@@ -67,7 +72,7 @@ class StoredCatalog:
 def run_catalog_update(
     spark: SparkSession, service: replies.Service, input_dir: str, output_dir: str
 ) -> DataFrame:
-    """Merge a folder's replies into the stored catalog, which starts from that folder's flat one."""
+    """Merge a folder's replies into the stored catalog, which starts from its flat one."""
     catalog = StoredCatalog(spark, f"{output_dir}/{service.catalog}", service)
     if not catalog.is_started():
         catalog.seed(read_input(spark, input_dir, service.catalog))

@@ -8,7 +8,7 @@ from playtally.sources.results import Figures, Results, row_counts, write_all
 
 
 def run_figures(spark: SparkSession, results_dir: str, output_dir: str) -> DataFrame:
-    """Replace the six figure tables and count their rows. Nothing is written if a result is missing."""
+    """Replace the six figure tables and count their rows. A missing result is an error."""
     results, output = Results(spark, results_dir), Figures(spark, output_dir)
     daily = results.read("eda_dau")
     games = results.read("eda_game_engagement")

@@ -16,6 +16,7 @@ from playtally.operators import facts, players
 from playtally.operators.events import sessions, signed_in
 from playtally.operators.games import dim_games
 from playtally.operators.ordering import surrogate_keys
+from playtally.operators.summaries import stack
 from playtally.plans.activity_sketches import ActivitySketches
 from playtally.session import cached, run_together
 from playtally.sources.batch_tables import AppendTable, DatedTable, KeyedTable, LoadLedger
@@ -92,24 +93,26 @@ class PlayerDimensionLoader:
         return self._players.read()
 
     def _merge(self, batch_id: int, events: DataFrame) -> None:
-        choices = players.session_choices(events, *players.FAVORITES)
-        with cached(players.tally_events(events)) as tallies:
+        """Rebuild the state and the rows of the players in a batch, and of no others."""
+        touched = signed_in(events).select("player_id")
+        known_tallies = self._tallies.read(batch_id, matching=touched)
+        known_choices = self._choices.read(batch_id, matching=touched)
+        new_tallies = players.tally_events(events)
+        new_choices = players.session_choices(events, *players.FAVORITES)
+        with (
+            cached(players.merge_tallies(stack(known_tallies, new_tallies))) as tallies,
+            cached(players.merge_choices(stack(known_choices, new_choices))) as choices,
+        ):
             keys, _, _ = run_together(
                 events.sparkSession,
                 lambda: self._keys.extend(batch_id, events),
-                lambda: self._tallies.accumulate(batch_id, tallies, players.merge_tallies),
-                lambda: self._choices.accumulate(batch_id, choices, players.merge_choices),
+                lambda: self._tallies.upsert(batch_id, tallies),
+                lambda: self._choices.upsert(batch_id, choices),
             )
-            profiles = self._profiles(batch_id, tallies.select("player_id"))
-            self._players.upsert(batch_id, profiles.join(keys, "player_id"))
-
-    def _profiles(self, batch_id: int, touched: DataFrame) -> DataFrame:
-        """The dimension rows of some players, from the state that a batch has left."""
-        tallies = self._tallies.read(batch_id + 1, matching=touched)
-        choices = self._choices.read(batch_id + 1, matching=touched)
-        totals = players.player_measures(players.has_played(tallies))
-        favorites = players.player_favorites(choices, *players.FAVORITES)
-        return totals.join(favorites, "player_id", "left")
+            totals = players.player_measures(players.has_played(tallies))
+            favorites = players.player_favorites(choices, *players.FAVORITES)
+            profiles = totals.join(favorites, "player_id", "left").join(keys, "player_id")
+            self._players.upsert(batch_id, profiles)
 
 
 def run_batch_load(spark: SparkSession, input_dir: str, output_dir: str, batch_id: int) -> None:

@@ -67,7 +67,7 @@ def export_catalog(
 def export_polls(
     spark: SparkSession, service: replies.Service, input_dir: str, output_dir: str
 ) -> DataFrame:
-    """Write every good reply under ``polls``, as a history of the catalog, and return those rows."""
+    """Write every good reply under ``polls``, as the catalog's history, and return the rows."""
     usable = _usable_replies(spark, service, input_dir, output_dir)
     polls = usable.select("response_id", *service.columns)
     csv.export_csv(polls, f"{output_dir}/polls/{service.catalog}")

@@ -98,18 +98,22 @@ class ChurnModelRegistry:
         )
         refresh = Refresh(version, as_of.isoformat(), *sizes, "untrainable", serving, **drift)
         if challenger is not None:
-            losses = [_log_loss(model) for model in (self.serving_model(), challenger)]
-            old, new = rows.where("held_out").agg(*losses).first()
-            refresh = replace(refresh, decision="kept", champion_log_loss=old, challenger_log_loss=new)
-            better = serving is None or (new is not None and new < old * (1 - MIN_IMPROVEMENT))
-            if challenger.converged and better:
-                self._save(version, challenger, FeatureBaseline.of(rows, CHURN_FEATURES))
-                refresh = replace(refresh, decision="promoted", serving_version=version)
-
+            refresh = self._contest(refresh, challenger, rows)
         files.write_json(self._spark, f"{self._path}/refreshes/{version:06}.json", asdict(refresh))
         log.log(logging.WARNING if refresh.drift_detected else logging.INFO, "%s", refresh)
         return refresh
 
+    def _contest(self, refresh: Refresh, challenger: LogisticModel, rows: DataFrame) -> Refresh:
+        """Compare both models on the held-out players, and save the challenger if it wins."""
+        champion = self.serving_model()
+        old, new = rows.where("held_out").agg(_log_loss(champion), _log_loss(challenger)).first()
+        refresh = replace(refresh, champion_log_loss=old, challenger_log_loss=new)
+        better = champion is None or (new is not None and new < old * (1 - MIN_IMPROVEMENT))
+        if not (better and challenger.converged):
+            return replace(refresh, decision="kept")
+        self._save(refresh.version, challenger, FeatureBaseline.of(rows, CHURN_FEATURES))
+        return replace(refresh, decision="promoted", serving_version=refresh.version)
+
     def _baseline_path(self, version: int) -> str:
         return f"{self._path}/models/{version}/baseline.json"
 

@@ -20,7 +20,8 @@ def restate_daily_report(events: DataFrame, path: str) -> DataFrame:
     spark, played = events.sparkSession, sessions(events)
     ledger = LoadLedger(spark, f"{path}/loaded")
     report = KeyedTable(spark, f"{path}/daily_report", _REPORT, ["date"])
-    ledger.load_once(0, lambda: report.upsert(0, daily_restatements(played.where(arrived_on_time()))))
+    first_published = daily_restatements(played.where(arrived_on_time()))
+    ledger.load_once(0, lambda: report.upsert(0, first_published))
 
     revision = ledger.next_batch()
     changed = daily_restatements(played).subtract(report.read(before=revision))

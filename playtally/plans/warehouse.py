@@ -58,7 +58,7 @@ def build_warehouse(spark: SparkSession, input_dir: str, output_dir: str) -> War
 
 
 def validate_warehouse(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    """Measure the stored tables, and fail unless they hold all of the log's sessions and players."""
+    """Measure the stored tables, and fail unless they hold all sessions and players."""
     measured = side_by_side(
         facts.warehouse_totals(warehouse.read("fact_sessions")),
         *[warehouse.read(name).selectExpr(f"count(*) AS {name}_rows") for name in _DIMENSIONS],

@@ -29,7 +29,7 @@ def ingest_store_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def polling_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per service and outcome: the replies, the titles they were about, and when it last occurred."""
+    """Per service and outcome: how many replies, about how many titles, and when last."""
     outcomes = [
         replies.outcomes(service.read(spark, data_dir)).select(
             F.lit(service.catalog).alias("service"), "*"

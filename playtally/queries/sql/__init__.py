@@ -1,12 +1,13 @@
 """What the queries compute, stated a second time in plain DuckDB SQL for the tests.
 
-Each file reads the input tables as views under their names. A first line ``-- uses: a, b`` makes
-the results of other files available under theirs.
+Each file reads the input tables as views under their names. A line ``-- uses: a, b`` makes the
+results of other files available under theirs.
 """
 
+import re
 from importlib.resources import files
 
-_USES = "-- uses:"
+_USES = re.compile(r"-- uses: (.+)")
 
 
 def load_sql(name: str) -> str:
@@ -16,9 +17,8 @@ def load_sql(name: str) -> str:
 
 def with_dependencies(sql: str) -> str:
     """Put the files that a statement uses in front of it."""
-    first_line, _, rest = sql.strip().partition("\n")
-    if not first_line.startswith(_USES):
+    names = [name for line in _USES.findall(sql) for name in line.split(", ")]
+    if not names:
         return sql
-    names = first_line.removeprefix(_USES).replace(",", " ").split()
     tables = ",\n".join(f"{name} AS (\n{load_sql(name)}\n)" for name in names)
-    return f"WITH {tables}\nSELECT * FROM (\n{rest}\n)"
+    return f"WITH {tables}\nSELECT * FROM ({_USES.sub('', sql)}\n)"

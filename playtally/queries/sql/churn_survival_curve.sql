@@ -9,9 +9,11 @@ WITH tenures AS (
     FROM dim_players p
 ), days AS (
     SELECT player_type, tenure_days,
-           sum(count(*)) OVER (PARTITION BY player_type ORDER BY tenure_days DESC)::BIGINT AS at_risk,
+           sum(count(*)) OVER (PARTITION BY player_type ORDER BY tenure_days DESC)::BIGINT
+               AS at_risk,
            count(*) FILTER (is_churned) AS quits, count(*) FILTER (NOT is_churned) AS censored
     FROM tenures GROUP BY player_type, tenure_days
 )
-SELECT *, product(1 - quits / at_risk) OVER (PARTITION BY player_type ORDER BY tenure_days) AS survival
+SELECT *,
+       product(1 - quits / at_risk) OVER (PARTITION BY player_type ORDER BY tenure_days) AS survival
 FROM days

@@ -5,10 +5,10 @@ WITH games AS (
            coalesce(nullif(genres, ''), 'Unknown') AS genre,
            coalesce(nullif(platforms, ''), 'Unknown') AS platform_tags,
            coalesce(nullif(esrb_rating, ''), 'Not Rated') AS esrb_rating,
-           round_even(coalesce(if(isnan(rating), NULL, rating), 0) * 100, 0) / 100 AS catalog_rating,
-           trunc(coalesce(if(isnan(metacritic), NULL, metacritic), 0))::BIGINT AS metacritic_score,
-           trunc(coalesce(if(isnan(playtime_avg_hrs), NULL, playtime_avg_hrs), 0))::BIGINT AS avg_playtime_hrs,
-           round_even(coalesce(if(isnan(price_usd), NULL, price_usd), 0) * 100, 0) / 100 AS price_usd,
+           round_even(if(NOT isnan(rating), rating, 0) * 100, 0) / 100 AS catalog_rating,
+           trunc(if(NOT isnan(metacritic), metacritic, 0))::BIGINT AS metacritic_score,
+           trunc(if(NOT isnan(playtime_avg_hrs), playtime_avg_hrs, 0))::BIGINT AS avg_playtime_hrs,
+           round_even(if(NOT isnan(price_usd), price_usd, 0) * 100, 0) / 100 AS price_usd,
            coalesce(positive_reviews, 0) AS positive_reviews,
            coalesce(negative_reviews, 0) AS negative_reviews,
            coalesce(players_2weeks, 0) AS players_2weeks,

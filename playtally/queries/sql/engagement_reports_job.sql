@@ -1,4 +1,5 @@
--- uses: daily_active_players, game_engagement, player_type_stats, hourly_pattern, regional_stats, weekend_vs_weekday
+-- uses: daily_active_players, game_engagement, player_type_stats
+-- uses: hourly_pattern, regional_stats, weekend_vs_weekday
 SELECT 'daily_active_players' AS report, date::VARCHAR AS item, sessions, dau AS players,
        avg_duration_mins AS avg_mins
 FROM daily_active_players

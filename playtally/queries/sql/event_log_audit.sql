@@ -1,10 +1,11 @@
+-- uses: event_rows
 WITH numbered AS (
     SELECT *,
            event_type = 'session_start' AS is_session,
            row_number() OVER (PARTITION BY event_seq) AS delivery,
            min(event_ts) FILTER (event_type = 'quit_game') OVER (PARTITION BY player_id) AS quit_at,
            count(*) FILTER (event_type = 'session_start') OVER (PARTITION BY player_id) AS sessions
-    FROM player_events
+    FROM event_rows
 ), counted AS (
     SELECT count(*) AS total_rows,
            count(*) FILTER (delivery > 1) AS repeated_row,
@@ -12,10 +13,10 @@ WITH numbered AS (
            count(*) FILTER (coalesce(event_type, '') NOT IN
                ('session_start', 'session_end', 'purchase', 'achievement', 'quit_game'))
                AS unknown_type,
-           count(*) FILTER (is_session AND if(isnan(session_duration_mins), NULL, session_duration_mins) IS NULL)
+           count(*) FILTER (is_session AND mins IS NULL)
                AS missing_duration,
            count(*) FILTER (is_session AND session_duration_mins <= 0) AS nonpositive_duration,
-           count(*) FILTER (event_type = 'purchase' AND if(isnan(amount_usd), NULL, amount_usd) IS NULL)
+           count(*) FILTER (event_type = 'purchase' AND amount IS NULL)
                AS missing_amount,
            count(*) FILTER (epoch_us(received_at) - epoch_us(event_ts) > 86400e6) AS late_arrival,
            count(*) FILTER (received_at < event_ts) AS clock_ahead,

@@ -8,6 +8,8 @@ WITH updates AS (
 SELECT *, if(game_id IN (SELECT game_id FROM game_catalog), 'updated', 'inserted') AS outcome
 FROM updates
 UNION ALL
-SELECT * REPLACE (if(isnan(rating), NULL, rating) AS rating, if(isnan(metacritic), NULL, metacritic) AS metacritic,
-                  if(isnan(playtime_avg_hrs), NULL, playtime_avg_hrs) AS playtime_avg_hrs), NULL, 'kept'
+SELECT * REPLACE (if(isnan(rating), NULL, rating) AS rating,
+                  if(isnan(metacritic), NULL, metacritic) AS metacritic,
+                  if(isnan(playtime_avg_hrs), NULL, playtime_avg_hrs) AS playtime_avg_hrs),
+       NULL, 'kept'
 FROM game_catalog ANTI JOIN updates USING (game_id)

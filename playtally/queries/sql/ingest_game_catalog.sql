@@ -5,7 +5,8 @@ WITH parsed AS (
     SELECT *,
            coalesce(json_type(j, '$.genres'), 'ARRAY') AS genres_type,
            coalesce(json_type(j, '$.platforms'), 'ARRAY') AS platforms_type,
-           [json_extract(entry, '$.name') FOR entry IN json_extract(j, '$.genres[*]')] AS genre_names,
+           [json_extract(entry, '$.name') FOR entry IN json_extract(j, '$.genres[*]')]
+               AS genre_names,
            [json_extract(entry, '$.platform.name') FOR entry IN json_extract(j, '$.platforms[*]')]
                AS platform_names
     FROM parsed WHERE json_type(j) = 'OBJECT'

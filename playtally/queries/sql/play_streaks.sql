@@ -1,6 +1,7 @@
 -- uses: active_days
 WITH marked AS (
-    SELECT *, lag(date) OVER (PARTITION BY player_id ORDER BY date) IS DISTINCT FROM date - 1 AS opens
+    SELECT *,
+           lag(date) OVER (PARTITION BY player_id ORDER BY date) IS DISTINCT FROM date - 1 AS opens
     FROM active_days
 ), runs AS (
     SELECT player_id, start, count(*) AS days, max(date) AS last_day

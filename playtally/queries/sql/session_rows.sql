@@ -1,3 +1,2 @@
-SELECT *, event_ts::DATE AS date, if(isnan(session_duration_mins), NULL, session_duration_mins) AS mins
-FROM player_events
-WHERE event_type = 'session_start'
+-- uses: event_rows
+SELECT * FROM event_rows WHERE event_type = 'session_start'

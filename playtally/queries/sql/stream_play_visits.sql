@@ -5,7 +5,8 @@ WITH spans AS (
     FROM session_rows WHERE player_id IS NOT NULL GROUP BY player_id, event_ts
 ), marked AS (
     SELECT *, starts - INTERVAL 30 MINUTE > max(ends) OVER (
-               PARTITION BY player_id ORDER BY starts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+               PARTITION BY player_id ORDER BY starts
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
            ) AS opens
     FROM spans
 )

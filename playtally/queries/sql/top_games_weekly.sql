@@ -11,5 +11,6 @@ WITH ranked AS (
 SELECT r.*, p.game_rank AS previous_rank
 FROM ranked r
 LEFT JOIN ranked p
-       ON p.region IS NOT DISTINCT FROM r.region AND p.game = r.game AND p.week_start = r.week_start - 7
+       ON p.region IS NOT DISTINCT FROM r.region AND p.game = r.game
+      AND p.week_start = r.week_start - 7
 WHERE r.game_rank <= 10

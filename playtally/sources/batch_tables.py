@@ -108,7 +108,10 @@ class KeyedTable(_Table):
     key: Sequence[str]
 
     def read(
-        self, before: int | None = None, matching: DataFrame | None = None, only: Column | None = None
+        self,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        only: Column | None = None,
     ) -> DataFrame:
         """The table as it is, or as it was ``before`` a batch.
 

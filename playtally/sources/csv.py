@@ -27,7 +27,7 @@ def export_csv(table: DataFrame, path: str) -> None:
 
     Null and NaN become an empty field, and empty text a pair of quotes.
     """
-    without_nan(table).write.mode("overwrite").options(**_WRITING).csv(path)
+    files.replacing(without_nan(table), path).options(**_WRITING).csv(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:

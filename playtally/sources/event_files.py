@@ -73,11 +73,14 @@ def quarantined(lines: DataFrame) -> DataFrame:
 def _bind_to_header(uploads: DataFrame) -> DataFrame:
     """Split files into lines and lines into text columns. Each header is read once per file."""
     places = F.array(*[F.array_position("header", name).cast("int") - 1 for name in _COLUMNS])
+    content = F.replace("content", F.lit("\r\n"), F.lit("\n"))
+    # With the inner variant Spark would split each file twice more, only to test for emptiness.
+    numbered = F.posexplode_outer("lines").alias("index", "raw_line")
     lines = (
-        uploads.select("file_name", F.split("content", r"\r?\n").alias("lines"))
+        uploads.select("file_name", F.split(content, "\n").alias("lines"))
         .withColumn("header", _split_fields(F.get("lines", 0)))
         .withColumns({"width": F.array_size("header"), "places": places})
-        .select("file_name", "width", "places", F.posexplode("lines").alias("index", "raw_line"))
+        .select("file_name", "width", "places", numbered)
         .where("index > 0 AND raw_line != ''")
         # Behind a generator a line is split once, instead of once in each pushed-down condition.
         .withColumn("fields", F.explode(F.array(_split_fields(F.col("raw_line")))))

@@ -1,10 +1,14 @@
-"""Folder listings and small JSON documents, through the file system that Spark uses for a path."""
+"""Table folders and small JSON documents, through the file system that Spark uses for a path."""
 
 import json
+import re
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# How the names start that Spark leaves in a table's folder: data, partitions, markers, checksums.
+_TABLE_CONTENT = r"part-|\w+=|[_.]"
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -37,6 +41,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def replacing(table: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the table at ``path``, and refuses a path that holds anything else."""
+    for name in list_names(table.sparkSession, path):
+        if not re.match(_TABLE_CONTENT, name):
+            raise FileExistsError(f"will not replace {path}: {name} is not part of a table")
+    return table.write.mode("overwrite")
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write a document, creating its folder if needed."""
     system, location = _locate(spark, path)

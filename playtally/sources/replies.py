@@ -177,8 +177,8 @@ def _number(text: Column) -> Column:
 
 
 def _integer(text: Column) -> Column:
-    whole = F.when(_number(text) % 1 == 0, _number(text))
-    return F.coalesce(text.try_cast("long"), whole.try_cast("long"))
+    number = text.try_cast("decimal(38,18)")
+    return F.when(number % 1 == 0, number.try_cast("long"))
 
 
 def _joined(names: Column) -> Column:

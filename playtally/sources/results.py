@@ -50,7 +50,8 @@ class Figures:
 
     def write(self, name: str, table: DataFrame) -> None:
         """Replace a table."""
-        table.write.json(f"{self.path}/{name}", mode="overwrite", ignoreNullFields=False)
+        path = f"{self.path}/{name}"
+        files.replacing(table, path).json(path, ignoreNullFields=False)
 
     def read(self, name: str) -> DataFrame:
         """Open a table with its declared schema. A missing or half-written one is an error."""

@@ -32,7 +32,7 @@ def materialize(table: DataFrame) -> DataFrame:
 
 def store_parquet(table: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet table, and return the stored copy."""
-    table.write.mode("overwrite").parquet(path)
+    files.replacing(table, path).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

@@ -22,7 +22,7 @@ class Warehouse:
     def write(self, name: str, table: DataFrame) -> None:
         """Replace a table entirely, including dates that the new rows no longer have."""
         (
-            table.write.mode("overwrite")
+            files.replacing(table, f"{self.path}/{name}")
             .option("partitionOverwriteMode", "static")
             .partitionBy(_PARTITIONED_BY.get(name, []))
             .parquet(f"{self.path}/{name}")

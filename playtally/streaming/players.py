@@ -95,7 +95,7 @@ class LiveVisits(StreamJob):
         return intervals.session_spans(sessions(stream))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # A visit's end only ever moves later, so this skips old files without reviving old versions.
+        # A visit's end only moves later, so this skips old files without reviving old versions.
         earliest = batch.agg(F.min("visit_start")).first()[0]
         in_reach = F.col("visit_end") >= timestamp_literal(earliest) - F.lit(intervals.VISIT_GAP)
         stored = self._visits.read(batch_id, matching=batch.select("player_id"), only=in_reach)

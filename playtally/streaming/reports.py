@@ -118,7 +118,8 @@ class TrendingGames(StreamJob):
             .where("game IS NOT NULL")
             .groupBy(F.window("event_ts", "24 hours", "6 hours"), "game")
             .agg(F.count("*").alias("sessions"))
-            .selectExpr("window.start AS window_start", "window.end AS window_end", "game", "sessions")
+            .select("window.*", "game", "sessions")
+            .withColumnsRenamed({"start": "window_start", "end": "window_end"})
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -31,7 +31,7 @@ def tables() -> dict[str, list[dict]]:
 
 
 def deliveries() -> list[list[dict]]:
-    """The log in three batches by arrival, with a sixth of it, copies included, held up to the last."""
+    """The log in three batches by arrival, with a sixth of it held up to the last."""
     events = sorted(tables()["player_events"], key=lambda event: event["received_at"])
     held_up, punctual = events[::6], [event for n, event in enumerate(events) if n % 6]
     return [punctual[:280], punctual[280:580], punctual[580:] + held_up]
@@ -54,6 +54,7 @@ def _events(choose: random.Random) -> list[dict]:
     kinds = ["session_start"] * 14 + ["purchase"] * 4 + ["achievement"] * 2
     kinds += ["quit_game", "session_end", "Purchase", None]
     delays = [timedelta(hours=hours) for hours in (0, 0, 0, 0.5, 24, 25, 24 * 30, -2)]
+    lengths = [30, 30, 60, 15, 0.25, 2000, 0, -1, NAN, None]
     events = []
     for number in range(700):
         time = _time(choose)
@@ -67,7 +68,7 @@ def _events(choose: random.Random) -> list[dict]:
                 "region": choose.choice(["North", "North", "Île", "", None]),
                 "player_type": choose.choice(["casual", "regular", "hardcore", "Hardcore", None]),
                 "event_ts": time,
-                "session_duration_mins": choose.choice([30, 30, 60, 15, 0.25, 2000, 0, -1, NAN, None]),
+                "session_duration_mins": choose.choice(lengths),
                 "amount_usd": choose.choice([2.49, 10, 0, -2.49, NAN, None]),
                 "is_churned": choose.choice([True, False, None]),
                 "received_at": time + choose.choice(delays),

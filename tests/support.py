@@ -4,8 +4,9 @@ import itertools
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
 from typing import Any
 
@@ -48,7 +49,7 @@ def event(event_type: str | None, player: str | None, time: datetime, **fields:
     }
 
 
-def session(player: str | None, time: datetime, minutes: float | None = 10.0, **fields: Any) -> dict:
+def session(player: str | None, time: datetime, minutes: float | None = 10, **fields: Any) -> dict:
     """A made-up session."""
     return event("session_start", player, time, session_duration_mins=minutes, **fields)
 
@@ -113,6 +114,13 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def plan_of(result: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
     """Change session settings for a while."""

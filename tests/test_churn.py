@@ -19,7 +19,8 @@ from tests.support import assert_matches_sql, assert_same_rows, at, data_dir, ro
 EARLY_PLAY = """
     -- uses: dim_players
     WITH periods AS (
-        SELECT player_id, first_seen, first_seen + INTERVAL 336 HOUR AS ends, is_churned::INT AS label
+        SELECT player_id, first_seen, first_seen + INTERVAL 336 HOUR AS ends,
+               is_churned::INT AS label
         FROM dim_players
     )
     SELECT player_id,
@@ -41,7 +42,7 @@ EARLY_PLAY = """
 
 
 def optimum(train, names):
-    """Weights and a scoring function, by descent on a bound of the curvature until nothing moves."""
+    """Weights and a scoring function, by descent with a fixed bound on the curvature."""
     values = train[list(names)].to_numpy(float)
     mean, deviation = values.mean(axis=0), values.std(axis=0)
 
@@ -52,7 +53,9 @@ def optimum(train, names):
     x, y = design(train), train["label"].to_numpy()
     penalty, weights = np.diag([1.0] * len(names) + [0.0]), np.zeros(len(names) + 1)
     damping = np.linalg.inv(x.T @ x / 4 + penalty)
-    while abs(gradient := x.T @ (1 / (1 + np.exp(-x @ weights)) - y) + penalty @ weights).max() > 1e-8:
+    gradient = np.inf
+    while np.max(np.abs(gradient)) > 1e-8:
+        gradient = x.T @ (1 / (1 + np.exp(-x @ weights)) - y) + penalty @ weights
         weights -= damping @ gradient
     return weights, lambda frame: 1 / (1 + np.exp(-design(frame) @ weights))
 
@@ -71,8 +74,9 @@ def test_the_saved_final_model_is_the_optimum(spark, players):
     frame = features.churn_features(players).toPandas()
     terms = queries.churn_final_fit(spark, data_dir("sf0.01")).toPandas()
     assert terms["term"].tolist() == [*CHURN_FEATURES, "intercept"]
-    assert terms["coefficient"].tolist() == pytest.approx(optimum(frame, CHURN_FEATURES)[0], abs=1e-7)
-    assert terms["feature_std"][:-1].tolist() == pytest.approx(frame[list(CHURN_FEATURES)].std(ddof=0))
+    weights, deviations = optimum(frame, CHURN_FEATURES)[0], frame[list(CHURN_FEATURES)].std(ddof=0)
+    assert terms["coefficient"].tolist() == pytest.approx(weights, abs=1e-7)
+    assert terms["feature_std"][:-1].tolist() == pytest.approx(deviations)
 
 
 def test_mllib_arrives_at_the_same_model(fit):
@@ -87,7 +91,7 @@ def test_scores_and_metrics_come_from_the_train_rows_alone(fit):
     train, test = (frame[frame["split"] == name] for name in ("train", "test"))
     _, score = optimum(train, CHURN_FEATURES)
     published = dict(rows(churn.churn_scores(fit), "player_id", "churn_probability"))
-    assert [published[player] for player in frame["player_id"]] == pytest.approx(score(frame), abs=6e-5)
+    assert frame["player_id"].map(published).tolist() == pytest.approx(score(frame), abs=6e-5)
 
     area = area_by_pairs(score(test), test["label"].to_numpy())
     assert rows(churn.churn_metrics(fit)) == [(round(area, 4), len(train), len(test))]

@@ -21,8 +21,9 @@ def parse(spark, *contents):
 
 def read_line_by_line(folder):
     """The valid and the invalid lines of all uploads, by Python's own CSV reader."""
+    time = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?"
     patterns = {
-        "timestamp": ("timestamp", r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?", datetime.fromisoformat),
+        "timestamp": ("timestamp", time, datetime.fromisoformat),
         "duration": ("session_duration_mins", r"([+-]?\d+(\.\d+)?)?", float),
         "amount": ("amount_usd", r"([+-]?\d+(\.\d+)?)?", float),
         "flag": ("is_churned", r"(?i)(true|false)?", lambda text: text.lower() == "true"),

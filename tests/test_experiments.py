@@ -126,8 +126,9 @@ def test_arms_are_exact_halves_that_depend_on_the_seed_alone(spark):
 
 
 def test_the_job_tests_exactly_the_sessions_with_the_injected_effect(spark, awkward_dir):
-    injected = queries.inject_effect(spark, awkward_dir).dropna(subset="duration_mins").collect()
-    arms = [np.array([r.duration_mins for r in injected if r.arm == arm]) for arm in experiments.ARMS]
+    injected = queries.inject_effect(spark, awkward_dir).dropna(subset="duration_mins").toPandas()
+    durations = injected.set_index("arm")["duration_mins"]
+    arms = [durations[arm].to_numpy() for arm in experiments.ARMS]
     expected = [("session_duration_mins", *readout(*arms))]
     assert_same_rows(ab_test_job(spark, awkward_dir).collect(), expected)
     summaries = [
@@ -140,7 +141,8 @@ def test_the_job_tests_exactly_the_sessions_with_the_injected_effect(spark, awkw
 def test_the_injected_effect_has_its_distribution_and_spares_control(spark):
     folder = data_dir("sf0.01")
     injected = queries.inject_effect(spark, folder).cache()
-    assert rows(injected.groupBy("player_id", "arm").count()) == rows(queries.assign_arms(spark, folder))
+    per_player = injected.groupBy("player_id", "arm").count()
+    assert rows(per_player) == rows(queries.assign_arms(spark, folder))
     untouched = injected.where("arm = 'control' OR original_mins IS NULL")
     assert untouched.where("NOT duration_mins <=> original_mins").isEmpty()
     treated = injected.where("arm = 'treatment' AND original_mins >= 30")

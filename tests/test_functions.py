@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, datetime, timedelta
+from functools import partial
 
 import numpy as np
 import pytest
@@ -87,13 +88,13 @@ def test_time_arithmetic_ignores_the_sessions_clock_change(apply):
 
 def test_slots_are_equally_long_before_1970_too(apply):
     moments = [datetime(1969, 12, 31, 23, 59, 59, 999999), datetime(1970, 1, 1, 0, 29, 59)]
-    slots = apply(lambda time: times.time_slot(time, timedelta(minutes=30)), moments, "timestamp_ntz")
+    slots = apply(lambda x: times.time_slot(x, timedelta(minutes=30)), moments, "timestamp_ntz")
     assert slots == [-1, 0]
 
 
 def test_absurd_durations_do_not_overflow(apply):
     start = times.timestamp_literal(datetime(2025, 1, 1))
-    ends = apply(lambda minutes: times.add_minutes(start, minutes), [0.01, 1e300, math.inf], "double")
+    ends = apply(lambda x: times.add_minutes(start, x), [0.01, 1e300, math.inf], "double")
     assert ends == [datetime(2025, 1, 1, 0, 0, 0, 600000), *[datetime(9999, 12, 31)] * 2]
 
 
@@ -105,7 +106,7 @@ def test_p_values_match_closed_forms(apply):
         10**13: lambda t: math.erfc(abs(t) / math.sqrt(2)),
     }
     for df, exact in closed_forms.items():
-        found = apply(lambda t, df=df: student.two_sided_p_value(t, F.lit(df)), [*ts, None], "double")
+        found = apply(partial(student.two_sided_p_value, df=F.lit(df)), [*ts, None], "double")
         assert found == pytest.approx([*map(exact, ts), None], abs=1e-11)
 
 

@@ -8,7 +8,17 @@ from playtally.operators import audience, titles
 from playtally.operators.events import sessions
 from playtally.queries.games import title_match_suggestions
 from playtally.session import small_table
-from tests.support import assert_same_rows, at, data_dir, log_of, rows, run_sql, session, settings, table
+from tests.support import (
+    assert_same_rows,
+    at,
+    data_dir,
+    log_of,
+    rows,
+    run_sql,
+    session,
+    settings,
+    table,
+)
 
 
 def edit_distance(a, b):

@@ -108,6 +108,7 @@ def test_the_story_quotes_the_reports(spark, refreshed, results):
     def leader(report, measure, name):
         return report.sort_values([measure, name], ascending=[False, True]).iloc[0]
 
+    top_game = leader(games, "unique_players", "game_name")
     expected = (
         types["players"].sum(),
         types.set_index("player_type")["share_pct"]["hardcore"],
@@ -116,7 +117,7 @@ def test_the_story_quotes_the_reports(spark, refreshed, results):
         np.mean([daily.sort_values("date")["dau"][: n + 1][-7:].mean() for n in range(len(daily))]),
         daily["avg_duration_mins"].mean(),
         leader(hourly, "sessions", "hour")["hour"],
-        *leader(games, "unique_players", "game_name")[["game_name", "unique_players", "avg_session_mins"]],
+        *top_game[["game_name", "unique_players", "avg_session_mins"]],
         *leader(regional, "avg_session_mins", "region")[["region", "avg_session_mins"]],
         profiles["is_churned"].mean() * 100,
         profiles.set_index("segment_label")["days_active"]["At-risk players"],
@@ -189,7 +190,7 @@ def test_a_rebuild_from_fallbacks_replaces_everything(spark, tmp_path):
     assert rows(stored.read("fact_sessions"), "date", "game_key") == [(at(1).date(), 1)]
 
 
-def test_ingested_csv_feeds_the_warehouse_and_catalogs_can_be_left_alone(spark, awkward_dir, tmp_path):
+def test_ingest_feeds_the_warehouse_and_can_leave_the_catalogs_alone(spark, awkward_dir, tmp_path):
     raw = tmp_path / "raw"
     cli.main(["ingest", awkward_dir, str(raw)])
     files_before = {name: set((raw / name).iterdir()) for name in ("game_catalog", "player_events")}

@@ -133,7 +133,8 @@ def test_a_cluster_that_leads_twice_keeps_its_first_name(spark):
 def test_repeatable_segments_follow_their_fixed_start(players):
     frame = players.toPandas().sort_values(["total_playtime_mins", "player_id"])
     points = z_scores(frame)
-    members, centres = lloyd(points, cluster_means(points, 4 * np.arange(len(points)) // len(points)))
+    bands = 4 * np.arange(len(points)) // len(points)
+    members, centres = lloyd(points, cluster_means(points, bands))
     expected = zip(frame["player_id"], members, np.linalg.norm(points - centres[members], axis=1))
     assert_same_rows(segments.repeatable_segments(players).collect(), expected)
 
@@ -150,6 +151,7 @@ def test_migration_equals_rebuilding_the_players_at_each_month_end(spark, awkwar
 
     model = segments.fit_segments(modelling_table(scan_events(spark, awkward_dir))).model()
     months, before, expected = pd.date_range("2024-12", "2025-04", freq="MS"), {}, []
+    every_move = [(a, b) for a in (None, 0, 1, 2, 3) for b in range(4)]
     for month, end in zip(months, months[1:]):
         so_far = [row for row in awkward.tables()["player_events"] if row["event_ts"] < end]
         add_file(tmp_path / str(month.date()), "player_events", so_far)
@@ -157,6 +159,6 @@ def test_migration_equals_rebuilding_the_players_at_each_month_end(spark, awkwar
         members = nearest(z_scores(snapshot, dimension(awkward_dir)), np.array(model.centres))
         now = dict(zip(snapshot["player_id"], members))
         moves = Counter((before.get(player), cluster) for player, cluster in now.items())
-        expected += [(month.date(), a, b, moves[a, b]) for a in (None, 0, 1, 2, 3) for b in range(4)]
+        expected += [(month.date(), *move, moves[move]) for move in every_move]
         before = now
     assert_same_rows(queries.segment_migration(spark, awkward_dir).collect(), expected)

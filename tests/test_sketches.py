@@ -1,7 +1,6 @@
 """Estimates stay within their stated bounds of the exact answers."""
 
 import math
-from collections import Counter
 
 import pytest
 
@@ -15,7 +14,8 @@ EXACT_PLAYERS = """
     SELECT region, grain, if(grain = 'all', NULL, date_trunc(unit, date))::DATE,
            count(*), count(DISTINCT player_id)
     FROM session_rows,
-         (VALUES ('day', 'day'), ('week', 'week'), ('month', 'month'), ('all', 'day')) g(grain, unit)
+         (VALUES ('day', 'day'), ('week', 'week'), ('month', 'month'), ('all', 'day'))
+             AS grains(grain, unit)
     GROUP BY ALL"""
 
 SORTED_DURATIONS = """
@@ -65,10 +65,10 @@ def test_heavy_accounts_are_found_among_more_accounts_than_the_sketch_tracks(spa
     events = spark.range(0, total, numPartitions=partitions).selectExpr(
         account, "TIMESTAMP_NTZ '2025-01-12 23:59:59' AS event_ts"
     )
-    exact = Counter(dict(events.groupBy("player_id").count().where("count > 1").collect()))
+    exact = dict(events.groupBy("player_id").count().where("count > 1").collect())
     (week,) = sketches.heavy_accounts(events).collect()
     assert week[:3] == (at().date(), total, ["guest", "just heavy"])
-    assert week.approx_rows == pytest.approx([exact["guest"], exact["just heavy"]], abs=total / 1000)
+    assert week.approx_rows == pytest.approx([*map(exact.get, week.player_ids)], abs=total / 1000)
 
 
 def test_every_account_of_a_quiet_week_is_heavy(spark, awkward_dir):

@@ -20,8 +20,8 @@ def test_days_active_counts_elapsed_24_hour_periods(spark):
 
 
 def test_favourites_and_first_values_follow_the_log_and_skip_nulls(spark):
-    played = [(None, None), (None, None), (None, None), ("b", "X"), ("a", "W"), ("a", "W"), ("b", "W")]
-    events = log_of(spark, *[session("p", at(), game=game, region=region) for game, region in played])
+    played = [(None, None)] * 3 + [("b", "X"), ("a", "W"), ("a", "W"), ("b", "W")]
+    events = log_of(spark, *[session("p", at(), game=g, region=r) for g, r in played])
     shown = ("favorite_game", "favorite_platform", "region", "player_type")
     assert rows(players.dim_players(events), *shown) == [("b", None, "X", None)]
 

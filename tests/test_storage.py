@@ -10,15 +10,23 @@ from playtally.sources import batch_tables, csv, files, inputs, scratch
 from playtally.sources.batch_tables import AppendTable, DatedTable, KeyedTable, LoadLedger
 from tests.support import NAN, add_file, rows
 
-TRICKY_TEXTS = [None, "", " a ", 'a"b', '""', "a,b", "a\nb", "a\r\nb", "\r", "\\", "#a", "null", "🎲"]
+TEXTS = [None, "", " a ", 'a"b', '""', "a,b", "a\nb", "a\r\nb", "\r", "\\", "#a", "null", "🎲"]
 
 
 def test_csv_keeps_text_and_microseconds(spark, tmp_path):
     schema, time = "a string, t timestamp_ntz, x double, b string", datetime(2025, 3, 9, 2, 0, 0, 7)
-    table = small_table(spark, [(text, time, NAN, text) for text in TRICKY_TEXTS], schema)
+    table = small_table(spark, [(text, time, NAN, text) for text in TEXTS], schema)
     csv.export_csv(table, str(tmp_path / "out"))
     read = csv.read_export(spark, str(tmp_path / "out"), schema)
-    assert set(rows(read)) == {(text, time, None, text) for text in TRICKY_TEXTS}
+    assert set(rows(read)) == {(text, time, None, text) for text in TEXTS}
+
+
+def test_a_folder_that_holds_no_table_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            csv.export_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
 def test_a_half_written_export_is_not_read(spark, tmp_path):
@@ -28,7 +36,8 @@ def test_a_half_written_export_is_not_read(spark, tmp_path):
 
 
 def test_a_catalog_from_another_tool_binds_by_header_name(spark, tmp_path):
-    (tmp_path / "game_catalog.csv").write_bytes(b'name,extra,game_id\r\n" A,\nB",x,7.0\r\n"",x,8\r\n')
+    content = b'name,extra,game_id\r\n" A,\nB",x,7.0\r\n"",x,8\r\n'
+    (tmp_path / "game_catalog.csv").write_bytes(content)
     read = inputs.scan_with_fallback(spark, str(tmp_path), "game_catalog")
     assert not read.used_fallback
     assert rows(read.rows, "game_id", "name", "slug") == [(7, " A,\nB", None), (8, None, None)]
@@ -47,7 +56,7 @@ def test_a_catalog_from_another_tool_binds_by_header_name(spark, tmp_path):
         ("game_catalog.parquet", b"not a Parquet file"),
     ],
 )
-def test_a_missing_empty_or_unreadable_catalog_falls_back(spark, tmp_path, file_name, content, caplog):
+def test_an_unusable_catalog_falls_back(spark, tmp_path, file_name, content, caplog):
     add_file(tmp_path, "fallback_catalog", [{"game_id": 900, "name": "Kept by hand"}])
     (tmp_path / file_name).write_bytes(content)
     read = inputs.scan_with_fallback(spark, str(tmp_path), "game_catalog")
