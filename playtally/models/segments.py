@@ -15,9 +15,14 @@ from playtally.models import kmeans
 from playtally.models.blocks import packed
 from playtally.models.features import BEHAVIOUR_FEATURES, behaviour_features
 from playtally.models.scaling import Scaling, fit_scaling, standardize
-from playtally.operators import players as tallies
 from playtally.operators.events import sessions
 from playtally.operators.ordering import surrogate_keys
+from playtally.operators.players import (
+    accumulate_tallies,
+    has_played,
+    player_measures,
+    tally_events,
+)
 from playtally.operators.summaries import place, stack
 from playtally.session import small_table
 from playtally.sources import files
@@ -160,8 +165,8 @@ def repeatable_segments(players: DataFrame, k: int = SEGMENTS) -> DataFrame:
 def segment_migration(events: DataFrame, model: SegmentModel, k: int = SEGMENTS) -> DataFrame:
     """How many players went from each segment to each other between month-end snapshots.
 
-    ``from_cluster`` is null for a player's first month. The log is read once: a snapshot is the
-    running combination of a player's monthly tallies.
+    ``from_cluster`` is null for a player's first month. A snapshot is the running combination of
+    a player's monthly tallies, so the log is not read again for each month.
     """
     span = sessions(events).agg(F.min("date"), F.max("date")).first()
     first, last = (F.trunc(F.lit(date).cast("date"), "month") for date in span)
@@ -169,12 +174,12 @@ def segment_migration(events: DataFrame, model: SegmentModel, k: int = SEGMENTS)
     one_month = F.expr("INTERVAL 1 MONTH")
 
     history = Window.partitionBy("player_id").orderBy("month")
-    monthly = tallies.tally_events(events, month)
-    so_far = tallies.accumulate_tallies(monthly.where(F.col("month") <= last), history)
+    monthly = tally_events(events, month)
+    so_far = accumulate_tallies(monthly.where(F.col("month") <= last), history)
     # A snapshot holds until the player's next month with events.
     holds_until = F.coalesce(F.add_months(F.lead("month").over(history), -1), last)
     moves = (
-        model.assign(tallies.player_measures(tallies.has_played(so_far)))
+        model.assign(player_measures(has_played(so_far)))
         .withColumns({"before": F.lag("cluster").over(history), "until": holds_until})
         .withColumn("month_start", F.explode(F.sequence("month", "until", one_month)))
         .selectExpr(

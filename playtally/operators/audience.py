@@ -32,7 +32,7 @@ _STRIPES = """
     audiences array<long>"""
 _OVERLAPS = "game_no long, overlap_rank int, other_no long, shared_players long, jaccard double"
 
-_GAMES_PER_BLOCK = 64
+_GAMES_PER_BLOCK = 16
 _WIDE_LIBRARY = 64
 # How many bytes of libraries a task sums into one set of stripes.
 _BYTES_PER_STEP = 16 << 20

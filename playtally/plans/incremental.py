@@ -4,6 +4,7 @@ Batches are numbered from 0 and loaded in order. Loading one again changes nothi
 was stopped half way is simply loaded again.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,7 @@ from playtally.operators.games import dim_games
 from playtally.operators.ordering import surrogate_keys
 from playtally.operators.summaries import stack
 from playtally.plans.activity_sketches import ActivitySketches
-from playtally.session import cached, run_together
+from playtally.session import run_together
 from playtally.sources.batch_tables import AppendTable, DatedTable, KeyedTable, LoadLedger
 from playtally.sources.inputs import read_catalogs, scan_events
 
@@ -93,26 +94,24 @@ class PlayerDimensionLoader:
         return self._players.read()
 
     def _merge(self, batch_id: int, events: DataFrame) -> None:
-        """Rebuild the state and the rows of the players in a batch, and of no others."""
+        """Rewrite the whole state of each player in the batch, and derive their row from it."""
         touched = signed_in(events).select("player_id")
-        known_tallies = self._tallies.read(batch_id, matching=touched)
-        known_choices = self._choices.read(batch_id, matching=touched)
-        new_tallies = players.tally_events(events)
+
+        def updated(state: KeyedTable, arrived: DataFrame, merge: Callable) -> DataFrame:
+            state.upsert(batch_id, merge(stack(state.read(batch_id, matching=touched), arrived)))
+            return state.written_by(batch_id)
+
         new_choices = players.session_choices(events, *players.FAVORITES)
-        with (
-            cached(players.merge_tallies(stack(known_tallies, new_tallies))) as tallies,
-            cached(players.merge_choices(stack(known_choices, new_choices))) as choices,
-        ):
-            keys, _, _ = run_together(
-                events.sparkSession,
-                lambda: self._keys.extend(batch_id, events),
-                lambda: self._tallies.upsert(batch_id, tallies),
-                lambda: self._choices.upsert(batch_id, choices),
-            )
-            totals = players.player_measures(players.has_played(tallies))
-            favorites = players.player_favorites(choices, *players.FAVORITES)
-            profiles = totals.join(favorites, "player_id", "left").join(keys, "player_id")
-            self._players.upsert(batch_id, profiles)
+        keys, tallies, choices = run_together(
+            events.sparkSession,
+            lambda: self._keys.extend(batch_id, events),
+            lambda: updated(self._tallies, players.tally_events(events), players.merge_tallies),
+            lambda: updated(self._choices, new_choices, players.merge_choices),
+        )
+        totals = players.player_measures(players.has_played(tallies))
+        favorites = players.player_favorites(choices, *players.FAVORITES)
+        profiles = totals.join(favorites, "player_id", "left").join(keys, "player_id")
+        self._players.upsert(batch_id, profiles)
 
 
 def run_batch_load(spark: SparkSession, input_dir: str, output_dir: str, batch_id: int) -> None:

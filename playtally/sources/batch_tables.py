@@ -41,6 +41,13 @@ class _Table:
     def _is_complete(self, batch_id: int) -> bool:
         return files.is_complete(self.spark, f"{self.path}/batch={batch_id}")
 
+    def _store(self, batch_id: int, rows: DataFrame) -> None:
+        """Write a batch's folder. Only the newest batch may be written again."""
+        if batch_id < max(self._batches(None), default=0):
+            raise ValueError(f"{self.path} is past batch {batch_id}; was its checkpoint lost?")
+        folder = f"{self.path}/batch={batch_id}"
+        files.replacing(rows, folder).parquet(folder)
+
     def _scan(self, column: str, values: Iterable, extra: str = "batch bigint") -> DataFrame:
         schema = f"{self.schema}, {extra}"
         folders = [f"{self.path}/{column}={value}" for value in values]
@@ -55,7 +62,7 @@ class AppendTable(_Table):
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch's rows."""
-        rows.select(self.columns).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        self._store(batch_id, rows.select(self.columns))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was ``before`` a batch."""
@@ -129,6 +136,10 @@ class KeyedTable(_Table):
         current = self._latest(history) if len(batches) > 1 else history
         return current.where("NOT deleted").select(self.columns)
 
+    def written_by(self, batch_id: int) -> DataFrame:
+        """The rows in a batch's folder: those it changed, and those of batches folded into it."""
+        return self._history([batch_id]).where("NOT deleted").select(self.columns)
+
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Insert or update rows, which must have distinct keys."""
         self._write(batch_id, rows.withColumn("deleted", F.lit(False)))
@@ -156,7 +167,7 @@ class KeyedTable(_Table):
             folded = [n for n in self._live_batches(batch_id) if n >= _first_folded(batch_id)]
             newest = changes.withColumn("batch", F.lit(batch_id))
             changes = self._latest(self._history(folded).unionByName(newest))
-        changes.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        self._store(batch_id, changes)
 
     def _history(self, batches: list[int]) -> DataFrame:
         return self._scan("batch", batches, "deleted boolean, batch bigint")

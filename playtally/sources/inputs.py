@@ -1,7 +1,7 @@
 """The raw input tables of a folder.
 
-A table is stored as ``<name>.parquet``, as ``<name>.csv``, or as a folder ``<name>`` of CSV files
-such as the ingest job writes.
+A table is a file or folder ``<name>.parquet`` or ``<name>.csv`` from any producer, or the CSV
+dataset ``<name>`` that the ingest job writes.
 """
 
 import logging
@@ -11,7 +11,6 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from playtally import schemas
 from playtally.sources import csv, files
@@ -37,16 +36,13 @@ class CatalogRead(NamedTuple):
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table with its declared schema. A missing table is an error."""
-    schema = schemas.INPUTS[name]
-    if files.exists(spark, f"{folder}/{name}.parquet"):
-        return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")
-    for path in (f"{folder}/{name}.csv", f"{folder}/{name}"):
-        if files.exists(spark, path):
-            text = csv.read_text_columns(spark, path)
-            if not set(text.columns) & set(StructType.fromDDL(schema).names):
-                raise UnreadableInput(f"{path} has no header that names a column of {name}")
-            return _as_log(text) if name == "player_events" else csv.bind_by_name(text, schema)
-    raise FileNotFoundError(f"no table named {name} in {folder}")
+    path = f"{folder}/{name}"
+    if files.exists(spark, f"{path}.parquet"):
+        return spark.read.schema(schemas.INPUTS[name]).parquet(f"{path}.parquet")
+    if files.exists(spark, f"{path}.csv"):
+        return _read_csv(spark, f"{path}.csv", name)
+    files.require_complete(spark, path)
+    return _read_csv(spark, path, name)
 
 
 def scan_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,6 +83,13 @@ def scan_with_fallback(
     return CatalogRead(hand_kept, used_fallback=True)
 
 
+def _read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    text, schema = csv.read_text_columns(spark, path), schemas.INPUTS[name]
+    if not set(text.columns) & set(schemas.column_names(schema)):
+        raise UnreadableInput(f"{path} has no header that names a column of {name}")
+    return _as_log(text) if name == "player_events" else csv.bind_by_name(text, schema)
+
+
 def _as_log(text: DataFrame) -> DataFrame:
     """Type a CSV log, in which every event must have a time.
 

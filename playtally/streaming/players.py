@@ -9,8 +9,7 @@ from playtally.models.features import churn_features
 from playtally.models.logistic import LogisticModel
 from playtally.operators import intervals, players, retention
 from playtally.operators.events import sessions
-from playtally.operators.summaries import stack
-from playtally.session import small_table
+from playtally.sources import files
 from playtally.sources.batch_tables import KeyedTable
 from playtally.streaming.job import StreamJob
 
@@ -114,7 +113,6 @@ class InactivityAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self._clock = KeyedTable(spark, f"{path}/clock", "now timestamp_ntz", [])
         self._marks = KeyedTable(spark, f"{path}/marks", _MARKS, ["player_id", "slot"])
         self._alerts = KeyedTable(spark, f"{path}/alerts", _ALERTS, ["player_id", "silent_since"])
 
@@ -139,7 +137,8 @@ class InactivityAlerts(StreamJob):
 
     def _advance_clock(self, batch: DataFrame, batch_id: int) -> tuple[Column, Column]:
         """The latest event time before and after this batch."""
-        times = stack(self._clock.read(batch_id), batch.select("event_ts"))
-        before, now = times.selectExpr("max(now)", "greatest(max(now), max(event_ts))").first()
-        self._clock.upsert(batch_id, small_table(self.spark, [(now,)], self._clock.schema))
-        return timestamp_literal(before), timestamp_literal(now)
+        stored = files.read_json(self.spark, f"{self.path}/clock/{batch_id - 1}.json")
+        before = F.lit(stored).cast("timestamp_ntz")
+        (now,) = batch.agg(F.greatest(before, F.max("event_ts")).cast("string")).first()
+        files.write_json(self.spark, f"{self.path}/clock/{batch_id}.json", now)
+        return before, F.lit(now).cast("timestamp_ntz")

@@ -13,33 +13,10 @@ from playtally.models.scaling import standardize
 from playtally.operators import figures
 from playtally.plans.model_refresh import ChurnModelRegistry
 from playtally.queries import churn as queries
+from playtally.queries.sql import load_sql
 from playtally.session import small_table
 from tests.support import assert_matches_sql, assert_same_rows, at, data_dir, rows
 
-EARLY_PLAY = """
-    -- uses: dim_players
-    WITH periods AS (
-        SELECT player_id, first_seen, first_seen + INTERVAL 336 HOUR AS ends,
-               is_churned::INT AS label
-        FROM dim_players
-    )
-    SELECT player_id,
-           count(*) FILTER (event_type = 'session_start') AS early_sessions,
-           coalesce(sum(session_duration_mins) FILTER (
-               event_type = 'session_start' AND NOT isnan(session_duration_mins)), 0) AS early_mins,
-           count(DISTINCT event_ts::DATE) FILTER (event_type = 'session_start') AS early_days,
-           count(*) FILTER (event_type = 'purchase') AS early_purchases,
-           coalesce(sum(amount_usd) FILTER (
-               event_type = 'purchase' AND NOT isnan(amount_usd)), 0) AS early_spent_usd,
-           label
-    FROM periods p JOIN player_events USING (player_id)
-    WHERE event_ts >= first_seen AND event_ts < ends
-      AND ends <= (SELECT max(event_ts) FROM player_events)
-      AND NOT EXISTS (SELECT 1 FROM player_events q
-                      WHERE q.player_id = p.player_id AND q.event_type = 'quit_game'
-                        AND q.event_ts < ends)
-    GROUP BY player_id, label"""
-
 
 def optimum(train, names):
     """Weights and a scoring function, by descent with a fixed bound on the curvature."""
@@ -139,7 +116,8 @@ def test_each_fold_is_scored_by_the_other_four(players, caplog):
 
 def test_early_features_see_only_the_first_two_weeks(spark, awkward_dir, as_if_large):
     scored = queries.early_churn_model(spark, awkward_dir)
-    assert_matches_sql(scored.drop("split", "churn_probability"), EARLY_PLAY, awkward_dir)
+    early_play = scored.drop("split", "churn_probability")
+    assert_matches_sql(early_play, load_sql("early_features"), awkward_dir)
     frame = scored.toPandas()
     _, score = optimum(frame[frame["split"] == "train"], EARLY_FEATURES)
     assert frame["churn_probability"].tolist() == pytest.approx(score(frame), abs=1e-6)

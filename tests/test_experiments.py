@@ -10,23 +10,10 @@ from pyspark.sql import functions as F
 from playtally.operators import bootstrap, experiments
 from playtally.queries import experiments as queries
 from playtally.queries.jobs import ab_test_job
+from playtally.queries.sql import load_sql
 from playtally.session import small_table
 from tests.support import assert_same_rows, data_dir, rows, run_sql
 
-SESSIONS = "-- uses: enrolled_sessions\nSELECT experiment, arm, mins FROM enrolled_sessions"
-PLAYER_MEANS = """
-    -- uses: enrolled_sessions
-    SELECT experiment, arm, avg(mins) FROM enrolled_sessions GROUP BY experiment, arm, player_id"""
-ADJUSTED_MEANS = """
-    -- uses: enrolments, session_rows
-    SELECT experiment, arm, y - coalesce(regr_slope(y, x) OVER same * (x - avg(x) OVER same), 0)
-    FROM (SELECT experiment, arm,
-                 avg(mins) FILTER (event_ts >= assigned_at AND arm <> 'holdout') AS y,
-                 avg(mins) FILTER (event_ts < assigned_at) + 0 * y AS x
-          FROM enrolments LEFT JOIN session_rows USING (player_id)
-          GROUP BY experiment, arm, player_id)
-    WINDOW same AS (PARTITION BY experiment)"""
-
 
 def samples(sql, folder):
     """Each experiment's control and treatment values."""
@@ -68,15 +55,16 @@ def folder(request, awkward_dir):
 
 
 def test_readout_of_recorded_experiments(spark, folder):
-    expected = [(name, *readout(*arms)) for name, arms in samples(SESSIONS, folder).items()]
+    observed = samples(load_sql("observed_durations"), folder)
+    expected = [(name, *readout(*arms)) for name, arms in observed.items()]
     assert_same_rows(queries.experiment_readout(spark, folder).collect(), expected)
 
 
 @pytest.mark.parametrize(
     ("query", "values"),
     [
-        (queries.experiment_player_level_test, PLAYER_MEANS),
-        (queries.experiment_adjusted_test, ADJUSTED_MEANS),
+        (queries.experiment_player_level_test, load_sql("player_means")),
+        (queries.experiment_adjusted_test, load_sql("adjusted_player_means")),
     ],
     ids=["plain", "adjusted"],
 )
@@ -153,7 +141,7 @@ def test_the_injected_effect_has_its_distribution_and_spares_control(spark):
 
 def test_the_interval_agrees_with_classical_resampling(spark, folder):
     found = {row[0]: row[1:] for row in rows(queries.experiment_bootstrap_interval(spark, folder))}
-    expected, draw = samples(PLAYER_MEANS, folder), np.random.default_rng(0)
+    expected, draw = samples(load_sql("player_means"), folder), np.random.default_rng(0)
     assert found.keys() == expected.keys()
     for name, (a, b) in expected.items():
         lift = (b.mean() / a.mean() - 1) * 100 if len(a) and len(b) else None

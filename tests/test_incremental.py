@@ -9,23 +9,18 @@ from playtally.plans.incremental import (
     arrived_by,
 )
 from playtally.plans.restatement import restate_daily_report
+from playtally.queries.sql import load_sql
 from playtally.queries.warehouse import dim_games
-from playtally.sources import files
+from playtally.sources import batch_tables, files
 from playtally.sources.inputs import scan_events
 from tests import awkward
 from tests.support import assert_matches_sql, at, log_of, rows, session
 
-DISTINCT_SESSIONS = """
-    -- uses: session_rows, games_by_title
-    SELECT DISTINCT event_seq, player_id, game_key, event_ts, date, platform, region, player_type,
-           mins AS duration_mins
-    FROM session_rows LEFT JOIN games_by_title USING (game)"""
-PLAYERS = "-- uses: dim_players\nSELECT * EXCLUDE (player_key) FROM dim_players"
-
 
 @pytest.fixture
 def load_all(spark, monkeypatch):
     """Deliver the awkward log in three batches; the second crashes, and the first comes twice."""
+    monkeypatch.setattr(batch_tables, "FOLD", 2)
 
     def deliver(loader, *fixed_inputs):
         batches, keys = [log_of(spark, *batch) for batch in awkward.deliveries()], set()
@@ -48,11 +43,12 @@ def load_all(spark, monkeypatch):
 
 def test_the_fact_holds_each_session_once(spark, awkward_dir, tmp_path, load_all):
     stored = load_all(SessionFactLoader(spark, str(tmp_path)), dim_games(spark, awkward_dir))
-    assert_matches_sql(stored, DISTINCT_SESSIONS, awkward_dir)
+    assert_matches_sql(stored, load_sql("distinct_sessions"), awkward_dir)
 
 
 def test_the_dimension_equals_a_rebuild(spark, awkward_dir, tmp_path, load_all):
-    assert_matches_sql(load_all(PlayerDimensionLoader(spark, str(tmp_path))), PLAYERS, awkward_dir)
+    stored = load_all(PlayerDimensionLoader(spark, str(tmp_path)))
+    assert_matches_sql(stored, load_sql("player_profiles"), awkward_dir)
 
 
 def test_the_last_cutoff_covers_every_arrival(spark, awkward_dir):

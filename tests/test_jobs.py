@@ -129,14 +129,10 @@ def test_the_story_quotes_the_reports(spark, refreshed, results):
 def test_without_the_trial_effect_the_arms_hold_the_real_durations(
     spark, awkward_dir, warehouse, tmp_path
 ):
-    arms = """
-        -- uses: session_rows, assign_arms
-        SELECT arm AS group, avg(mins) AS mean, stddev_samp(mins) AS std, count(mins) AS count,
-               median(mins) AS median
-        FROM session_rows JOIN assign_arms USING (player_id) GROUP BY arm"""
     output = Results(spark, str(tmp_path))
     analysis.run_ab_test(warehouse, output, trial_effect=False)
-    assert_matches_sql(output.read("ab_test_groups"), arms, awkward_dir)
+    groups = output.read("ab_test_groups")
+    assert_matches_sql(groups, load_sql("untreated_arm_summary"), awkward_dir)
 
 
 def test_the_warehouse_answers_queries_in_their_order(warehouse):

@@ -7,21 +7,9 @@ import pytest
 from playtally.operators import sketches
 from playtally.plans.activity_sketches import ActivitySketches
 from playtally.queries import engagement
+from playtally.queries.sql import load_sql
 from tests.support import at, data_dir, log_of, rows, run_sql, session
 
-EXACT_PLAYERS = """
-    -- uses: session_rows
-    SELECT region, grain, if(grain = 'all', NULL, date_trunc(unit, date))::DATE,
-           count(*), count(DISTINCT player_id)
-    FROM session_rows,
-         (VALUES ('day', 'day'), ('week', 'week'), ('month', 'month'), ('all', 'day'))
-             AS grains(grain, unit)
-    GROUP BY ALL"""
-
-SORTED_DURATIONS = """
-    -- uses: session_rows
-    SELECT game, list(mins ORDER BY mins) FROM session_rows WHERE mins IS NOT NULL GROUP BY game"""
-
 
 @pytest.fixture(params=["generated", "awkward"])
 def folder(request, awkward_dir):
@@ -29,7 +17,7 @@ def folder(request, awkward_dir):
 
 
 def test_player_estimates_are_close_and_sessions_exact(spark, folder):
-    exact = {row[:3]: row[3:] for row in run_sql(EXACT_PLAYERS, folder)[1]}
+    exact = {row[:3]: row[3:] for row in run_sql(load_sql("exact_active_players"), folder)[1]}
     found = {row[:3]: row[3:] for row in rows(engagement.approx_active_players(spark, folder))}
     assert found.keys() == exact.keys()
     for period, (started, players) in exact.items():
@@ -45,7 +33,7 @@ def test_late_events_merge_into_their_days_summary(spark, tmp_path):
 
 
 def test_quantiles_are_real_durations_at_nearly_the_right_rank(spark, folder):
-    durations = dict(run_sql(SORTED_DURATIONS, folder)[1])
+    durations = dict(run_sql(load_sql("sorted_durations"), folder)[1])
     found = engagement.approx_session_quantiles(spark, folder).collect()
     assert {row.game for row in found} == durations.keys()
     for row in found:
@@ -72,10 +60,5 @@ def test_heavy_accounts_are_found_among_more_accounts_than_the_sketch_tracks(spa
 
 
 def test_every_account_of_a_quiet_week_is_heavy(spark, awkward_dir):
-    weekly = """
-        SELECT week, sum(n), list(player_id ORDER BY player_id), list(n ORDER BY player_id)
-        FROM (SELECT date_trunc('week', event_ts)::DATE AS week, player_id, count(*) AS n
-              FROM player_events WHERE player_id IS NOT NULL GROUP BY ALL)
-        GROUP BY week ORDER BY week"""
     found = engagement.approx_heavy_accounts(spark, awkward_dir)
-    assert rows(found) == run_sql(weekly, awkward_dir)[1]
+    assert rows(found) == run_sql(load_sql("weekly_account_rows"), awkward_dir)[1]

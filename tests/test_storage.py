@@ -117,6 +117,8 @@ def test_appending_a_batch_twice_stores_it_once_and_unfinished_batches_stay_hidd
     (tmp_path / "batch=2" / "part-00000.parquet").write_text("cut off")
     assert rows(stored.read()) == [(0,), (1,)]
     assert rows(stored.read(before=1)) == [(0,)]
+    with pytest.raises(ValueError, match="past batch 0"):
+        stored.append(0, spark.range(9))
 
 
 def test_a_dated_table_checks_only_the_dates_of_the_batch(spark, tmp_path):
