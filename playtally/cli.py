@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +74,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("analysis", _analysis)
     command.add_argument("--no-trial-effect", action="store_true", help="run an A/A test")
     command.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    command.add_argument("--only", nargs="+", choices=analysis.ANALYSES, default=analysis.ANALYSES)
     add("figures", _figures)
     command = add("refresh", _refresh)
     command.add_argument("--run-id", required=True, help="repeat an id to resume that run")
@@ -89,12 +90,14 @@ def build_parser() -> argparse.ArgumentParser:
         "--as-of", type=datetime.fromisoformat, required=True, help="use what had arrived by then"
     )
     command = add("stream", _stream)
-    command.add_argument("--job", choices=STREAMS, required=True)
+    command.add_argument("--job", choices=STREAMS, required=True, metavar="JOB", help="see below")
+    _list_in_help(command, STREAMS)
     command.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
     command.add_argument("--model", help="churn-scoring: the saved model file")
     command.add_argument("--csv", action="store_true", help="event-files: input holds the uploads")
     command = add("query", _query, folders=False)
-    command.add_argument("name", choices=queries.available(), metavar="name")
+    command.add_argument("name", choices=queries.available(), metavar="name", help="see below")
+    _list_in_help(command, queries.available())
     command.add_argument("input", help="the folder of input tables")
     command.add_argument("--save", help="a folder to store the whole result in, as Parquet")
     command = add("sql", _sql, folders=False)
@@ -103,6 +106,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _list_in_help(command: argparse.ArgumentParser, choices: Mapping[str, Callable]) -> None:
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    summaries = {name: choice.__doc__.splitlines()[0] for name, choice in choices.items()}
+    command.epilog = "\n".join(f"{name:30}{summary}" for name, summary in summaries.items())
+
+
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Turn landed replies and the event log into the raw CSV datasets."""
     return ingest.run_ingest(spark, args.input, args.output, not args.keep_catalogs)
@@ -121,8 +130,9 @@ def _warehouse(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _analysis(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write a warehouse's reports, A/B test, churn scores and segments."""
-    trial_effect = not args.no_trial_effect
-    return analysis.run_analysis(spark, args.input, args.output, trial_effect, args.seed)
+    return analysis.run_analysis(
+        spark, args.input, args.output, not args.no_trial_effect, args.seed, args.only
+    )
 
 
 def _figures(spark: SparkSession, args: Arguments) -> DataFrame:

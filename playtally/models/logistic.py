@@ -1,9 +1,9 @@
 """L2-penalized logistic regression on a few standardized features, by Newton's method.
 
 The objective is the summed log loss plus half the sum of squared coefficients; the intercept is
-free. A very heavy account makes the volume features almost collinear, and MLlib's L-BFGS then needs
-hundreds of passes. With so few features the exact Hessian is cheap, about ten passes reach the
-optimum, and all folds of a cross-validation share those passes.
+free. A very heavy account makes the volume features almost collinear, and MLlib's L-BFGS then takes
+about fifty passes over the players. With so few features the exact Hessian is cheap: under ten
+passes reach the optimum, and all folds of a cross-validation share them.
 """
 
 import logging

@@ -1,6 +1,7 @@
 """Stage three: from the stored warehouse to the fourteen result tables."""
 
 import logging
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,14 @@ from playtally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Each analysis, and how the names of its result tables begin.
+ANALYSES = {
+    "reports": "eda_",
+    "ab-test": "ab_test_",
+    "churn": "churn_",
+    "segments": "segmentation_",
+}
+
 
 def run_analysis(
     spark: SparkSession,
@@ -28,17 +37,19 @@ def run_analysis(
     output_dir: str,
     trial_effect: bool = True,
     seed: int = DEFAULT_SEED,
+    only: Collection[str] = tuple(ANALYSES),
 ) -> DataFrame:
     """Run the four independent analyses side by side, and count the rows of what they wrote."""
     warehouse, results = Warehouse(spark, warehouse_dir), Results(spark, output_dir)
-    run_together(
-        spark,
-        partial(run_reports, warehouse, results),
-        partial(run_ab_test, warehouse, results, trial_effect, seed),
-        partial(run_churn_model, warehouse, results, seed),
-        partial(run_segmentation, warehouse, results, seed),
-    )
-    return row_counts(results, schemas.RESULTS)
+    steps = {
+        "reports": partial(run_reports, warehouse, results),
+        "ab-test": partial(run_ab_test, warehouse, results, trial_effect, seed),
+        "churn": partial(run_churn_model, warehouse, results, seed),
+        "segments": partial(run_segmentation, warehouse, results, seed),
+    }
+    run_together(spark, *[step for name, step in steps.items() if name in only])
+    prefixes = tuple(ANALYSES[name] for name in only)
+    return row_counts(results, [name for name in schemas.RESULTS if name.startswith(prefixes)])
 
 
 def run_reports(warehouse: Warehouse, results: Results) -> None:

@@ -1,11 +1,11 @@
 """Stage two: from the raw datasets to the star schema."""
 
 import logging
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally import schemas
 from playtally.operators import facts
 from playtally.operators.events import sessions
 from playtally.operators.games import dim_games
@@ -28,11 +28,9 @@ class InvalidWarehouse(RuntimeError):
 def run_warehouse(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Replace the warehouse, validate it, export it under ``csv``, and return its totals."""
     warehouse = build_warehouse(spark, input_dir, output_dir)
-    totals = validate_warehouse(warehouse, scan_events(spark, input_dir))
-    exports = [
-        partial(export_csv, warehouse.read(name), f"{output_dir}/csv/{name}")
-        for name in schemas.WAREHOUSE
-    ]
+    stored = warehouse.read_all()
+    totals = validate_warehouse(stored, scan_events(spark, input_dir))
+    exports = [partial(export_csv, stored[name], f"{output_dir}/csv/{name}") for name in stored]
     run_together(spark, *exports)
     return totals
 
@@ -57,14 +55,15 @@ def build_warehouse(spark: SparkSession, input_dir: str, output_dir: str) -> War
     return warehouse
 
 
-def validate_warehouse(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+def validate_warehouse(stored: Mapping[str, DataFrame], events: DataFrame) -> DataFrame:
     """Measure the stored tables, and fail unless they hold all sessions and players."""
+    spark = events.sparkSession
     measured = side_by_side(
-        facts.warehouse_totals(warehouse.read("fact_sessions")),
-        *[warehouse.read(name).selectExpr(f"count(*) AS {name}_rows") for name in _DIMENSIONS],
+        facts.warehouse_totals(stored["fact_sessions"]),
+        *[stored[name].selectExpr(f"count(*) AS {name}_rows") for name in _DIMENSIONS],
     )
-    totals, logged_sessions = run_together(warehouse.spark, measured.first, sessions(events).count)
+    totals, logged_sessions = run_together(spark, measured.first, sessions(events).count)
     if totals["sessions"] != logged_sessions or totals["players"] != totals["dim_players_rows"]:
         raise InvalidWarehouse(f"the log has {logged_sessions} sessions, but stored are {totals}")
     log.info("warehouse validated: %s", totals.asDict())
-    return small_table(warehouse.spark, [totals], measured.schema.toDDL())
+    return small_table(spark, [totals], measured.schema.toDDL())

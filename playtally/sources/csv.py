@@ -17,7 +17,12 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WRITING = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+_WRITING = {
+    **_DIALECT,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    # Records may span lines, so a reader cannot split a file. Keep each one a task's worth.
+    "maxRecordsPerFile": 5_000_000,
+}
 _READING = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 _UNUSED_TEXT = "\uffffnull"
 

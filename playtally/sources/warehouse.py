@@ -34,13 +34,17 @@ class Warehouse:
         files.require_complete(self.spark, f"{self.path}/{name}")
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}").select(schema.names)
 
+    def read_all(self) -> dict[str, DataFrame]:
+        """Open all four tables, by name."""
+        return {name: self.read(name) for name in schemas.WAREHOUSE}
+
     def query(self, sql: str) -> DataFrame:
         """Answer a SQL query over the four tables by name, and refuse any other statement.
 
         The text is run as a subquery, where Spark's grammar allows nothing that writes. That
         guards against mistakes; against hostile users, use the storage's permissions.
         """
-        tables = {name: self.read(name) for name in schemas.WAREHOUSE}
+        tables = self.read_all()
         bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
         text = sql.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
         try:

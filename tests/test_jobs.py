@@ -129,9 +129,9 @@ def test_the_story_quotes_the_reports(spark, refreshed, results):
 def test_without_the_trial_effect_the_arms_hold_the_real_durations(
     spark, awkward_dir, warehouse, tmp_path
 ):
-    output = Results(spark, str(tmp_path))
-    analysis.run_ab_test(warehouse, output, trial_effect=False)
-    groups = output.read("ab_test_groups")
+    cli.main(["analysis", warehouse.path, str(tmp_path), "--no-trial-effect", "--only", "ab-test"])
+    assert {table.name for table in tmp_path.iterdir()} == {"ab_test_results", "ab_test_groups"}
+    groups = Results(spark, str(tmp_path)).read("ab_test_groups")
     assert_matches_sql(groups, load_sql("untreated_arm_summary"), awkward_dir)
 
 
@@ -165,7 +165,7 @@ def test_the_warehouse_refuses_other_statements(warehouse, statement):
 def test_validation_notices_missing_sessions(spark, awkward_dir, warehouse):
     events = scan_events(spark, awkward_dir)
     with pytest.raises(InvalidWarehouse):
-        validate_warehouse(warehouse, events.union(events))
+        validate_warehouse(warehouse.read_all(), events.union(events))
 
 
 def test_stages_fail_without_their_input(spark, tmp_path):
