@@ -47,7 +47,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("playtally").setLevel(logging.INFO)
-    result = arguments.run(SparkSession.getActiveSession() or build_session(), arguments)
+    spark = SparkSession.getActiveSession() or build_session(settings=dict(arguments.conf))
+    result = arguments.run(spark, arguments)
     if result is not None:
         result.show(arguments.show, truncate=40)
 
@@ -56,6 +57,14 @@ def build_parser() -> argparse.ArgumentParser:
     """The command line. Each command's help is the docstring of the function that runs it."""
     parser = argparse.ArgumentParser(prog="playtally", description=__doc__)
     parser.add_argument("--show", type=int, default=30, help="how many result rows to print")
+    parser.add_argument(
+        "--conf",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="a Spark setting; it overrides this package's defaults",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, run: Command, folders: bool = True) -> argparse.ArgumentParser:
@@ -106,6 +115,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _list_in_help(command: argparse.ArgumentParser, choices: Mapping[str, Callable]) -> None:
     command.formatter_class = argparse.RawDescriptionHelpFormatter
     summaries = {name: choice.__doc__.splitlines()[0] for name, choice in choices.items()}

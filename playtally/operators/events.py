@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from playtally.functions.numeric import nan_to_null
 from playtally.functions.times import is_weekend
-from playtally.session import shuffle_partitions
+from playtally.operators.ordering import sort_evenly
+from playtally.session import tasks_for
 
 SESSION_START = "session_start"
 SESSION_END = "session_end"
@@ -51,14 +52,7 @@ def sessions(events: DataFrame) -> DataFrame:
 
 def order_events(events: DataFrame) -> DataFrame:
     """Sort the log for export: in log order within each partition and from one to the next."""
-    parts = min(shuffle_partitions(events.sparkSession), _MAX_ORDERED_FILES)
-    # Ranging by origin as well lets a flood of copies of one event span several partitions.
-    return (
-        events.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(parts, *LOG_ORDER, "_origin")
-        .drop("_origin")
-        .sortWithinPartitions(*LOG_ORDER)
-    )
+    return sort_evenly(events, LOG_ORDER, min(tasks_for(events), _MAX_ORDERED_FILES))
 
 
 def end_of_log(events: DataFrame) -> Column:

@@ -14,14 +14,32 @@ from playtally.functions.draws import lottery_ticket
 from playtally.sources.scratch import materialize
 
 
-def surrogate_keys(table: DataFrame, order: Sequence[Column | str], key: str) -> DataFrame:
-    """Put a column ``key`` in front that numbers the rows 1..N in ``order``.
+def sort_evenly(
+    table: DataFrame, order: Sequence[Column | str], tasks: int | None = None
+) -> DataFrame:
+    """Sort within and across partitions; adaptive execution picks their number unless given.
 
-    The result reads from a stored copy, so it is cheap to use more than once.
+    Rows are ranged by their partition of origin too, so a huge run of equal rows can span ranges.
     """
-    stored = materialize(
-        _sorted_slices(table, order).withColumn("_position", F.monotonically_increasing_id())
+    ranges = [*order, "_origin"] if tasks is None else [tasks, *order, "_origin"]
+    return (
+        table.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*ranges)
+        .drop("_origin")
+        .sortWithinPartitions(*order)
     )
+
+
+def surrogate_keys(
+    table: DataFrame, order: Sequence[Column | str], key: str, tasks: int | None = None
+) -> DataFrame:
+    """Put a column ``key`` in front that numbers the rows 1..N in ``order``.
+
+    Spark samples the bounds of its ranges, so the sorted rows are stored before they are counted.
+    The result reads from that copy and is cheap to use more than once.
+    """
+    places = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    stored = materialize(sort_evenly(table, order, tasks).withColumns(places))
     # One row per shuffle partition. Positions are consecutive within each of them.
     extents = sorted(stored.groupBy("_slice").agg(F.min("_position"), F.count("*")).collect())
     shifts = [0] * (extents[-1][0] + 1 if extents else 1)
@@ -46,7 +64,8 @@ def running_total(
     pieces. Without one, the table is sorted into even slices and stored first.
     """
     if slice_of is None:
-        rows = materialize(_sorted_slices(table, [*by, *order]))
+        ranged = sort_evenly(table, [*by, *order])
+        rows = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     else:
         rows = table.withColumn("_slice", slice_of)
     rows = rows.withColumn("_amount", amount)
@@ -111,13 +130,3 @@ def describe_exactly(table: DataFrame, value: str, by: Sequence[str]) -> DataFra
             ((lower_middle + upper_middle) / 2).alias("median"),
         )
     )
-
-
-def _sorted_slices(table: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort into numbered ranges. Spark samples their bounds, so store the result before reuse."""
-    # Sorting by origin as well lets a huge run of equal rows span several ranges.
-    return (
-        table.withColumn("_origin", F.spark_partition_id())
-        .orderBy(*order, "_origin")
-        .select(*table.columns, F.spark_partition_id().alias("_slice"))
-    )

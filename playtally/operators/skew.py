@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.session import shuffle_partitions
+from playtally.session import estimated_bytes, shuffle_partitions
 
 # Keys beyond the heaviest hundred hold under 1% each; adaptive execution splits those if needed.
 _MAX_HOT_KEYS = 100
@@ -52,4 +52,4 @@ def _spread(rows: DataFrame, ways: int) -> Column:
 def _within_broadcast_limit(table: DataFrame) -> bool:
     """The size check by which Spark's planner itself decides to broadcast."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(table) <= limit

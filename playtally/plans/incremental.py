@@ -21,7 +21,7 @@ from playtally.operators.summaries import stack
 from playtally.plans.activity_sketches import ActivitySketches
 from playtally.session import run_together
 from playtally.sources.batch_tables import AppendTable, DatedTable, KeyedTable, LoadLedger
-from playtally.sources.inputs import read_catalogs, scan_events
+from playtally.sources.inputs import columnar_events, read_catalogs
 
 _FACT = """
     event_seq bigint, player_id string, player_key bigint, game_key bigint, event_ts timestamp_ntz,
@@ -116,7 +116,7 @@ class PlayerDimensionLoader:
 
 def run_batch_load(spark: SparkSession, input_dir: str, output_dir: str, batch_id: int) -> None:
     """Load a folder's events as one batch into the fact, the players and the activity sketches."""
-    events, games = scan_events(spark, input_dir), dim_games(*read_catalogs(spark, input_dir))
+    events, games = columnar_events(spark, input_dir), dim_games(*read_catalogs(spark, input_dir))
     run_together(
         spark,
         lambda: SessionFactLoader(spark, f"{output_dir}/sessions").load(batch_id, events, games),

@@ -13,7 +13,7 @@ from playtally.operators.players import dim_players
 from playtally.operators.summaries import side_by_side
 from playtally.session import run_together, small_table
 from playtally.sources.csv import export_csv
-from playtally.sources.inputs import scan_events, scan_with_fallback
+from playtally.sources.inputs import columnar_events, scan_events, scan_with_fallback
 from playtally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,7 +37,7 @@ def run_warehouse(spark: SparkSession, input_dir: str, output_dir: str) -> DataF
 
 def build_warehouse(spark: SparkSession, input_dir: str, output_dir: str) -> Warehouse:
     """Replace the four tables. The event log must exist; a bad catalog has its fallback."""
-    events = scan_events(spark, input_dir)
+    events = columnar_events(spark, input_dir)
     warehouse = Warehouse(spark, output_dir)
 
     def store_games() -> None:

@@ -27,6 +27,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_BYTES_PER_TASK = 32 << 20
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -43,6 +45,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The planner's estimate of a table's size, by which it also decides what to broadcast."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def tasks_for(table: DataFrame) -> int:
+    """A fixed number of tasks to sort a table in: by its size, but enough for every core.
+
+    Adaptive execution goes by compressed bytes alone, and would give a flood of copies to one task.
+    """
+    spark = table.sparkSession
+    by_size = estimated_bytes(table) // _BYTES_PER_TASK
+    return min(max(by_size, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs and return their results in order.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from playtally import schemas
 from playtally.sources import csv, files
+from playtally.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +51,12 @@ def scan_events(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "player_events")
 
 
+def columnar_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The event log for a job that passes over it several times. CSV is parsed only once."""
+    events = scan_events(spark, folder)
+    return events if files.exists(spark, f"{folder}/player_events.parquet") else materialize(events)
+
+
 def read_catalogs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Read the game catalog and the store statistics, without any fallback."""
     return read_input(spark, folder, "game_catalog"), read_input(spark, folder, "store_stats")

@@ -9,7 +9,7 @@ from playtally.models.features import modelling_table
 from playtally.session import build_session
 from playtally.sources.inputs import scan_events
 from tests import awkward
-from tests.support import add_file, data_dir, settings
+from tests.support import AS_IF_LARGE, add_file, data_dir, settings
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -33,11 +33,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Plan small tables like huge ones: nothing is broadcast, and no partitions are merged."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

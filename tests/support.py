@@ -24,6 +24,12 @@ NAN = float("nan")
 # A Monday.
 START = datetime(2025, 1, 6)
 
+# Settings under which small tables are planned like huge ones.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 _event_numbers = itertools.count(1)
 
 
