@@ -82,10 +82,12 @@ def log_of(spark: SparkSession, *events: Mapping[str, Any]) -> DataFrame:
 
 
 def add_file(folder: Path, name: str, records: Iterable[Mapping[str, Any]]) -> None:
-    """Add one Parquet file to an input table in a folder."""
+    """Add one Parquet file to an input table. A running stream never sees it half written."""
     files = folder / f"{name}.parquet"
     files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, records), files / f"{len(list(files.iterdir())):04}.parquet")
+    target, hidden = files / f"{len(list(files.iterdir())):04}.parquet", files / ".arriving"
+    pq.write_table(arrow_table(name, records), hidden)
+    hidden.rename(target)
 
 
 def rows(result: DataFrame, *columns: str) -> list[tuple]:

@@ -98,3 +98,18 @@ def test_an_alert_is_raised_by_the_clock_then_corrected_and_withdrawn(deliver):
     news = session("p", at(20)), event("quit_game", "p", at(14))
     assert alerts_after(*news) == [("p", at(), at(14), at(20), True)]
     assert alerts_after(session("p", at(10))) == []
+
+
+def test_a_running_job_picks_up_new_files(spark, tmp_path):
+    arrivals = [session("a", at())], [session("a", at()), session("b", at())]
+    job = reports.LiveDailyActivity(spark, str(tmp_path / "tables"))
+    add_file(tmp_path, "player_events", arrivals[0])
+    running = job.start(stream_input(spark, str(tmp_path), "player_events"), every="1 second")
+    try:
+        running.processAllAvailable()
+        assert rows(job.read(), "dau", "sessions") == [(1, 1)]
+        add_file(tmp_path, "player_events", arrivals[1])
+        running.processAllAvailable()
+        assert rows(job.read(), "dau", "sessions") == [(2, 3)]
+    finally:
+        running.stop()
