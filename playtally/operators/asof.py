@@ -27,7 +27,7 @@ def with_latest_session(events: DataFrame, sessions: DataFrame, *fields: str) ->
         "player_id", "event_ts", F.struct(*LOG_ORDER, *fields).alias("session")
     )
     player = F.col("player_id")
-    is_hot = player.isNull() | player.isin(hot_keys(stack(events, starts), "player_id"))
+    is_hot = player.isNull() | player.isin([*hot_keys(stack(events, starts), "player_id")])
     slot = F.when(is_hot, time_slot(F.col("event_ts"), _HOT_SLOT))
     asking = events.withColumns({"slot": slot, "asking": F.lit(True)})
     starts = starts.withColumn("slot", slot)

@@ -1,52 +1,67 @@
 """Joins that stay balanced when a few keys, such as a shared guest account, hold most rows."""
 
+import math
+from collections import defaultdict
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.session import estimated_bytes, shuffle_partitions
 
-# Keys beyond the heaviest hundred hold under 1% each; adaptive execution splits those if needed.
-_MAX_HOT_KEYS = 100
-_MIN_SALTS = 512
+# The rows are thought of as so many equal shares, one per task. The sketch's size sets the top.
+_SHARES = range(100, 100_001)
+# Salts are hashed to tasks, so it takes several per share to load the tasks evenly.
+_SALTS_PER_SHARE = 16
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The non-null keys with more than 1% of the rows, or more than one task's fair share.
+def hot_keys(rows: DataFrame, key: str) -> dict[Any, float]:
+    """Every key, null included, with more than one task's share of the rows, and how many shares.
 
-    One pass fills a sketch of fixed size. The answer only steers work, never results.
+    One pass fills a sketch whose size follows the number of tasks. There are fewer such keys than
+    tasks, and the answer only steers work, never results.
     """
-    share = min(0.01, 1 / shuffle_partitions(rows.sparkSession))
-    total, heaviest = (
-        rows.where(F.col(key).isNotNull())
-        .selectExpr("count(*)", f"approx_top_k({key}, {_MAX_HOT_KEYS})")
-        .first()
-    )
-    return [value for value, count in heaviest if count > share * total]
+    shares = min(max(shuffle_partitions(rows.sparkSession), _SHARES[0]), _SHARES[-1])
+    total, filled, heaviest = rows.selectExpr(
+        "count(*)", f"count({key})", f"approx_top_k({key}, {shares}, {max(10 * shares, 10_000)})"
+    ).first()
+    counts = {**dict(heaviest), None: total - filled}
+    return {value: n * shares / total for value, n in counts.items() if n * shares > total}
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Left or inner join of many rows to a table with few rows per key, whatever the skew.
 
-    A lookup within the session's broadcast limit needs no shuffle. Beyond it, the rows of hot and
-    null keys are salted over all tasks, and only the hot keys' lookup rows are replicated.
+    A lookup within the session's broadcast limit needs no shuffle. Beyond it, the rows of each hot
+    key are salted in proportion to their number, and only those keys' lookup rows are replicated.
     """
     if _within_broadcast_limit(lookup):
         return rows.join(lookup, key, how)
-    # Salts are hashed to tasks, so it takes several per task to load the tasks evenly.
-    ways = max(4 * shuffle_partitions(rows.sparkSession), _MIN_SALTS)
-    is_hot = F.col(key).isin(hot_keys(rows, key))
-    salt = F.when(F.col(key).isNull() | is_hot, _spread(rows, ways)).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0)))
+    ways = _salt_count(key, hot_keys(rows, key))
+    every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
     return (
-        rows.withColumn("_salt", salt)
+        rows.withColumn("_salt", F.when(ways > 1, F.pmod(_row_hash(rows), ways)).otherwise(0))
         .join(lookup.withColumn("_salt", every_salt), [key, "_salt"], how)
         .drop("_salt")
     )
 
 
-def _spread(rows: DataFrame, ways: int) -> Column:
-    """A salt that a retried task reproduces. The partition id separates identical copies."""
-    return F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(ways))
+def _salt_count(key: str, hot: dict[Any, float]) -> Column:
+    """Each row's number of salts. Powers of two keep this to a few set lookups."""
+    tiers = defaultdict(list)
+    for value, shares in hot.items():
+        tiers[2 ** math.ceil(math.log2(_SALTS_PER_SHARE * shares))].append(value)
+    ways = F.lit(1)
+    for salts, values in tiers.items():
+        belongs = F.when(F.col(key).isNull(), None in values).otherwise(F.col(key).isin(values))
+        ways = F.when(belongs, salts).otherwise(ways)
+    return ways
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash that a retried task reproduces. The partition id separates identical copies."""
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.hash(F.spark_partition_id(), *hashable)
 
 
 def _within_broadcast_limit(table: DataFrame) -> bool:

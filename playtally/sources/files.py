@@ -11,14 +11,21 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 _TABLE_CONTENT = r"part-|\w+=|[_.]"
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system and path objects for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, which means the same on every machine."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
@@ -35,7 +42,7 @@ def require_complete(spark: SparkSession, table_path: str) -> None:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -51,7 +58,7 @@ def replacing(table: DataFrame, path: str) -> DataFrameWriter:
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write a document, creating its folder if needed."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(json.dumps(document, indent=2).encode())
@@ -61,7 +68,7 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any | None:
     """Read a document; None if it is missing or its writer was stopped half way."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return None
     stream = system.open(location)
@@ -76,7 +83,7 @@ def read_json(spark: SparkSession, path: str) -> Any | None:
 def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a uniquely named folder under ``parent``. Only it is removed when Spark exits."""
     folder = f"{parent}/playtally-{uuid.uuid4().hex}"
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
     return folder

@@ -3,6 +3,9 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +14,35 @@ from playtally.sources import files
 
 # This process's own folder under each shared folder that it has used.
 _own_folders: dict[str, str] = {}
+# The paths handed out inside the innermost ``temporary_tables`` block.
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    """A new path under ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing ``temporary_tables`` block ends, or else the application.
+    """
     shared = shared_folder(spark)
     if shared not in _own_folders:
         _own_folders[shared] = files.create_temporary_folder(spark, shared)
-    return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex[:12]}"
+    _short_lived.get([]).append(path)
+    return path
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block at its end. Nothing may read them later."""
+    made: list[str] = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for path in made:
+            system, location = files.locate(spark, path)
+            system.delete(location, True)
 
 
 def materialize(table: DataFrame) -> DataFrame:
@@ -30,9 +54,16 @@ def materialize(table: DataFrame) -> DataFrame:
     return store_parquet(table, scratch_path(table.sparkSession, "table"))
 
 
-def store_parquet(table: DataFrame, path: str) -> DataFrame:
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the scratch tables that led to it."""
+    path = scratch_path(spark, "table")
+    with temporary_tables(spark):
+        return store_parquet(build(), path)
+
+
+def store_parquet(table: DataFrame, path: str, **options: str | int) -> DataFrame:
     """Replace a Parquet table, and return the stored copy."""
-    files.replacing(table, path).parquet(path)
+    files.replacing(table, path).options(**options).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playtally.operators import ordering, skew, summaries
 from playtally.session import small_table
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -77,13 +77,19 @@ def test_lookup_spreads_hot_and_null_keys_without_changing_the_result(spark, how
     many = spark.range(0, 30_000, numPartitions=4).selectExpr("id", key)
     lookup = spark.range(900).selectExpr("IF(id < 2, 'hot', string(id)) AS k", "id AS value")
     joined = skew.lookup_join(many, lookup, "k", how)
-    assert skew.hot_keys(many, "k") == ["hot"]
+    assert skew.hot_keys(many, "k") == pytest.approx({"hot": 100 / 3, None: 100 / 3})
     assert rows(joined) == rows(many.join(lookup, "k", how))
     assert largest_share(joined, F.spark_partition_id()) < 0.2
 
 
 def test_no_rows_have_no_hot_keys(spark):
-    assert skew.hot_keys(spark.range(0), "id") == []
+    assert skew.hot_keys(spark.range(0), "id") == {}
+
+
+def test_every_key_above_one_task_s_share_is_hot_however_many_there_are(spark):
+    many = spark.range(60_000).selectExpr("IF(id % 4 = 0, id + 1000, id DIV 4 % 150) AS k")
+    with settings(spark, {"spark.sql.shuffle.partitions": 400}):
+        assert sorted(skew.hot_keys(many, "k")) == list(range(150))
 
 
 def test_the_largest_value_is_never_null_and_ties_go_to_the_first_name(spark):
