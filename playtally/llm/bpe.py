@@ -25,6 +25,8 @@ from playtally.llm.corpus import even_slices, utf8
 
 # The split pattern that the rank files were trained with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Most phrases are one match of the pattern as they stand, and need not be searched.
+_SINGLE_WORD = r"^ ?\pL+$"
 
 # Every way to cut a token into two tokens is a merge, ranked by the id of the whole.
 MERGE_TABLE_SQL = """
@@ -172,13 +174,15 @@ class _Engine:
         if len(self.known) > _KNOWN_PHRASES:
             self._forget()
         new = phrases.filter(pc.invert(pc.is_in(phrases, self.known)))
-        matches, ends = [], [0]
-        for phrase in new.to_numpy(zero_copy_only=False):
+        is_word = pc.match_substring_regex(new.view(pa.string()), _SINGLE_WORD)
+        single, compound = new.filter(is_word), new.filter(pc.invert(is_word))
+        matches, ends = [], list(range(len(single) + 1))
+        for phrase in compound.to_numpy(zero_copy_only=False):
             matches += self.split(phrase.decode("utf-8", "replace"))
-            ends.append(len(matches))
-        words = pa.array(matches, pa.binary()).dictionary_encode()
+            ends.append(len(single) + len(matches))
+        words = pa.concat_arrays([single, pa.array(matches, pa.binary())]).dictionary_encode()
         new_ids = _concatenate(self._word_ids(words.dictionary).take(words.indices), ends)
-        self.known = pa.concat_arrays([self.known, new])
+        self.known = pa.concat_arrays([self.known, single, compound])
         self.known_ids = pa.concat_arrays([self.known_ids, new_ids])
         return self.known_ids.take(pc.index_in(phrases, self.known))
 
@@ -258,13 +262,15 @@ def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _phrases(texts: pa.Array) -> pa.ListArray:
-    """Cut texts before each space that follows a visible ASCII character.
+    """Cut texts between ASCII characters where letters end, or a space follows a visible one.
 
     No match of the pattern spans or looks across such a cut, so phrases can be encoded alone.
     """
     offsets, data = _buffers(texts)
+    letter = (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z"))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+    is_cut[1:-1] = (data[:-1] > 0x20) & (data[:-1] < 0x7F) & (data[1:] == 0x20)
+    is_cut[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
