@@ -150,6 +150,8 @@ def _header(stream: BinaryIO) -> dict[str, str]:
             raise _Damage("malformed header")
         if field[1]:
             name = field[1].decode().lower()
+            if name in fields and name in _MANDATORY:
+                raise _Damage("header runs into another")
             fields[name] = field[2].strip().decode(errors="replace")
         else:
             fields[name] += " " + field[3].strip().decode(errors="replace")
