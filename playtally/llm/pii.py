@@ -34,6 +34,8 @@ _CORE, _MARGIN = 160, 16
 _WINDOW = _CORE + 2 * _MARGIN
 _WINDOWS_AT_ONCE = 768
 _TEXT_BYTES = 4 << 20
+# The strata of training windows without a span. The others are named after a span's kind.
+_PLAIN, _DIGITS = "plain", "digits"
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 _FINDINGS = "array<struct<kind: string, start: long, end: long, base: boolean>>"
 
@@ -141,7 +143,11 @@ def train_span_model(
     kinds = sorted({span.kind for row in sample for span in row.spans})
     tagger = Tagger(len(kinds), hidden, embedding, seed)
     if kinds:
-        symbols = np.array([np.frombuffer(row.symbols, np.uint8) for row in sample]).T
+        # A few plain symbols over and over teach the network not to drift on monotonous text.
+        plain = [row.symbols[_MARGIN:] for row in sample if row.stratum == _PLAIN][::4]
+        drones = [(text[: n % 4 + 1] * _WINDOW)[:_WINDOW] for n, text in enumerate(plain)]
+        joined = b"".join([*(row.symbols for row in sample), *drones])
+        symbols = np.frombuffer(joined, np.uint8).reshape(-1, _WINDOW).T
         tags = np.zeros(symbols.shape, np.int8)
         for n, row in enumerate(sample):
             for kind, start, end in row.spans:
@@ -226,7 +232,7 @@ def _training_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                         within[n].append((kind, start - at, end - at))
             for n, window in enumerate(map(bytes, _windows(text))):
                 has_digits = window.translate(None, b"0123456789") != window
-                stratum = f"={within[n][0][0]}" if within[n] else f"digits: {has_digits}"
+                stratum = f"={within[n][0][0]}" if within[n] else _DIGITS if has_digits else _PLAIN
                 rows.append({"stratum": stratum, "symbols": window, "spans": within[n]})
         yield pa.RecordBatch.from_pylist(rows, schema)
 
