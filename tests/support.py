@@ -3,16 +3,17 @@
 import itertools
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
-from io import StringIO
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,6 +36,8 @@ _event_numbers = itertools.count(1)
 
 def data_dir(scale: str) -> str:
     """The folder of generated input tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -124,22 +127,51 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 def plan_of(result: DataFrame) -> str:
     """The formatted physical plan."""
-    with redirect_stdout(StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    helpers = result.sparkSession._jvm.PythonSQLUtils
+    return helpers.explainString(result._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Fill a list with the physical plan of everything that the block writes or collects.
+
+    Its jobs are marked by a description, so that those of other threads stay out.
+    """
+    mark, plans = uuid.uuid4().hex, []
+    store = spark._jsparkSession.sharedState().statusStore()
+    spark.sparkContext.setJobDescription(mark)
+    began = spark._jvm.System.currentTimeMillis()
+    try:
+        yield plans
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+    newest_first = store.executionsList().reverseIterator()
+    while newest_first.hasNext() and (run := newest_first.next()).submissionTime() > began - 5000:
+        if run.description() == mark:
+            plans.append(run.physicalPlanDescription())
+    assert plans, "nothing was run"
+
+
+def failing_ledger(write_json: Callable) -> Callable:
+    """A stand-in that lets a load write all its tables, and fails when the load is recorded."""
+    return lambda spark, path, value: 1 / 0 if "/loaded/" in path else write_json(spark, path, value)
 
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
     """Change session settings for a while."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _sorted(tuples: Iterable[tuple]) -> list[tuple]:
