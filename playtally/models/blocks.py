@@ -1,44 +1,60 @@
 """Repeated passes over a feature table, for fits that iterate on sums.
 
 The table is packed once into cached matrices. In a pass every task reduces its matrices to one
-array with NumPy and Spark adds those up, so what comes back has the size of the model.
+array with NumPy and those are merged in a tree, so what comes back has the size of the model.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playtally.session import cached
 
-# Maps a block, with one matrix row per table column, to a flat array of sums over its points.
+# Maps a block, with one matrix row per table column, to a flat array that summarises its points.
 Kernel = Callable[[np.ndarray], np.ndarray]
+Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+# The most summaries that are merged in one place.
+_FAN_IN = 128
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """A table of ``width`` double columns, packed into matrices."""
+    """A table of ``width`` double columns, packed into matrices that lie in ``tasks`` partitions."""
 
     matrices: DataFrame
     width: int
+    tasks: int
 
-    def total(self, kernel: Kernel) -> np.ndarray:
-        """The sum of ``kernel`` over all blocks."""
-        task = partial(_reduce, kernel=kernel, width=self.width)
-        per_task = self.matrices.mapInArrow(task, "slot long, value double")
-        sums = per_task.groupBy("slot").sum("value").collect()
-        return np.array([value for _, value in sorted(sums)])
+    def total(self, kernel: Kernel, merge: Merge = np.add) -> np.ndarray:
+        """The sum of ``kernel`` over all blocks, or another ``merge`` that ignores order."""
+        nothing = kernel(np.empty((self.width, 0)))
+        fold = partial(_fold, merge=merge, nothing=nothing)
+        summaries = self.matrices.mapInArrow(
+            partial(fold, kernel=kernel, width=self.width), "matrix binary"
+        )
+        tasks = self.tasks
+        while tasks > _FAN_IN:
+            tasks = math.ceil(tasks / _FAN_IN)
+            summaries = summaries.repartition(tasks).mapInArrow(
+                partial(fold, kernel=np.ravel, width=1), "matrix binary"
+            )
+        return reduce(merge, (np.frombuffer(row[0]) for row in summaries.collect()), nothing)
 
 
 @contextmanager
 def packed(table: DataFrame) -> Iterator[Blocks]:
     """Keep a table of non-null numbers packed while a fit runs."""
     with cached(table.mapInArrow(_pack, "matrix binary")) as matrices:
-        yield Blocks(matrices, len(table.columns))
+        last_task = matrices.select(F.spark_partition_id().alias("n")).agg(F.max("n")).first()[0]
+        yield Blocks(matrices, len(table.columns), (last_task or 0) + 1)
 
 
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,11 +63,9 @@ def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"matrix": [matrix.tobytes()]})
 
 
-def _reduce(
-    batches: Iterable[pa.RecordBatch], kernel: Kernel, width: int
+def _fold(
+    batches: Iterable[pa.RecordBatch], kernel: Kernel, width: int, merge: Merge, nothing: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    sums = kernel(np.empty((width, 0)))
-    for batch in batches:
-        for matrix in batch["matrix"]:
-            sums = sums + kernel(np.frombuffer(matrix.as_py()).reshape(width, -1))
-    yield pa.record_batch({"slot": np.arange(len(sums)), "value": sums.astype(np.float64)})
+    matrices = (np.frombuffer(matrix.as_py()) for batch in batches for matrix in batch["matrix"])
+    summary = reduce(merge, (kernel(matrix.reshape(width, -1)) for matrix in matrices), nothing)
+    yield pa.record_batch({"matrix": [summary.astype(np.float64).tobytes()]})

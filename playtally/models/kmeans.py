@@ -2,7 +2,7 @@
 
 An elbow curve needs seventy fits. MLlib would run them one after another, each with its own
 seeding and its own passes, and it cannot begin from given centres. Here all starts share each pass,
-and they begin close to their optimum, from a small weighted summary of the points.
+for seeding as for Lloyd's algorithm. Every pass reads all points and returns only centres and sums.
 """
 
 from collections.abc import Sequence
@@ -13,15 +13,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.draws import DEFAULT_SEED, uniform
+from playtally.functions.draws import DEFAULT_SEED, random_bits
 from playtally.models.blocks import Blocks, packed
 
 MAX_ITERATIONS = 300
 
-# A start has settled when at most this share of the points lies nearer another cluster's mean.
-_SETTLED = 0.005
-# The expected number of points that seed the starts, however many there are in all.
-_CORESET_SIZE = 1000
+# How many points are drawn for each new centre; the one that lowers the cost most is taken.
+_CANDIDATES = 3
+# The multipliers of the SplitMix64 generator.
+_MIXERS = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 # Means are rounded, so that the order in which tasks add up cannot break a tie between centres.
 _CENTRE_DECIMALS = 12
 
@@ -66,133 +66,133 @@ def best_clusterings(
 ) -> dict[int, Clustering]:
     """For each k, the best of several starts on all the standardized ``points``.
 
-    The result for one k doesn't depend on the other ks, nor on how the points are partitioned.
-    Fewer than k distinct points give fewer clusters.
+    The result for one k doesn't depend on the other ks, nor on how the points are partitioned, and
+    it costs no more than that for k - 1. Fewer than k distinct points give fewer clusters.
     """
-    sample, weights = _coreset(points, key, features, seed)
-    if not len(weights):
-        nothing = np.empty((0, len(features)))
-        return {k: Clustering(nothing, nothing, np.empty(0), 0.0) for k in ks}
-    seeds = [
-        _seed_centres(sample, weights, k, np.random.default_rng([seed, k, start]))
-        for k in ks
-        for start in range(starts)
-    ]
-    with packed(points.select(*features)) as blocks:
-        fits = refine(blocks, seeds, _SETTLED)
-        best = [
-            min(fits[first : first + starts], key=lambda fit: float(f"{fit.inertia:.9e}"))
-            for first in range(0, len(fits), starts)
-        ]
-        return {k: _filled_up(fit, k, points, features, blocks) for k, fit in zip(ks, best)}
+    ticket = F.shiftrightunsigned(random_bits(seed, "k-means", key), 11).alias("ticket")
+    with packed(points.select(*features, ticket)) as blocks:
+        seeds = _seed_centres(blocks, max(ks), starts)
+        if not len(seeds[0]):
+            return {k: Clustering(seeds[0], seeds[0], np.empty(0), 0.0) for k in ks}
+        sizes = range(1, max(ks) + 1)
+        fits = refine(blocks, [centres[:k] for k in sizes for centres in seeds])
+        best: dict[int, Clustering] = {}
+        for k in sizes:
+            own = fits[(k - 1) * starts : k * starts]
+            best[k] = min(own, key=lambda fit: _comparable(fit.inertia)).renumbered()
+            if k > 1 and (len(best[k].centres) < k or best[k].inertia > best[k - 1].inertia):
+                best[k] = _with_one_more(blocks, best[k - 1])
+        return {k: best[k] for k in ks}
 
 
 def refine(
-    blocks: Blocks,
-    starts: Sequence[np.ndarray],
-    settled: float = 0.0,
-    max_iterations: int = MAX_ITERATIONS,
+    blocks: Blocks, starts: Sequence[np.ndarray], max_iterations: int = MAX_ITERATIONS
 ) -> list[Clustering]:
-    """Run Lloyd's algorithm from each start until at most a share ``settled`` of points moves.
+    """Run Lloyd's algorithm from each start until no point moves.
 
-    A centre without members stays where it is.
+    A centre without members stays where it is. Columns beyond the centres' own are ignored.
     """
     fits: dict[int, Clustering] = {}
-    active = {index: (start.round(_CENTRE_DECIMALS), None) for index, start in enumerate(starts)}
+    active = {index: start.round(_CENTRE_DECIMALS) for index, start in enumerate(starts)}
     for _ in range(max_iterations):
         if not active:
             break
         sums = blocks.total(partial(_assignment_sums, trials=list(active.values())))
-        ends = np.cumsum([2 + len(centres) + centres.size for centres, _ in active.values()])
-        moving = {}
-        for (index, (centres, previous)), own in zip(active.items(), np.split(sums, ends)):
-            moved, fit = own[0], _clustering(centres, own[1], own[2:].reshape(-1, len(centres)))
-            if previous is None or moved > settled * fit.sizes.sum():
-                fits[index], moving[index] = fit, (fit.means, centres)
-        active = moving
+        ends = np.cumsum([1 + len(centres) + centres.size for centres in active.values()])
+        for (index, centres), own in zip(active.items(), np.split(sums, ends)):
+            fits[index] = _clustering(centres, own[0], own[1:].reshape(-1, len(centres)))
+        active = {n: fits[n].means for n in active if not np.array_equal(fits[n].means, active[n])}
     return [fits[index] for index in range(len(starts))]
 
 
 def _clustering(centres: np.ndarray, cost: float, totals: np.ndarray) -> Clustering:
-    sizes, means = totals[0], _means(centres, totals).round(_CENTRE_DECIMALS)
+    sizes = totals[0]
+    means = np.divide(totals[1:].T, sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
+    means = means.round(_CENTRE_DECIMALS)
     # The cost was measured around the centres; around the means it is lower by exactly this.
     inertia = cost - sizes @ ((means - centres) ** 2).sum(axis=1)
     return Clustering(centres, means, sizes, max(float(inertia), 0.0))
 
 
-def _filled_up(
-    fit: Clustering, k: int, points: DataFrame, features: Sequence[str], blocks: Blocks
-) -> Clustering:
-    """Make up for clusters that ended empty, by starting new ones at the worst served points."""
-    fit = fit.renumbered()
+def _with_one_more(blocks: Blocks, fit: Clustering) -> Clustering:
+    """Go on from a clustering and one new centre, which cannot raise its cost."""
+    if fit.inertia < 1e-9:
+        return fit
+    return refine(blocks, _add_centres(blocks, [fit.means]))[0].renumbered()
+
+
+def _seed_centres(blocks: Blocks, k: int, starts: int) -> list[np.ndarray]:
+    """Greedy k-means++ for each start. The first j of its centres seed the fit with j clusters."""
+    seeds = [np.empty((0, blocks.width - 1))] * starts
     for _ in range(k):
-        if len(fit.centres) == k or fit.inertia < 1e-9:
-            break
-        distance = F.array_min(squared_distances(features, fit.means))
-        farthest = points.select(*features).orderBy(distance.desc(), *features).first()
-        fit = refine(blocks, [np.vstack([fit.means, farthest])], _SETTLED)[0].renumbered()
-    return fit
+        seeds = _add_centres(blocks, seeds)
+    return seeds
 
 
-def _coreset(
-    points: DataFrame, key: str, features: Sequence[str], seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """A bounded weighted sample in which outliers, which may deserve a cluster, are not missed.
+def _add_centres(blocks: Blocks, seeds: list[np.ndarray]) -> list[np.ndarray]:
+    """Give each start one more centre, unless every point already lies on one."""
+    drawn = blocks.total(partial(_draws, seeds=seeds), partial(_earlier, width=blocks.width))
+    options = [
+        [np.vstack([centres, row[1:]]) if np.isfinite(row[0]) else centres for row in candidates]
+        for centres, candidates in zip(seeds, drawn.reshape(len(seeds), _CANDIDATES, -1))
+    ]
+    if not len(seeds[0]):
+        return [own[0] for own in options]
+    costs = blocks.total(partial(_costs, trials=[option for own in options for option in own]))
+    choices = np.reshape([_comparable(cost) for cost in costs], (len(seeds), -1)).argmin(axis=1)
+    return [own[choice] for own, choice in zip(options, choices)]
+
 
-    Half of a point's chance is uniform, and half follows its squared distance from the mean
-    (Bachem, Lucic and Krause, Scalable k-Means Clustering via Lightweight Coresets, 2018).
+def _draws(block: np.ndarray, seeds: list[np.ndarray]) -> np.ndarray:
+    """Per start and candidate, the time and place of the point that arrives first.
+
+    Each point arrives after an exponential time whose rate is its squared distance to the nearest
+    centre, so the first of all is drawn in proportion to that distance.
     """
-    spread = F.expr(" + ".join(f"pow({name}, 2)" for name in features))
-    size, total_spread = points.agg(F.count("*"), F.round(F.sum(spread))).first()
-    chance = F.least(
-        _CORESET_SIZE / 2 * (1 / (size or 1) + spread / (total_spread or 1)), F.lit(1.0)
-    )
-    drawn = points.where(uniform(seed, "coreset", key) < chance).select(key, 1 / chance, *features)
-    rows = [row[1:] for row in sorted(drawn.collect())]
-    sample = np.array(rows).reshape(-1, len(features) + 1).T.copy()
-    return sample[1:], sample[0]
-
-
-def _seed_centres(
-    sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Greedy k-means++ on the weighted sample, then Lloyd steps on it."""
-    centres = sample.T[random.choice(len(weights), 1, p=weights / weights.sum())]
-    closest = _distances(sample, centres)[0]
-    while len(centres) < k and (cost := weights * closest).sum() > 0:
-        candidates = sample.T[random.choice(len(weights), 3, p=cost / cost.sum())]
-        outcomes = np.minimum(closest, _distances(sample, candidates))
-        winner = (outcomes @ weights).argmin()
-        centres, closest = np.vstack([centres, candidates[winner]]), outcomes[winner]
-    for _ in range(MAX_ITERATIONS):
-        members = _distances(sample, centres).argmin(axis=0)
-        means = _means(centres, _totals(sample, members, len(centres), weights))
-        if np.array_equal(means, centres):
-            break
-        centres = means
-    return centres
+    winners = np.full((len(seeds), _CANDIDATES, len(block)), np.inf)
+    for start, centres in enumerate(seeds):
+        rates = _distances(block, centres).min(axis=0) if len(centres) else np.ones(block.shape[1])
+        points, rates = block[:, rates > 0], rates[rates > 0]
+        for candidate in range(_CANDIDATES if len(rates) else 0):
+            draw = (start << 32) + len(centres) * _CANDIDATES + candidate
+            times = -np.log(_uniform(points[-1], draw)) / rates
+            winners[start, candidate] = times.min(), *points[:-1, times.argmin()]
+    return winners.ravel()
 
 
-def _assignment_sums(block: np.ndarray, trials: list[tuple]) -> np.ndarray:
-    """Per trial: points that changed cluster, their cost, and each cluster's size and sums."""
+def _earlier(a: np.ndarray, b: np.ndarray, width: int) -> np.ndarray:
+    a, b = a.reshape(-1, width), b.reshape(-1, width)
+    return np.where(a[:, :1] <= b[:, :1], a, b).ravel()
+
+
+def _uniform(tickets: np.ndarray, draw: int) -> np.ndarray:
+    """A number strictly between 0 and 1 that depends only on each ticket and the draw's number."""
+    bits = tickets.astype(np.uint64) + np.uint64((draw + 1) * _MIXERS[0] % 2**64)
+    bits = (bits ^ bits >> 30) * np.uint64(_MIXERS[1])
+    bits = (bits ^ bits >> 27) * np.uint64(_MIXERS[2])
+    return (((bits ^ bits >> 31) >> 12) + 0.5) / 2.0**52
+
+
+def _costs(block: np.ndarray, trials: list[np.ndarray]) -> np.ndarray:
+    return np.array([_distances(block, centres).min(axis=0).sum() for centres in trials])
+
+
+def _assignment_sums(block: np.ndarray, trials: list[np.ndarray]) -> np.ndarray:
+    """Per trial: the points' cost, and each cluster's size and sums."""
     sums = []
-    for centres, previous in trials:
-        distances = _distances(block, centres)
+    for centres in trials:
+        distances, (k, width) = _distances(block, centres), centres.shape
         members = distances.argmin(axis=0)
-        before = members if previous is None else _distances(block, previous).argmin(axis=0)
-        sums.append([np.sum(members != before), distances.min(axis=0).sum()])
-        sums.append(_totals(block, members, len(centres), np.ones(len(members))).ravel())
+        sums.append([distances.min(axis=0).sum()])
+        sums += [np.bincount(members, values, k) for values in (None, *block[:width])]
     return np.concatenate(sums)
 
 
 def _distances(block: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.stack([((block - centre[:, None]) ** 2).sum(axis=0) for centre in centres])
-
-
-def _totals(block: np.ndarray, members: np.ndarray, k: int, weights: np.ndarray) -> np.ndarray:
-    return np.stack([np.bincount(members, values, k) for values in (weights, *(block * weights))])
+    offsets = (block[: len(centre)] - centre[:, None] for centre in centres)
+    return np.stack([np.einsum("ij,ij->j", offset, offset) for offset in offsets])
 
 
-def _means(centres: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    sizes = totals[0][:, None]
-    return np.divide(totals[1:].T, sizes, out=centres.copy(), where=sizes > 0)
+def _comparable(cost: float) -> float:
+    """A cost without the last digits, which depend on the order in which tasks add up."""
+    return float(f"{cost:.9e}")

@@ -77,7 +77,7 @@ def test_players_lie_nearest_their_own_mean_and_the_cost_is_exact(players, segme
     frame = segmentation.cluster_players(players).toPandas()
     points, members = z_scores(frame), frame["cluster"].to_numpy()
     means = cluster_means(points, members)
-    assert np.mean(nearest(points, means) == members) >= 0.995
+    assert (nearest(points, means) == members).all()
     assert segmentation.fits[4].inertia == pytest.approx(((points - means[members]) ** 2).sum())
     assert np.array(segmentation.model().centres) == pytest.approx(means)
 
@@ -101,8 +101,28 @@ def test_few_distinct_points_give_few_clusters_and_no_cost(spark):
     assert [round(fit.inertia, 9) > 0 for fit in fits.values()] == [True, False, False]
 
 
-def test_a_point_that_the_seeding_sample_misses_still_gets_its_cluster(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "_CORESET_SIZE", 10)
+def test_thousands_of_players_without_clear_groups_all_end_nearest_their_own_mean(spark):
+    counts = np.random.default_rng(1).gamma(3, 400, 5000).astype(int)
+    table = players_with_sessions(spark, counts.tolist())
+    frame = segments.fit_segments(table, [3], starts=2).cluster_players(table, 3).toPandas()
+    points, members = z_scores(frame), frame["cluster"].to_numpy()
+    assert (nearest(points, cluster_means(points, members)) == members).all()
+
+
+def test_a_fit_that_is_worse_than_that_with_fewer_clusters_is_redone(spark, monkeypatch):
+    table = small_table(spark, enumerate([0.0, 1.0, 2.0, 50.0, 99.0]), "n int, x double")
+    monkeypatch.setattr(kmeans, "_seed_centres", lambda *_: [np.array([[0.0], [90.0], [999.0]])])
+    fits = kmeans.best_clusterings(table, "n", ["x"], [2, 3], starts=1)
+    assert fits[3].means.ravel().tolist() == [1, 50, 99] and fits[3].inertia < fits[2].inertia
+
+
+def test_the_summaries_of_many_tasks_are_merged_in_a_tree(spark, monkeypatch):
+    monkeypatch.setattr("playtally.models.blocks._FAN_IN", 2)
+    with packed(spark.range(0, 100, numPartitions=7)) as blocks:
+        assert blocks.total(lambda block: block.sum(axis=1)).tolist() == [4950]
+
+
+def test_a_single_point_between_two_crowds_gets_its_cluster(spark):
     table = players_with_sessions(spark, [0] * 400 + [50] + [100] * 400)
     assert segments.fit_segments(table, [3], starts=1).fits[3].sizes.tolist() == [400, 1, 400]
 
@@ -130,6 +150,26 @@ def test_a_cluster_that_leads_twice_keeps_its_first_name(spark):
     ]
 
 
+def test_three_leaders_get_three_names_and_each_player_that_of_their_cluster(spark):
+    clustered = small_table(
+        spark,
+        [("a", 0, 2, 0.0, True), ("b", 1, 90, 5.0, False), ("c", 2, 9, 70.0, False)]
+        + [("d", 3, 3, 1.0, False), ("e", 2, 7, 50.0, True)],
+        "player_id string, cluster int, total_sessions long, total_spent_usd double, "
+        "is_churned boolean",
+    )
+    others = {*FEATURES, "player_type"} - {*clustered.columns}
+    clustered = clustered.selectExpr("*", *[f"1 AS {name}" for name in others])
+    named = segments.player_segments(clustered, segments.segment_profiles(clustered))
+    assert rows(named, "player_id", "segment_label") == [
+        ("a", "At-risk players"),
+        ("b", "Power players"),
+        ("c", "High spenders"),
+        ("d", "Casual browsers"),
+        ("e", "High spenders"),
+    ]
+
+
 def test_repeatable_segments_follow_their_fixed_start(players):
     frame = players.toPandas().sort_values(["total_playtime_mins", "player_id"])
     points = z_scores(frame)
