@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -81,10 +80,8 @@ class Segmentation:
         return SegmentModel(self.scaling, self.fits[k].means.tolist())
 
     def elbow_curve(self, spark: SparkSession) -> DataFrame:
-        """The lowest within-cluster sum of squares found with up to k segments."""
-        ks = sorted(self.fits)
-        inertias = accumulate((self.fits[k].inertia for k in ks), min)
-        rows = [(k, round(cost, 2), int(self.fits[k].sizes.sum())) for k, cost in zip(ks, inertias)]
+        """The within-cluster sum of squares of the best clustering into k segments."""
+        rows = [(k, round(f.inertia, 2), int(f.sizes.sum())) for k, f in sorted(self.fits.items())]
         return small_table(spark, rows, schemas.RESULTS["segmentation_elbow"]).coalesce(1)
 
 
@@ -170,11 +167,11 @@ def segment_migration(events: DataFrame, model: SegmentModel, k: int = SEGMENTS)
     """
     span = sessions(events).agg(F.min("date"), F.max("date")).first()
     first, last = (F.trunc(F.lit(date).cast("date"), "month") for date in span)
-    month = F.greatest(F.trunc(F.col("event_ts").cast("date"), "month"), first).alias("month")
+    month = F.greatest(F.trunc(F.col("event_ts").cast("date"), "month"), first)
     one_month = F.expr("INTERVAL 1 MONTH")
 
     history = Window.partitionBy("player_id").orderBy("month")
-    monthly = tally_events(events, month)
+    monthly = tally_events(events, month=month)
     so_far = accumulate_tallies(monthly.where(F.col("month") <= last), history)
     # A snapshot holds until the player's next month with events.
     holds_until = F.coalesce(F.add_months(F.lead("month").over(history), -1), last)

@@ -17,6 +17,7 @@ EVENT_TYPES = (SESSION_START, SESSION_END, PURCHASE, ACHIEVEMENT, QUIT_GAME)
 
 # What "first" and "latest" mean everywhere: the client's clock, then the order of arrival.
 LOG_ORDER = ("event_ts", "event_seq")
+PLACE_TYPE = "decimal(38, 0)"
 
 # Spark numbers output files with five digits; more would no longer sort by name.
 _MAX_ORDERED_FILES = 100_000
@@ -27,6 +28,15 @@ def is_event(*event_types: str) -> Column:
     return F.col("event_type").isin(*event_types)
 
 
+def log_place() -> Column:
+    """A number that rises along the log order.
+
+    Unlike a struct of time and ``event_seq`` it has a fixed width, so its minimum needs no sort.
+    """
+    microseconds = "(event_ts - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL '0.000001' SECOND"
+    return F.expr(f"({microseconds}) * {2**64}BD + event_seq").cast(PLACE_TYPE)
+
+
 def filter_events(events: DataFrame, *event_types: str) -> DataFrame:
     """The rows of these types. Other spellings don't count."""
     return events.where(is_event(*event_types))

@@ -17,11 +17,13 @@ from playtally import schemas
 from playtally.functions.numeric import or_zero, round_half_even
 from playtally.functions.times import whole_days_between
 from playtally.operators.events import (
-    LOG_ORDER,
+    PLACE_TYPE,
     PURCHASE,
     QUIT_GAME,
     SESSION_START,
     filter_events,
+    is_event,
+    log_place,
     signed_in,
 )
 from playtally.operators.ordering import surrogate_keys
@@ -37,8 +39,8 @@ class Tally(NamedTuple):
 
 def _placed(merge: str, column: str) -> Tally:
     """The first (``min``) or latest (``max``) non-null value, behind its place in the log."""
-    value = f"IF({column} IS NOT NULL, struct(event_ts, event_seq, {column} AS value), NULL)"
-    return Tally(merge, value, "struct<event_ts: timestamp_ntz, event_seq: bigint, value: string>")
+    value = f"IF({column} IS NOT NULL, struct(place, {column} AS value), NULL)"
+    return Tally(merge, value, f"struct<place: {PLACE_TYPE}, value: string>")
 
 
 SESSION_ROLLUP = {
@@ -51,8 +53,8 @@ SESSION_ROLLUP = {
 SESSION_ATTRIBUTES = {
     "first_region": _placed("min", "region"),
     "first_type": _placed("min", "player_type"),
-    "latest_game": _placed("max", "game"),
 }
+LATEST_GAME = _placed("max", "game")
 PURCHASE_ROLLUP = {
     "total_purchases": Tally("sum", "1", "bigint"),
     "total_spent_usd": Tally("sum", "nanvl(amount_usd, NULL)", "double"),
@@ -79,25 +81,42 @@ TALLY_SCHEMA = "player_id string, " + ", ".join(f"{n} {t.data_type}" for _, n, t
 
 # The attributes of which the dimension names each player's favourite.
 FAVORITES = ("game", "platform")
-CHOICE_SCHEMA = """
+CHOICE_SCHEMA = f"""
     player_id string, attribute string, choice string, sessions bigint,
-    first_session struct<event_ts: timestamp_ntz, event_seq: bigint>"""
+    first_session {PLACE_TYPE}"""
+
+
+def tally_events(events: DataFrame, **by: Column) -> DataFrame:
+    """The tallies of everyone who played, bought or quit, per player and ``by``.
+
+    Text in an aggregate's buffer would make every task sort its share of the log. So the text is
+    first among the keys of a hash aggregate, and the winners are picked from that smaller table.
+    """
+    numbers = [_aggregate(*tally) for tally in _tallies() if tally[1] not in SESSION_ATTRIBUTES]
+    first_values = {
+        name: F.when(F.isnotnull("place"), F.expr(tally.value))
+        for name, tally in SESSION_ATTRIBUTES.items()
+    }
+    parts = (
+        _counted(events)
+        .withColumns(by)
+        .groupBy("player_id", *by, "region", "player_type")
+        .agg(*numbers, F.min("place").alias("place"))
+    )
+    return merge_tallies(parts.withColumns(first_values), *by)
 
 
-def tally_events(events: DataFrame, *by: Column | str) -> DataFrame:
-    """The tallies of everyone who played, bought or quit, per player and ``by``. Streams too."""
-    tallies = [
-        F.expr(f"{tally.merge}(IF(event_type = '{event_type}', {tally.value}, NULL)) AS {name}")
-        for event_type, name, tally in _tallies()
-    ]
-    counted = signed_in(filter_events(events, *_TALLIES_BY_EVENT))
-    return counted.groupBy("player_id", *by).agg(*tallies)
+def tally_stream(events: DataFrame) -> DataFrame:
+    """The same tallies and ``last_game``, in the single aggregate that a stream allows."""
+    tallies = [*_tallies(), (SESSION_START, "latest_game", LATEST_GAME)]
+    totals = _counted(events).groupBy("player_id").agg(*[_aggregate(*each) for each in tallies])
+    return totals.withColumn("last_game", F.col("latest_game.value"))
 
 
-def merge_tallies(tallies: DataFrame) -> DataFrame:
-    """Combine several tallies of each player into one."""
+def merge_tallies(tallies: DataFrame, *by: str) -> DataFrame:
+    """Combine several tallies of each player, and of each value of ``by``, into one."""
     merged = [F.expr(f"{tally.merge}({name}) AS {name}") for _, name, tally in _tallies()]
-    return tallies.groupBy("player_id").agg(*merged)
+    return tallies.groupBy("player_id", *by).agg(*merged)
 
 
 def accumulate_tallies(tallies: DataFrame, history: WindowSpec) -> DataFrame:
@@ -119,7 +138,6 @@ def player_measures(tallies: DataFrame) -> DataFrame:
             "days_active": activity_span(F.col("first_seen"), F.col("last_seen")),
             "region": F.col("first_region.value"),
             "player_type": F.col("first_type.value"),
-            "last_game": F.col("latest_game.value"),
             "total_purchases": or_zero("total_purchases"),
             "total_spent_usd": round_half_even(or_zero("total_spent_usd"), 2),
             "is_churned": F.isnotnull("first_quit"),
@@ -147,11 +165,12 @@ def session_choices(events: DataFrame, *attributes: str) -> DataFrame:
     pairs = ", ".join(f"'{name}', {name}" for name in attributes)
     return (
         signed_in(filter_events(events, SESSION_START))
+        .withColumn("first_session", log_place())
         .selectExpr(
             "player_id",
             f"stack({len(attributes)}, {pairs}) AS (attribute, choice)",
             "1L AS sessions",
-            f"struct({', '.join(LOG_ORDER)}) AS first_session",
+            "first_session",
         )
         .where("choice IS NOT NULL")
     )
@@ -191,3 +210,13 @@ def player_keys(events: DataFrame) -> DataFrame:
     """Only the keys of ``dim_players``, for lookups that need nothing else."""
     players = signed_in(filter_events(events, SESSION_START)).select("player_id").distinct()
     return surrogate_keys(players, ["player_id"], "player_key")
+
+
+def _counted(events: DataFrame) -> DataFrame:
+    """The events that are tallied, with each session's ``place`` in the log."""
+    counted = signed_in(filter_events(events, *_TALLIES_BY_EVENT))
+    return counted.withColumn("place", F.when(is_event(SESSION_START), log_place()))
+
+
+def _aggregate(event_type: str, name: str, tally: Tally) -> Column:
+    return F.expr(f"{tally.merge}(IF(event_type = '{event_type}', {tally.value}, NULL)) AS {name}")

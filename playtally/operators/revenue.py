@@ -57,7 +57,7 @@ def cohort_lifetime_value(events: DataFrame) -> DataFrame:
 
     Purchases from before a player's first session count in their cohort's first week.
     """
-    weekly = tally_events(events, week_start(F.col("event_ts").cast("date")).alias("week"))
+    weekly = tally_events(events, week=week_start(F.col("event_ts").cast("date")))
     first_week = F.min(F.expr("IF(total_sessions > 0, week, NULL)"))
     spend = (
         weekly.withColumn("cohort_week", first_week.over(Window.partitionBy("player_id")))
