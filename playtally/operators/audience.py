@@ -2,12 +2,10 @@
 
 The shared players of all games are the product of the player-by-game matrix with itself. Joining
 players to themselves would emit every pair of a player's games, and a shared account plays nearly
-the whole catalog. The product is therefore built from "stripes", sparse vectors that are added to
-some of its rows (Lin and Dyer, Data-Intensive Text Processing with MapReduce, section 3.2):
-
-- Ordinary libraries are summed where they lie, into one stripe per game and task. A hit game thus
-  sends on no more rows than any other.
-- A wide library is a stripe as it stands, and is sent once to each block of games that it touches.
+the whole catalog. The product is therefore built from "stripes" (Lin and Dyer, Data-Intensive Text
+Processing with MapReduce, section 3.2). Each task sums the libraries that it holds, however wide,
+into one stripe per block of games: their counts with every partner that the task has seen. So
+neither a hit game nor a crowd of collectors sends on more rows than anything else.
 
 One task per block then adds up its rows of the product and keeps their best partners. Every account
 counts, and all memory is linear in the size of the catalog.
@@ -16,24 +14,25 @@ counts, and all memory is linear in the size of the catalog.
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.events import signed_in
 from playtally.operators.ordering import surrogate_keys
 from playtally.operators.skew import lookup_join
+from playtally.session import shuffle_partitions
 from playtally.sources.scratch import materialize
 
-_STRIPES = """
-    block long, games array<long>, partners array<long>, shared array<long>,
-    audiences array<long>"""
+# ``shared`` has, for one partner after the other, a count for each game of the block.
+_STRIPES = "block long, partners array<long>, audiences array<long>, shared array<int>"
 _OVERLAPS = "game_no long, overlap_rank int, other_no long, shared_players long, jaccard double"
 
-_GAMES_PER_BLOCK = 16
-_WIDE_LIBRARY = 64
+_MAX_GAMES_PER_BLOCK = 8
 # How many bytes of libraries a task sums into one set of stripes.
 _BYTES_PER_STEP = 16 << 20
 
@@ -54,13 +53,14 @@ def audience_overlap(sessions: DataFrame, catalog: DataFrame, k: int = 10) -> Da
         .agg(F.collect_list(F.struct("game_no", "audience")).alias("library"))
         .select("library")
     )
-    ordinary = libraries.where(F.size("library").between(2, _WIDE_LIBRARY))
+    last_game = games.count()
+    width = min(last_game // shuffle_partitions(sessions.sparkSession) + 1, _MAX_GAMES_PER_BLOCK)
     overlaps = (
-        ordinary.mapInArrow(_sum_libraries, _STRIPES)
-        .unionByName(_as_stripes(libraries.where(F.size("library") > _WIDE_LIBRARY)))
+        libraries.where(F.size("library") > 1)
+        .mapInArrow(partial(_sum_libraries, width=width), _STRIPES)
         .repartition("block")
         .sortWithinPartitions("block")
-        .mapInArrow(partial(_best_partners, last_game=games.count(), k=k), _OVERLAPS)
+        .mapInArrow(partial(_best_partners, width=width, last_game=last_game, k=k), _OVERLAPS)
     )
     return (
         overlaps.join(games.select("game_no", "game"), "game_no")
@@ -69,30 +69,19 @@ def audience_overlap(sessions: DataFrame, catalog: DataFrame, k: int = 10) -> Da
     )
 
 
-def _as_stripes(libraries: DataFrame) -> DataFrame:
-    blocks = F.expr(f"array_distinct(transform(library.game_no, n -> n DIV {_GAMES_PER_BLOCK}))")
-    return libraries.withColumn("block", F.explode(blocks)).selectExpr(
-        "block",
-        f"filter(library.game_no, n -> n DIV {_GAMES_PER_BLOCK} = block) AS games",
-        "library.game_no AS partners",
-        "array_repeat(1L, size(library)) AS shared",
-        "library.audience AS audiences",
-    )
-
-
-def _sum_libraries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sum_libraries(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     pending, size = [], 0
     for batch in batches:
         pending.append(batch["library"])
         size += batch.nbytes
         if size >= _BYTES_PER_STEP:
-            yield _summed_stripes(pa.concat_arrays(pending))
+            yield from _summed_stripes(pa.concat_arrays(pending), width)
             pending, size = [], 0
     if pending:
-        yield _summed_stripes(pa.concat_arrays(pending))
+        yield from _summed_stripes(pa.concat_arrays(pending), width)
 
 
-def _summed_stripes(libraries: pa.ListArray) -> pa.RecordBatch:
+def _summed_stripes(libraries: pa.ListArray, width: int) -> Iterator[pa.RecordBatch]:
     """For each game in these libraries, count the games in the libraries that hold it."""
     entries = libraries.flatten()
     numbers, first, game_of = np.unique(
@@ -101,30 +90,40 @@ def _summed_stripes(libraries: pa.ListArray) -> pa.RecordBatch:
     audiences = entries.field("audience").to_numpy()[first]
     renumbered = pa.ListArray.from_arrays(libraries.offsets, game_of)
     owners = libraries.value_parent_indices().to_numpy()[np.argsort(game_of)]
+    holders = np.split(owners, np.cumsum(np.bincount(game_of)))
 
-    stripes = []
-    for game, own in zip(numbers, np.split(owners, np.cumsum(np.bincount(game_of)))):
-        partners, shared = np.unique(renumbered.take(own).flatten().to_numpy(), return_counts=True)
-        block = game // _GAMES_PER_BLOCK
-        stripes.append((block, [game], numbers[partners], shared, audiences[partners]))
-    return _to_batch(stripes, ["block", "games", "partners", "shared", "audiences"])
+    for block, games in groupby(zip(numbers, holders), key=lambda game: game[0] // width):
+        counted = {
+            game % width: np.unique(renumbered.take(own).flatten().to_numpy(), return_counts=True)
+            for game, own in games
+        }
+        partners = np.unique(np.concatenate([met for met, _ in counted.values()]))
+        shared = np.zeros((len(partners), width), np.int32)
+        for column, (met, times) in counted.items():
+            shared[np.searchsorted(partners, met), column] = times
+        stripe = (block, numbers[partners], audiences[partners], shared.ravel())
+        yield _to_batch([stripe], ["block", "partners", "audiences", "shared"])
 
 
 def _best_partners(
-    batches: Iterable[pa.RecordBatch], last_game: int, k: int
+    batches: Iterable[pa.RecordBatch], width: int, last_game: int, k: int
 ) -> Iterator[pa.RecordBatch]:
     """Add up the stripes of each block, which arrive together, and keep each game's top ``k``."""
-    stripes = (row for batch in batches for row in batch.to_pandas().itertuples())
+    runs = (
+        (block, batch.filter(pc.equal(batch["block"], block)))
+        for batch in batches
+        for block in batch["block"].unique().to_pylist()
+    )
     audience = np.zeros(last_game + 1, np.int64)
-    for block, own_stripes in groupby(stripes, key=lambda stripe: stripe.block):
-        first_game = block * _GAMES_PER_BLOCK
-        product = np.zeros((_GAMES_PER_BLOCK, last_game + 1), np.int64)
-        for stripe in own_stripes:
-            product[np.ix_(stripe.games - first_game, stripe.partners)] += stripe.shared
-            audience[stripe.partners] = stripe.audiences
+    for block, own_runs in groupby(runs, itemgetter(0)):
+        product = np.zeros((last_game + 1, width), np.int64)
+        for _, stripes in own_runs:
+            partners, audiences, shared = (c.flatten().to_numpy() for c in stripes.columns[1:])
+            np.add.at(product, partners, shared.reshape(-1, width).astype(np.int64))
+            audience[partners] = audiences
 
         overlaps = []
-        for game, shared in enumerate(product, start=first_game):
+        for game, shared in enumerate(product.T, start=block * width):
             others = np.setdiff1d(np.flatnonzero(shared), [game], assume_unique=True)
             if len(others):
                 jaccard = shared[others] / (audience[game] + audience[others] - shared[others])

@@ -11,8 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.draws import lottery_ticket
+from playtally.session import shuffle_partitions
 from playtally.sources.scratch import materialize
 
+_PIECES_PER_TASK = 8
+
 
 def sort_evenly(
     table: DataFrame, order: Sequence[Column | str], tasks: int | None = None
@@ -116,17 +119,33 @@ def describe_exactly(table: DataFrame, value: str, by: Sequence[str]) -> DataFra
     """
     x, n = F.col(value), F.col("n")
     histogram = table.groupBy(F.struct(*by).alias("group"), value).agg(F.count(value).alias("n"))
-    ranked = running_total(histogram, n, [value], ["group"])
-    means = ranked.groupBy("group").agg(F.try_divide(F.sum(n * x), F.sum(n)).alias("mean"))
-    squares = F.sum(n * (x - F.col("mean")) ** 2)
-    lower_middle = F.min(F.when(F.expr("2 * running >= total"), x))
-    upper_middle = F.min(F.when(F.expr("2 * running > total"), x))
+    # Squares are summed around the means of small pieces first, and those are then pooled.
+    piece = F.pmod(F.hash(x), F.lit(_PIECES_PER_TASK * shuffle_partitions(table.sparkSession)))
+    pieces = (
+        running_total(histogram, n, [value], ["group"])
+        .withColumn("piece", piece)
+        .withColumn("centre", _weighted_mean(x, "group", "piece"))
+        .groupBy("group", "piece", "centre")
+        .agg(
+            F.sum(n).alias("n"),
+            F.sum(n * (x - F.col("centre")) ** 2).alias("squares"),
+            F.min(F.when(F.expr("2 * running >= total"), x)).alias("lower_middle"),
+            F.min(F.when(F.expr("2 * running > total"), x)).alias("upper_middle"),
+        )
+    )
+    squares = F.expr("sum(squares + n * pow(centre - mean, 2))")
     return (
-        ranked.join(means, "group")
-        .groupBy(*[F.col("group")[name].alias(name) for name in by], "mean")
+        pieces.withColumn("mean", _weighted_mean(F.col("centre"), "group"))
+        .groupBy("group", "mean")
         .agg(
             F.sqrt(F.try_divide(squares, F.sum(n) - 1)).alias("std"),
             F.sum(n).alias("count"),
-            ((lower_middle + upper_middle) / 2).alias("median"),
+            F.expr("(min(lower_middle) + min(upper_middle)) / 2").alias("median"),
         )
+        .select("group.*", "mean", "std", "count", "median")
     )
+
+
+def _weighted_mean(value: Column, *within: str) -> Column:
+    same = Window.partitionBy(*within)
+    return F.try_divide(F.sum(F.col("n") * value).over(same), F.sum("n").over(same))

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from playtally.operators import audience, titles
@@ -84,8 +85,6 @@ def test_the_closest_game_wins_then_the_lowest_id(spark):
 
 def test_overlap_stays_exact_when_stripes_come_in_many_pieces(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(audience, "_BYTES_PER_STEP", 200)
-    monkeypatch.setattr(audience, "_GAMES_PER_BLOCK", 5)
-    monkeypatch.setattr(audience, "_WIDE_LIBRARY", 3)
     draw, names = random.Random(5), [f"{letter} game" for letter in "abcdefghijklmnÖ🎲Z"]
     libraries = {f"p{n}": draw.sample(names, draw.randint(1, 4)) for n in range(150)}
     libraries |= {"guest": names, "loner": ["solo"]}
@@ -101,3 +100,11 @@ def test_overlap_stays_exact_when_stripes_come_in_many_pieces(spark, as_if_large
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
         found = audience.audience_overlap(sessions(log_of(spark, *events, *events[:9])), catalog)
         assert_same_rows(found.collect(), expected)
+
+
+def test_many_wide_libraries_leave_a_task_as_one_stripe_per_block():
+    library = [{"game_no": number, "audience": 300} for number in range(200)]
+    batch = pa.record_batch({"library": [library] * 300})
+    stripes = pa.Table.from_batches(audience._sum_libraries([batch], width=8)).to_pydict()
+    assert stripes["block"] == list(range(25))
+    assert stripes["shared"] == [[300] * 200 * 8] * 25

@@ -2,12 +2,15 @@
 
 import random
 import statistics
-from itertools import accumulate
+from datetime import datetime
+from itertools import accumulate, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from playtally.operators import ordering, skew, summaries
+from playtally.operators.asof import with_latest_session
+from playtally.operators.events import log_place
 from playtally.session import small_table
 from tests.support import assert_same_rows, rows, settings
 
@@ -92,6 +95,28 @@ def test_every_key_above_one_task_s_share_is_hot_however_many_there_are(spark):
         assert sorted(skew.hot_keys(many, "k")) == list(range(150))
 
 
+def test_over_a_hundred_heavy_accounts_find_their_latest_sessions_in_even_tasks(spark):
+    log = spark.range(72_000).selectExpr(
+        "id AS event_seq",
+        "string(id % 120) AS player_id",
+        "TIMESTAMP_NTZ '2025-01-01' + id DIV 120 * INTERVAL 2 MINUTES AS event_ts",
+        "id DIV 120 % 3 AS steps_since_start",
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": 150}):
+        found = with_latest_session(log, log.where("steps_since_start = 0"))
+        right = F.expr("bool_and(session.event_seq <=> event_seq - 120 * steps_since_start)")
+        tasks = found.groupBy(F.spark_partition_id()).agg(F.count("*"), right).collect()
+    assert all(size < 1.5 * 72_000 / 150 and exact for _, size, exact in tasks)
+
+
+def test_the_place_in_the_log_follows_time_then_number_over_their_whole_range(spark):
+    times = [datetime.min, datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(1970, 1, 1), datetime.max]
+    ordered = list(product(times, [-(2**63), 0, 2**63 - 1]))
+    log = small_table(spark, ordered, "event_ts timestamp_ntz, event_seq bigint")
+    places = [place for (place,) in log.select(log_place()).collect()]
+    assert places == sorted(set(places))
+
+
 def test_the_largest_value_is_never_null_and_ties_go_to_the_first_name(spark):
     table = small_table(spark, [("a", None), (None, 5), ("c", 5), ("b", 5)], "name string, n int")
     assert rows(summaries.arg_max(table, "n", "name")) == [("b", 5)]
