@@ -157,8 +157,8 @@ def merge_marks(marks: DataFrame) -> DataFrame:
     )
 
 
-def silences(merged_marks: DataFrame, now: Column) -> DataFrame:
-    """Every gap longer than ``SILENCE`` from a session to the player's next, or to ``now``."""
+def silences(merged_marks: DataFrame) -> DataFrame:
+    """Every gap longer than ``SILENCE`` between a player's sessions, and that after the last."""
     player = Window.partitionBy("player_id")
     alert_at = F.col("last_session") + F.lit(SILENCE)
     return (
@@ -171,5 +171,5 @@ def silences(merged_marks: DataFrame, now: Column) -> DataFrame:
             F.lead("first_session").over(player.orderBy("slot")).alias("returned_at"),
             (F.col("quit_at") <= alert_at).eqNullSafe(True).alias("had_quit"),
         )
-        .where(F.coalesce("returned_at", now) > F.col("alert_at"))
+        .where("returned_at IS NULL OR returned_at > alert_at")
     )

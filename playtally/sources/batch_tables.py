@@ -2,11 +2,13 @@
 
 A batch reads only what earlier batches wrote and overwrites only its own ``batch=<n>`` partitions.
 After a stop at any point it can therefore simply run again, even if it writes to several tables.
-Each table must have a single writer.
+It works out which folders it needs from its own number, and lists none. Each table must have a
+single writer, which gives every batch to it, even an empty one.
 """
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from playtally.schemas import column_names
 from playtally.session import small_table
 from playtally.sources import files
+from playtally.sources.scratch import temporary_tables
 
 # How many batches of a keyed table are folded into one. Stored tables depend on the value.
 FOLD = 16
@@ -33,18 +36,23 @@ class _Table:
         names = (name.partition("=") for name in files.list_names(self.spark, self.path))
         return [value for prefix, _, value in names if prefix == column]
 
-    def _batches(self, before: int | None) -> list[int]:
-        """The batches that have a folder, newest first."""
-        stored = map(int, self._partition_values("batch"))
-        return sorted((n for n in stored if before is None or n < before), reverse=True)
+    def _newest(self, before: int | None) -> int:
+        """The last batch to read; -1 if there is none."""
+        if before is None:
+            return max(map(int, self._partition_values("batch")), default=-1)
+        return before - 1
 
     def _is_complete(self, batch_id: int) -> bool:
         return files.is_complete(self.spark, f"{self.path}/batch={batch_id}")
 
-    def _store(self, batch_id: int, rows: DataFrame) -> None:
-        """Write a batch's folder. Only the newest batch may be written again."""
-        if batch_id < max(self._batches(None), default=0):
+    def _refuse_stale(self, batch_id: int, trace: str) -> None:
+        """Only the newest batch may be written again. Each batch leaves a path ``trace``<n>."""
+        restarted = batch_id == 0 and self._newest(None) > 0
+        if restarted or files.exists(self.spark, f"{self.path}/{trace}{batch_id + 1}"):
             raise ValueError(f"{self.path} is past batch {batch_id}; was its checkpoint lost?")
+
+    def _store(self, batch_id: int, rows: DataFrame) -> None:
+        self._refuse_stale(batch_id, "batch=")
         folder = f"{self.path}/batch={batch_id}"
         files.replacing(rows, folder).parquet(folder)
 
@@ -66,7 +74,7 @@ class AppendTable(_Table):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was ``before`` a batch."""
-        complete = filter(self._is_complete, self._batches(before))
+        complete = filter(self._is_complete, range(self._newest(before) + 1))
         return self._scan("batch", complete).select(self.columns)
 
 
@@ -83,13 +91,15 @@ class DatedTable(_Table):
     def new_rows(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """The distinct rows whose key no earlier batch has stored."""
         rows = rows.select(self.columns)
-        if dates := set(self._partition_values("date")):
-            dates &= {date for (date,) in rows.selectExpr("string(date)").distinct().collect()}
-        known = self._scan("date", sorted(dates)).where(F.col("batch") < batch_id)
+        dates = rows.selectExpr("string(date)").distinct().collect() if batch_id else []
+        stored = [day for (day,) in dates if files.exists(self.spark, f"{self.path}/date={day}")]
+        known = self._scan("date", sorted(stored)).where(F.col("batch") < batch_id)
         return rows.distinct().join(known, list(self.key), "left_anti")
 
     def append(self, batch_id: int, new_rows: DataFrame) -> None:
         """Store a batch's ``new_rows``, in few files per date."""
+        self._refuse_stale(batch_id, "_begun/")
+        files.write_json(self.spark, f"{self.path}/_begun/{batch_id}", {"batch": batch_id})
         (
             new_rows.withColumn("batch", F.lit(batch_id))
             .hint("rebalance", "date")
@@ -99,9 +109,10 @@ class DatedTable(_Table):
             .parquet(self.path)
         )
 
-    def read(self) -> DataFrame:
-        """All stored rows."""
-        return self._scan("date", self._partition_values("date")).select(self.columns)
+    def read(self, since: date = date.min) -> DataFrame:
+        """All stored rows, or those from a date on."""
+        dates = [value for value in self._partition_values("date") if value >= since.isoformat()]
+        return self._scan("date", dates).select(self.columns)
 
 
 @dataclass(frozen=True)
@@ -110,9 +121,11 @@ class KeyedTable(_Table):
 
     Every 16th batch also takes in the changes of the 15 before it, every 256th those of 255, and so
     on. Readers therefore merge few folders, and no batch has to rewrite the whole table regularly.
+    With a ``time`` column, files hold few dates each, so that a filter on it skips most of them.
     """
 
     key: Sequence[str]
+    time: str | None = None
 
     def read(
         self,
@@ -167,6 +180,9 @@ class KeyedTable(_Table):
             folded = [n for n in self._live_batches(batch_id) if n >= _first_folded(batch_id)]
             newest = changes.withColumn("batch", F.lit(batch_id))
             changes = self._latest(self._history(folded).unionByName(newest))
+        if self.time:
+            by_date = changes.withColumn("_date", F.to_date(self.time)).hint("rebalance", "_date")
+            changes = by_date.drop("_date").sortWithinPartitions(self.time)
         self._store(batch_id, changes)
 
     def _history(self, batches: list[int]) -> DataFrame:
@@ -177,11 +193,12 @@ class KeyedTable(_Table):
         return history.groupBy(*self.key).agg(latest.alias("latest")).select("latest.*")
 
     def _live_batches(self, before: int | None) -> list[int]:
-        batches = []
-        for batch_id in self._batches(before):
-            folded = batches and batch_id >= _first_folded(batches[-1])
-            if not folded and self._is_complete(batch_id):
+        batches, batch_id = [], self._newest(before)
+        while batch_id >= 0:
+            if self._is_complete(batch_id):
                 batches.append(batch_id)
+                batch_id = _first_folded(batch_id)
+            batch_id -= 1
         return batches
 
 
@@ -206,10 +223,27 @@ class LoadLedger:
 
     def load_once(self, batch_id: int, load: Callable[[], None]) -> bool:
         """Run and record a batch's load. Returns False, and does nothing, for a loaded batch."""
-        expected = self.next_batch()
-        if batch_id > expected:
-            raise ValueError(f"batch {expected} must be loaded before batch {batch_id}")
-        if batch_id == expected:
+        if files.exists(self.spark, f"{self.path}/{batch_id}.json"):
+            return False
+        if batch_id and not files.exists(self.spark, f"{self.path}/{batch_id - 1}.json"):
+            raise ValueError(f"batch {self.next_batch()} must be loaded before batch {batch_id}")
+        with temporary_tables(self.spark):
             load()
-            files.write_json(self.spark, f"{self.path}/{batch_id}.json", {"batch": batch_id})
-        return batch_id == expected
+        files.write_json(self.spark, f"{self.path}/{batch_id}.json", {"batch": batch_id})
+        return True
+
+
+@dataclass(frozen=True)
+class KeyCounter:
+    """Numbers the rows of successive batches 1, 2, ... without looking at the earlier rows."""
+
+    spark: SparkSession
+    path: str
+
+    def number(self, batch_id: int, rows: DataFrame, key: str) -> DataFrame:
+        """Move a stored table's ``key``, which runs from 1, past those of the earlier batches."""
+        given = files.read_json(self.spark, f"{self.path}/{batch_id - 1}.json") if batch_id else 0
+        if given is None:
+            raise FileNotFoundError(f"{self.path} has no count for batch {batch_id - 1}")
+        files.write_json(self.spark, f"{self.path}/{batch_id}.json", given + rows.count())
+        return rows.withColumn(key, F.col(key) + given)

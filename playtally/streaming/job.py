@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playtally import schemas
+from playtally.sources.scratch import temporary_tables
 
 # Keeps the first batches over a long backlog to a size that a cluster can retry cheaply.
 DEFAULT_BATCH_LIMIT = {"maxBytesPerTrigger": str(256 << 30)}
+# By default Spark skips new files that are dated over a week before the newest, as in a backfill.
+_ANY_AGE = {"maxFileAge": "3650000d"}
 
 
 def stream_input(
@@ -17,13 +20,14 @@ def stream_input(
     """Follow an input table as Parquet files are added to it, with its declared schema."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else DEFAULT_BATCH_LIMIT
     # As a pattern, the path may name a single file as well as a folder.
-    reader = spark.readStream.schema(schemas.INPUTS[name]).options(**limit)
+    reader = spark.readStream.schema(schemas.INPUTS[name]).options(**limit, **_ANY_AGE)
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
 def stream_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Follow a folder of CSV uploads, as one ``(file_name, content)`` row per file."""
-    uploads = spark.readStream.options(**DEFAULT_BATCH_LIMIT).text(folder, wholetext=True)
+    reader = spark.readStream.options(**DEFAULT_BATCH_LIMIT, **_ANY_AGE)
+    uploads = reader.text(folder, wholetext=True)
     return uploads.selectExpr("_metadata.file_name AS file_name", "value AS content")
 
 
@@ -58,7 +62,7 @@ class StreamJob(ABC):
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.path}/checkpoint")
-            .foreachBatch(self.write_batch)
+            .foreachBatch(self._run_batch)
             .trigger(**trigger)
             .start()
         )
@@ -67,3 +71,7 @@ class StreamJob(ABC):
         """Process all that has arrived since the last run, then stop and return the result."""
         self.start(stream).awaitTermination()
         return self.read()
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(self.spark):
+            self.write_batch(batch, batch_id)

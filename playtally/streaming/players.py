@@ -9,8 +9,9 @@ from playtally.models.features import churn_features
 from playtally.models.logistic import LogisticModel
 from playtally.operators import intervals, players, retention
 from playtally.operators.events import sessions
-from playtally.sources import files
+from playtally.session import cached
 from playtally.sources.batch_tables import KeyedTable
+from playtally.sources.scratch import materialize
 from playtally.streaming.job import StreamJob
 
 _PROFILES = """
@@ -23,6 +24,8 @@ _SCORES = """
     churn_risk string"""
 
 _VISITS = "player_id string, visit_start timestamp_ntz, visit_end timestamp_ntz, sessions bigint"
+# A batch that covers more days than this names several neighbouring days in one filter.
+_STRETCHES = 32
 
 _MARKS = """
     player_id string, slot bigint, first_session timestamp_ntz, last_session timestamp_ntz,
@@ -34,7 +37,7 @@ _ALERTS = """
 
 def _running_totals(stream: DataFrame) -> DataFrame:
     """Each player's measures so far. The state is one row of fixed size per player."""
-    return players.player_measures(players.tally_events(stream))
+    return players.player_measures(players.tally_stream(stream))
 
 
 class LivePlayerProfiles(StreamJob):
@@ -88,57 +91,69 @@ class LiveVisits(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self._visits = KeyedTable(spark, f"{path}/visits", _VISITS, ["player_id", "visit_start"])
+        key = ["player_id", "visit_start"]
+        self._visits = KeyedTable(spark, f"{path}/visits", _VISITS, key, time="visit_start")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return intervals.session_spans(sessions(stream))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # A visit's end only moves later, so this skips old files without reviving old versions.
-        earliest = batch.agg(F.min("visit_start")).first()[0]
-        in_reach = F.col("visit_end") >= timestamp_literal(earliest) - F.lit(intervals.VISIT_GAP)
-        stored = self._visits.read(batch_id, matching=batch.select("player_id"), only=in_reach)
-        self._visits.replace(batch_id, stored, intervals.merge_visits(stored.unionByName(batch)))
+        arrived = materialize(intervals.merge_visits(batch))
+        stored = self._visits.read(batch_id, arrived.select("player_id"), _within_reach(arrived))
+        with cached(stored):
+            merged = intervals.merge_visits(stored.unionByName(arrived))
+            self._visits.replace(batch_id, stored, merged)
 
     def read(self) -> DataFrame:
         return self._visits.read()
 
 
+def _within_reach(arrived: DataFrame) -> Column:
+    """Whether a visit is near one of the stretches of time that new visits cover.
+
+    A late session thus adds its own day to what is read, and not all the time since. Visits only
+    grow, so an old version never passes without the one that replaced it.
+    """
+    days = arrived.groupBy(F.to_date("visit_start")).agg(F.min("visit_start"), F.max("visit_end"))
+    spans = sorted((start, end) for _, start, end in days.collect())
+    step, gap, near = len(spans) // _STRETCHES + 1, F.lit(intervals.VISIT_GAP), F.lit(False)
+    for first in range(0, len(spans), step):
+        starts, ends = zip(*spans[first : first + step])
+        near |= (F.col("visit_end") >= timestamp_literal(min(starts)) - gap) & (
+            F.col("visit_start") <= timestamp_literal(max(ends)) + gap
+        )
+    return near
+
+
 class InactivityAlerts(StreamJob):
     """One alert per silence of over two weeks, by the log's own clock.
 
-    A batch revisits two kinds of player: those whose events it brings, whose alerts may have to be
-    corrected or withdrawn, and those for whom its advance of the clock completes two weeks.
+    The silence after each player's last session is stored at once, and shows as an alert when the
+    clock passes its ``alert_at``. So a batch revisits only the players whose events it brings.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         self._marks = KeyedTable(spark, f"{path}/marks", _MARKS, ["player_id", "slot"])
         self._alerts = KeyedTable(spark, f"{path}/alerts", _ALERTS, ["player_id", "silent_since"])
+        self._clock = KeyedTable(spark, f"{path}/clock", "clock int, now timestamp_ntz", ["clock"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select("player_id", "event_type", "event_ts")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        before, now = self._advance_clock(batch, batch_id)
         arrived = retention.activity_marks(batch)
-        self._marks.accumulate(batch_id, arrived, retention.merge_marks)
-
-        # An outdated mark may name a player who is not due after all; revisiting them is harmless.
-        silence = F.lit(retention.SILENCE)
-        falling_due = F.col("last_session").between(before - silence, now - silence)
-        due = self._marks.read(batch_id, only=falling_due)
-        affected = arrived.select("player_id").union(due.select("player_id"))
-        alerts = retention.silences(self._marks.read(batch_id + 1, matching=affected), now)
-        self._alerts.replace(batch_id, self._alerts.read(batch_id, matching=affected), alerts)
+        affected = arrived.select("player_id")
+        with (
+            cached(self._marks.read(batch_id, matching=affected)) as old_marks,
+            cached(self._alerts.read(batch_id, matching=affected)) as old_alerts,
+            cached(retention.merge_marks(old_marks.unionByName(arrived))) as marks,
+        ):
+            self._marks.replace(batch_id, old_marks, marks)
+            self._alerts.replace(batch_id, old_alerts, retention.silences(marks))
+        times = self._clock.read(batch_id).select("now").union(batch.select("event_ts"))
+        self._clock.upsert(batch_id, times.selectExpr("0 AS clock", "max(now) AS now"))
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
-
-    def _advance_clock(self, batch: DataFrame, batch_id: int) -> tuple[Column, Column]:
-        """The latest event time before and after this batch."""
-        stored = files.read_json(self.spark, f"{self.path}/clock/{batch_id - 1}.json")
-        before = F.lit(stored).cast("timestamp_ntz")
-        (now,) = batch.agg(F.greatest(before, F.max("event_ts")).cast("string")).first()
-        files.write_json(self.spark, f"{self.path}/clock/{batch_id}.json", now)
-        return before, F.lit(now).cast("timestamp_ntz")
+        (now,) = self._clock.read().agg(F.max("now")).first()
+        return self._alerts.read().where(F.col("alert_at") < timestamp_literal(now))

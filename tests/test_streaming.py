@@ -1,5 +1,7 @@
 """Streaming jobs end with the batch answer, whatever the batch boundaries, stops and crashes."""
 
+import os
+import time
 from datetime import timedelta
 
 import pytest
@@ -12,7 +14,7 @@ from playtally.queries.sql import load_sql
 from playtally.queries.warehouse import dim_games
 from playtally.sources.inputs import read_input, scan_events
 from playtally.streaming import loading, players, reports
-from playtally.streaming.job import stream_input
+from playtally.streaming.job import stream_input, stream_upload_folder
 from tests import awkward
 from tests.support import add_file, assert_matches_sql, assert_same_rows, at, event, rows, session
 
@@ -100,6 +102,28 @@ def test_an_alert_is_raised_by_the_clock_then_corrected_and_withdrawn(deliver):
     assert alerts_after(session("p", at(10))) == []
 
 
+def backdate(path, days=30):
+    os.utime(path, (time.time() - timedelta(days).total_seconds(),) * 2)
+
+
+def test_a_log_file_dated_long_ago_still_counts(spark, deliver, tmp_path):
+    deliver(reports.LiveDailyActivity, [session("a", at())])
+    add_file(tmp_path, "player_events", [session("b", at())])
+    backdate(tmp_path / "player_events.parquet/0001.parquet")
+    assert rows(deliver(reports.LiveDailyActivity, []), "dau") == [(2,)]
+
+
+def test_an_upload_dated_long_ago_still_counts(spark, tmp_path):
+    (tmp_path / "uploads").mkdir()
+    job = loading.EventFileLoader(spark, str(tmp_path / "tables"))
+    for days in (0, 30):
+        upload = tmp_path / f"uploads/{days}.csv"
+        upload.write_text("player_id,timestamp\np,2025-01-01 10:00:00\n")
+        backdate(upload, days)
+        ledger = job.catch_up(stream_upload_folder(spark, str(upload.parent)))
+    assert rows(ledger, "file_name", "valid_records") == [("0.csv", 1), ("30.csv", 1)]
+
+
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
     arrivals = [session("a", at())], [session("a", at()), session("b", at())]
     job = reports.LiveDailyActivity(spark, str(tmp_path / "tables"))
