@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally import schemas
-from playtally.functions.numeric import or_zero
 from playtally.functions.times import timestamp_literal
 from playtally.operators import facts, players
 from playtally.operators.events import sessions, signed_in
@@ -20,8 +19,9 @@ from playtally.operators.ordering import surrogate_keys
 from playtally.operators.summaries import stack
 from playtally.plans.activity_sketches import ActivitySketches
 from playtally.session import run_together
-from playtally.sources.batch_tables import AppendTable, DatedTable, KeyedTable, LoadLedger
-from playtally.sources.inputs import columnar_events, read_catalogs
+from playtally.sources.batch_tables import DatedTable, KeyCounter, KeyedTable, LoadLedger
+from playtally.sources.inputs import read_catalogs, scan_events
+from playtally.sources.scratch import materialize, temporary_tables
 
 _FACT = """
     event_seq bigint, player_id string, player_key bigint, game_key bigint, event_ts timestamp_ntz,
@@ -32,16 +32,19 @@ class PlayerKeys:
     """Gives every player a key with their first session, and never changes it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = AppendTable(spark, path, "player_id string, player_key bigint")
+        self._table = KeyedTable(spark, path, "player_id string, player_key bigint", ["player_id"])
+        self._counter = KeyCounter(spark, f"{path}/_given")
 
     def extend(self, batch_id: int, events: DataFrame) -> DataFrame:
-        """Hand the next free keys to a batch's new players, and return everyone's."""
-        known = self._table.read(before=batch_id)
-        seen = signed_in(sessions(events)).select("player_id").distinct()
-        new = surrogate_keys(seen.join(known, "player_id", "left_anti"), ["player_id"], "place")
-        highest = or_zero(known.agg(F.max("player_key")).scalar())
-        self._table.append(batch_id, new.withColumn("player_key", highest + F.col("place")))
-        return self._table.read(before=batch_id + 1)
+        """Hand the next free keys to a batch's new players, and return those of all its players."""
+        known = self._table.read(batch_id, matching=signed_in(events).select("player_id"))
+        known = materialize(known) if batch_id else known
+        played = signed_in(sessions(events)).select("player_id").distinct()
+        newcomers = played.join(known, "player_id", "left_anti")
+        new = surrogate_keys(newcomers, ["player_id"], "player_key")
+        new = self._counter.number(batch_id, new, "player_key")
+        self._table.upsert(batch_id, new)
+        return new.unionByName(known)
 
 
 class SessionFactLoader:
@@ -87,14 +90,17 @@ class PlayerDimensionLoader:
 
     def load(self, batch_id: int, events: DataFrame) -> bool:
         """Apply a batch's events. Returns False if the batch was applied before."""
-        return self.ledger.load_once(batch_id, lambda: self._merge(batch_id, events))
+        return self.ledger.load_once(batch_id, lambda: self.merge(batch_id, events))
 
-    def read(self) -> DataFrame:
-        """The stored dimension."""
-        return self._players.read()
+    def read(self, before: int | None = None) -> DataFrame:
+        """The stored dimension as it is, or as it was ``before`` a batch."""
+        return self._players.read(before)
+
+    def merge(self, batch_id: int, events: DataFrame) -> DataFrame:
+        """Apply a batch for a job with a ledger of its own, and return its players' keys.
 
-    def _merge(self, batch_id: int, events: DataFrame) -> None:
-        """Rewrite the whole state of each player in the batch, and derive their row from it."""
+        The whole state of each player in the batch is rewritten, and their row derived from it.
+        """
         touched = signed_in(events).select("player_id")
 
         def updated(state: KeyedTable, arrived: DataFrame, merge: Callable) -> DataFrame:
@@ -112,17 +118,20 @@ class PlayerDimensionLoader:
         favorites = players.player_favorites(choices, *players.FAVORITES)
         profiles = totals.join(favorites, "player_id", "left").join(keys, "player_id")
         self._players.upsert(batch_id, profiles)
+        return keys
 
 
 def run_batch_load(spark: SparkSession, input_dir: str, output_dir: str, batch_id: int) -> None:
     """Load a folder's events as one batch into the fact, the players and the activity sketches."""
-    events, games = columnar_events(spark, input_dir), dim_games(*read_catalogs(spark, input_dir))
-    run_together(
-        spark,
-        lambda: SessionFactLoader(spark, f"{output_dir}/sessions").load(batch_id, events, games),
-        lambda: PlayerDimensionLoader(spark, f"{output_dir}/players").load(batch_id, events),
-        lambda: ActivitySketches(spark, f"{output_dir}/activity").load(batch_id, events),
-    )
+    fact = SessionFactLoader(spark, f"{output_dir}/sessions")
+    with temporary_tables(spark):
+        events, games = scan_events(spark, input_dir), dim_games(*read_catalogs(spark, input_dir))
+        run_together(
+            spark,
+            lambda: fact.load(batch_id, events, games),
+            lambda: PlayerDimensionLoader(spark, f"{output_dir}/players").load(batch_id, events),
+            lambda: ActivitySketches(spark, f"{output_dir}/activity").load(batch_id, events),
+        )
 
 
 def arrival_cutoffs(events: DataFrame, count: int) -> list[datetime]:

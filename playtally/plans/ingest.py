@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from playtally import schemas
 from playtally.functions.text import empty_to_null
 from playtally.operators.events import order_events
-from playtally.operators.ordering import running_total
 from playtally.operators.summaries import stack
 from playtally.session import cached, run_together
 from playtally.sources import csv, event_files, files, replies
 from playtally.sources.inputs import read_input, scan_events
-from playtally.sources.scratch import materialize, store_parquet
+from playtally.sources.scratch import materialize, store_parquet, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -36,13 +35,13 @@ def run_ingest(
 
     Without ``refresh_catalogs`` only the event log is replaced.
     """
-    events = scan_events(spark, input_dir)
     services = replies.SERVICES if refresh_catalogs else ()
-    run_together(
-        spark,
-        partial(export_event_log, events, f"{output_dir}/player_events"),
-        *[partial(export_catalog, spark, service, input_dir, output_dir) for service in services],
-    )
+    with temporary_tables(spark):
+        run_together(
+            spark,
+            partial(export_event_log, scan_events(spark, input_dir), f"{output_dir}/player_events"),
+            *[partial(export_catalog, spark, each, input_dir, output_dir) for each in services],
+        )
 
     def measure(name: str) -> DataFrame:
         stored = csv.read_export(spark, f"{output_dir}/{name}", schemas.INPUTS[name])
@@ -86,12 +85,7 @@ def export_event_log(events: DataFrame, path: str) -> None:
 def read_event_export(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported log, with each record's place in the files as ``log_position``."""
     events = csv.read_export(spark, path, schemas.INPUTS["player_events"])
-    # A file whose records may span lines is read by one task from start to end.
-    located = events.selectExpr(
-        "*", "_metadata.file_name AS file", "monotonically_increasing_id() AS record"
-    )
-    numbered = running_total(located, F.lit(1), ["record"], slice_of=F.col("file"))
-    return numbered.select(F.col("running").alias("log_position"), *events.columns)
+    return csv.in_file_order(events, "log_position")
 
 
 def load_event_files(spark: SparkSession, input_dir: str, output_dir: str) -> LoadedUploads:

@@ -13,7 +13,8 @@ from playtally.operators.players import dim_players
 from playtally.operators.summaries import side_by_side
 from playtally.session import run_together, small_table
 from playtally.sources.csv import export_csv
-from playtally.sources.inputs import columnar_events, scan_events, scan_with_fallback
+from playtally.sources.inputs import scan_events, scan_with_fallback
+from playtally.sources.scratch import temporary_tables
 from playtally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,9 +28,10 @@ class InvalidWarehouse(RuntimeError):
 
 def run_warehouse(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Replace the warehouse, validate it, export it under ``csv``, and return its totals."""
-    warehouse = build_warehouse(spark, input_dir, output_dir)
-    stored = warehouse.read_all()
-    totals = validate_warehouse(stored, scan_events(spark, input_dir))
+    with temporary_tables(spark):
+        events = scan_events(spark, input_dir)
+        stored = _store_tables(events, input_dir, output_dir).read_all()
+        totals = validate_warehouse(stored, events)
     exports = [partial(export_csv, stored[name], f"{output_dir}/csv/{name}") for name in stored]
     run_together(spark, *exports)
     return totals
@@ -37,7 +39,26 @@ def run_warehouse(spark: SparkSession, input_dir: str, output_dir: str) -> DataF
 
 def build_warehouse(spark: SparkSession, input_dir: str, output_dir: str) -> Warehouse:
     """Replace the four tables. The event log must exist; a bad catalog has its fallback."""
-    events = columnar_events(spark, input_dir)
+    with temporary_tables(spark):
+        return _store_tables(scan_events(spark, input_dir), input_dir, output_dir)
+
+
+def validate_warehouse(stored: Mapping[str, DataFrame], events: DataFrame) -> DataFrame:
+    """Measure the stored tables, and fail unless they hold all sessions and players."""
+    spark = events.sparkSession
+    measured = side_by_side(
+        facts.warehouse_totals(stored["fact_sessions"]),
+        *[stored[name].selectExpr(f"count(*) AS {name}_rows") for name in _DIMENSIONS],
+    )
+    totals, logged_sessions = run_together(spark, measured.first, sessions(events).count)
+    if totals["sessions"] != logged_sessions or totals["players"] != totals["dim_players_rows"]:
+        raise InvalidWarehouse(f"the log has {logged_sessions} sessions, but stored are {totals}")
+    log.info("warehouse validated: %s", totals.asDict())
+    return small_table(spark, [totals], measured.schema.toDDL())
+
+
+def _store_tables(events: DataFrame, input_dir: str, output_dir: str) -> Warehouse:
+    spark = events.sparkSession
     warehouse = Warehouse(spark, output_dir)
 
     def store_games() -> None:
@@ -53,17 +74,3 @@ def build_warehouse(spark: SparkSession, input_dir: str, output_dir: str) -> War
         partial(warehouse.write, "dim_date", facts.dim_date(fact)),
     )
     return warehouse
-
-
-def validate_warehouse(stored: Mapping[str, DataFrame], events: DataFrame) -> DataFrame:
-    """Measure the stored tables, and fail unless they hold all sessions and players."""
-    spark = events.sparkSession
-    measured = side_by_side(
-        facts.warehouse_totals(stored["fact_sessions"]),
-        *[stored[name].selectExpr(f"count(*) AS {name}_rows") for name in _DIMENSIONS],
-    )
-    totals, logged_sessions = run_together(spark, measured.first, sessions(events).count)
-    if totals["sessions"] != logged_sessions or totals["players"] != totals["dim_players_rows"]:
-        raise InvalidWarehouse(f"the log has {logged_sessions} sessions, but stored are {totals}")
-    log.info("warehouse validated: %s", totals.asDict())
-    return small_table(spark, [totals], measured.schema.toDDL())

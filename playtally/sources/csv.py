@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
 from playtally.functions.numeric import without_nan
+from playtally.operators.skew import lookup_join
 from playtally.sources import files
+from playtally.sources.scratch import materialize
 
 _DIALECT = {
     "header": True,
@@ -42,9 +44,28 @@ def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).options(**_READING, nullValue=_UNUSED_TEXT).csv(path)
 
 
-def read_text_columns(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV from any producer as text columns named by its header. Empty text is null."""
-    return spark.read.options(**_READING).csv(path)
+def read_text_columns(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Read CSV from any producer as text columns named by its header. Empty text is null.
+
+    Without ``multi_line`` many tasks share a file, and a record that spans lines is an error.
+    """
+    return spark.read.options(**_READING, columnPruning=False).csv(path, multiLine=multi_line)
+
+
+def in_file_order(records: DataFrame, number: str) -> DataFrame:
+    """Parse CSV records once into a stored table, with their place in the files as ``number``."""
+    split = F.format_string("%s %019d", "_metadata.file_path", "_metadata.file_block_start")
+    stored = materialize(
+        records.withColumns({"_split": split, "_position": F.monotonically_increasing_id()})
+    )
+    # One row per piece of a file that a task has read. Positions are consecutive within each.
+    shifts = (
+        stored.groupBy("_split")
+        .agg(F.max("_position").alias("last"), F.count("*").alias("size"))
+        .selectExpr("_split", "sum(size) OVER (ORDER BY _split) - last AS _shift")
+    )
+    placed = lookup_join(stored, materialize(shifts), "_split")
+    return placed.select(F.expr("_position + _shift").alias(number), *records.columns)
 
 
 def bind_by_name(text_columns: DataFrame, schema: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 A table is a file or folder ``<name>.parquet`` or ``<name>.csv`` from any producer, or the CSV
 dataset ``<name>`` that the ingest job writes.
+
+Other producers' event logs must have one record per line, so that many tasks can share a file. If
+their quoted text holds line breaks, set ``spark.playtally.csv.multiLine`` to true.
 """
 
 import logging
@@ -18,6 +21,7 @@ from playtally.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+MULTI_LINE_SETTING = "spark.playtally.csv.multiLine"
 FALLBACKS = {"game_catalog": "fallback_catalog", "store_stats": "fallback_store_stats"}
 
 # What Spark's error says when a file is at fault rather than the cluster.
@@ -41,22 +45,17 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if files.exists(spark, f"{path}.parquet"):
         return spark.read.schema(schemas.INPUTS[name]).parquet(f"{path}.parquet")
     if files.exists(spark, f"{path}.csv"):
-        return _read_csv(spark, f"{path}.csv", name)
+        asked = spark.conf.get(MULTI_LINE_SETTING, "false").lower() == "true"
+        return _read_csv(spark, f"{path}.csv", name, multi_line=asked or name != "player_events")
     files.require_complete(spark, path)
-    return _read_csv(spark, path, name)
+    return _read_csv(spark, path, name, multi_line=True)
 
 
 def scan_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the event log."""
+    """Read the event log. A CSV log is parsed here and now, however often it is used later."""
     return read_input(spark, folder, "player_events")
 
 
-def columnar_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The event log for a job that passes over it several times. CSV is parsed only once."""
-    events = scan_events(spark, folder)
-    return events if files.exists(spark, f"{folder}/player_events.parquet") else materialize(events)
-
-
 def read_catalogs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Read the game catalog and the store statistics, without any fallback."""
     return read_input(spark, folder, "game_catalog"), read_input(spark, folder, "store_stats")
@@ -90,22 +89,33 @@ def scan_with_fallback(
     return CatalogRead(hand_kept, used_fallback=True)
 
 
-def _read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    text, schema = csv.read_text_columns(spark, path), schemas.INPUTS[name]
+def _read_csv(spark: SparkSession, path: str, name: str, multi_line: bool) -> DataFrame:
+    text, schema = csv.read_text_columns(spark, path, multi_line), schemas.INPUTS[name]
     if not set(text.columns) & set(schemas.column_names(schema)):
         raise UnreadableInput(f"{path} has no header that names a column of {name}")
     return _as_log(text) if name == "player_events" else csv.bind_by_name(text, schema)
 
 
 def _as_log(text: DataFrame) -> DataFrame:
-    """Type a CSV log, in which every event must have a time.
+    """Type and store a CSV log, in which every event must have a time.
 
-    The clients' own layout is accepted too: its time is ``timestamp``, and file order breaks ties.
+    The clients' own layout is accepted too: its time is ``timestamp``, and it has no ids.
     """
     if "event_ts" not in text.columns:
         text = text.withColumnRenamed("timestamp", "event_ts")
-    events = csv.bind_by_name(text, schemas.INPUTS["player_events"])
-    if "event_seq" not in text.columns:
-        events = events.withColumn("event_seq", F.monotonically_increasing_id())
     time = F.coalesce("event_ts", F.raise_error("the event log has a row without a readable time"))
-    return events.withColumns({"event_ts": time, "received_at": F.coalesce("received_at", time)})
+    events = csv.bind_by_name(text, schemas.INPUTS["player_events"]).withColumns(
+        {"event_ts": time, "received_at": F.coalesce("received_at", time)}
+    )
+    return materialize(events) if "event_seq" in text.columns else _with_own_ids(events)
+
+
+def _with_own_ids(events: DataFrame) -> DataFrame:
+    """Number events in file order, from a 62-bit hash of the whole log.
+
+    The same log gets the same ids every time, so a repeated delivery is recognised. The ids of two
+    different logs of a billion events overlap about once in two billion times.
+    """
+    placed = csv.in_file_order(events, "place")
+    (digest,) = placed.agg(F.bit_xor(F.xxhash64(*placed.columns))).first()
+    return placed.withColumn("event_seq", F.col("place") + (digest or 0) % 2**62).drop("place")

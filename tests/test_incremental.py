@@ -8,13 +8,14 @@ from playtally.plans.incremental import (
     arrival_cutoffs,
     arrived_by,
 )
+from playtally.plans.ingest import run_ingest
 from playtally.plans.restatement import restate_daily_report
 from playtally.queries.sql import load_sql
 from playtally.queries.warehouse import dim_games
 from playtally.sources import batch_tables, files
 from playtally.sources.inputs import scan_events
 from tests import awkward
-from tests.support import assert_matches_sql, at, log_of, rows, session
+from tests.support import assert_matches_sql, at, failing_ledger, log_of, rows, session
 
 
 @pytest.fixture
@@ -27,7 +28,7 @@ def load_all(spark, monkeypatch):
         for batch_id, batch in enumerate(batches):
             if batch_id == 1:
                 with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-                    patch.setattr(files, "write_json", lambda *_: 1 / 0)
+                    patch.setattr(files, "write_json", failing_ledger(files.write_json))
                     loader.load(batch_id, batch, *fixed_inputs)
             assert loader.load(batch_id, batch, *fixed_inputs)
             keys |= set(rows(loader.read(), "player_id", "player_key"))
@@ -51,6 +52,18 @@ def test_the_dimension_equals_a_rebuild(spark, awkward_dir, tmp_path, load_all):
     assert_matches_sql(stored, load_sql("player_profiles"), awkward_dir)
 
 
+def test_two_logs_without_ids_lose_no_session_and_a_repeated_one_adds_none(spark, awkward_dir, tmp_path):
+    loader, games = SessionFactLoader(spark, str(tmp_path / "fact")), dim_games(spark, awkward_dir)
+    for batch_id, hour in enumerate([10, 11, 10]):
+        landing, raw = tmp_path / f"landing{batch_id}", str(tmp_path / f"raw{batch_id}")
+        landing.mkdir()
+        lines = ["player_id,event_type,timestamp", *[f"p,session_start,2025-01-01 {hour}:00:00"] * 5]
+        (landing / "player_events.csv").write_text("\n".join(lines))
+        run_ingest(spark, str(landing), raw, refresh_catalogs=False)
+        loader.load(batch_id, scan_events(spark, raw), games)
+    assert loader.read().count() == 10
+
+
 def test_the_last_cutoff_covers_every_arrival(spark, awkward_dir):
     events = scan_events(spark, awkward_dir)
     arrived = [events.where(arrived_by(cutoff)).count() for cutoff in arrival_cutoffs(events, 3)]

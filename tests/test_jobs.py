@@ -20,7 +20,15 @@ from playtally.sources.inputs import scan_events
 from playtally.sources.results import Figures, Results
 from playtally.sources.warehouse import Warehouse
 from tests import awkward
-from tests.support import add_file, assert_matches_sql, assert_same_rows, at, rows, session
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    recorded_plans,
+    rows,
+    session,
+)
 
 
 @pytest.fixture(scope="module")
@@ -199,7 +207,9 @@ def test_ingest_feeds_the_warehouse_and_can_leave_the_catalogs_alone(spark, awkw
     reasons = {r["skip_reason"] for r in records_in_file_order(raw / "skipped/store_responses")}
     assert reasons == {"http_404", "no_response", "malformed_body", "bad_price"}
 
-    totals = run_warehouse(spark, str(raw), str(tmp_path / "warehouse")).first()
+    with recorded_plans(spark) as plans:
+        totals = run_warehouse(spark, str(raw), str(tmp_path / "warehouse")).first()
+    assert sum(f"{raw}/player_events]" in plan and "Scan csv" in plan for plan in plans) == 1
     logged = [event["event_type"] for event in awkward.tables()["player_events"]]
     assert totals.sessions == logged.count("session_start")
 

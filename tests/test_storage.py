@@ -8,7 +8,7 @@ import pytest
 from playtally.session import run_together, small_table
 from playtally.sources import batch_tables, csv, files, inputs, scratch
 from playtally.sources.batch_tables import AppendTable, DatedTable, KeyedTable, LoadLedger
-from tests.support import NAN, add_file, rows
+from tests.support import NAN, add_file, rows, settings
 
 TEXTS = [None, "", " a ", 'a"b', '""', "a,b", "a\nb", "a\r\nb", "\r", "\\", "#a", "null", "🎲"]
 
@@ -69,12 +69,34 @@ def test_a_log_in_the_clients_layout_is_numbered_in_file_order(spark, tmp_path):
     lines = ["player_id,timestamp,is_churned", "b,2025-01-01 10:00:00.5,True", "a,2025-01-01,False"]
     (tmp_path / "player_events.csv").write_text("\n".join(lines))
     events = inputs.scan_events(spark, str(tmp_path))
+    ((first,), _) = rows(events, "event_seq")
     assert rows(events, "event_seq", "player_id", "received_at", "is_churned") == [
-        (0, "b", datetime(2025, 1, 1, 10, 0, 0, 500000), True),
-        (1, "a", datetime(2025, 1, 1), False),
+        (first, "b", datetime(2025, 1, 1, 10, 0, 0, 500000), True),
+        (first + 1, "a", datetime(2025, 1, 1), False),
     ]
 
 
+def test_one_log_file_is_read_by_several_tasks_and_gets_the_same_ids(spark, tmp_path):
+    lines = ["player_id,timestamp", *(f"p{n:04},2025-01-01" for n in range(2000))]
+    (tmp_path / "player_events.csv").write_text("\r\n".join(lines))
+    whole = rows(inputs.scan_events(spark, str(tmp_path)), "event_seq", "player_id")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
+        shared = inputs.scan_events(spark, str(tmp_path))
+    assert len(shared.inputFiles()) > 8
+    assert rows(shared, "event_seq", "player_id") == whole
+    assert whole == [(whole[0][0] + n, f"p{n:04}") for n in range(2000)]
+
+
+@pytest.mark.parametrize("record", ['"a\nb",2025-01-01,c', 'c,2025-01-01,"a\nb"'])
+def test_a_log_record_that_spans_lines_is_an_error_unless_announced(spark, tmp_path, record):
+    (tmp_path / "player_events.csv").write_text(f"game,timestamp,region\n{record}\n")
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
+        inputs.scan_events(spark, str(tmp_path))
+    with settings(spark, {inputs.MULTI_LINE_SETTING: True}):
+        (texts,) = rows(inputs.scan_events(spark, str(tmp_path)), "game", "region")
+    assert sorted(texts) == ["a\nb", "c"]
+
+
 def test_a_log_row_without_a_time_is_an_error(spark, tmp_path):
     (tmp_path / "player_events.csv").write_text("player_id,timestamp\na,soon\n")
     with pytest.raises(Exception, match="without a readable time"):
@@ -86,6 +108,16 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_block_removes_its_own_scratch_tables_and_no_others(spark):
+    def stored_file():
+        return scratch.materialize(spark.range(1)).inputFiles()[0]
+
+    before = stored_file()
+    with scratch.temporary_tables(spark):
+        inside = [stored_file(), *run_together(spark, stored_file)]
+    assert [files.exists(spark, path) for path in (before, *inside)] == [True, False, False]
+
+
 def test_only_a_local_session_may_lack_a_shared_folder():
     def session_on(master):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -130,6 +162,25 @@ def test_a_dated_table_checks_only_the_dates_of_the_batch(spark, tmp_path):
         assert not any(str(first) in path for path in new.inputFiles())
         stored.append(batch_id, new)
     assert rows(stored.read()) == [(1, first), (2, second), (3, second)]
+    assert rows(stored.read(since=second)) == [(2, second), (3, second)]
+    with pytest.raises(ValueError, match="past batch 0"):
+        stored.append(0, new)
+
+
+def test_a_batch_lists_no_folder_that_grows_with_the_batches_before_it(spark, tmp_path, monkeypatch):
+    keyed = KeyedTable(spark, f"{tmp_path}/keyed", "id bigint", ["id"])
+    dated = DatedTable(spark, f"{tmp_path}/dated", "id bigint, date date", ["id"])
+    ledger, row = LoadLedger(spark, f"{tmp_path}/loaded"), spark.sql("SELECT 1L id, DATE '2025' date")
+
+    def load(batch_id):
+        keyed.accumulate(batch_id, row.select("id"), lambda versions: versions.distinct())
+        dated.append(batch_id, dated.new_rows(batch_id, row))
+
+    ledger.load_once(0, lambda: load(0))
+    listed = []
+    monkeypatch.setattr(files, "list_names", lambda _, folder: listed.append(folder) or [])
+    assert ledger.load_once(1, lambda: load(1))
+    assert listed == [f"{keyed.path}/batch=1"]
 
 
 def test_a_keyed_table_follows_updates_and_deletions_across_folds(spark, tmp_path, monkeypatch):
