@@ -39,10 +39,15 @@ def _row_checks() -> dict[str, Column]:
 def audit_event_log(events: DataFrame) -> DataFrame:
     """One row per check, with the number of rows that fail it. A row can fail several."""
     checks = _row_checks()
-    per_player = events.groupBy("player_id").agg(
-        F.count("*").alias("rows"),
-        F.count_if(is_event(SESSION_START)).alias("sessions"),
-        *[F.count_if(fails).alias(name) for name, fails in checks.items()],
+    time = F.col("event_ts")
+    per_player = materialize(
+        events.groupBy("player_id").agg(
+            F.count("*").alias("rows"),
+            F.count_if(is_event(SESSION_START)).alias("sessions"),
+            F.max(F.when(is_event(SESSION_START), time)).alias("last_session"),
+            F.min(F.when(is_event(QUIT_GAME), time)).alias("first_quit"),
+            *[F.count_if(fails).alias(name) for name, fails in checks.items()],
+        )
     )
     never_played = F.expr("IF(player_id IS NOT NULL AND sessions = 0, rows, 0)")
     faults = per_player.agg(
@@ -53,17 +58,15 @@ def audit_event_log(events: DataFrame) -> DataFrame:
         "count(*) AS total_rows", "count(*) - count(DISTINCT event_seq) AS repeated_row"
     )
     return (
-        side_by_side(repeats, faults, _sessions_after_quit(events))
+        side_by_side(repeats, faults, _sessions_after_quit(events, per_player))
         .unpivot("total_rows", None, "check_name", "failed_rows")
         .select("check_name", "failed_rows", "total_rows")
     )
 
 
-def _sessions_after_quit(events: DataFrame) -> DataFrame:
-    known = signed_in(events)
-    first_quit = F.min("event_ts").alias("first_quit")
-    quits = filter_events(known, QUIT_GAME).groupBy("player_id").agg(first_quit)
-    starts = filter_events(known, SESSION_START).select("player_id", "event_ts")
+def _sessions_after_quit(events: DataFrame, per_player: DataFrame) -> DataFrame:
+    quits = per_player.where("last_session > first_quit").select("player_id", "first_quit")
+    starts = signed_in(filter_events(events, SESSION_START)).select("player_id", "event_ts")
     return lookup_join(starts, quits, "player_id", "inner").selectExpr(
         "count_if(event_ts > first_quit) AS session_after_quit"
     )

@@ -11,30 +11,12 @@ from pyspark.sql import functions as F
 from playtally.functions.numeric import round_half_away, round_half_even
 from playtally.functions.times import date_label, hour_label, peak_hour_flag
 from playtally.operators.summaries import percent_of_sum, top_k
-
-
-def mean_minutes() -> Column:
-    """Aggregate: the mean session length as the reports show it."""
-    return round_half_away(F.avg("duration_mins"), 1)
-
-
-def total_hours() -> Column:
-    """Aggregate: the hours played as the reports show them."""
-    return round_half_away(F.sum("duration_mins") / 60, 1)
+from playtally.sources.scratch import materialize
 
 
 def daily_active(sessions: DataFrame, player: str = "player_id") -> DataFrame:
     """Players, sessions, mean length and hours of each date with play, by date."""
-    return (
-        sessions.groupBy("date")
-        .agg(
-            F.count_distinct(player).alias("dau"),
-            F.count("*").alias("sessions"),
-            mean_minutes().alias("avg_duration_mins"),
-            total_hours().alias("total_hrs"),
-        )
-        .orderBy("date")
-    )
+    return _daily(_play_by(sessions, "date", player))
 
 
 def game_engagement(
@@ -44,58 +26,52 @@ def game_engagement(
 
     Sessions of other titles drop out. They are aggregated before the join, so a hit is no hot key.
     """
-    played = sessions.groupBy(game).agg(
-        F.count_distinct(player).alias("unique_players"),
-        F.count("*").alias("total_sessions"),
-        mean_minutes().alias("avg_session_mins"),
-        total_hours().alias("total_hrs_played"),
-    )
-    described = games.select(game, "game_name", "primary_genre", "catalog_rating")
-    return top_k(described.join(played, game).drop(game), "unique_players", "game_name")
+    return _games(_play_by(sessions, game, player), games, game)
 
 
 def player_type_stats(sessions: DataFrame, player: str = "player_id") -> DataFrame:
     """Player types by session length. A player seen under several types counts in each."""
-    types = sessions.groupBy("player_type").agg(
-        F.count_distinct(player).alias("players"),
-        mean_minutes().alias("avg_session_mins"),
-        F.count("*").alias("total_sessions"),
-    )
-    shares = {
-        "sessions_per_player": round_half_away(F.try_divide("total_sessions", "players"), 1),
-        "share_pct": percent_of_sum("players"),
-    }
-    return top_k(types.withColumns(shares), "avg_session_mins", "player_type")
+    return _types(_play_by(sessions, "player_type", player))
 
 
 def hourly_pattern(sessions: DataFrame) -> DataFrame:
     """Sessions by the hour of day in which they start, with the fixed evening peak marked."""
-    hour = F.col("hour")
-    return (
-        sessions.groupBy("hour")
-        .agg(F.count("*").alias("sessions"), mean_minutes().alias("avg_duration_mins"))
-        .withColumns({"hour_label": hour_label(hour), "is_peak": peak_hour_flag(hour)})
-        .orderBy("hour")
-    )
+    return _hourly(sessions.groupBy("hour").agg(*_volume()))
 
 
 def regional_stats(sessions: DataFrame, player: str = "player_id") -> DataFrame:
     """Regions by distinct players. A player seen in several regions counts in each."""
-    regions = sessions.groupBy("region").agg(
-        F.count_distinct(player).alias("players"),
-        F.count("*").alias("sessions"),
-        mean_minutes().alias("avg_session_mins"),
-    )
-    return top_k(regions, "players", "region")
+    return _regions(_play_by(sessions, "region", player))
 
 
 def weekend_vs_weekday(sessions: DataFrame, player: str = "player_id") -> DataFrame:
     """Weekend play beside weekday play. A player can be in both rows."""
-    return sessions.groupBy("is_weekend").agg(
-        F.count("*").alias("sessions"),
-        mean_minutes().alias("avg_duration_mins"),
-        F.count_distinct(player).alias("unique_players"),
+    return _weekend(_play_by(sessions, "is_weekend", player))
+
+
+def activity_reports(
+    sessions: DataFrame, games: DataFrame, player: str = "player_id", game: str = "game"
+) -> dict[str, DataFrame]:
+    """All six reports by the names of their result tables, from one pass over the sessions."""
+    keys = ("date", game, "player_type", "hour", "region", "is_weekend")
+    sets = [[key] if key == "hour" else [key, player] for key in keys]
+    report = F.coalesce(*[F.when(F.grouping(key) == 0, key) for key in keys]).alias("report")
+    sums = [F.sum(name).alias(name) for name in ("sessions", "timed", "minutes")]
+    totals = materialize(
+        sessions.groupingSets(sets, *keys, player)
+        .agg(report, *_volume())
+        .groupBy("report", *keys)
+        .agg(F.count(player).alias("players"), *sums)
     )
+    by = {key: totals.where(F.col("report") == key) for key in keys}
+    return {
+        "eda_dau": _daily(by["date"]),
+        "eda_game_engagement": _games(by[game], games, game),
+        "eda_player_type_stats": _types(by["player_type"]),
+        "eda_hourly_pattern": _hourly(by["hour"]),
+        "eda_regional": _regions(by["region"]),
+        "eda_weekend_vs_weekday": _weekend(by["is_weekend"]),
+    }
 
 
 def trailing_dau(rows: int = 7) -> Column:
@@ -145,3 +121,76 @@ def engagement_cube(sessions: DataFrame) -> DataFrame:
         .agg(F.grouping_id().cast("int").alias("rolled_up"), *play_totals())
         .select("rolled_up", *axes, "players", "sessions", "avg_session_mins", "total_hrs")
     )
+
+
+def _volume() -> list[Column]:
+    return [
+        F.count("*").alias("sessions"),
+        F.count("duration_mins").alias("timed"),
+        F.sum("duration_mins").alias("minutes"),
+    ]
+
+
+def _play_by(sessions: DataFrame, key: str, player: str) -> DataFrame:
+    """The totals that each report is laid out from."""
+    return sessions.groupBy(key).agg(F.count_distinct(player).alias("players"), *_volume())
+
+
+def _mean_minutes(name: str) -> Column:
+    return round_half_away(F.try_divide("minutes", "timed"), 1).alias(name)
+
+
+def _hours(name: str) -> Column:
+    return round_half_away(F.col("minutes") / 60, 1).alias(name)
+
+
+def _daily(play: DataFrame) -> DataFrame:
+    lengths = _mean_minutes("avg_duration_mins"), _hours("total_hrs")
+    return play.select("date", F.col("players").alias("dau"), "sessions", *lengths).orderBy("date")
+
+
+def _games(play: DataFrame, games: DataFrame, game: str) -> DataFrame:
+    described = ("game_name", "primary_genre", "catalog_rating")
+    report = (
+        games.select(game, *described)
+        .join(play, game)
+        .select(
+            *described,
+            F.col("players").alias("unique_players"),
+            F.col("sessions").alias("total_sessions"),
+            _mean_minutes("avg_session_mins"),
+            _hours("total_hrs_played"),
+        )
+    )
+    return top_k(report, "unique_players", "game_name")
+
+
+def _types(play: DataFrame) -> DataFrame:
+    report = play.select(
+        "player_type",
+        "players",
+        _mean_minutes("avg_session_mins"),
+        F.col("sessions").alias("total_sessions"),
+        round_half_away(F.try_divide("sessions", "players"), 1).alias("sessions_per_player"),
+        percent_of_sum("players").alias("share_pct"),
+    )
+    return top_k(report, "avg_session_mins", "player_type")
+
+
+def _hourly(play: DataFrame) -> DataFrame:
+    hour = F.col("hour")
+    return (
+        play.select(hour, "sessions", _mean_minutes("avg_duration_mins"))
+        .withColumns({"hour_label": hour_label(hour), "is_peak": peak_hour_flag(hour)})
+        .orderBy("hour")
+    )
+
+
+def _regions(play: DataFrame) -> DataFrame:
+    report = play.select("region", "players", "sessions", _mean_minutes("avg_session_mins"))
+    return top_k(report, "players", "region")
+
+
+def _weekend(play: DataFrame) -> DataFrame:
+    players = F.col("players").alias("unique_players")
+    return play.select("is_weekend", "sessions", _mean_minutes("avg_duration_mins"), players)

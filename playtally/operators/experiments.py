@@ -29,9 +29,6 @@ LARGE_EFFECT = 0.5
 # The chi-square value with one degree of freedom that an even split exceeds 5% of the time.
 UNEVEN_SPLIT = 3.841459
 
-# What tells a player's sessions apart in both the log and the fact, so both get the same draws.
-SESSION_TRAITS = ("event_ts", "platform", "region", "player_type", "duration_mins")
-
 
 def assign_arms(players: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``arm``: a repeatable random half of the players, rounded down, is treated."""
@@ -45,10 +42,11 @@ def inject_effect(
 ) -> DataFrame:
     """Lengthen each treated session by a normally distributed share, keeping ``original_mins``.
 
-    The effect is made up. It shows whether a real one of this size would be detected.
+    The effect is made up. It shows whether a real one of this size would be detected. Each
+    ``event_seq`` has a draw of its own, so only copies of one event share theirs.
     """
     minutes = F.col("duration_mins")
-    lift = mean + deviation * standard_normal(seed, "effect", "player_id", *SESSION_TRAITS)
+    lift = mean + deviation * standard_normal(seed, "effect", "event_seq")
     treated = F.when(F.col("arm") == TREATMENT, round_half_even(minutes * (1 + lift), 1))
     return sessions.withColumns(
         {"original_mins": minutes, "duration_mins": treated.otherwise(minutes)}

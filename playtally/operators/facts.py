@@ -20,7 +20,10 @@ _OWN_COLUMNS = ("platform", "region", "player_type", "duration_mins")
 
 
 def fact_sessions(events: DataFrame, players: DataFrame, games: DataFrame) -> DataFrame:
-    """One row per session, keyed 1..N in log order. An unknown player or title has a null key."""
+    """One row per session, keyed 1..N in log order. An unknown player or title has a null key.
+
+    After the fact's own columns comes ``event_seq``, which ties each session to its event.
+    """
     report_ambiguous_titles(games)
     rows = sessions(events).select(*LOG_ORDER, "player_id", "game", *_OWN_COLUMNS)
     # Titles give way to keys, and the calendar is added last, to keep the shuffled rows narrow.
@@ -30,7 +33,7 @@ def fact_sessions(events: DataFrame, players: DataFrame, games: DataFrame) -> Da
     return (
         surrogate_keys(rows, LOG_ORDER, "session_key", tasks_for(events))
         .withColumns({"date": date, "hour": F.hour("event_ts"), **calendar_parts(date)})
-        .select(schemas.column_names(schemas.WAREHOUSE["fact_sessions"]))
+        .select(*schemas.column_names(schemas.WAREHOUSE["fact_sessions"]), "event_seq")
     )
 
 

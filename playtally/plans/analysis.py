@@ -17,7 +17,7 @@ from playtally.session import run_together
 from playtally.sources.csv import export_csv, read_export
 from playtally.sources.inputs import read_input, scan_events
 from playtally.sources.results import Results, row_counts, write_all
-from playtally.sources.scratch import materialize
+from playtally.sources.scratch import materialize, temporary_tables
 from playtally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -47,23 +47,16 @@ def run_analysis(
         "churn": partial(run_churn_model, warehouse, results, seed),
         "segments": partial(run_segmentation, warehouse, results, seed),
     }
-    run_together(spark, *[step for name, step in steps.items() if name in only])
+    with temporary_tables(spark):
+        run_together(spark, *[step for name, step in steps.items() if name in only])
     prefixes = tuple(ANALYSES[name] for name in only)
     return row_counts(results, [name for name in schemas.RESULTS if name.startswith(prefixes)])
 
 
 def run_reports(warehouse: Warehouse, results: Results) -> None:
     """Write the six standard activity reports."""
-    fact, games, player = warehouse.read("fact_sessions"), warehouse.read("dim_games"), "player_key"
-    reports = {
-        "eda_dau": engagement.daily_active(fact, player),
-        "eda_game_engagement": engagement.game_engagement(fact, games, player, "game_key"),
-        "eda_player_type_stats": engagement.player_type_stats(fact, player),
-        "eda_hourly_pattern": engagement.hourly_pattern(fact),
-        "eda_regional": engagement.regional_stats(fact, player),
-        "eda_weekend_vs_weekday": engagement.weekend_vs_weekday(fact, player),
-    }
-    write_all(results, reports)
+    fact, games = warehouse.read("fact_sessions"), warehouse.read("dim_games")
+    write_all(results, engagement.activity_reports(fact, games, "player_key", "game_key"))
 
 
 def run_ab_test(
@@ -76,7 +69,8 @@ def run_ab_test(
     """
     players = warehouse.read("dim_players").select("player_key", "player_id")
     arms = materialize(experiments.assign_arms(players, seed))
-    played = warehouse.read("fact_sessions").select("player_key", *experiments.SESSION_TRAITS)
+    fact = warehouse.read("fact_sessions", with_event_seq=True)
+    played = fact.select("player_key", "event_seq", "duration_mins")
     observed = lookup_join(played, arms, "player_key", "inner")
     if trial_effect:
         observed = experiments.inject_effect(observed, seed=seed)

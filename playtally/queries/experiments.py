@@ -24,7 +24,7 @@ def inject_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every signed-in session with its arm, and a known random lift on the treated ones."""
     arms = materialize(assign_arms(spark, data_dir).select("player_id", "arm"))
     played = signed_in(sessions(scan_events(spark, data_dir))).select(
-        "event_seq", "player_id", *experiments.SESSION_TRAITS
+        "event_seq", "player_id", "duration_mins"
     )
     treated = experiments.inject_effect(lookup_join(played, arms, "player_id", "inner"))
     return treated.select("event_seq", "player_id", "arm", "original_mins", "duration_mins")

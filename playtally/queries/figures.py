@@ -1,15 +1,23 @@
 """The figures of the dashboard and the written summary, straight from the raw inputs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators import figures
+from playtally.operators.engagement import activity_reports
+from playtally.operators.events import sessions
+from playtally.operators.games import described_games, games_by_title
 from playtally.queries import engagement
 from playtally.queries.churn import churn_feature_importance
 from playtally.queries.segments import segment_profiles
-from playtally.sources.inputs import scan_events
+from playtally.session import run_together
+from playtally.sources.inputs import read_catalogs, scan_events
 from playtally.sources.results import Figures
 from playtally.sources.scratch import scratch_path
 
+_CHARTED = ("eda_dau", "eda_game_engagement", "eda_player_type_stats", "eda_hourly_pattern")
+
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview tiles: events, players, sessions, churn and the weight of hardcore play."""
@@ -18,17 +26,16 @@ def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def story_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of the written summary."""
-    return figures.story_kpis(
-        *_charted_reports(spark, data_dir),
-        engagement.regional_stats(spark, data_dir),
-        segment_profiles(spark, data_dir),
+    reports, profiles = run_together(
+        spark, partial(_reports, spark, data_dir), partial(segment_profiles, spark, data_dir)
     )
+    return figures.story_kpis(*map(reports.get, _CHARTED), reports["eda_regional"], profiles)
 
 
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and value arrays of the six chart series, as they read back from JSON."""
-    output = Figures(spark, scratch_path(spark, "figures"))
-    output.write("chart_series", figures.chart_series(*_charted_reports(spark, data_dir)))
+    reports, output = _reports(spark, data_dir), Figures(spark, scratch_path(spark, "figures"))
+    output.write("chart_series", figures.chart_series(*map(reports.get, _CHARTED)))
     return output.read("chart_series")
 
 
@@ -47,10 +54,7 @@ def churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.churn_drivers(churn_feature_importance(spark, data_dir))
 
 
-def _charted_reports(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [
-        engagement.daily_active_players(spark, data_dir),
-        engagement.game_engagement(spark, data_dir),
-        engagement.player_type_stats(spark, data_dir),
-        engagement.hourly_pattern(spark, data_dir),
-    ]
+def _reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    games = described_games(*read_catalogs(spark, data_dir))
+    titles = games_by_title(games, "game_name", "primary_genre", "catalog_rating")
+    return activity_reports(sessions(scan_events(spark, data_dir)), titles)

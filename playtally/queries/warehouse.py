@@ -42,7 +42,7 @@ def fact_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     dimensions = run_together(
         spark, lambda: players.player_keys(events), lambda: dim_games(spark, data_dir)
     )
-    return facts.fact_sessions(events, *dimensions)
+    return facts.fact_sessions(events, *dimensions).drop("event_seq")
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:

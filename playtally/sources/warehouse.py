@@ -28,9 +28,12 @@ class Warehouse:
             .parquet(f"{self.path}/{name}")
         )
 
-    def read(self, name: str) -> DataFrame:
-        """Open a table. A missing or half-written one is an error."""
-        schema = StructType.fromDDL(schemas.WAREHOUSE[name])
+    def read(self, name: str, with_event_seq: bool = False) -> DataFrame:
+        """Open a table. A missing or half-written one is an error.
+
+        The fact also stores each session's ``event_seq``, which is shown on request only.
+        """
+        schema = StructType.fromDDL(schemas.WAREHOUSE[name] + ", event_seq bigint" * with_event_seq)
         files.require_complete(self.spark, f"{self.path}/{name}")
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}").select(schema.names)
 

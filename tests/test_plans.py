@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from playtally import queries
-from tests.support import data_dir, plan_of
+from playtally.sources.scratch import materialize
+from tests.support import data_dir, plan_of, recorded_plans
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -14,6 +17,21 @@ def plan(spark, name):
     return plan_of(queries.available()[name](spark, data_dir("sf0.001")))
 
 
+def all_plans(spark, name):
+    """The plans of every table that a query writes on its way, and that of its result."""
+    with recorded_plans(spark) as plans:
+        materialize(queries.available()[name](spark, data_dir("sf0.001")))
+    return [text for text in plans if "InsertIntoHadoopFsRelationCommand" in text]
+
+
+def log_scans(plans):
+    return sum(len(re.findall(r"Location: .*player_events", text)) for text in plans)
+
+
+def gathers_events_in_one_task(plans):
+    return any("SinglePartition" in text and re.search("player_id|event_ts", text) for text in plans)
+
+
 @pytest.mark.parametrize(
     ("name", "columns"),
     [
@@ -28,9 +46,20 @@ def test_reports_push_their_filter_and_columns_into_the_scan(spark, name, column
     assert set(re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", text)[1])) == columns
 
 
-@pytest.mark.parametrize(
-    "name", ["churn_features", "approx_heavy_accounts", "approx_session_quantiles"]
-)
+@pytest.mark.parametrize(("name", "scans"), [("churn_features", 1), ("dim_players", 2)])
+def test_the_log_is_hash_aggregated_before_anything_is_sorted(spark, name, scans):
+    (text,) = [text for text in all_plans(spark, name) if log_scans([text])]
+    tree = text.split("== Initial Plan ==")[1].split("\n\n")[0]
+    steps = re.findall(r"HashAggregate|Sort|Exchange|Scan", tree)
+    assert [above for above, step in zip(steps, steps[1:]) if step == "Scan"] == ["HashAggregate"] * scans
+
+
+@pytest.mark.parametrize(("name", "scans"), [("chart_series", 1), ("story_kpis", 2)])
+def test_figures_share_their_passes_over_the_log(spark, name, scans):
+    assert log_scans(all_plans(spark, name)) == scans
+
+
+@pytest.mark.parametrize("name", ["approx_heavy_accounts", "approx_session_quantiles"])
 def test_one_scan_and_one_shuffle_suffice(spark, name):
     text = plan(spark, name)
     assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.MULTILINE)) == 1
@@ -41,7 +70,15 @@ def test_one_scan_and_one_shuffle_suffice(spark, name):
     "name", ["dim_players", "fact_sessions", "purchase_attribution", "peak_concurrency"]
 )
 def test_no_step_of_a_large_result_runs_in_a_single_task(spark, name):
-    assert "SinglePartition" not in plan(spark, name)
+    assert not gathers_events_in_one_task(all_plans(spark, name))
+
+
+def test_a_global_row_number_behind_a_stored_table_would_be_noticed(spark, monkeypatch):
+    def naive_keys(table, order, key):
+        return materialize(table.select(F.row_number().over(Window.orderBy(order)).alias(key), "*"))
+
+    monkeypatch.setattr("playtally.operators.players.surrogate_keys", naive_keys)
+    assert gathers_events_in_one_task(all_plans(spark, "dim_players"))
 
 
 def test_each_reply_is_parsed_once(spark):
