@@ -13,8 +13,10 @@ from playtally.models import churn
 from playtally.models.features import modelling_table
 from playtally.operators.games import dim_games
 from playtally.operators.players import player_totals
-from playtally.plans import analysis, figures, incremental, ingest, refresh, warehouse
+from playtally.plans import analysis, figures, history, incremental, ingest, refresh, warehouse
+from playtally.plans.backfill import run_backfill
 from playtally.plans.catalog_updates import run_catalog_update
+from playtally.plans.cleaning import run_cleaning
 from playtally.plans.model_refresh import ChurnModelRegistry
 from playtally.plans.restatement import restate_daily_report
 from playtally.session import build_session
@@ -79,21 +81,24 @@ def build_parser() -> argparse.ArgumentParser:
         "--keep-catalogs", action="store_true", help="replace only the event log"
     )
     add("uploads", _uploads)
+    add("clean", _clean)
     add("warehouse", _warehouse)
+    add("backfill", _backfill)
     command = add("analysis", _analysis)
     command.add_argument("--no-trial-effect", action="store_true", help="run an A/A test")
     command.add_argument("--seed", type=int, default=DEFAULT_SEED)
     command.add_argument("--only", nargs="+", choices=analysis.ANALYSES, default=analysis.ANALYSES)
     add("figures", _figures)
+    add("headlines", _headlines)
     command = add("refresh", _refresh)
     command.add_argument("--run-id", required=True, help="repeat an id to resume that run")
     command.add_argument("--until", choices=refresh.STAGES, default="figures")
     add("readout", _readout)
     add("restate", _restate)
     add("update-catalogs", _update_catalogs)
-    add("load-batch", _load_batch).add_argument(
-        "--batch", type=int, required=True, help="the batch's number, counted from 0"
-    )
+    add("price-history", _price_history)
+    for command in (add("load-batch", _load_batch), add("player-history", _player_history)):
+        command.add_argument("--batch", type=int, required=True, help="its number, counted from 0")
     add("train-model", _train_model)
     add("refresh-model", _refresh_model).add_argument(
         "--as-of", type=datetime.fromisoformat, required=True, help="use what had arrived by then"
@@ -137,11 +142,21 @@ def _uploads(spark: SparkSession, args: Arguments) -> DataFrame:
     return quarantine.groupBy("reason").count()
 
 
+def _clean(spark: SparkSession, args: Arguments) -> None:
+    """Write a clean event log, and set events of unknown type aside."""
+    run_cleaning(spark, args.input, args.output)
+
+
 def _warehouse(spark: SparkSession, args: Arguments) -> DataFrame:
     """Build, validate and export the star schema."""
     return warehouse.run_warehouse(spark, args.input, args.output)
 
 
+def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Add new CSV uploads to a warehouse that the first run builds from the log."""
+    return run_backfill(spark, args.input, args.output).orderBy("date")
+
+
 def _analysis(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write a warehouse's reports, A/B test, churn scores and segments."""
     return analysis.run_analysis(
@@ -154,6 +169,11 @@ def _figures(spark: SparkSession, args: Arguments) -> DataFrame:
     return figures.run_figures(spark, args.input, args.output)
 
 
+def _headlines(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Derive the report's printed headline values from the result tables."""
+    return figures.run_headlines(spark, args.input, args.output)
+
+
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run warehouse, analysis and figures in one resumable run."""
     return refresh.run_refresh(spark, args.input, args.output, args.run_id, args.until)
@@ -180,6 +200,16 @@ def _load_batch(spark: SparkSession, args: Arguments) -> None:
     incremental.run_batch_load(spark, args.input, args.output, args.batch)
 
 
+def _player_history(spark: SparkSession, args: Arguments) -> None:
+    """Merge one batch of events into the dated versions of each player's type and region."""
+    history.PlayerHistoryLoader(spark, args.output).load(args.batch, scan_events(spark, args.input))
+
+
+def _price_history(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Derive each app's price periods from the store replies, and measure play in them."""
+    return history.run_price_history(spark, args.input, args.output)
+
+
 def _train_model(spark: SparkSession, args: Arguments) -> DataFrame:
     """Fit the churn model on all players, and save it as model.json."""
     model = churn.final_fit(modelling_table(scan_events(spark, args.input)))

@@ -27,7 +27,7 @@ _FAN_IN = 128
 
 @dataclass(frozen=True)
 class Blocks:
-    """A table of ``width`` double columns, packed into matrices that lie in ``tasks`` partitions."""
+    """A table of ``width`` double columns, packed into matrices in ``tasks`` partitions."""
 
     matrices: DataFrame
     width: int

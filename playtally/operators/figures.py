@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.numeric import nan_to_null, or_zero, percent
-from playtally.functions.text import capitalize, signed_label, title_label
+from playtally.functions.text import capitalize, count_label, signed_label, title_label
 from playtally.models.segments import AT_RISK
 from playtally.operators.engagement import rolling_dau, trailing_dau
 from playtally.operators.events import QUIT_GAME, SESSION_START, is_event
@@ -132,6 +132,38 @@ def churn_drivers(importance: DataFrame, k: int = 6, digits: int = 2) -> DataFra
     )
 
 
+def headline_figures(
+    daily: DataFrame,
+    types: DataFrame,
+    hourly: DataFrame,
+    ab_test: DataFrame,
+    metrics: DataFrame,
+    importance: DataFrame,
+) -> DataFrame:
+    """The numbers that the report prints in its text, each with its ``display`` form."""
+    numbers = side_by_side(
+        types.selectExpr("sum(players) AS n_players"),
+        daily.selectExpr("sum(sessions) AS n_sessions"),
+        ab_test.select("control_n", "treatment_n"),
+        arg_max(hourly, "sessions", "hour").selectExpr("hour AS peak_hour"),
+        metrics.select("roc_auc"),
+    ).unpivot([], None, "figure", "value")
+    display = (
+        F.when(F.col("value").isNull(), None)
+        .when(F.col("figure") == "roc_auc", F.format_string("%.3f", "value"))
+        .when(F.col("figure") != "peak_hour", count_label("value"))
+        .otherwise(F.expr("IF(value > 12, int(value - 12) || 'PM', int(value) || 'AM')"))
+    )
+    coefficient = F.regexp_replace("coefficient_text", r"^\+|00?$", "")
+    sentence = F.format_string("%s (%s churn, coef: %s)", "feature_label", "direction", coefficient)
+    predictors = churn_drivers(importance, k=4, digits=3).select(
+        F.format_string("predictor_%d", "importance_rank").alias("figure"),
+        F.col("coefficient").alias("value"),
+        F.when(F.isnotnull("coefficient"), sentence).alias("display"),
+    )
+    return stack(numbers.withColumn("display", display), predictors)
+
+
 def chart_series(
     daily: DataFrame, games: DataFrame, types: DataFrame, hourly: DataFrame
 ) -> DataFrame:

@@ -26,3 +26,18 @@ def run_figures(spark: SparkSession, results_dir: str, output_dir: str) -> DataF
     }
     write_all(output, tables)
     return row_counts(output, schemas.FIGURES)
+
+
+def run_headlines(spark: SparkSession, results_dir: str, output_dir: str) -> DataFrame:
+    """Replace the table of printed headline values, and return it."""
+    results, output = Results(spark, results_dir), Figures(spark, output_dir)
+    headlines = figures.headline_figures(
+        results.read("eda_dau"),
+        results.read("eda_player_type_stats"),
+        results.read("eda_hourly_pattern"),
+        results.read("ab_test_results"),
+        results.read("churn_metrics"),
+        results.read("churn_feature_importance"),
+    )
+    output.write("headline_figures", headlines)
+    return output.read("headline_figures")

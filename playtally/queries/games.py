@@ -6,7 +6,9 @@ from playtally.operators import audience, portfolio, titles
 from playtally.operators.events import sessions
 from playtally.operators.games import described_games, dim_games
 from playtally.operators.players import player_totals, with_favorites
+from playtally.plans.history import run_price_history
 from playtally.sources.inputs import read_catalogs, read_input, scan_events
+from playtally.sources.scratch import scratch_path
 
 
 def genre_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +35,11 @@ def game_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.audience_overlap(sessions(scan_events(spark, data_dir)), catalog)
 
 
+def price_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each app's price periods, with the sessions, players and newcomers in each."""
+    return run_price_history(spark, data_dir, scratch_path(spark, "prices"))
+
+
 def unmatched_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The played titles that the game report loses, with their volume and likely cause."""
     played = sessions(scan_events(spark, data_dir))

@@ -7,6 +7,7 @@ from playtally.operators.audit import audit_event_log, reconcile_session_ends
 from playtally.operators.summaries import stack
 from playtally.plans import ingest
 from playtally.plans.catalog_updates import run_catalog_update
+from playtally.plans.cleaning import run_cleaning
 from playtally.plans.restatement import restate_daily_report
 from playtally.sources import replies
 from playtally.sources.inputs import scan_events
@@ -61,6 +62,11 @@ def event_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_event_log(scan_events(spark, data_dir))
 
 
+def clean_event_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the log without redeliveries and stray spellings; each event with what was repaired."""
+    return run_cleaning(spark, data_dir, scratch_path(spark, "clean"))
+
+
 def session_end_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per platform, whether sessions end when their declared length says they do."""
     return reconcile_session_ends(scan_events(spark, data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators.summaries import stack
 from playtally.plans import analysis
-from playtally.plans.figures import run_figures
+from playtally.plans.figures import run_figures, run_headlines
 from playtally.plans.refresh import run_refresh
 from playtally.plans.warehouse import build_warehouse
 from playtally.queries.warehouse import dim_players
@@ -87,6 +87,13 @@ def report_figures_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_figures(spark, results.path, scratch_path(spark, "figures"))
 
 
+def headline_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's counts, peak hour, ROC area and four churn predictors, as they are printed."""
+    results, needed = _results(spark), ("reports", "ab-test", "churn")
+    analysis.run_analysis(spark, _warehouse(spark, data_dir).path, results.path, only=needed)
+    return run_headlines(spark, results.path, scratch_path(spark, "figures"))
+
+
 def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild everything in two sittings, the second resuming after the warehouse stage."""
     output_dir = scratch_path(spark, "refresh")

@@ -102,6 +102,7 @@ FIGURES = {
         coefficient_text string, direction string, pct_of_max int""",
     "ab_test_card": RESULTS["ab_test_results"],
 }
+HEADLINES = {"headline_figures": "figure string, value double, display string"}
 
 
 def column_names(schema: str) -> list[str]:

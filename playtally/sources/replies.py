@@ -92,6 +92,8 @@ def flatten_store_stats(replies: DataFrame) -> DataFrame:
         _unless_absent("owners", _text(body["owners"]), _NO_OWNERS).alias("owners_estimate"),
         *counters,
         round_half_even(cents / 100, 2).alias("price_usd"),
+        F.array_contains("keys", "price").alias("states_price"),
+        "requested_name",
     )
 
 

@@ -43,7 +43,7 @@ class Results:
 
 @dataclass(frozen=True)
 class Figures:
-    """The six figure tables, as JSON lines that a page can load, arrays and nulls included."""
+    """The figure tables, as JSON lines that a page can load, arrays and nulls included."""
 
     spark: SparkSession
     path: str
@@ -56,7 +56,8 @@ class Figures:
     def read(self, name: str) -> DataFrame:
         """Open a table with its declared schema. A missing or half-written one is an error."""
         files.require_complete(self.spark, f"{self.path}/{name}")
-        return self.spark.read.json(f"{self.path}/{name}", schemas.FIGURES[name], mode="FAILFAST")
+        schema = (schemas.FIGURES | schemas.HEADLINES)[name]
+        return self.spark.read.json(f"{self.path}/{name}", schema, mode="FAILFAST")
 
 
 def write_all(folder: TableFolder, tables: Mapping[str, DataFrame]) -> None:

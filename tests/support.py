@@ -155,7 +155,7 @@ def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
 
 def failing_ledger(write_json: Callable) -> Callable:
     """A stand-in that lets a load write all its tables, and fails when the load is recorded."""
-    return lambda spark, path, value: 1 / 0 if "/loaded/" in path else write_json(spark, path, value)
+    return lambda spark, path, text: 1 / 0 if "/loaded/" in path else write_json(spark, path, text)
 
 
 @contextmanager

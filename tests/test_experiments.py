@@ -140,8 +140,9 @@ def test_the_injected_effect_has_its_distribution_and_spares_control(spark):
 
 
 def test_sessions_that_differ_only_in_their_number_get_independent_lifts(spark):
-    twice = spark.range(4000).selectExpr("id DIV 2 AS event_seq", "'treatment' AS arm", "1e8 AS duration_mins")
-    lifts = np.array(rows(experiments.inject_effect(twice), "event_seq", "duration_mins"))[:, 1] / 1e8 - 1
+    columns = "id DIV 2 AS event_seq", "'treatment' AS arm", "1e8 AS duration_mins"
+    twice = experiments.inject_effect(spark.range(4000).selectExpr(*columns))
+    lifts = np.array(rows(twice, "event_seq", "duration_mins"))[:, 1] / 1e8 - 1
     assert (lifts[::2] == lifts[1::2]).all() and len(set(lifts)) == 2000
     assert abs(np.corrcoef(lifts[:-2:2], lifts[2::2])[0, 1]) < 0.07
 

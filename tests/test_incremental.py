@@ -52,12 +52,12 @@ def test_the_dimension_equals_a_rebuild(spark, awkward_dir, tmp_path, load_all):
     assert_matches_sql(stored, load_sql("player_profiles"), awkward_dir)
 
 
-def test_two_logs_without_ids_lose_no_session_and_a_repeated_one_adds_none(spark, awkward_dir, tmp_path):
+def test_logs_without_ids_lose_no_session_and_a_repeat_adds_none(spark, awkward_dir, tmp_path):
     loader, games = SessionFactLoader(spark, str(tmp_path / "fact")), dim_games(spark, awkward_dir)
     for batch_id, hour in enumerate([10, 11, 10]):
         landing, raw = tmp_path / f"landing{batch_id}", str(tmp_path / f"raw{batch_id}")
         landing.mkdir()
-        lines = ["player_id,event_type,timestamp", *[f"p,session_start,2025-01-01 {hour}:00:00"] * 5]
+        lines = ["player_id,event_type,timestamp", *[f"p,session_start,2025-01-01 {hour}:00"] * 5]
         (landing / "player_events.csv").write_text("\n".join(lines))
         run_ingest(spark, str(landing), raw, refresh_catalogs=False)
         loader.load(batch_id, scan_events(spark, raw), games)

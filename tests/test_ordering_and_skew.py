@@ -110,7 +110,8 @@ def test_over_a_hundred_heavy_accounts_find_their_latest_sessions_in_even_tasks(
 
 
 def test_the_place_in_the_log_follows_time_then_number_over_their_whole_range(spark):
-    times = [datetime.min, datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(1970, 1, 1), datetime.max]
+    epoch = datetime(1970, 1, 1)
+    times = [datetime.min, epoch - datetime.resolution, epoch, datetime.max]
     ordered = list(product(times, [-(2**63), 0, 2**63 - 1]))
     log = small_table(spark, ordered, "event_ts timestamp_ntz, event_seq bigint")
     places = [place for (place,) in log.select(log_place()).collect()]

@@ -29,7 +29,7 @@ def log_scans(plans):
 
 
 def gathers_events_in_one_task(plans):
-    return any("SinglePartition" in text and re.search("player_id|event_ts", text) for text in plans)
+    return any(re.search("player_id|event_ts", text) for text in plans if "SinglePartition" in text)
 
 
 @pytest.mark.parametrize(
@@ -51,7 +51,8 @@ def test_the_log_is_hash_aggregated_before_anything_is_sorted(spark, name, scans
     (text,) = [text for text in all_plans(spark, name) if log_scans([text])]
     tree = text.split("== Initial Plan ==")[1].split("\n\n")[0]
     steps = re.findall(r"HashAggregate|Sort|Exchange|Scan", tree)
-    assert [above for above, step in zip(steps, steps[1:]) if step == "Scan"] == ["HashAggregate"] * scans
+    after_scans = [above for above, step in zip(steps, steps[1:]) if step == "Scan"]
+    assert after_scans == ["HashAggregate"] * scans
 
 
 @pytest.mark.parametrize(("name", "scans"), [("chart_series", 1), ("story_kpis", 2)])

@@ -167,10 +167,11 @@ def test_a_dated_table_checks_only_the_dates_of_the_batch(spark, tmp_path):
         stored.append(0, new)
 
 
-def test_a_batch_lists_no_folder_that_grows_with_the_batches_before_it(spark, tmp_path, monkeypatch):
+def test_a_batch_lists_no_folder_that_grows_with_earlier_batches(spark, tmp_path, monkeypatch):
     keyed = KeyedTable(spark, f"{tmp_path}/keyed", "id bigint", ["id"])
     dated = DatedTable(spark, f"{tmp_path}/dated", "id bigint, date date", ["id"])
-    ledger, row = LoadLedger(spark, f"{tmp_path}/loaded"), spark.sql("SELECT 1L id, DATE '2025' date")
+    ledger = LoadLedger(spark, f"{tmp_path}/loaded")
+    row = small_table(spark, [(1, date(2025, 1, 1))], dated.schema)
 
     def load(batch_id):
         keyed.accumulate(batch_id, row.select("id"), lambda versions: versions.distinct())
