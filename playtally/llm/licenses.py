@@ -23,7 +23,8 @@ MIN_SCORE = 0.8
 _FOLD = bytes(b if b > 0x7F or bytes([b]).isalnum() else 0x20 for b in range(256)).lower()
 # For every so many words of a template, a word may stand one place further from where it belongs.
 _WORDS_PER_SHIFT = 8
-_SCAN = "n_words long, matches array<struct<start: long, label: string, base: boolean, score: double>>"
+_SCAN = """
+    n_words long, matches array<struct<start: long, label: string, base: boolean, score: double>>"""
 
 
 class Match(NamedTuple):
@@ -55,7 +56,8 @@ def scan_licenses(
     joined by commas. Null and empty texts have no words, empty labels and score 0. Repeated rows
     each count in the word frequencies.
     """
-    index = LicenseIndex(notices, base_phrases, word_rarity(docs, [*notices, *base_phrases]), min_score)
+    idf = word_rarity(docs, [*notices, *base_phrases])
+    index = LicenseIndex(notices, base_phrases, idf, min_score)
 
     def scan(text: bytes) -> tuple[int, list[tuple]]:
         words = words_of(text)

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from playtally.functions.draws import DEFAULT_SEED, random_bits
@@ -37,6 +37,7 @@ _TEXT_BYTES = 4 << 20
 # The strata of training windows without a span. The others are named after a span's kind.
 _PLAIN, _DIGITS = "plain", "digits"
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
+_TRAINING_WINDOWS = f"stratum string, symbols binary, spans {_SPANS}"
 _FINDINGS = "array<struct<kind: string, start: long, end: long, base: boolean>>"
 
 
@@ -131,10 +132,11 @@ def train_span_model(
     Null texts, null lists and incomplete spans label nothing; without any span, nothing is learnt.
     """
     rows = labelled.select(utf8("text").alias("text"), "spans")
-    windows = rows.mapInArrow(_training_windows, f"stratum string, symbols binary, spans {_SPANS}")
-    shuffled = [random_bits(seed, "windows", "symbols"), "symbols", "spans"]
+    windows = rows.mapInArrow(_training_windows, _TRAINING_WINDOWS)
+    ticket = random_bits(seed, "windows", "symbols")
+    shuffled = Window.partitionBy("stratum").orderBy(ticket, "symbols", "spans")
     sample = (
-        windows.withColumn("n", F.dense_rank().over(Window.partitionBy("stratum").orderBy(shuffled)))
+        windows.withColumn("n", F.dense_rank().over(shuffled))
         .where(F.col("n") <= max_windows_per_kind)
         .distinct()
         .collect()
@@ -217,24 +219,30 @@ def _window_batches(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarr
 
 def _training_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each window's symbols, its spans counted from its own start, and its stratum for sampling."""
-    span_type = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
-    schema = pa.schema({"stratum": pa.string(), "symbols": pa.binary(), "spans": pa.list_(span_type)})
+    schema = to_arrow_schema(DataType.fromDDL(_TRAINING_WINDOWS))
     for batch in batches:
-        rows = []
+        distinct = {}
         for encoded, labels in zip(*batch.to_pydict().values()):
-            text, within, reached = _decode(encoded), defaultdict(list), 0
-            spans = [(s["start"], s["end"], s["kind"]) for s in labels or [] if s]
-            for start, end, kind in sorted(span for span in spans if None not in span):
-                if reached <= start < end <= len(text):
-                    reached = end
-                    for n in range((start - _MARGIN) // _CORE, (end + _MARGIN - 1) // _CORE + 1):
-                        at = n * _CORE - _MARGIN
-                        within[n].append((kind, start - at, end - at))
+            text = _decode(encoded)
+            within = _spans_by_window(labels or [], len(text))
             for n, window in enumerate(map(bytes, _windows(text))):
-                has_digits = window.translate(None, b"0123456789") != window
-                stratum = f"={within[n][0][0]}" if within[n] else _DIGITS if has_digits else _PLAIN
-                rows.append({"stratum": stratum, "symbols": window, "spans": within[n]})
-        yield pa.RecordBatch.from_pylist(rows, schema)
+                stratum = _PLAIN if window.translate(None, b"0123456789") == window else _DIGITS
+                stratum = f"={within[n][0].kind}" if within[n] else stratum
+                distinct[window, *within[n]] = (stratum, window, within[n])
+        yield pa.RecordBatch.from_struct_array(pa.array(distinct.values(), pa.struct(schema)))
+
+
+def _spans_by_window(labels: list[dict | None], length: int) -> dict[int, list[Span]]:
+    """The usable labels that reach into each window. Of overlapping ones the first counts."""
+    within, reached = defaultdict(list), 0
+    spans = [(label["start"], label["end"], label["kind"]) for label in labels if label]
+    for start, end, kind in sorted(span for span in spans if None not in span):
+        if reached <= start < end <= length:
+            reached = end
+            for n in range((start - _MARGIN) // _CORE, (end + _MARGIN - 1) // _CORE + 1):
+                at = n * _CORE - _MARGIN
+                within[n].append(Span(kind, start - at, end - at))
+    return within
 
 
 def _findings(base: list[Span], predicted: list[Span]) -> list[tuple]:

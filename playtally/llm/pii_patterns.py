@@ -1,4 +1,4 @@
-"""Personal data that patterns can state: validated base matches, and looser shapes to learn from."""
+"""Personal data that patterns can state: checked base matches, and looser shapes to learn from."""
 
 from collections.abc import Callable
 from typing import NamedTuple

@@ -51,7 +51,7 @@ RULES = (
 _BASE_FAILED = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 _HOLDOUT_SHARE = 0.7
 _CUTOFF_STEPS = 32
-# Each candidate is tuned as if losing a good document were so many times as bad as keeping a bad one.
+# Each candidate is tuned as if a lost good document were so many times worse than a kept bad one.
 _CAUTIONS = (27, 9, 3, 1)
 _SHARED_POOL = "pooled"
 
@@ -106,7 +106,9 @@ def measure(docs: DataFrame, stratum: str, *carried: Column) -> DataFrame:
     )
 
 
-def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def apply_cutoffs(
+    measured: DataFrame, cutoffs: DataFrame, rules: Sequence[Rule] = RULES
+) -> DataFrame:
     """Add ``failed_rules`` and ``kept`` to measured documents."""
     return (
         lookup_join(measured, cutoffs.select("stratum", "cutoffs"), "stratum")
@@ -190,6 +192,10 @@ def _candidates(examples: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     Among equally good cutoffs, the middle one is taken.
     """
+
+    def best_step(rule_number: int) -> Column:
+        return F.max_by("step", F.when(F.col("rule") == rule_number, F.col("gain")))
+
     widths = [(rule.mildest - rule.strictest) / _CUTOFF_STEPS for rule in rules]
     exceeded = [
         F.least(F.ceil((F.expr(rule.score) - rule.strictest) / width), F.lit(_CUTOFF_STEPS + 1))
@@ -210,7 +216,7 @@ def _candidates(examples: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         .groupBy("pool", "caution")
     )
     cutoffs = [
-        (rule.strictest + width * F.expr(f"max_by(step, IF(rule = {n}, gain, NULL))")).alias(rule.name)
+        (rule.strictest + width * best_step(n)).alias(rule.name)
         for n, (rule, width) in enumerate(zip(rules, widths))
     ]
     return best_steps.agg(F.struct(*cutoffs).alias("cutoffs"))

@@ -28,7 +28,9 @@ _BYTES = np.arange(256)
 _BYTE_CLASSES = np.array(
     [
         ~np.isin(_BYTES, list(whitespace.encode())) & (_BYTES >> 6 != 0b10),
-        *(np.isin(_BYTES, list(c.encode())) for c in (_SYMBOLS, ascii_uppercase, digits + punctuation)),
+        np.isin(_BYTES, list(_SYMBOLS.encode())),
+        np.isin(_BYTES, list(ascii_uppercase.encode())),
+        np.isin(_BYTES, list((digits + punctuation).encode())),
     ]
 )
 

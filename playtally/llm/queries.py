@@ -79,7 +79,8 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     lost = F.raise_error(F.format_string("%s at byte %d of %s", damage, "start", "file"))
     record_type = F.when(damage.isNull(), fields["warc-type"]).otherwise(lost)
     stated = F.regexp_extract(F.col("http_head").cast("string"), r"Content-Length: ([0-9]+)", 1)
-    size = F.when(record_type == "revisit", stated.cast("long")).otherwise(F.octet_length("payload"))
+    held = F.octet_length("payload")
+    size = F.when(record_type == "revisit", stated.cast("long")).otherwise(held)
     return warc.read_archives(spark, folder).select(
         warc.page_id_of(fields["warc-record-id"]).alias("page_id"),
         size.alias("payload_bytes"),
@@ -90,7 +91,7 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal data in each document, by the base patterns and a model trained on the corpus."""
+    """Each document's personal data, by the base patterns and a model trained on the corpus."""
     docs = scan(spark, data_dir, "documents")
     model = pii.train_span_model(pii.label_by_shape(docs))
     found = docs.select("doc_id", pii.personal_data(model).alias("found"))

@@ -84,7 +84,9 @@ def importance_resample(
     ratios = log_ratios(ngram_counts(target, buckets), ngram_counts(raw, buckets))
     log_weight = per_text(lambda text: ratios[hashed_ngrams(text, buckets)].sum(), "double")
     noise = -F.ln(-F.ln(uniform(seed, "resampling", "doc_id", "text")))
-    weighed = materialize(raw.select("doc_id", log_weight.alias("log_weight"), noise.alias("noise")))
+    weighed = materialize(
+        raw.select("doc_id", log_weight.alias("log_weight"), noise.alias("noise"))
+    )
     keyed = weighed.selectExpr("doc_id", "log_weight", "log_weight + noise AS gumbel_key")
     ranked = surrogate_keys(keyed, [F.desc("gumbel_key"), "doc_id"], "rank")
     k = math.ceil(round(keep_share * weighed.count(), 6))

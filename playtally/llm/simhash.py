@@ -44,7 +44,8 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     words = text.lower().split()
     shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
     hashes = np.array([xxhash.xxh64_intdigest(b" ".join(s), _SEED) for s in shingles], ">u8")
-    byte_counts = [np.bincount(place, minlength=256) for place in hashes.view("u1").reshape(-1, 8).T]
+    places = hashes.view("u1").reshape(-1, 8).T
+    byte_counts = [np.bincount(place, minlength=256) for place in places]
     majority = 2 * (byte_counts @ _BITS_OF_BYTE) > len(hashes)
     return int.from_bytes(np.packbits(majority).tobytes(), "big", signed=True)
 

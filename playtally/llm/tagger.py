@@ -91,7 +91,8 @@ class Tagger:
         d_both = np.stack([d_scores, d_scores[::-1]], axis=1)
         d_lstm, d_inputs = self._run_backward(steps, weights["output"].mT @ d_both)
         d_embedded = (d_inputs[:, 0] + d_inputs[::-1, 1]).swapaxes(0, 1)
-        d_symbols = np.array([np.bincount(symbols.ravel(), d.ravel(), PADDING + 1) for d in d_embedded])
+        flat = symbols.ravel()
+        d_symbols = np.array([np.bincount(flat, d.ravel(), PADDING + 1) for d in d_embedded])
         return loss, {
             "symbols": d_symbols,
             "classes": d_symbols @ np.eye(len(_CLASSES) + 1)[_CLASS_OF],

@@ -24,7 +24,9 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFra
     return spark.range(0, 1, numPartitions=1).select(F.inline(typed))
 
 
-def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
+) -> DataFrame:
     """Judge every page's URL by ``rules`` (``action``, ``rule``), which may be a table of any size.
 
     A rule fits its host and all subdomains if the URL's path starts with the rule's. The longest

@@ -134,8 +134,8 @@ def _record(stream: BinaryIO, start: int, size: int) -> Record:
     if fields.get("content-type", "").lower().startswith("application/http"):
         head, _, payload = block.partition(_BLANK_LINE)
     # These records state the digest of a payload that they do not hold in full.
-    partial = fields["warc-type"] == "revisit" or {"warc-truncated", "warc-segment-number"} & {*fields}
-    if not partial:
+    cut = "warc-truncated" in fields or "warc-segment-number" in fields
+    if not cut and fields["warc-type"] != "revisit":
         _verify(fields.get("warc-payload-digest"), payload, "payload")
     return Record(start, stop, fields, head, payload)
 

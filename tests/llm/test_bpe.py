@@ -16,11 +16,12 @@ from tests.llm.support import ODD_DOCUMENTS, documents, generated, prose
 from tests.support import assert_same_rows, data_dir, plan_of, rows
 
 BYTES = [bytes([byte]) for byte in range(256)]
+TRICKY_CHARACTERS = " \n\t\r\x1c\x85\xa0\u2003'sStdlrve.,!0٣é中🎲\u0301"
 
 
 def tiktoken_encoder(tokens):
     ranks = {token: rank for rank, token in enumerate(tokens)}
-    encoding = tiktoken.Encoding("test", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("t", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
     return encoding.encode_ordinary
 
 
@@ -53,7 +54,8 @@ def test_the_query_digests_the_same_ids_as_tiktoken_without_a_shuffle(spark, exp
         return len(ids), *(sha256(s.encode()).hexdigest() for s in (" ".join(map(str, ids)), text))
 
     result = queries.token_round_trip(spark, data_dir("sf0.001"))
-    assert rows(result) == sorted((n, *digests(t)) for n, t in generated("documents", "doc_id", "text"))
+    docs = generated("documents", "doc_id", "text")
+    assert rows(result) == sorted((doc_id, *digests(text)) for doc_id, text in docs)
     assert "Exchange" not in plan_of(result)
 
 
@@ -67,13 +69,14 @@ def test_odd_rows(spark, codec, expected_ids):
 
 def test_unknown_ids_decode_to_nothing_and_half_a_character_to_its_bytes(spark, codec):
     half = codec.tokens.index(b"\xc3")
-    table = small_table(spark, enumerate([None, [], [-1, None, half, 10**6]]), "n int, ids array<int>")
+    lists = [None, [], [-1, None, half, 10**6]]
+    table = small_table(spark, enumerate(lists), "n int, ids array<int>")
     decoded = table.coalesce(1).select("n", codec.decode("ids").alias("decoded"))
     assert rows(decoded) == [(0, b""), (1, b""), (2, b"\xc3")]
 
 
 @settings(max_examples=60, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text(" \n\t\r\x1c\x85\xa0\u2003'sStdlrve.,!0٣é中🎲\u0301", max_size=30), min_size=1))
+@given(st.lists(st.text(TRICKY_CHARACTERS, max_size=30), min_size=1))
 def test_any_mixture_of_spaces_contractions_and_scripts(engine, expected_ids, texts):
     assert_encodes(engine, expected_ids, texts)
 

@@ -15,7 +15,8 @@ def test_a_shuffled_path_a_hub_and_odd_links(spark, as_if_large):
     links += [(draw.randrange(1000, 1100), draw.randrange(1000, 1100)) for _ in range(60)]
     expected = [(node, root) for node, root in least_reachable(links).items() if node != root]
     links += [(1, 1), (None, 2), (3, None), (None, None), *links[:5]]
-    assert rows(connected_components(small_table(spark, links, "a long, b long"))) == sorted(expected)
+    roots = connected_components(small_table(spark, links, "a long, b long"))
+    assert rows(roots) == sorted(expected)
 
 
 def test_no_links(spark):

@@ -40,13 +40,15 @@ def test_odd_rows(spark):
     assert_groups(exact_dedup.exact_copies(docs), records)
     kept = exact_dedup.drop_exact_copies(docs)
     assert kept.dtypes == docs.dtypes
-    assert_same_rows(rows(kept, "doc_id", "kept"), [(ids[0], "extra") for ids in groups_of(records)])
+    keepers = [(ids[0], "extra") for ids in groups_of(records)]
+    assert_same_rows(rows(kept, "doc_id", "kept"), keepers)
     assert exact_dedup.drop_exact_copies(documents(spark, [])).collect() == []
 
 
 def test_buckets_are_partitioned_again_until_they_fit(spark, monkeypatch):
     draw, spill, levels = random.Random(1), exact_dedup._spill, []
-    texts = [prose(0, 200)] * 400 + [prose(draw.randrange(300)) for _ in range(800)] + ["y" * 90_000] * 3
+    texts = [prose(draw.randrange(300)) for _ in range(800)]
+    texts += [prose(0, 200)] * 400 + ["y" * 90_000] * 3
     records = list(enumerate(draw.sample(texts, len(texts))))
 
     def watched(*arguments):

@@ -35,11 +35,13 @@ def notices_in(text):
 
 
 def test_the_query_finds_every_base_phrase_and_names_the_licences(spark):
-    result, docs = queries.license_scan(spark, data_dir("sf0.001")), generated("documents", "doc_id", "text")
+    result = queries.license_scan(spark, data_dir("sf0.001"))
+    docs = generated("documents", "doc_id", "text")
     assert rows(result, *BASE_COLUMNS) == [base_by_brute_force(*doc) for doc in sorted(docs)]
     wording = {"mit": "MIT License", "apache-2.0": "Apache License", "cc-by-nc-4.0": "CC BY-NC 4.0"}
-    for (_, text), (_, labels, score) in zip(sorted(docs), rows(result, "doc_id", "labels", "score")):
-        assert all((label in labels.split(",")) == (words in text) for label, words in wording.items())
+    found = rows(result, "doc_id", "labels", "score")
+    for (_, text), (_, labels, score) in zip(sorted(docs), found):
+        assert wording.keys() & labels.split(",") == {n for n in wording if wording[n] in text}
         assert score == (1 if labels else 0)
     assert "Exchange" not in plan_of(result)
 

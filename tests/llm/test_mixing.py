@@ -51,7 +51,8 @@ def assert_sound_plan(plan, records, weights=None, share=1.0):
 def test_the_query_meets_every_target_without_any_python(spark):
     with recorded_plans(spark) as plans:
         plan = queries.source_mix(spark, data_dir("sf0.01")).collect()
-    assert_sound_plan(plan, generated("documents", "doc_id", "text", "lang", "source", scale="sf0.01"))
+    docs = generated("documents", "doc_id", "text", "lang", "source", scale="sf0.01")
+    assert_sound_plan(plan, docs)
     assert not re.search("Python|Pandas|Arrow|RDD|NestedLoop|Cartesian", "".join(plans))
 
 

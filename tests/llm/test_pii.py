@@ -63,7 +63,8 @@ def model(spark):
 def test_the_query_has_the_exact_base_and_adds_what_the_checks_miss(spark):
     result = rows(queries.personal_data_spans(spark, data_dir("sf0.01")))
     added, unchecked = set(), set()
-    for row, (doc_id, text) in zip(result, generated("documents", "doc_id", "text", scale="sf0.01")):
+    docs = sorted(generated("documents", "doc_id", "text", scale="sf0.01"))
+    for row, (doc_id, text) in zip(result, docs):
         base = sorted(plain_base(text), key=lambda span: span[1])
         listed = ["{}:{}:{}".format(*span) for span in base]
         counts = [sum(span[0] == kind for span in base) for kind in PATTERNS]
@@ -76,7 +77,7 @@ def test_the_query_has_the_exact_base_and_adds_what_the_checks_miss(spark):
 
 
 def test_base_matches_equal_the_plain_patterns():
-    parts = [*"0123456789", *"..  --@@+()a_é", "255", "256", "a@b.c", "1.2.3", "4111 1111 1111 1111"]
+    parts = [*"0123456789..  --@@+()a_é", "255", "256", "a@b.c", "1.2.3", "4111 1111 1111 1111"]
     draw, kinds = random.Random(1), set()
     for _ in range(5000):
         text = "".join(draw.choices(parts, k=draw.randrange(25)))
@@ -87,12 +88,14 @@ def test_base_matches_equal_the_plain_patterns():
 
 def test_very_long_runs_are_searched_in_linear_time():
     zeros = "0" * 500_000
-    assert base_spans(f"{'a' * 500_000} @ {zeros} x {zeros}.1.2.3") == [("ip", 1_000_006, 1_500_012)]
+    text = f"{'a' * 500_000} @ {zeros} x {zeros}.1.2.3"
+    assert base_spans(text) == [("ip", 1_000_006, len(text))]
 
 
 def test_held_out_spans_are_found_by_their_context_also_across_windows(model):
     texts, labels = zip(*map(annotated, range(1000, 1200)))
-    found, true = ({(n, *s) for n, own in enumerate(x) for s in own} for x in (model.predict(texts), labels))
+    found = {(n, *span) for n, spans in enumerate(model.predict(texts)) for span in spans}
+    true = {(n, *span) for n, spans in enumerate(labels) for span in spans}
     assert len(found & true) >= 0.95 * len(found | true)
     long = f"{prose(1, 30)} #{'1234567890' * 50} {prose(2, 30)}"
     assert model.predict([long]) == [[("account", long.index("#"), long.index("#") + 501)]]
@@ -134,7 +137,8 @@ def test_gradients_equal_finite_differences():
         for sign in (1, -2, 1):
             weights += sign * step
             losses.append(network.loss(symbols, tags)[0])
-        assert (losses[0] - losses[1]) / 2 == pytest.approx((gradients[name] * step).sum(), rel=1e-4)
+        slope = (gradients[name] * step).sum()
+        assert (losses[0] - losses[1]) / 2 == pytest.approx(slope, rel=1e-4)
 
 
 def test_decoding_equals_trying_every_path():
@@ -142,7 +146,8 @@ def test_decoding_equals_trying_every_path():
     scores, moves = draw.normal(-2, 1.5, (4, 3, 300)), draw.normal(0, 0.7, (3, 3))
     scores[:, 0] = 0
     paths = np.array(list(product(range(3), repeat=4)))
-    totals = scores[np.arange(4), paths].sum(axis=1) + moves[paths[:, :-1], paths[:, 1:]].sum(axis=1)[:, None]
+    totals = scores[np.arange(4), paths].sum(axis=1)
+    totals += moves[paths[:, :-1], paths[:, 1:]].sum(axis=1, keepdims=True)
     best = paths[totals.argmax(axis=0)].T
     assert (tagger.viterbi(scores, moves) == best).all()
     settled = ~tagger._may_hold_span(scores, moves)

@@ -9,7 +9,8 @@ from tests.llm.support import ODD_DOCUMENTS, documents, prose
 
 def corpus_folder(spark, folder, records, labels):
     documents(spark, records).write.parquet(str(folder / "documents.parquet"))
-    small_table(spark, labels, "doc_id long, quality int").write.parquet(str(folder / "labels.parquet"))
+    labelled = small_table(spark, labels, "doc_id long, quality int")
+    labelled.write.parquet(str(folder / "labels.parquet"))
     return str(folder)
 
 
@@ -19,7 +20,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, m
     copy = [(500, clean[0][1].replace(" ", " \t"), "en", "s1")]
     near_copy = [(501, clean[1][1].capitalize(), "en", "s1")]
     labels = [(doc[0], 1) for doc in clean] + [(doc[0], 0) for doc in junk[:10]]
-    folder = corpus_folder(spark, tmp_path, [*ODD_DOCUMENTS, *clean, *junk, *copy, *near_copy], labels)
+    records = [*ODD_DOCUMENTS, *clean, *junk, *copy, *near_copy]
+    folder = corpus_folder(spark, tmp_path, records, labels)
 
     seen = []
 

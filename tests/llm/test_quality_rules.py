@@ -23,7 +23,7 @@ def base_by_brute_force(doc_id, text):
     lines = [line for line in (text or "").split("\n") if re.search(word, line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     seen = Counter(windows)
-    repeats = len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(5)})
+    repeats = len({at + n for at, gram in enumerate(windows) if seen[gram] > 1 for n in range(5)})
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     failed = len(words) < 10 or 100 * repeats > 20 * len(words)
     sizes = len(words), len("".join(words))
@@ -32,7 +32,8 @@ def base_by_brute_force(doc_id, text):
 
 def with_symbols(seed, share):
     """A text in which a share of the words carries a symbol."""
-    return " ".join(word + "#" * (n < 100 * share) for n, word in enumerate(prose(seed, 100).split()))
+    words = prose(seed, 100).split()
+    return " ".join(word + "#" * (n < 100 * share) for n, word in enumerate(words))
 
 
 def population(first_id, size):
@@ -79,7 +80,8 @@ def test_cutoffs_differ_by_stratum_and_keep_their_promise_on_new_documents(spark
     known, new = dict(population(0, 3000)), dict(population(10_000, 3000))
     known |= {(5000 + n, with_symbols(n, 0.6 * (n % 2)), "rare", "a"): 1 - n % 2 for n in range(20)}
     labels = small_table(spark, [(doc[0], good) for doc, good in known.items()], LABELS)
-    cutoffs = quality_rules.calibrate(quality_rules.measure(documents(spark, known), "lang"), labels)
+    seen, unseen = (quality_rules.measure(documents(spark, docs), "lang") for docs in (known, new))
+    cutoffs = quality_rules.calibrate(seen, labels)
 
     plain, code = sorted(cutoffs.collect())
     assert plain.cutoffs.symbols < 0.2 and code.cutoffs.symbols > 0.3
@@ -87,7 +89,7 @@ def test_cutoffs_differ_by_stratum_and_keep_their_promise_on_new_documents(spark
         bound = binomial_upper_bound(row.false_rejections, row.held_out, 0.05 / 3)
         assert row.risk_bound == pytest.approx(bound) and bound <= 0.05
 
-    judged = quality_rules.apply_cutoffs(quality_rules.measure(documents(spark, new), "lang"), cutoffs)
+    judged = quality_rules.apply_cutoffs(unseen, cutoffs)
     kept = dict(rows(judged, "doc_id", "kept"))
     for lang in ("code", None):
         fates = Counter((good, kept[doc[0]]) for doc, good in new.items() if doc[2] == lang)
@@ -98,7 +100,8 @@ def test_cutoffs_differ_by_stratum_and_keep_their_promise_on_new_documents(spark
 @pytest.mark.parametrize(("failures", "trials"), [(0, 59), (1, 10), (7, 200), (400, 1000)])
 def test_the_bound_is_the_rate_at_which_so_few_failures_are_just_that_unlikely(failures, trials):
     rate = binomial_upper_bound(failures, trials, 0.01)
-    terms = [math.comb(trials, k) * rate**k * (1 - rate) ** (trials - k) for k in range(failures + 1)]
+    counts = range(failures + 1)
+    terms = [math.comb(trials, k) * rate**k * (1 - rate) ** (trials - k) for k in counts]
     assert sum(terms) == pytest.approx(0.01)
 
 

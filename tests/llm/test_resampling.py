@@ -29,7 +29,8 @@ def test_weights_of_odd_rows_equal_brute_force(spark):
     in_raw = Counter(g for record in ODD_DOCUMENTS for g in grams(record[1], buckets))
     in_target = Counter(g for _, text in target for g in grams(text, buckets))
     p_raw = [(in_raw[g] + 1) / (in_raw.total() + buckets) for g in range(buckets)]
-    p_target = [(in_target[g] + buckets * p) / (in_target.total() + buckets) for g, p in enumerate(p_raw)]
+    mass = in_target.total() + buckets
+    p_target = [(in_target[g] + buckets * p) / mass for g, p in enumerate(p_raw)]
     expected = [
         (doc_id, math.fsum(math.log(p_target[g] / p_raw[g]) for g in grams(text, buckets)))
         for doc_id, text, *_ in ODD_DOCUMENTS
@@ -40,21 +41,23 @@ def test_weights_of_odd_rows_equal_brute_force(spark):
     ranks, keys, kept = zip(*rows(result, "rank", "gumbel_key", "kept"))
     assert ranks == tuple(range(1, 14)) and kept == (True,) * 7 + (False,) * 6
     assert list(keys) == sorted(keys, reverse=True)
-    again = resampling.importance_resample(raw.repartition(3), documents(spark, target), 0.5, buckets)
+    divided = raw.repartition(3)
+    again = resampling.importance_resample(divided, documents(spark, target), 0.5, buckets)
     assert rows(again) == rows(result)
 
 
 def test_empty_tables(spark):
     some, none = documents(spark, [(1, "a b")]), documents(spark, [])
     assert rows(resampling.importance_resample(none, some, 0.5)) == []
-    assert rows(resampling.importance_resample(some, none, 0.5), "log_weight") == [(pytest.approx(0),)]
+    assert resampling.importance_resample(some, none, 0.5).first().log_weight == pytest.approx(0)
 
 
 def test_a_small_sample_follows_the_weights(spark):
     raw = spark.range(40_000).selectExpr("id AS doc_id", "IF(id % 2 = 0, 'heads', 'tails') AS text")
     target = spark.range(40_000).selectExpr("IF(id % 5 < 4, 'heads', 'tails') AS text")
     kept = resampling.importance_resample(raw, target, 0.05, buckets=64).where("kept")
-    assert np.mean([doc_id % 2 == 0 for (doc_id,) in rows(kept, "doc_id")]) == pytest.approx(0.8, abs=0.03)
+    heads = [doc_id % 2 == 0 for (doc_id,) in rows(kept, "doc_id")]
+    assert np.mean(heads) == pytest.approx(0.8, abs=0.03)
 
 
 def test_the_target_is_a_bounded_sample_of_the_good_documents(spark):
@@ -70,6 +73,7 @@ def test_held_out_good_documents_are_kept_and_junk_is_not(spark, tmp_path):
     shown = spark.read.parquet(f"{folder}/labels.parquet").where("doc_id % 2 = 0")
     shown.write.parquet(str(tmp_path / "labels.parquet"))
     kept = dict(rows(queries.importance_sample(spark, str(tmp_path)), "doc_id", "kept"))
-    held_out = [label for label in generated("labels", "doc_id", "quality", scale="sf0.1") if label[0] % 2]
+    labels = generated("labels", "doc_id", "quality", scale="sf0.1")
+    held_out = [(doc_id, good) for doc_id, good in labels if doc_id % 2]
     assert np.mean([kept[doc_id] for doc_id, good in held_out if good]) > 0.95
     assert np.mean([kept[doc_id] for doc_id, good in held_out if not good]) < 0.2

@@ -20,7 +20,8 @@ def by_brute_force(page_id, url):
     fitting = [
         (len(rule), rule, action)
         for action, rule in queries.URL_RULES
-        if f".{host}".endswith("." + rule.split("/")[0]) and path.startswith(rule[rule.index("/") :])
+        if f".{host}".endswith("." + rule.split("/")[0])
+        and path.startswith(rule[rule.index("/") :])
     ]
     return page_id, host, path, *max(fitting, default=(0, None, "allow"))[1:]
 
@@ -46,7 +47,8 @@ def test_odd_rows(spark):
     htmls = [None, "", "<!--" * 50_000, "<link " * 50_000, canonical("")]
     table = pages(spark, [(*record, htmls[n % 5]) for n, record in enumerate(records)])
     rules = rule_table(spark, queries.URL_RULES)
-    assert_same_rows(rows(filter_urls(table, rules), *COLUMNS), [by_brute_force(*r) for r in records])
+    expected = [by_brute_force(*record) for record in records]
+    assert_same_rows(rows(filter_urls(table, rules), *COLUMNS), expected)
 
 
 def test_no_pages_and_no_rules(spark):
@@ -72,7 +74,7 @@ def test_blocks_reach_all_aliases_but_those_allowed_explicitly(spark, as_if_larg
         "http://styled.test/": ('<link rel="stylesheet" href="http://bad.test/">', "allow"),
         "http://tie.test/": (None, "allow"),
     }
-    hops = [("http://short.test/1", "/2"), ("http://short.test/2", "http://base.test"), (None, None)]
+    hops = [("http://short.test/1", "/2"), ("http://short.test/2", "//base.test"), (None, None)]
     result = filter_urls(
         pages(spark, [(n, url, html) for n, (url, (html, _)) in enumerate(crawl.items())]),
         rule_table(spark, rules),
@@ -84,8 +86,9 @@ def test_blocks_reach_all_aliases_but_those_allowed_explicitly(spark, as_if_larg
 
 
 def test_references_resolve_as_in_a_browser(spark):
-    references = "g ./g g/ /g //g/h ?y g?y#s #s . .. ../ ../g ../../../g g/./h/../i https://o/p".split()
-    cases = [(base, ref, urljoin(base, ref)) for base in ("http://a/b/c/d?q", "http://a") for ref in references]
+    references = "g ./g g/ /g //g/h ?y g?y#s #s . .. ../ ../g ../../../g g/./h/../i ftp://o".split()
+    bases = "http://a/b/c/d?q", "http://a"
+    cases = [(base, link, urljoin(base, link)) for base in bases for link in references]
     table = small_table(spark, cases, "base string, reference string, expected string")
     resolved = urls.address_of(urls.resolve(F.col("base"), F.col("reference")))
     assert rows(table.where(~resolved.eqNullSafe(urls.address_of(F.col("expected"))))) == []

@@ -17,7 +17,8 @@ PAYLOADS = [prose(n, 8).encode() for n in range(3)]
 
 
 def pieces(compressed, payloads=PAYLOADS):
-    fields = [{"WARC-Type": "resource", "WARC-Record-ID": f"<urn:x:{n}>"} for n in range(len(payloads))]
+    ids = [f"<urn:x:{n}>" for n in range(len(payloads))]
+    fields = [{"WARC-Type": "resource", "WARC-Record-ID": record_id} for record_id in ids]
     records = list(map(format_record, fields, payloads))
     return [gzip.compress(record, mtime=0) for record in records] if compressed else records
 
@@ -27,7 +28,8 @@ def read(data):
     items = list(salvage(io.BytesIO(data)))
     ranges = list(dict.fromkeys(item[:2] for item in items))
     assert [0, *(stop for _, stop in ranges)] == [*(start for start, _ in ranges), len(data)]
-    return [i.payload for i in items if isinstance(i, Record)], [i for i in items if isinstance(i, Gap)]
+    payloads = [item.payload for item in items if isinstance(item, Record)]
+    return payloads, [item for item in items if isinstance(item, Gap)]
 
 
 def test_the_query_matches_its_sql_and_the_payload_digests(spark, tmp_path, as_if_large):
@@ -38,7 +40,8 @@ def test_the_query_matches_its_sql_and_the_payload_digests(spark, tmp_path, as_i
     expected = sql_rows(ARCHIVE_RECORD_TYPES_SQL, "pages", tmp_path)
     assert_same_rows(result.drop("payload_digest").collect(), expected)
     digests = [(n, hashlib.sha1((html or "").encode()).digest()) for n, _, html in records]
-    assert [(n, base64.b32decode(d)) for n, d in rows(result, "page_id", "payload_digest")] == digests
+    stated = rows(result, "page_id", "payload_digest")
+    assert [(n, base64.b32decode(digest)) for n, digest in stated] == digests
 
 
 def test_odd_rows_come_back_exactly(spark, tmp_path):
