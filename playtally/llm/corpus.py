@@ -26,13 +26,18 @@ def group_key(name: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit(""))
 
 
+def arrow_type(sql_type: str) -> pa.DataType:
+    """The Arrow form of a SQL type or column list. Parsing it needs the session."""
+    return to_arrow_type(DataType.fromDDL(sql_type))
+
+
 def per_text(function: Callable[[bytes], Any], result_type: str, text: str = "text") -> Column:
     """Apply a function to each text's bytes. Texts reach it in Arrow batches."""
-    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+    results = arrow_type(result_type)
 
     @F.arrow_udf(result_type)
     def each_text(texts: pa.Array) -> pa.Array:
-        return pa.array([function(value.as_py()) for value in texts], arrow_type)
+        return pa.array([function(value.as_py()) for value in texts], results)
 
     return each_text(utf8(text))
 
@@ -50,7 +55,7 @@ def row_key(*content: str) -> Column:
 
 
 def pick_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``wanted`` lists by ``row_key``, each ``copies`` times.
+    """The rows of ``docs`` that ``wanted`` lists by ``row_key``, ``copies`` times per entry.
 
     Rows with the same key are repeats of one row, and are reduced to it before the shuffle. All
     columns come through unchanged, whatever their names.

@@ -9,6 +9,7 @@ the set with the highest total score is chosen.
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -18,11 +19,9 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-from pyspark.sql.types import DataType
 
 from playtally.functions.draws import DEFAULT_SEED, random_bits
-from playtally.llm.corpus import even_slices, per_text, utf8
+from playtally.llm.corpus import arrow_type, even_slices, per_text, utf8
 from playtally.llm.pii_patterns import KINDS, Span, base_spans, shape_spans
 from playtally.llm.tagger import NON_ASCII, PADDING, Tagger
 
@@ -132,7 +131,8 @@ def train_span_model(
     Null texts, null lists and incomplete spans label nothing; without any span, nothing is learnt.
     """
     rows = labelled.select(utf8("text").alias("text"), "spans")
-    windows = rows.mapInArrow(_training_windows, _TRAINING_WINDOWS)
+    cut = partial(_training_windows, row_type=arrow_type(_TRAINING_WINDOWS))
+    windows = rows.mapInArrow(cut, _TRAINING_WINDOWS)
     ticket = random_bits(seed, "windows", "symbols")
     shuffled = Window.partitionBy("stratum").orderBy(ticket, "symbols", "spans")
     sample = (
@@ -165,7 +165,7 @@ def personal_data(model: SpanModel, text: str = "text") -> Column:
     All base matches are there, and the model's spans but those within a base match. Positions count
     code points, the end excluded. Null and empty texts give an empty array.
     """
-    arrow_type = to_arrow_type(DataType.fromDDL(_FINDINGS))
+    result_type = arrow_type(_FINDINGS)
 
     @F.arrow_udf(_FINDINGS)
     def find_personal_data(batch: pa.Array) -> pa.Array:
@@ -173,7 +173,7 @@ def personal_data(model: SpanModel, text: str = "text") -> Column:
         for part in even_slices(pc.binary_length(batch).to_numpy(), _TEXT_BYTES):
             texts = [_decode(text) for text in batch[part].to_pylist()]
             found += map(_findings, map(base_spans, texts), model.predict(texts))
-        return pa.array(found, arrow_type)
+        return pa.array(found, result_type)
 
     return find_personal_data(utf8(text))
 
@@ -217,9 +217,10 @@ def _window_batches(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarr
         yield owners[batch], starts[batch], np.ascontiguousarray(symbols[batch].T, np.intp)
 
 
-def _training_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _training_windows(
+    batches: Iterator[pa.RecordBatch], row_type: pa.DataType
+) -> Iterator[pa.RecordBatch]:
     """Each window's symbols, its spans counted from its own start, and its stratum for sampling."""
-    schema = to_arrow_schema(DataType.fromDDL(_TRAINING_WINDOWS))
     for batch in batches:
         distinct = {}
         for encoded, labels in zip(*batch.to_pydict().values()):
@@ -229,7 +230,7 @@ def _training_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 stratum = _PLAIN if window.translate(None, b"0123456789") == window else _DIGITS
                 stratum = f"={within[n][0].kind}" if within[n] else stratum
                 distinct[window, *within[n]] = (stratum, window, within[n])
-        yield pa.RecordBatch.from_struct_array(pa.array(distinct.values(), pa.struct(schema)))
+        yield pa.RecordBatch.from_struct_array(pa.array(distinct.values(), row_type))
 
 
 def _spans_by_window(labels: list[dict | None], length: int) -> dict[int, list[Span]]:
