@@ -1,13 +1,15 @@
 """Licence scanning with a positional index of rare words.
 
 A first pass counts the documents that use each word of the templates. Each template is then indexed
-under its highest-IDF words, just enough of them that no match can lack them all. In the second
-pass a file's rare words are looked up, and postings that put a template's start at the same place
-in the file form one candidate. A candidate is a match if enough of the template's weight stands at
-the right relative positions and all its key phrases are there. No text is shuffled.
+under its highest-IDF words, just enough of them that every match must have two. In the second pass
+a file's rare words are looked up and their postings intersected: where two of them put a template's
+start at the same place in the file, that is a candidate. It is a match if enough of the template's
+weight stands at the right relative positions and all its key phrases are there. No text is
+shuffled.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -100,14 +102,18 @@ class Pattern:
         self.shift = 0 if self.verbatim else len(self.words) // _WORDS_PER_SHIFT + 1
         self.key_phrases = [_padded(words_of(phrase.encode())) for phrase in template.key_phrases]
 
-    def rare_places(self, min_score: float) -> Iterator[int]:
-        """The places of the rarest words, until the remaining ones are too light for a match."""
-        total = left = math.fsum(self.weights)
-        for place in sorted(range(len(self.words)), key=lambda place: -self.weights[place]):
-            yield place
-            left -= self.weights[place]
-            if self.verbatim or left < min_score * total:
-                return
+    def rare_places(self, min_score: float) -> tuple[list[int], int]:
+        """The places of the fewest rarest words of which a match has two, and that quorum.
+
+        If one word alone can make a match, these are all the places, and the quorum is 1.
+        """
+        places = sorted(range(len(self.words)), key=lambda place: -self.weights[place])
+        weights = sorted(self.weights, reverse=True)
+        needed = math.fsum(weights) * (1 if self.verbatim else min_score)
+        for count in range(2, len(places) + 1):
+            if math.fsum([weights[0], *weights[count:]]) < needed:
+                return places[:count], 2
+        return places, 1
 
     def verify(self, words: list[bytes], start: int, min_score: float) -> Match | None:
         """The match whose template begins at word ``start``, if there is one."""
@@ -140,20 +146,32 @@ class LicenseIndex:
         self.patterns = [Pattern(template, False, idf) for template in notices]
         self.patterns += [Pattern(template, True, idf) for template in base_phrases]
         self.postings: dict[bytes, list[tuple[int, int]]] = {}
+        self.quorums = []
         for number, pattern in enumerate(self.patterns):
-            for place in pattern.rare_places(min_score):
+            places, quorum = pattern.rare_places(min_score)
+            self.quorums.append(quorum)
+            for place in places:
                 self.postings.setdefault(pattern.words[place], []).append((number, place))
 
-    def find(self, words: list[bytes]) -> list[Match]:
-        """Every base match, and the notices that no better match explains, in text order."""
+    def candidates(self, words: list[bytes]) -> Iterator[tuple[Pattern, int]]:
+        """The templates and starts on which enough postings of the file's rare words agree."""
         postings = self.postings
-        candidates = {
+        votes = Counter(
             (number, at - place)
             for at, word in enumerate(words)
             if word in postings
             for number, place in postings[word]
-        }
-        verified = (self.patterns[n].verify(words, at, self.min_score) for n, at in candidates)
+        )
+        for number, start in votes:
+            pattern = self.patterns[number]
+            near = range(start - pattern.shift, start + pattern.shift + 1)
+            if sum(votes[number, other] for other in near) >= self.quorums[number]:
+                yield pattern, start
+
+    def find(self, words: list[bytes]) -> list[Match]:
+        """Every base match, and the notices that no better match explains, in text order."""
+        candidates = self.candidates(words)
+        verified = (pattern.verify(words, start, self.min_score) for pattern, start in candidates)
         matches = [match for match in verified if match]
         base = [match for match in matches if match.base]
         return sorted([*base, *_outermost([match for match in matches if not match.base])])

@@ -62,7 +62,9 @@ def test_words_that_fewer_documents_use_weigh_more(spark):
     idf = licenses.word_rarity(docs, [Template("x", "the apache license")])
     assert 0 < idf[b"the"] < idf[b"apache"] < idf[b"license"]
     index = licenses.LicenseIndex([], [Template("x", "the apache license")], idf)
-    assert index.postings == {b"license": [(0, 2)]}
+    assert index.postings == {b"license": [(0, 2)], b"apache": [(0, 1)]}
+    words = b"license apache x license an apache license".split()
+    assert [start for _, start in index.candidates(words)] == [4]
 
 
 @pytest.mark.parametrize("notice", NOTICES, ids=lambda notice: notice.label)
