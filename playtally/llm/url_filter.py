@@ -40,9 +40,10 @@ def filter_urls(
     a null, an empty host or another action than ``allow`` or ``block`` are ignored.
     """
     rules = _parse_rules(rules)
-    crawled = materialize(pages.select("page_id", "url", urls.head_tags(pages.html).alias("tags")))
+    tags, row = urls.head_tags(F.col("html")).alias("tags"), F.monotonically_increasing_id()
+    crawled = materialize(pages.select("page_id", "url", tags, row.alias("row")))
     links = _alias_links(crawled, redirects)
-    judged = _with_rule(crawled.select("page_id", "url"), rules)
+    judged = _with_rule(crawled.drop("tags"), rules)
     inherited = lookup_join(
         materialize(judged.withColumn("address", urls.address_of(F.col("url")))),
         _inherited_blocks(links, rules),
@@ -60,29 +61,38 @@ def filter_urls(
 
 
 def _parse_rules(rules: DataFrame) -> DataFrame:
+    """One row per ``scope``, a domain and path prefix, with the rule that decides there."""
     as_url = F.concat(F.lit("://"), "rule")
-    parsed = rules.select(
-        "action", "rule", urls.host_of(as_url).alias("domain"), urls.path_of(as_url).alias("prefix")
+    precedence = F.struct(F.length("rule"), F.col("action") == "allow", "rule", "action")
+    return materialize(
+        rules.where("action IN ('allow', 'block')")
+        .groupBy(urls.host_of(as_url).alias("domain"), urls.path_of(as_url).alias("prefix"))
+        .agg(F.max(precedence).alias("decision"))
+        .where("domain != ''")
+        .selectExpr("domain", "length(prefix) AS length", "domain || prefix AS scope", "decision")
     )
-    return materialize(parsed.where("action IN ('allow', 'block') AND domain != ''").distinct())
 
 
 def _with_rule(table: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add each ``url``'s ``host`` and ``path``, and the ``rule`` and ``action`` that decide it."""
+    """Add to distinct rows their ``url``'s ``host``, ``path``, ``rule`` and ``action``.
+
+    A URL probes each of its domains once per prefix length in use there, however many rules that
+    domain has.
+    """
     most_labels = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     domains = [F.substring_index("host", ".", -labels) for labels in range(1, most_labels + 1)]
-    candidates = materialize(
-        table.groupBy(*table.columns)
-        .agg(F.count("*").alias("repeats"))
-        .withColumns({"host": urls.host_of(F.col("url")), "path": urls.path_of(F.col("url"))})
-    ).withColumn("domain", F.explode(F.array_distinct(F.array(*domains))))
-    precedence = F.struct(F.length("rule"), F.col("action") == "allow", "rule", "action")
+    parts = {"host": urls.host_of(F.col("url")), "path": urls.path_of(F.col("url"))}
+    each_domain = F.explode_outer(F.array_distinct(F.array(*domains)))
+    probes = lookup_join(
+        table.withColumns(parts).withColumn("domain", each_domain),
+        rules.select("domain", "length").distinct(),
+        "domain",
+    ).selectExpr(*table.columns, *parts, "domain || left(path, length) AS scope")
     return (
-        lookup_join(candidates, rules, "domain")
-        .groupBy(*table.columns, "host", "path", "repeats")
-        .agg(F.max(F.when(F.startswith("path", "prefix"), precedence)).alias("best"))
-        .withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
-        .select(*table.columns, "host", "path", "best.rule", "best.action")
+        lookup_join(probes, rules.select("scope", "decision"), "scope")
+        .groupBy(*table.columns, *parts)
+        .agg(F.max("decision").alias("best"))
+        .select(*table.columns, *parts, "best.rule", "best.action")
     )
 
 

@@ -51,6 +51,13 @@ def test_odd_rows(spark):
     assert_same_rows(rows(filter_urls(table, rules), *COLUMNS), expected)
 
 
+def test_a_long_list_of_rules_on_one_hot_host(spark, as_if_large):
+    crawl = spark.range(9000).selectExpr("id page_id", "'x://w.hot.test/' || id url", "'' html")
+    rules = spark.range(1, 3000).selectExpr("'block' action", "'hot.test/' || id rule")
+    expected = [(n, f"hot.test/{n if n < 3000 else n // 10}" if n else None) for n in range(9000)]
+    assert rows(filter_urls(crawl, rules), "page_id", "rule") == expected
+
+
 def test_no_pages_and_no_rules(spark):
     assert rows(filter_urls(pages(spark, []), rule_table(spark, []))) == []
 
