@@ -6,7 +6,7 @@ again with a fresh hash, level by level, until they fit. Hashes only choose buck
 records are equal when their complete content is.
 
 Before each partitioning, a task folds the copies that it holds into one leader with the same
-table, so a text that makes up a third of the corpus reaches its bucket once per batch.
+table, so a text that makes up a third of the corpus reaches its bucket once per task.
 """
 
 from collections.abc import Iterator
@@ -117,19 +117,24 @@ def _spill(records: DataFrame, buckets: int, budget: int, level: int) -> DataFra
     # Sorting brings copies together, and lets a retried task number and fold its records alike.
     numbered = (
         records.withColumn("hash", _content_hash(level))
-        .sortWithinPartitions("hash", "origin")
+        .sortWithinPartitions("hash", F.asc_nulls_last("doc_id"), "origin")
         .withColumn("number", F.monotonically_increasing_id())
         .withColumn("leader", F.col("number"))
     )
     partitioned = (
-        numbered.mapInArrow(_fold_copies, numbered.schema.toNullable())
+        numbered.mapInArrow(_fold_copies, numbered.schema)
         .repartition(buckets, F.expr("IF(number = leader, hash, number)"))
         .sortWithinPartitions(F.expr("number != leader"), "hash")
         .withColumn("bucket", F.spark_partition_id())
         .withColumn("bytes", F.octet_length("content") + _RECORD_BYTES)
     )
     # The leaders of a bucket that fits lie in its file's first row group, which no scan divides.
-    layout = {"compression": "zstd", "maxRecordsPerFile": 0, "parquet.block.size": 4 * budget}
+    layout = {
+        "compression": "zstd",
+        "maxRecordsPerFile": 0,
+        "parquet.block.size": 4 * budget,
+        "parquet.block.row.count.limit": 2**31 - 1,
+    }
     return store_parquet(partitioned, scratch_path(records.sparkSession, "spill"), **layout)
 
 
@@ -155,15 +160,25 @@ def _group(records: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Point each record at its batch's leader for that content. Only leaders keep their content."""
-    for batch in batches:
+    """Point each record at its task's leader for that content. Only leaders keep their content.
+
+    Records come in hash order, so only the leaders of a batch's last hash can gain more copies.
+    """
+    waiting: list[pa.RecordBatch] = []
+    for arrived in batches:
+        batch = pa.concat_batches([*waiting, arrived])
         winner, copies = _group(batch)
-        folded = {
+        leads, hashes = winner == np.arange(len(batch)), batch["hash"].to_numpy()
+        changed = {
             "leader": batch["number"].take(winner),
             "copies": pa.array(copies),
-            "content": pc.if_else(winner == np.arange(len(batch)), batch["content"], None),
+            "content": pc.if_else(leads, batch["content"], b""),
         }
-        yield pa.record_batch({name: folded.get(name, batch[name]) for name in batch.schema.names})
+        columns = [changed.get(name, batch[name]) for name in batch.schema.names]
+        folded, waits = pa.record_batch(columns, batch.schema), leads & (hashes == hashes[-1])
+        waiting = [folded.filter(waits)]
+        yield folded.filter(~waits)
+    yield from waiting
 
 
 def _load_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

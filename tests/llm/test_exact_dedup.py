@@ -68,6 +68,12 @@ def test_buckets_are_partitioned_again_until_they_fit(spark, monkeypatch):
     assert all(records_in[bucket] == 1 or size <= 30_000 for bucket, size in bytes_in.items())
 
 
+def test_copies_that_each_fill_a_batch_and_a_bucket_still_meet(spark):
+    records = [(n, "ab"[n % 2] * 5000) for n in range(40, 0, -1)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1}):
+        assert_groups(exact_dedup.exact_copies(documents(spark, records), 4000), records)
+
+
 def test_equal_hashes_do_not_make_texts_equal(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "_content_hash", lambda level: F.lit(-7).cast("long"))
     records = [(n, f"{'same start ' * 50}{n % 20}") for n in range(60)]
