@@ -90,8 +90,7 @@ def mix(
 ) -> DataFrame:
     """The mixed corpus: each row, with all its columns, as often as ``plan_mix`` takes it."""
     plan = plan_mix(docs, weights, share, max_copies, seed)
-    wanted = plan.where("copies > 0").groupBy("row_key").agg(F.sum("copies").alias("copies"))
-    return pick_rows(docs, row_key("text", "source"), wanted)
+    return pick_rows(docs, row_key("text", "source"), plan.where("copies > 0"))
 
 
 def _source_targets(
