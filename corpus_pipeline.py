@@ -6,8 +6,6 @@ their input's columns, whatever their names. Null and empty texts go in the firs
 rows in the second, and ties always keep the least id. An empty table stays empty.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.llm import exact_dedup, mixing, quality_rules, simhash
@@ -61,7 +59,14 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder."""
-    docs = scan(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    return _result_of(spark, sf_dir, len(STAGES))
+
+
+def _result_of(spark: SparkSession, sf_dir: str, stages: int) -> DataFrame:
+    """The stored result of the first stages. Its input is released as soon as it is stored."""
+    if not stages:
+        return scan(spark, sf_dir, "documents")
+    _, last = STAGES[stages - 1]
+    return materialize_result(
+        spark, lambda: last(spark, _result_of(spark, sf_dir, stages - 1), sf_dir)
+    )
