@@ -65,17 +65,18 @@ def scan_licenses(
         words = words_of(text)
         return len(words), [match[:-1] for match in index.find(words)]
 
-    scanned = docs.select("doc_id", per_text(scan, _SCAN).alias("scan"))
-    return scanned.withColumn("base", F.expr("filter(scan.matches, m -> m.base)")).selectExpr(
+    # Behind a generator a text is scanned once, and not again for a filter on the result.
+    scanned = docs.select("doc_id", F.inline(F.array(per_text(scan, _SCAN))))
+    return scanned.withColumn("base", F.expr("filter(matches, m -> m.base)")).selectExpr(
         "doc_id",
-        "scan.n_words",
+        "n_words",
         "bigint(size(base)) AS n_base",
         "array_min(base.start) AS first_word",
         "array_max(base.start) AS last_word",
         "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
-        "array_join(sort_array(array_distinct(scan.matches.label)), ',') AS labels",
-        "coalesce(array_max(scan.matches.score), 0D) AS score",
-        "scan.matches",
+        "array_join(sort_array(array_distinct(matches.label)), ',') AS labels",
+        "coalesce(array_max(matches.score), 0D) AS score",
+        "matches",
     )
 
 
