@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.times import time_slot
 from playtally.operators.events import LOG_ORDER, signed_in
-from playtally.operators.skew import hot_keys
+from playtally.operators.skew import among, hot_keys
 from playtally.operators.summaries import stack
 
 _HOT_SLOT = timedelta(minutes=5)
@@ -26,8 +26,7 @@ def with_latest_session(events: DataFrame, sessions: DataFrame, *fields: str) ->
     starts = signed_in(sessions).select(
         "player_id", "event_ts", F.struct(*LOG_ORDER, *fields).alias("session")
     )
-    player = F.col("player_id")
-    is_hot = player.isNull() | player.isin([*hot_keys(stack(events, starts), "player_id")])
+    is_hot = among("player_id", hot_keys(stack(events, starts), "player_id"))
     slot = F.when(is_hot, time_slot(F.col("event_ts"), _HOT_SLOT))
     asking = events.withColumns({"slot": slot, "asking": F.lit(True)})
     starts = starts.withColumn("slot", slot)

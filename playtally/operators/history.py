@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from playtally.functions.times import seconds_between, time_slot
 from playtally.operators.events import signed_in
 from playtally.operators.ordering import running_total
-from playtally.operators.skew import hot_keys, lookup_join
+from playtally.operators.skew import among, hot_keys, lookup_join
 from playtally.operators.summaries import stack
 from playtally.sources.scratch import materialize
 
@@ -30,7 +30,7 @@ def versions(instants: DataFrame, key: str, state: Sequence[str], *measures: Col
     version's state as a struct, and ``measures``, which aggregate its instants.
     """
     instants = materialize(instants)
-    is_hot = F.col(key).isin([*hot_keys(instants, key)])
+    is_hot = among(key, hot_keys(instants, key))
     slotted = instants.withColumn("slot", F.when(is_hot, time_slot(F.col("time"), _HOT_SLOT)))
     previous = F.col("previous")
     changed = F.struct(*state) != previous.dropFields("time")

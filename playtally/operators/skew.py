@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from collections.abc import Collection
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,12 @@ def hot_keys(rows: DataFrame, key: str) -> dict[Any, float]:
     return {value: n * shares / total for value, n in counts.items() if n * shares > total}
 
 
+def among(key: str, values: Collection) -> Column:
+    """Whether a key is one of some values, which may include null. The answer is never null."""
+    filled = [value for value in values if value is not None]
+    return F.when(F.isnull(key), None in values).otherwise(F.col(key).isin(filled))
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Left or inner join of many rows to a table with few rows per key, whatever the skew.
 
@@ -53,8 +60,7 @@ def _salt_count(key: str, hot: dict[Any, float]) -> Column:
         tiers[2 ** math.ceil(math.log2(_SALTS_PER_SHARE * shares))].append(value)
     ways = F.lit(1)
     for salts, values in tiers.items():
-        belongs = F.when(F.col(key).isNull(), None in values).otherwise(F.col(key).isin(values))
-        ways = F.when(belongs, salts).otherwise(ways)
+        ways = F.when(among(key, values), salts).otherwise(ways)
     return ways
 
 

@@ -109,9 +109,9 @@ class DatedTable(_Table):
             .parquet(self.path)
         )
 
-    def read(self, since: date = date.min) -> DataFrame:
+    def read(self, since: date | None = None) -> DataFrame:
         """All stored rows, or those from a date on."""
-        dates = [value for value in self._partition_values("date") if value >= since.isoformat()]
+        dates = [day for day in self._partition_values("date") if not since or day >= str(since)]
         return self._scan("date", dates).select(self.columns)
 
 

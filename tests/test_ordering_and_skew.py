@@ -109,6 +109,16 @@ def test_over_a_hundred_heavy_accounts_find_their_latest_sessions_in_even_tasks(
     assert all(size < 1.5 * 72_000 / 150 and exact for _, size, exact in tasks)
 
 
+def test_a_flood_of_anonymous_events_hides_no_ordinary_player_s_session(spark):
+    log = spark.range(3000).selectExpr(
+        "id AS event_seq",
+        "IF(id < 1000, string(id), NULL) AS player_id",
+        "TIMESTAMP_NTZ '2025-01-01' AS event_ts",
+    )
+    found = rows(with_latest_session(log, log), "event_seq", "session.event_seq")
+    assert found == [(n, n if n < 1000 else None) for n in range(3000)]
+
+
 def test_the_place_in_the_log_follows_time_then_number_over_their_whole_range(spark):
     epoch = datetime(1970, 1, 1)
     times = [datetime.min, epoch - datetime.resolution, epoch, datetime.max]
