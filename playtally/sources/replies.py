@@ -52,7 +52,7 @@ def flatten_game_metadata(replies: DataFrame) -> DataFrame:
     genres = _unless_absent("genres", _joined(body["genres"]["name"]), "")
     platforms = _unless_absent("platforms", _joined(body["platforms"]["platform"]["name"]), "")
     fault = F.when(genres.isNull(), "bad_genres").when(platforms.isNull(), "bad_platforms")
-    return _parse_bodies(replies, _METADATA_BODY).select(
+    return _parse_bodies(replies, _METADATA_BODY, ["genres", "platforms"]).select(
         "response_id",
         "fetched_at",
         F.col("slug").alias("requested"),
@@ -82,7 +82,8 @@ def flatten_store_stats(replies: DataFrame) -> DataFrame:
         _unless_absent(key, _integer(body[key]), 0).alias(name)
         for name, key in _STORE_COUNTERS.items()
     ]
-    return _parse_bodies(replies, _STORE_BODY).select(
+    defaulted = ["name", "owners", "price", *_STORE_COUNTERS.values()]
+    return _parse_bodies(replies, _STORE_BODY, defaulted).select(
         "response_id",
         "fetched_at",
         F.col("app_id").cast("string").alias("requested"),
@@ -147,23 +148,28 @@ def latest(flat: DataFrame, key: str) -> DataFrame:
     return flat.groupBy(key).agg(newest.alias("reply")).select("reply.*")
 
 
-def _parse_bodies(replies: DataFrame, schema: str) -> DataFrame:
-    """Add the body's values as ``json``, its ``keys``, and as ``failure`` why it is unusable."""
-    status = F.col("http_status")
+def _parse_bodies(replies: DataFrame, schema: str, defaulted: list[str]) -> DataFrame:
+    """Add the body's values as ``json``, and as ``failure`` why it is unusable.
+
+    ``keys`` tells which of the ``defaulted`` keys it has. A body is parsed once, and a second time
+    only if one of those comes out null, to see whether it is absent.
+    """
+    status, values = F.col("http_status"), F.col("values")
     # The parser stops after the first value. Inside a list, anything that follows it is noticed.
-    one_value = F.json_array_length(F.concat(F.lit("["), "body", F.lit(",0]"))) == 2
-    one_object = F.col("body").rlike(r"\A\s*\{") & F.col("json._unparsed").isNull() & one_value
+    wrapped = F.concat(F.lit('{"values": ['), "body", F.lit(", {}]}"))
+    layout = f"values array<struct<{schema}>>, _unparsed string"
+    one_object = F.col("body").rlike(r"\A\s*\{") & F.isnull("_unparsed") & (F.size(values) == 2)
     failure = (
         F.when(status.isNull(), "no_response")
         .when(status != 200, F.format_string("http_%d", status))
         .when(~one_object.eqNullSafe(True), "malformed_body")
     )
-    # Behind a generator the body is parsed once, instead of once in each pushed-down condition.
-    parsed = F.struct(
-        F.from_json("body", f"{schema}, _unparsed string", _STRICT_JSON).alias("json"),
-        F.json_object_keys("body").alias("keys"),
-    )
-    return replies.select("*", F.inline(F.array(parsed))).withColumn("failure", failure)
+    filled = F.expr(" AND ".join(f"get(values, 0).{key} IS NOT NULL" for key in defaulted))
+    keys = F.when(filled, F.lit(defaulted)).otherwise(F.json_object_keys("body"))
+    outcome = F.struct(F.get(values, 0).alias("json"), keys.alias("keys"), failure.alias("failure"))
+    # Behind generators these are computed once, instead of once in each pushed-down condition.
+    parsed = replies.select("*", F.inline(F.array(F.from_json(wrapped, layout, _STRICT_JSON))))
+    return parsed.select(*replies.columns, F.inline(F.array(outcome)))
 
 
 def _unless_absent(key: str, value: Column, default: Any) -> Column:

@@ -83,4 +83,7 @@ def test_a_global_row_number_behind_a_stored_table_would_be_noticed(spark, monke
 
 
 def test_each_reply_is_parsed_once(spark):
-    assert plan(spark, "polling_health").count("from_json(") == 2
+    text = plan(spark, "polling_health")
+    assert text.count("from_json(") == 2
+    others = re.findall(r"(ELSE )?static_invoke\(JsonExpressionUtils\.(\w+)", text)
+    assert others == [("ELSE ", "jsonObjectKeys")] * 2
