@@ -10,7 +10,7 @@ from playtally.functions.numeric import round_half_away
 from playtally.functions.times import calendar_parts
 from playtally.operators.events import LOG_ORDER, sessions
 from playtally.operators.games import ambiguous_titles, games_by_title
-from playtally.operators.ordering import surrogate_keys
+from playtally.operators.ordering import keys_in_time_order
 from playtally.operators.skew import lookup_join
 from playtally.session import tasks_for
 
@@ -31,7 +31,7 @@ def fact_sessions(events: DataFrame, players: DataFrame, games: DataFrame) -> Da
     rows = lookup_player_key(rows, players).drop("player_id")
     date = F.col("event_ts").cast("date")
     return (
-        surrogate_keys(rows, LOG_ORDER, "session_key", tasks_for(events))
+        keys_in_time_order(rows, sessions(events), LOG_ORDER, "session_key", tasks_for(events))
         .withColumns({"date": date, "hour": F.hour("event_ts"), **calendar_parts(date)})
         .select(*schemas.column_names(schemas.WAREHOUSE["fact_sessions"]), "event_seq")
     )

@@ -6,11 +6,13 @@ slices hold.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.draws import lottery_ticket
+from playtally.functions.times import time_slot
 from playtally.session import shuffle_partitions
 from playtally.sources.scratch import materialize
 
@@ -50,10 +52,42 @@ def surrogate_keys(
     for index, first_position, size in extents:
         shifts[index] = next_key - first_position
         next_key += size
-    number = F.expr(f"_position + array({', '.join(f'{shift}L' for shift in shifts)})[_slice]")
+    number = F.expr(f"_position + {_longs(shifts)}[_slice]")
     return stored.select(number.alias(key), *table.columns)
 
 
+def keys_in_time_order(
+    table: DataFrame, times: DataFrame, order: Sequence[str], key: str, tasks: int
+) -> DataFrame:
+    """``surrogate_keys`` for an order that begins with a time, without sampling or a stored copy.
+
+    ``times`` has the same times as the table but is cheaper to read. Its rows are counted by the
+    minute, which fixes each task's minutes and first key beforehand. A minute that would overload
+    its task, as with a flood of copies, leaves the work to ``surrogate_keys``, which can split it.
+    """
+    minute = time_slot(F.col(order[0]), timedelta(minutes=1))
+    ranges = sorted(
+        times.groupBy(minute.alias("minute"))
+        .count()
+        .selectExpr("*", "sum(count) OVER (ORDER BY minute) - count AS before")
+        .withColumn("task", F.expr(f"before * {tasks} DIV sum(count) OVER ()"))
+        .groupBy("task")
+        .agg(F.min("minute"), F.min("before"), F.sum("count"))
+        .collect()
+    )
+    _, starts, before, sizes = zip(*ranges or [(0, 0, 0, 0)])
+    if max(sizes) > 2 * sum(sizes) / tasks:
+        return surrogate_keys(table, order, key, tasks)
+    # Each row finds its task by a binary search in the tasks' first minutes.
+    rows, bounds = table.withColumns({"_minute": minute, "_task": F.lit(0)}), _longs(starts[1:])
+    for step in reversed([2**bit for bit in range(len(starts).bit_length())]):
+        further = f"IF(_minute >= get({bounds}, _task + {step - 1}), {step}, 0)"
+        rows = rows.withColumn("_task", F.expr(f"_task + {further}"))
+    place = F.row_number().over(Window.partitionBy("_task").orderBy(*order))
+    number = (F.expr(f"{_longs(before)}[_task]") + place).alias(key)
+    return rows.repartitionById(len(starts), "_task").select(number, *table.columns)
+
+
 def running_total(
     table: DataFrame,
     amount: Column,
@@ -146,6 +180,10 @@ def describe_exactly(table: DataFrame, value: str, by: Sequence[str]) -> DataFra
     )
 
 
+def _longs(values: Sequence[int]) -> str:
+    return f"CAST(array({', '.join(map(str, values))}) AS array<bigint>)"
+
+
 def _weighted_mean(value: Column, *within: str) -> Column:
     same = Window.partitionBy(*within)
     return F.try_divide(F.sum(F.col("n") * value).over(same), F.sum("n").over(same))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from playtally import schemas
 from playtally.functions.numeric import round_half_away, round_half_even
 from playtally.operators import facts
+from playtally.operators.events import sessions
 from playtally.operators.games import dim_games
 from playtally.plans.incremental import PlayerDimensionLoader
 from playtally.session import run_together
@@ -111,9 +112,10 @@ class GrowingWarehouse:
     def _merge(self, batch_id: int, events: DataFrame) -> None:
         keys = self._players.merge(batch_id, events)
         fact = facts.fact_sessions(events, keys, self._fixed.read("dim_games"))
-        fact = self._session_keys.number(batch_id, fact, "session_key")
+        given = self._session_keys.reserve(batch_id, sessions(events).count())
+        fact = fact.withColumn("session_key", F.col("session_key") + given)
         dates = self._dates.read(batch_id)
-        calendar = facts.dim_date(fact.select("date").union(dates.select("date")))
+        calendar = facts.dim_date(sessions(events).select("date").union(dates.select("date")))
         run_together(
             self.spark,
             partial(self._fact.append, batch_id, fact.withColumn("uploaded", F.lit(batch_id > 0))),

@@ -42,7 +42,8 @@ class PlayerKeys:
         played = signed_in(sessions(events)).select("player_id").distinct()
         newcomers = played.join(known, "player_id", "left_anti")
         new = surrogate_keys(newcomers, ["player_id"], "player_key")
-        new = self._counter.number(batch_id, new, "player_key")
+        given = self._counter.reserve(batch_id, new.count())
+        new = new.withColumn("player_key", F.col("player_key") + given)
         self._table.upsert(batch_id, new)
         return new.unionByName(known)
 

@@ -71,6 +71,6 @@ def _store_tables(events: DataFrame, input_dir: str, output_dir: str) -> Warehou
     run_together(
         spark,
         partial(warehouse.write, "fact_sessions", fact),
-        partial(warehouse.write, "dim_date", facts.dim_date(fact)),
+        partial(warehouse.write, "dim_date", facts.dim_date(sessions(events))),
     )
     return warehouse

@@ -240,10 +240,10 @@ class KeyCounter:
     spark: SparkSession
     path: str
 
-    def number(self, batch_id: int, rows: DataFrame, key: str) -> DataFrame:
-        """Move a stored table's ``key``, which runs from 1, past those of the earlier batches."""
+    def reserve(self, batch_id: int, keys: int) -> int:
+        """Set so many keys aside for a batch, and return how many the earlier batches have."""
         given = files.read_json(self.spark, f"{self.path}/{batch_id - 1}.json") if batch_id else 0
         if given is None:
             raise FileNotFoundError(f"{self.path} has no count for batch {batch_id - 1}")
-        files.write_json(self.spark, f"{self.path}/{batch_id}.json", given + rows.count())
-        return rows.withColumn(key, F.col(key) + given)
+        files.write_json(self.spark, f"{self.path}/{batch_id}.json", given + keys)
+        return given

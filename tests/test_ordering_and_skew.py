@@ -41,6 +41,17 @@ def test_a_flood_of_equal_rows_is_numbered_by_several_tasks(spark):
     assert largest_share(keyed.withColumn("file", F.input_file_name()), "file") < 0.25
 
 
+@pytest.mark.parametrize(("size", "flood"), [(0, 0), (32_000, 0), (32_000, 16_000)])
+def test_keys_in_time_order_are_dense_and_need_a_copy_only_for_a_flood(spark, size, flood):
+    table = spark.range(0, size, numPartitions=32).selectExpr(f"greatest(id, {flood}) AS n")
+    table = table.selectExpr("TIMESTAMP_NTZ '1970-01-02' - n DIV 3 * INTERVAL 25 SECONDS AS t", "n")
+    keyed = ordering.keys_in_time_order(table, table, ["t", "n"], "key", tasks=7)
+    assert rows(keyed) == [(key, *row) for key, row in enumerate(rows(table), start=1)]
+    assert bool(keyed.inputFiles()) == bool(flood)
+    task = F.input_file_name() if flood else F.spark_partition_id()
+    assert not size or largest_share(keyed.withColumn("task", task), "task") < 0.25
+
+
 @pytest.mark.parametrize("given_slices", [False, True])
 def test_running_totals_cross_slices_and_stop_at_groups(spark, given_slices):
     amounts = {group: [random.Random(n).randint(-5, 9) for n in range(60)] for group in ("a", None)}

@@ -74,6 +74,11 @@ def test_no_step_of_a_large_result_runs_in_a_single_task(spark, name):
     assert not gathers_events_in_one_task(all_plans(spark, name))
 
 
+def test_the_fact_is_shuffled_once_for_each_lookup_and_once_for_its_keys(spark):
+    text = plan(spark, "fact_sessions")
+    assert len(re.findall(r"\) Exchange\nInput .*event_seq", text)) == 3 and log_scans([text]) == 1
+
+
 def test_a_global_row_number_behind_a_stored_table_would_be_noticed(spark, monkeypatch):
     def naive_keys(table, order, key):
         return materialize(table.select(F.row_number().over(Window.orderBy(order)).alias(key), "*"))
