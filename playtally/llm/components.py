@@ -1,8 +1,8 @@
 """Connected components by alternating large-star and small-star steps, in DataFrame operations.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of edges never
-grows and a path of n nodes takes about log n rounds. Each round is stored in the shared folder, so
-a lost executor costs one step, and the edges of a hub are salted over many tasks.
+grows and a path of n nodes takes about log n steps. Each step is stored in the shared folder, so a
+lost executor costs part of one, and the edges of a hub are salted over many tasks.
 """
 
 from pyspark.sql import Column, DataFrame

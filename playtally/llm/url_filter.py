@@ -99,14 +99,14 @@ def _with_rule(table: DataFrame, rules: DataFrame) -> DataFrame:
 def _alias_links(crawled: DataFrame, redirects: DataFrame | None) -> DataFrame:
     """Pairs of addresses that are the same page."""
     url, tags = F.col("url"), F.col("tags")
-    references = crawled.select(
+    hrefs = crawled.select(
         url,
-        urls.base_reference(tags).alias("base"),
-        F.explode(urls.alias_references(tags)).alias("location"),
+        urls.base_href(tags).alias("base"),
+        F.explode(urls.alias_hrefs(tags)).alias("location"),
     )
     if redirects is not None:
-        references = references.unionByName(redirects.selectExpr("url", "'' AS base", "location"))
-    resolved = references.withColumn("base", urls.resolve(url, F.col("base"))).withColumn(
+        hrefs = hrefs.unionByName(redirects.selectExpr("url", "'' AS base", "location"))
+    resolved = hrefs.withColumn("base", urls.resolve(url, F.col("base"))).withColumn(
         "target", urls.resolve(F.col("base"), F.col("location"))
     )
     ends = [urls.address_of(F.col(end)).alias(end) for end in ("url", "target")]

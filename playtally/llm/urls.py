@@ -32,18 +32,18 @@ def address_of(url: Column) -> Column:
     return F.when(_part(url, 1) != "", F.concat(F.lit("://"), host_of(url), path, _part(url, 3)))
 
 
-def resolve(base: Column, reference: Column) -> Column:
-    """The URL that a link's ``reference`` means on the page at ``base``, perhaps without scheme."""
+def resolve(base: Column, href: Column) -> Column:
+    """The URL that a link's ``href`` means on the page at ``base``, perhaps without scheme."""
     site = F.concat(F.lit("://"), _part(base, 1))
     folder = F.regexp_extract(path_of(base), r"(?s)^(.*)/", 1)
-    own_path = F.regexp_extract(reference, r"^[^?#]*", 0)
-    path = F.when(reference.startswith("/"), own_path).otherwise(F.concat_ws("/", folder, own_path))
+    own_path = F.regexp_extract(href, r"^[^?#]*", 0)
+    path = F.when(href.startswith("/"), own_path).otherwise(F.concat_ws("/", folder, own_path))
     return (
-        F.when(reference.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), reference)
-        .when(reference.startswith("//"), F.concat(F.lit(":"), reference))
-        .when(reference.startswith("?"), F.concat(site, path_of(base), reference))
+        F.when(href.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), href)
+        .when(href.startswith("//"), F.concat(F.lit(":"), href))
+        .when(href.startswith("?"), F.concat(site, path_of(base), href))
         .when(own_path == "", base)
-        .otherwise(F.concat(site, _without_dots(path), F.substr(reference, F.length(own_path) + 1)))
+        .otherwise(F.concat(site, _without_dots(path), F.substr(href, F.length(own_path) + 1)))
     )
 
 
@@ -53,13 +53,13 @@ def head_tags(html: Column) -> Column:
     return F.array_remove(tags, "")
 
 
-def base_reference(tags: Column) -> Column:
+def base_href(tags: Column) -> Column:
     """The target of the first ``base`` tag, against which links resolve; empty without one."""
     first = F.get(F.filter(tags, lambda tag: tag.ilike("base%")), 0)
     return _attribute(F.coalesce(first, F.lit("")), "href")
 
 
-def alias_references(tags: Column) -> Column:
+def alias_hrefs(tags: Column) -> Column:
     """The targets of the canonical links and refresh redirects among ``tags``, as written."""
 
     def target(tag: Column) -> Column:

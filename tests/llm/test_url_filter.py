@@ -92,10 +92,10 @@ def test_blocks_reach_all_aliases_but_those_allowed_explicitly(spark, as_if_larg
     assert causes == {**dict.fromkeys([0, 1, 2, 4], "www.bad.test/x"), 6: "bad.test/y"}
 
 
-def test_references_resolve_as_in_a_browser(spark):
-    references = "g ./g g/ /g //g/h ?y g?y#s #s . .. ../ ../g ../../../g g/./h/../i ftp://o".split()
+def test_links_resolve_as_in_a_browser(spark):
+    hrefs = "g ./g g/ /g //g/h ?y g?y#s #s . .. ../ ../g ../../../g g/./h/../i ftp://o".split()
     bases = "http://a/b/c/d?q", "http://a"
-    cases = [(base, link, urljoin(base, link)) for base in bases for link in references]
-    table = small_table(spark, cases, "base string, reference string, expected string")
-    resolved = urls.address_of(urls.resolve(F.col("base"), F.col("reference")))
+    cases = [(base, link, urljoin(base, link)) for base in bases for link in hrefs]
+    table = small_table(spark, cases, "base string, href string, expected string")
+    resolved = urls.address_of(urls.resolve(F.col("base"), F.col("href")))
     assert rows(table.where(~resolved.eqNullSafe(urls.address_of(F.col("expected"))))) == []
