@@ -98,12 +98,10 @@ def drop_low_quality(
 def measure(docs: DataFrame, stratum: str, *carried: Column) -> DataFrame:
     """Each row's ``doc_id``, ``stratum``, ``text_hash``, signals and ``base_failed``."""
     keys = [group_key(stratum).alias("stratum"), F.xxhash64("text").alias("text_hash")]
-    return (
-        docs.select("doc_id", *keys, text_signals().alias("signals"), *carried)
-        .select("*", "signals.*")
-        .drop("signals")
-        .withColumn("base_failed", F.expr(_BASE_FAILED))
-    )
+    # Behind a generator a text is measured once, and not again for a condition that is pushed down.
+    signals = F.inline(F.array(text_signals()))
+    measured = docs.select("doc_id", *keys, signals, *carried)
+    return measured.withColumn("base_failed", F.expr(_BASE_FAILED))
 
 
 def apply_cutoffs(

@@ -11,7 +11,7 @@ from playtally.llm import quality_rules, queries
 from playtally.llm.quality_rules import binomial_upper_bound
 from playtally.session import small_table
 from tests.llm.support import ODD_DOCUMENTS, documents, generated, prose
-from tests.support import assert_same_rows, data_dir, rows
+from tests.support import assert_same_rows, data_dir, plan_of, rows
 
 BASE_COLUMNS = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 LABELS = "doc_id long, quality int"
@@ -71,6 +71,7 @@ def test_odd_rows_and_no_labels_leave_only_the_base_rules(spark):
 
     kept = quality_rules.drop_low_quality(docs, labels.limit(0))
     assert kept.dtypes == docs.dtypes
+    assert plan_of(kept).count(") ArrowEvalPython") == 1
     passing = [(*record[:2], "extra") for record, e in zip(records, expected) if not e[-1]]
     assert_same_rows(rows(kept, "doc_id", "text", "kept"), passing)
     assert rows(quality_rules.judge_quality(documents(spark, []), labels)) == []
