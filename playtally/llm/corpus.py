@@ -60,13 +60,15 @@ def pick_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     Rows with the same key are repeats of one row, and are reduced to it before the shuffle. All
     columns come through unchanged, whatever their names.
     """
-    row = F.col("row")
+    # As text, both keys have the same type, so the window and the join share one shuffle.
+    row, as_text = F.col("row"), F.col("row_key").cast("string").alias("row_key")
     repeats = Window.partitionBy("row_key").orderBy(F.to_json(row.dropFields("text")))
     return (
         docs.select(key, F.struct("*").alias("row"))
+        .select(as_text, row)
         .withColumn("repeat", F.row_number().over(repeats))
         .where("repeat = 1")
-        .join(wanted.select("row_key", "copies"), "row_key")
+        .join(wanted.select(as_text, "copies"), "row_key")
         .select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
         .select("row.*")
     )

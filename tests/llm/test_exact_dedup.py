@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playtally.llm import exact_dedup, queries
 from playtally.llm.sql import EXACT_DUPLICATES_SQL
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, sql_rows
-from tests.support import assert_same_rows, data_dir, rows, settings
+from tests.support import assert_same_rows, data_dir, plan_of, rows, settings
 
 
 def groups_of(records):
@@ -33,13 +33,14 @@ def test_the_query_matches_its_sql(spark):
     assert_same_rows(queries.exact_duplicates(spark, folder).collect(), expected)
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, as_if_large):
     spaced = ["a b", "a \t\r\n b", "a\x0bb", " a b", "a b ", "a\xa0b", "A b", " "]
     records = [*ODD_DOCUMENTS, *((30 - n, text, "en", "a") for n, text in enumerate(spaced))]
     docs = documents(spark, records)
     assert_groups(exact_dedup.exact_copies(docs), records)
     kept = exact_dedup.drop_exact_copies(docs)
     assert kept.dtypes == docs.dtypes
+    assert plan_of(kept).count(") Exchange") == 2
     keepers = [(ids[0], "extra") for ids in groups_of(records)]
     assert_same_rows(rows(kept, "doc_id", "kept"), keepers)
     assert exact_dedup.drop_exact_copies(documents(spark, [])).collect() == []
