@@ -10,9 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
+
 
 def scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of a corpus folder."""
+    """The Parquet table ``name`` of a corpus folder.
+
+    Unless the session has chosen a size for Arrow batches, this sets one that suits long texts.
+    Spark's default of 64 MB exists in several copies per core, outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
