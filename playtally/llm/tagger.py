@@ -5,6 +5,7 @@ every step is a few operations on whole rows. Tag 0 is outside any span; kind k
 2k + 1 and continues with tag 2k + 2.
 """
 
+import math
 from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase, digits, whitespace
 from typing import NamedTuple
@@ -71,13 +72,11 @@ class Tagger:
 
     def decode(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The best tags of each window, and by how much each scores above the outside tag."""
-        scores = self._emissions(len(symbols), (step.hidden for step in self._run(symbols)))
-        scores -= scores[:, :1].copy()
-        moves = self.weights["transitions"] + self.forbidden
+        scores, moves = self._span_scores(symbols), self.weights["transitions"] + self.forbidden
         tags, margins = np.zeros(symbols.shape, np.int8), np.zeros(symbols.shape, np.float32)
         contested = np.flatnonzero(_may_hold_span(scores, moves))
         if len(contested):
-            scores = np.ascontiguousarray(scores[:, :, contested])
+            scores = np.pad(scores.take(contested, axis=2), [(0, 0), (1, 0), (0, 0)])
             tags[:, contested] = best = viterbi(scores, moves)
             margins[:, contested] = np.take_along_axis(scores, best[:, None], 1)[:, 0]
         return tags, margins
@@ -87,7 +86,7 @@ class Tagger:
         weights, steps = self.weights, list(self._run(symbols))
         hidden = np.stack([step.hidden for step in steps])
         moves = weights["transitions"] + self.forbidden
-        loss, d_scores, d_moves = _crf_loss(self._emissions(len(steps), hidden), moves, tags)
+        loss, d_scores, d_moves = _crf_loss(self._emissions(hidden), moves, tags)
         d_both = np.stack([d_scores, d_scores[::-1]], axis=1)
         d_lstm, d_inputs = self._run_backward(steps, weights["output"].mT @ d_both)
         d_embedded = (d_inputs[:, 0] + d_inputs[::-1, 1]).swapaxes(0, 1)
@@ -102,38 +101,58 @@ class Tagger:
             "transitions": d_moves,
         }
 
+    def _embed(self, symbols: np.ndarray) -> np.ndarray:
+        table = self.weights["symbols"] + self.weights["classes"][:, _CLASS_OF]
+        return table.take(symbols, axis=1, mode="clip").swapaxes(0, 1)
+
     def _run(self, symbols: np.ndarray) -> Iterator[_Step]:
-        """Read the windows from both ends at once."""
-        lstm, (length, windows) = self.weights["lstm"].copy(), symbols.shape
-        embeddings = self.weights["symbols"] + self.weights["classes"][:, _CLASS_OF]
-        size = lstm.shape[1] // 4
-        # sigmoid(x) = (1 + tanh(x / 2)) / 2, so that one call squashes all four gates.
-        lstm[:, : 3 * size] /= 2
+        """Read the windows from both ends at once, keeping all that training needs."""
+        lstm, embedded = self.weights["lstm"], self._embed(symbols)
+        size, windows = lstm.shape[1] // 4, symbols.shape[1]
         hidden = cell = np.zeros((2, size, windows), lstm.dtype)
-        for time in range(length):
-            inputs = np.empty((2, lstm.shape[2], windows), lstm.dtype)
-            inputs[:, :size], inputs[:, -1] = hidden, 1
-            embeddings.take(symbols[time], axis=1, out=inputs[0, size:-1], mode="clip")
-            embeddings.take(symbols[-1 - time], axis=1, out=inputs[1, size:-1], mode="clip")
+        one = np.ones((2, 1, windows), lstm.dtype)
+        for both_ends in np.stack([embedded, embedded[::-1]], axis=1):
+            inputs = np.concatenate([hidden, both_ends, one], axis=1)
             gates = (lstm @ inputs).reshape(2, 4, size, windows)
-            np.tanh(gates, out=gates)
-            gates[:, :3] += 1
-            gates[:, :3] *= 0.5
-            previous, cell = cell, gates[:, 1] * cell
-            cell += gates[:, 0] * gates[:, 3]
+            gates[:, :3], gates[:, 3] = (1 + np.tanh(gates[:, :3] / 2)) / 2, np.tanh(gates[:, 3])
+            previous, cell = cell, gates[:, 0] * gates[:, 3] + gates[:, 1] * cell
             squashed = np.tanh(cell)
             hidden = gates[:, 2] * squashed
             yield _Step(inputs, gates, previous, squashed, hidden)
 
-    def _emissions(self, length: int, hidden: Iterator[np.ndarray]) -> np.ndarray:
+    def _emissions(self, hidden: np.ndarray) -> np.ndarray:
         """The score of each tag at each time, summed over the two directions."""
-        output, scores = self.weights["output"], None
-        for time, state in enumerate(hidden):
-            if scores is None:
-                scores = np.tile(self.weights["bias"], (length, 1, state.shape[-1]))
-            forward, backward = output @ state
-            scores[time] += forward
-            scores[-1 - time] += backward
+        scores = self.weights["output"] @ hidden
+        return scores[:, 0] + scores[::-1, 1] + self.weights["bias"]
+
+    def _span_scores(self, symbols: np.ndarray) -> np.ndarray:
+        """By how much each other tag's emission exceeds the outside tag's.
+
+        This is the network of ``_run`` again, arranged for speed: it works in place, squashes all
+        gates in one call, and keeps the sigmoid gates and the hidden state at twice their values.
+        """
+        embedded, bias = self._embed(symbols), self.weights["bias"]
+        (length, windows), tags = symbols.shape, len(bias) - 1
+        scores = _aligned_zeros(length, tags, windows)
+        for order, lstm, output in zip((1, -1), self.weights["lstm"], self.weights["output"]):
+            size = output.shape[1]
+            step, emit = lstm.copy(), np.zeros((tags, lstm.shape[1]), np.float32)
+            step[: 3 * size] /= 2
+            step[:, :size] /= 2
+            emit[:, :size], emit[:, -1:] = (output[1:] - output[0]) / 2, (bias[1:] - bias[0]) / 2
+            inputs, emitted = _aligned_zeros(len(step.T), windows), _aligned_zeros(tags, windows)
+            write, forget, read, _, cell = state = _aligned_zeros(5, size, windows)
+            gates, hidden, inputs[-1] = state[:4].reshape(-1, windows), inputs[:size], 1
+            sigmoids, valves, sources = state[:3], state[:2], state[3:]
+            for symbol, score in zip(embedded[::order], scores[::order]):
+                inputs[size:-1] = symbol
+                np.tanh(np.matmul(step, inputs, out=gates), out=gates)
+                sigmoids += 1
+                valves *= sources
+                np.add(write, forget, out=cell)
+                cell *= 0.5
+                np.multiply(np.tanh(cell, out=hidden), read, out=hidden)
+                score += np.matmul(emit, inputs, out=emitted)
         return scores
 
     def _run_backward(self, steps: list[_Step], d_hidden: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -170,18 +189,26 @@ def viterbi(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
 
 
 def _may_hold_span(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """False for the windows whose best path provably stays outside, where scores are 0.
+    """False for the windows whose best path provably stays outside, given their span scores.
 
-    This is Viterbi's recurrence with all other tags merged into one that has the best of each.
+    This is Viterbi's recurrence with the beginning tags merged into one that has the best of each,
+    and the continuing tags likewise.
     """
-    moves = moves - moves[0, 0]
-    enter, stay, leave = moves[0, 1:].max(), moves[1:, 1:].max(), moves[1:, 0].max()
-    inside, *later = scores[:, 1:].max(axis=1)
-    gain = np.zeros_like(inside)
-    for best_score in later:
-        gain = np.maximum(gain, inside + leave)
-        inside = np.maximum(inside + stay, enter) + best_score
-    return np.maximum(gain, inside) > 0
+    moves, groups = moves - moves[0, 0], (slice(0, 1), slice(1, None, 2), slice(2, None, 2))
+    merged = np.array([[moves[old, new].max() for new in groups] for old in groups])[:, :, None]
+    best = np.zeros((3, scores.shape[2]), scores.dtype)
+    for time, score in enumerate(scores.reshape(len(scores), -1, 2, scores.shape[2])):
+        if time:
+            best = (best[:, None] + merged).max(axis=0)
+        best[1:] += score.max(axis=0)
+    return best.max(axis=0) > 0
+
+
+def _aligned_zeros(*shape: int) -> np.ndarray:
+    """Floats that start on a cache line, where vector instructions handle them faster."""
+    size = math.prod(shape)
+    spare = np.zeros(size + 16, np.float32)
+    return spare[-spare.ctypes.data % 64 // 4 :][:size].reshape(shape)
 
 
 def _crf_loss(scores: np.ndarray, moves: np.ndarray, tags: np.ndarray) -> tuple:

@@ -141,14 +141,21 @@ def test_gradients_equal_finite_differences():
         assert (losses[0] - losses[1]) / 2 == pytest.approx(slope, rel=1e-4)
 
 
+def test_the_fast_pass_scores_like_the_one_that_is_trained():
+    network = tagger.Tagger(kinds=2, hidden=5, embedding=3, seed=1)
+    symbols = np.random.default_rng(1).integers(130, size=(40, 7))
+    scores = network._emissions(np.stack([step.hidden for step in network._run(symbols)]))
+    assert network._span_scores(symbols) == pytest.approx(scores[:, 1:] - scores[:, :1], abs=1e-5)
+
+
 def test_decoding_equals_trying_every_path():
     draw = np.random.default_rng(2)
-    scores, moves = draw.normal(-2, 1.5, (4, 3, 300)), draw.normal(0, 0.7, (3, 3))
+    scores, moves = draw.normal(-3, 1.5, (4, 5, 300)), draw.normal(0, 0.7, (5, 5))
     scores[:, 0] = 0
-    paths = np.array(list(product(range(3), repeat=4)))
+    paths = np.array(list(product(range(5), repeat=4)))
     totals = scores[np.arange(4), paths].sum(axis=1)
     totals += moves[paths[:, :-1], paths[:, 1:]].sum(axis=1, keepdims=True)
     best = paths[totals.argmax(axis=0)].T
     assert (tagger.viterbi(scores, moves) == best).all()
-    settled = ~tagger._may_hold_span(scores, moves)
+    settled = ~tagger._may_hold_span(scores[:, 1:], moves)
     assert settled.any() and not best[:, settled].any()
