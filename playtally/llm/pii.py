@@ -10,20 +10,23 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, groupby, islice
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from playtally.functions.draws import DEFAULT_SEED, random_bits
+from playtally.functions.draws import DEFAULT_SEED, random_bits, uniform
 from playtally.llm.corpus import arrow_type, even_slices, per_text, utf8
 from playtally.llm.pii_patterns import KINDS, Span, base_spans, shape_spans
 from playtally.llm.tagger import NON_ASCII, PADDING, Tagger
+from playtally.operators.skew import lookup_join
+from playtally.sources.scratch import materialize, temporary_tables
 
 MAX_TRAINING_DOCUMENTS = 10_000
 MAX_WINDOWS_PER_KIND = 1000
@@ -130,18 +133,7 @@ def train_span_model(
     of each kind, of plain text, and of unlabelled text with digits. Only those reach the optimiser.
     Null texts, null lists and incomplete spans label nothing; without any span, nothing is learnt.
     """
-    rows = labelled.select(utf8("text").alias("text"), "spans")
-    cut = partial(_training_windows, row_type=arrow_type(_TRAINING_WINDOWS))
-    windows = rows.mapInArrow(cut, _TRAINING_WINDOWS)
-    ticket = random_bits(seed, "windows", "symbols")
-    shuffled = Window.partitionBy("stratum").orderBy(ticket, "symbols", "spans")
-    sample = (
-        windows.withColumn("n", F.dense_rank().over(shuffled))
-        .where(F.col("n") <= max_windows_per_kind)
-        .distinct()
-        .collect()
-    )
-    sample.sort(key=lambda row: (row.stratum, row.n))
+    sample = _sample_windows(labelled, max_windows_per_kind, seed)
     kinds = sorted({span.kind for row in sample for span in row.spans})
     tagger = Tagger(len(kinds), hidden, embedding, seed)
     if kinds:
@@ -217,6 +209,22 @@ def _window_batches(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarr
         yield owners[batch], starts[batch], np.ascontiguousarray(symbols[batch].T, np.intp)
 
 
+def _sample_windows(labelled: DataFrame, limit: int, seed: int) -> list[Row]:
+    """Up to ``limit`` windows of each stratum, drawn where they lie at a rate set by its size."""
+    rows = labelled.select(utf8("text").alias("text"), "spans")
+    cut = partial(_training_windows, row_type=arrow_type(_TRAINING_WINDOWS))
+    with temporary_tables(labelled.sparkSession):
+        windows = materialize(rows.mapInArrow(cut, _TRAINING_WINDOWS).distinct())
+        drawn = (
+            lookup_join(windows, materialize(windows.groupBy("stratum").count()), "stratum")
+            .withColumn("ticket", uniform(seed, "windows", "symbols"))
+            .where(F.col("ticket") * F.col("count") < limit)
+            .collect()
+        )
+    drawn.sort(key=attrgetter("stratum", "ticket", "spans"))
+    return [row for _, own in groupby(drawn, attrgetter("stratum")) for row in islice(own, limit)]
+
+
 def _training_windows(
     batches: Iterator[pa.RecordBatch], row_type: pa.DataType
 ) -> Iterator[pa.RecordBatch]:
