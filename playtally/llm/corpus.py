@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from playtally.functions.draws import uniform
+
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 8 << 20
 
@@ -58,6 +60,16 @@ def even_slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     return map(slice, cuts, cuts[1:])
 
 
+def sample_by_id(table: DataFrame, ids: int, seed: int, purpose: str) -> DataFrame:
+    """The rows of at most so many random values of ``doc_id``, to train a model on."""
+    ticket = uniform(seed, purpose, "doc_id")
+    tickets = table.select(ticket.alias("ticket")).distinct()
+    # Tasks drop all but about twice the tickets needed, so that few reach the final sort.
+    likely = tickets.where(F.col("ticket") * tickets.count() < 2 * ids + 100)
+    (last,) = likely.orderBy("ticket").limit(ids).agg(F.max("ticket")).first()
+    return table.where(ticket <= F.lit(last))
+
+
 def row_key(*content: str) -> Column:
     """What identifies a row even where ids are null or repeat: its id and a hash of its content."""
     return F.struct("doc_id", F.xxhash64(*content).alias("content")).alias("row_key")

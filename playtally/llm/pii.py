@@ -21,8 +21,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from playtally.functions.draws import DEFAULT_SEED, random_bits, uniform
-from playtally.llm.corpus import arrow_type, even_slices, per_text, utf8
+from playtally.functions.draws import DEFAULT_SEED, uniform
+from playtally.llm.corpus import arrow_type, even_slices, per_text, sample_by_id, utf8
 from playtally.llm.pii_patterns import KINDS, Span, base_spans, shape_spans
 from playtally.llm.tagger import NON_ASCII, PADDING, Tagger
 from playtally.operators.skew import lookup_join
@@ -113,9 +113,7 @@ def label_by_shape(
 
     The texts of at most ``max_documents`` random ids are labelled by the shapes of personal data.
     """
-    ticket = random_bits(seed, "annotation", "doc_id").alias("ticket")
-    drawn = docs.select(ticket).orderBy("ticket").limit(max_documents)
-    sample = docs.where(ticket <= F.lit(drawn.agg(F.max("ticket")).first()[0]))
+    sample = sample_by_id(docs, max_documents, seed, "annotation")
     return sample.select("text", per_text(lambda t: shape_spans(_decode(t)), _SPANS).alias("spans"))
 
 

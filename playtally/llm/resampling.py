@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.draws import DEFAULT_SEED, random_bits, uniform
-from playtally.llm.corpus import per_text, utf8
+from playtally.functions.draws import DEFAULT_SEED, uniform
+from playtally.llm.corpus import per_text, sample_by_id, utf8
 from playtally.operators.ordering import surrogate_keys
 from playtally.sources.scratch import materialize
 
@@ -103,6 +103,6 @@ def good_documents(
 
     That bound on the training sample is what lets its ids be broadcast, so no text is shuffled.
     """
-    good = labels.where("quality = 1").select("doc_id").distinct()
-    chosen = good.orderBy(random_bits(seed, "target", "doc_id")).limit(max_documents)
+    good = labels.where("quality = 1").select("doc_id")
+    chosen = sample_by_id(good, max_documents, seed, "target").distinct()
     return docs.join(F.broadcast(chosen), "doc_id", "left_semi")

@@ -48,3 +48,9 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, m
 
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, [], [])).collect() == []
+
+
+def test_the_last_stage_encodes_odd_rows_too(spark):
+    tokens = corpus_pipeline.encode_tokens(spark, documents(spark, ODD_DOCUMENTS).coalesce(2), "")
+    found = Counter((row.doc_id, row.n_tokens > 0, row.lossless) for row in tokens.collect())
+    assert found == Counter((doc_id, bool(text), True) for doc_id, text, *_ in ODD_DOCUMENTS)
