@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from playtally.session import estimated_bytes, shuffle_partitions
 
-# The rows are thought of as so many equal shares, one per task. The sketch's size sets the top.
-_SHARES = range(100, 100_001)
+# The rows are thought of as one equal share per task, but as no fewer shares than this.
+_MIN_SHARES = 100
 # Salts are hashed to tasks, so it takes several per share to load the tasks evenly.
 _SALTS_PER_SHARE = 16
 
@@ -19,15 +19,13 @@ _SALTS_PER_SHARE = 16
 def hot_keys(rows: DataFrame, key: str) -> dict[Any, float]:
     """Every key, null included, with more than one task's share of the rows, and how many shares.
 
-    One pass fills a sketch whose size follows the number of tasks. There are fewer such keys than
-    tasks, and the answer only steers work, never results.
+    Keys are counted on the map side first. Fewer of them qualify than there are shares, and the
+    answer only steers work, never results.
     """
-    shares = min(max(shuffle_partitions(rows.sparkSession), _SHARES[0]), _SHARES[-1])
-    total, filled, heaviest = rows.selectExpr(
-        "count(*)", f"count({key})", f"approx_top_k({key}, {shares}, {max(10 * shares, 10_000)})"
-    ).first()
-    counts = {**dict(heaviest), None: total - filled}
-    return {value: n * shares / total for value, n in counts.items() if n * shares > total}
+    shares = max(shuffle_partitions(rows.sparkSession), _MIN_SHARES)
+    counts = rows.groupBy(F.col(key).alias("key")).count()
+    held = F.try_divide(F.col("count") * shares, counts.agg(F.sum("count")).scalar())
+    return dict(counts.select("key", held.alias("held")).where("held > 1").collect())
 
 
 def among(key: str, values: Collection) -> Column:
