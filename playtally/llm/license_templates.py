@@ -56,6 +56,7 @@ NOTICES = (
     Template(
         "apache-2.0", "Licensed under the Apache License, Version 2.0", ("apache license", "2.0")
     ),
+    Template("apache-2.0", "Apache License, Version 2.0"),
     Template("bsd-2-clause", _BSD_CONDITIONS, _BSD_PHRASES),
     Template(
         "bsd-3-clause", _BSD_CONDITIONS + _BSD_ENDORSEMENT, (*_BSD_PHRASES, "endorse or promote")
@@ -68,7 +69,7 @@ NOTICES = (
         notice appear in all copies.""",
         ("with or without fee", "in all copies"),
     ),
-    Template("mit", "under the MIT License"),
+    Template("mit", "MIT License"),
     Template(
         "mit",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this

@@ -10,7 +10,7 @@ import pytest
 from playtally.llm import mixing, queries
 from playtally.session import small_table
 from tests.llm.support import ODD_DOCUMENTS, documents, generated
-from tests.support import assert_same_rows, data_dir, recorded_plans, rows
+from tests.support import assert_same_rows, data_dir, recorded_plans
 
 
 def size_of(text):
