@@ -149,7 +149,10 @@ class _Engine:
         self.database.execute(MERGE_TABLE_SQL)
 
     def close(self) -> None:
+        """Hand all memory back to the system, since the worker lives on for other tasks."""
         self.database.close()
+        self._forget()
+        pa.default_memory_pool().release_unused()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         phrases = _phrases(texts)

@@ -149,7 +149,7 @@ def _overflowing(leaders: DataFrame, budget: int) -> dict[int, int]:
     return dict(sizes.where("NOT fits").drop("fits").collect())
 
 
-def _group(records: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _group(records: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """For each record, the index of its group's winner and the copies that the group stands for."""
     by_id = pc.sort_indices(records, [("doc_id", "ascending"), ("number", "ascending")])
     hashes = records["hash"].to_numpy()
@@ -189,12 +189,16 @@ def _load_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for bucket in batch["bucket"].unique().to_pylist()
     )
     for _, of_bucket in groupby(parts, itemgetter(0)):
-        records = pa.Table.from_batches([part for _, part in of_bucket]).combine_chunks()
-        winner, copies = _group(records)
-        groups = {
-            "leader": records["number"],
-            "keep_id": records["doc_id"].take(winner),
-            "group_size": copies,
-            "kept": winner == np.arange(len(records)),
-        }
-        yield from pa.table(groups).to_batches()
+        yield _settle(pa.concat_batches([part for _, part in of_bucket]))
+        pa.default_memory_pool().release_unused()
+
+
+def _settle(bucket: pa.RecordBatch) -> pa.RecordBatch:
+    winner, copies = _group(bucket)
+    groups = {
+        "leader": bucket["number"],
+        "keep_id": bucket["doc_id"].take(winner),
+        "group_size": copies,
+        "kept": winner == np.arange(len(bucket)),
+    }
+    return pa.record_batch(groups)
