@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.skew import lookup_join
+from playtally.session import tasks_for
 from playtally.sources.scratch import materialize, materialize_result
 
 
@@ -19,17 +20,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
 
     def contract() -> DataFrame:
-        edges = _store_edges(links.toDF("a", "b"), F.col("a"), F.col("b"))
+        edges = materialize(_edges(links.toDF("a", "b"), F.col("a"), F.col("b")))
         while not _only_stars(edges):
-            edges = _small_star(_large_star(edges))
+            for step in (_large_star, _small_star):
+                # No step adds edges, so its input's size is a safe guide to the files it needs.
+                edges = materialize(step(edges).coalesce(tasks_for(edges)))
         return edges.toDF("node", "root")
 
     return materialize_result(links.sparkSession, contract)
 
 
-def _store_edges(table: DataFrame, a: Column, b: Column) -> DataFrame:
+def _edges(table: DataFrame, a: Column, b: Column) -> DataFrame:
     ends = table.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-    return materialize(ends.where("high > low").distinct())
+    return ends.where("high > low").distinct()
 
 
 def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
@@ -41,13 +44,13 @@ def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its least neighbour."""
     moved = _with_least_neighbour(edges, "low")
-    return _store_edges(moved, F.col("high"), F.coalesce("least", "low"))
+    return _edges(moved, F.col("high"), F.coalesce("least", "low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the least of them."""
     member = F.expr("IF(low = least, high, low)")
-    return _store_edges(_with_least_neighbour(edges, "high"), member, F.col("least"))
+    return _edges(_with_least_neighbour(edges, "high"), member, F.col("least"))
 
 
 def _only_stars(edges: DataFrame) -> bool:
