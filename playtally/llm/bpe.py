@@ -7,6 +7,7 @@ ordered aggregation turns ids back into bytes. The ids equal those of tiktoken's
 
 import base64
 import os
+import re
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import closing
@@ -17,7 +18,6 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +25,8 @@ from playtally.llm.corpus import even_slices, utf8
 
 # The split pattern that the rank files were trained with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Unicode's White_Space characters, which the pattern's \s stands for.
+_SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Most phrases are one match of the pattern as they stand, and need not be searched.
 _SINGLE_WORD = r"^ ?\pL+$"
 
@@ -93,7 +95,7 @@ class BpeCodec:
     def __init__(self, tokens: Sequence[bytes]) -> None:
         if not {bytes([byte]) for byte in range(256)} <= set(tokens):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self.tokens = list(tokens)
+        self.tokens, self.pattern = list(tokens), _split_pattern()
 
     @classmethod
     def from_rank_file(cls, name: str, folder: str | None = None) -> "BpeCodec":
@@ -107,7 +109,7 @@ class BpeCodec:
 
         @F.arrow_udf("array<int>")
         def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            with closing(_Engine(self.tokens)) as engine:
+            with closing(_Engine(self)) as engine:
                 yield from map(engine.encode, _in_portions(batches))
 
         return bpe_encode(utf8(text))
@@ -117,7 +119,7 @@ class BpeCodec:
 
         @F.arrow_udf("binary")
         def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            with closing(_Engine(self.tokens)) as engine:
+            with closing(_Engine(self)) as engine:
                 yield from map(engine.decode, batches)
 
         return bpe_decode(F.coalesce(ids, F.array()))
@@ -127,7 +129,7 @@ class BpeCodec:
 
         @F.arrow_udf("ids array<int>, decoded binary")
         def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            with closing(_Engine(self.tokens)) as engine:
+            with closing(_Engine(self)) as engine:
                 for ids in map(engine.encode, _in_portions(batches)):
                     yield pa.StructArray.from_arrays([ids, engine.decode(ids)], ["ids", "decoded"])
 
@@ -137,11 +139,11 @@ class BpeCodec:
 class _Engine:
     """One task's in-memory database, and the ids of the phrases that it has met."""
 
-    def __init__(self, tokens: list[bytes]) -> None:
-        self.tokens = tokens
+    def __init__(self, codec: BpeCodec) -> None:
+        self.tokens = tokens = codec.tokens
         self.vocabulary = pa.array(tokens, pa.binary())
         self.id_of_byte = np.array([tokens.index(bytes([byte])) for byte in range(256)], np.int32)
-        self.split = regex.compile(PATTERN).findall
+        self.split = re.compile(codec.pattern).findall
         self._forget()
         self.database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         ranks = pa.table({"id": np.arange(len(tokens), dtype=np.int32), "token": self.vocabulary})
@@ -250,6 +252,30 @@ class _Engine:
         return self.database.register(name, pa.table(columns)).sql(sql).to_arrow_table()
 
 
+def _split_pattern() -> str:
+    """``PATTERN`` with its character classes spelt out from Arrow's Unicode tables.
+
+    Each version of Unicode adds letters, and regex engines differ in theirs. Arrow 23 and tiktoken
+    0.14 have the same letters and numbers.
+    """
+    codes = np.arange(0x110000, dtype=np.uint32)
+    codes[0xD800:0xE000] = 0
+    characters = pa.array(codes.view("U1"))
+
+    def ranges(belongs: pa.Array) -> str:
+        edges = np.flatnonzero(np.diff(np.asarray(belongs), prepend=False, append=False))
+        return "".join(f"{chr(start)}-{chr(stop - 1)}" for start, stop in edges.reshape(-1, 2))
+
+    letters, numbers = ranges(pc.utf8_is_alpha(characters)), ranges(pc.utf8_is_numeric(characters))
+    return (
+        PATTERN.replace(r"[^\s\p{L}\p{N}]", f"[^{_SPACES}{letters}{numbers}]")
+        .replace(r"\p{L}", f"[{letters}]")
+        .replace(r"\p{N}", f"[{numbers}]")
+        .replace(r"\s", f"[{_SPACES}]")
+        .replace(r"\S", f"[^{_SPACES}]")
+    )
+
+
 def _in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
         for part in even_slices(pc.binary_length(texts).to_numpy(), _TEXT_BYTES):

@@ -37,7 +37,7 @@ def expected_ids(codec):
 
 @pytest.fixture(scope="module")
 def engine(codec):
-    with closing(bpe._Engine(codec.tokens)) as opened:
+    with closing(bpe._Engine(codec)) as opened:
         yield opened
 
 
@@ -81,6 +81,20 @@ def test_any_mixture_of_spaces_contractions_and_scripts(engine, expected_ids, te
     assert_encodes(engine, expected_ids, texts)
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s", r"[^\s\p{L}\p{N}]"])
+def test_every_code_point_is_of_the_same_kind_as_in_tiktoken(engine, kind):
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    ranks = {token: rank for rank, token in enumerate(BYTES)}
+    picker = tiktoken.Encoding("t", pat_str=kind, mergeable_ranks=ranks, special_tokens={})
+    members = bytes(picker.encode_ordinary(every)).decode()
+    assert [len(word) for word in engine.split(members)] == [len(members)]
+
+
+def test_letters_that_unicode_added_lately(engine, expected_ids):
+    texts = [f"a{new}'s 1{new}'ll" for new in "\u1c89\u088f\U00011de0"]
+    assert_encodes(engine, expected_ids, texts)
+
+
 def test_very_long_words(engine, expected_ids):
     letters = "".join(random.Random(1).choices("aeinrst中", k=5000))
     texts = ["b" + "a" * 20_000, "=" * 5001, " " * 999 + "x", "\n" * 301, "12345" * 900, letters]
@@ -93,7 +107,7 @@ def test_vocabularies_whose_ranks_follow_no_order_of_merging(seed):
     merged = sorted({bytes(draw.choices(b"ab", k=draw.randint(2, 6))) for _ in range(60)})
     tokens = BYTES + draw.sample(merged, len(merged))
     texts = ["".join(draw.choices("ab", k=size)) for size in [*range(40), 500, 900]]
-    with closing(bpe._Engine(tokens)) as engine:
+    with closing(bpe._Engine(bpe.BpeCodec(tokens))) as engine:
         assert_encodes(engine, tiktoken_encoder(tokens), [*texts, "ab" * 200, "b" + "aab" * 150])
 
 
