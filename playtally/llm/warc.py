@@ -1,7 +1,7 @@
 """Writing web pages to WARC archives, and reading archives back with all that can be salvaged.
 
-Each task writes or reads whole files as streams, one record at a time. Executors open them through
-Arrow's file systems, so archives may lie on a shared disk, HDFS, S3, GCS or Azure.
+Tasks write and read files as streams, one record at a time, and several share a large file. They
+use Arrow's file systems, so archives may lie on a shared disk, HDFS, S3, GCS or Azure.
 """
 
 import io
@@ -14,19 +14,26 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playtally.llm.corpus import utf8
-from playtally.llm.warc_format import Gap, format_record, salvage, sha1_digest
+from playtally.llm.warc_format import Gap, Record, format_record, salvage, sha1_digest
 from playtally.operators.skew import lookup_join
 from playtally.sources import files
-from playtally.sources.scratch import materialize, store_parquet, temporary_tables
+from playtally.sources.scratch import (
+    materialize,
+    materialize_result,
+    store_parquet,
+    temporary_tables,
+)
 
 # Pages carry no time of capture, so their records state this one unless the caller knows better.
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
+# Crawlers close their files at about a gigabyte, so the usual archive is not divided.
+SPLIT_BYTES = 1 << 30
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = (
@@ -69,24 +76,34 @@ def write_archives(
         return store_parquet(written, f"{folder}/_manifest")
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Read the ``.warc`` and ``.warc.gz`` files at ``path``, recovering all valid records.
 
     Each row covers the bytes from ``start`` to ``stop`` of a ``file``. A record has its WARC
     ``fields`` by lower-case name, ``http_head`` and ``payload``. A quarantined gap has only
     ``damage``, the check that failed first. Empty files and folders give no rows.
+
+    A file of twice ``split_bytes`` or more is shared among tasks. That takes a second pass over it,
+    and gives exactly the rows of a single reader.
     """
     schema = StructType.fromDDL(_ITEMS)
     arrow_schema = to_arrow_schema(schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file in batch["path"].to_pylist():
-                for rows in _read_file(file):
+            for stretch in batch.to_pylist():
+                for rows in _read_stretch(**stretch):
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
-    return listing.load(path).select("path").mapInArrow(read, schema)
+    archives = listing.load(path).selectExpr("path AS file", "length")
+    large = F.col("length") >= 2 * split_bytes
+    stretches = archives.where(~large).selectExpr("file", "0L AS start", "length AS stop")
+    parts = archives.where(large).withColumn("parts", F.expr(f"length DIV {split_bytes}"))
+    if tasks := parts.agg(F.sum("parts")).first()[0]:
+        divided = materialize_result(spark, lambda: _divide(parts, split_bytes, tasks))
+        stretches = stretches.unionByName(divided.repartition(tasks))
+    return stretches.mapInArrow(read, schema)
 
 
 def salvage_archives(spark: SparkSession, path: str, output: str) -> tuple[DataFrame, DataFrame]:
@@ -169,12 +186,65 @@ def _write_file(folder: str, name: str, records: Iterable[bytes]) -> dict:
     return {"file": f"{folder}/{name}", "records": count, "bytes": size}
 
 
-def _read_file(file: str) -> Iterator[list[dict]]:
-    """A file's records and gaps as rows, a few megabytes at a time."""
+def _divide(archives: DataFrame, split_bytes: int, tasks: int) -> DataFrame:
+    """Cut each ``file`` into stretches, at records that a reader from its first byte would meet.
+
+    Each of its ``parts`` is surveyed on its own. What it takes for its first record may lie inside
+    one that began earlier, as when a crawl has fetched an archive. Such parts are surveyed again
+    from that record's end, until every part agrees with those before it.
+    """
+
+    @F.arrow_udf("entry long, reach long")
+    def extent(file: pa.Array, start: pa.Array, stop: pa.Array) -> pa.Array:
+        found = map(_extent, file.to_pylist(), start.to_pylist(), stop.to_pylist())
+        return pa.array(found, pa.struct({"entry": pa.int64(), "reach": pa.int64()}))
+
+    def survey(parts: DataFrame, count: int) -> DataFrame:
+        result = {"began": F.col("due"), "found": extent("file", "due", "end")}
+        return parts.repartition(count).withColumns(result)
+
+    fresh = archives.withColumn("part", F.expr("explode(sequence(0, parts - 1))")).selectExpr(
+        "file",
+        "length",
+        "part",
+        f"part * {split_bytes} AS due",
+        f"IF(part = parts - 1, length, (part + 1) * {split_bytes}) AS end",
+    )
+    in_file = Window.partitionBy("file").orderBy("part")
+    reached = F.max("found.reach").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    due = F.greatest(F.col("part") * split_bytes, reached)
+    agrees = F.expr("due BETWEEN began AND coalesce(found.entry, due)")
+    parts = materialize(survey(fresh, tasks).withColumn("due", due))
+    while wrong := parts.where(~agrees).count():
+        mended = parts.where(agrees).unionByName(survey(parts.where(~agrees), wrong))
+        parts = materialize(mended.withColumn("due", due))
+    return (
+        parts.withColumn("start", F.expr("IF(part = 0, 0, found.entry)"))
+        .where("start IS NOT NULL")
+        .select("file", "start", F.coalesce(F.lead("start").over(in_file), "length").alias("stop"))
+    )
+
+
+def _extent(file: str, start: int, stop: int) -> tuple[int | None, int | None]:
+    """Of the records that begin in a stretch, where the first begins and the last ends."""
+    entry = reach = None
+    with _open(file) as stream:
+        for item in salvage(stream, start, stop):
+            if isinstance(item, Record):
+                entry, reach = item.start if entry is None else entry, item.stop
+    return entry, reach
+
+
+def _open(file: str) -> io.BufferedReader:
     system, path = _locate(file)
+    return io.BufferedReader(system.open_input_file(path), _BUFFER_BYTES)
+
+
+def _read_stretch(file: str, start: int, stop: int) -> Iterator[list[dict]]:
+    """The records and gaps of a stretch as rows, a few megabytes at a time."""
     rows, held = [], 0
-    with io.BufferedReader(system.open_input_file(path), _BUFFER_BYTES) as stream:
-        for item in salvage(stream):
+    with _open(file) as stream:
+        for item in salvage(stream, start, stop):
             if isinstance(item, Gap):
                 rows.append({"file": file, "damage": item.reason, **item._asdict()})
             else:

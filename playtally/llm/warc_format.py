@@ -55,23 +55,26 @@ def format_record(fields: Mapping[str, str | None], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
-def salvage(stream: BinaryIO, members: bool = True) -> Iterator[Record | Gap]:
+def salvage(
+    stream: BinaryIO, start: int = 0, stop: int | None = None, members: bool = True
+) -> Iterator[Record | Gap]:
     """Every valid record of a plain or gzipped archive, and the gaps between them, in file order.
 
     After a failed check, reading goes on at the next gzip member or version line that passes all
     checks. Every byte of the file belongs to a record or a gap. What one member holds is all
-    reported with that member's range.
+    reported with that member's range. With ``start`` and ``stop``, only the records that begin
+    between them are read, each to its end.
     """
     size = stream.seek(0, io.SEEK_END)
-    position, gap = 0, None
-    while position < size:
+    position, stop, gap = start, size if stop is None else stop, None
+    while position < stop:
         try:
             stream.seek(position)
             in_member = members and stream.read(len(_MEMBER_START)) == _MEMBER_START
             found = _member(stream, position) if in_member else [_record(stream, position, size)]
         except _Damage as damage:
-            gap = gap or Gap(position, size, str(damage))
-            position = _search(stream, position + 1, _ANY_START if members else _VERSION_LINE)
+            gap = gap or Gap(position, stop, str(damage))
+            position = _search(stream, position + 1, stop, _ANY_START if members else _VERSION_LINE)
             continue
         if gap:
             yield gap._replace(stop=position)
@@ -81,17 +84,16 @@ def salvage(stream: BinaryIO, members: bool = True) -> Iterator[Record | Gap]:
         yield gap
 
 
-def _search(stream: BinaryIO, position: int, start: re.Pattern) -> int:
-    """Where the next thing that looks like a start is, or the end of the stream."""
+def _search(stream: BinaryIO, position: int, stop: int, start: re.Pattern) -> int:
+    """Where the next thing that looks like a start is; not before ``stop`` if there is none."""
     overlap = len(b"WARC/1.1\r\n") - 1
-    while True:
+    while position < stop:
         stream.seek(position)
         chunk = stream.read(_CHUNK_BYTES + overlap)
         if found := start.search(chunk):
             return position + found.start()
-        if len(chunk) <= _CHUNK_BYTES:
-            return position + len(chunk)
         position += _CHUNK_BYTES
+    return stop
 
 
 def _member(stream: BinaryIO, start: int) -> list[Record | Gap]:

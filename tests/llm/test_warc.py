@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+import random
 
 import pytest
 
@@ -93,6 +94,24 @@ def test_gaps_are_logged_beside_the_salvaged_records(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("compressed", [True, False])
+def test_tasks_that_share_a_file_give_the_rows_of_a_single_reader(spark, tmp_path, compressed):
+    noise = [random.Random(n).randbytes(300) for n in range(30)]
+    # An archive inside a record, stored as it is, looks like records to a task that starts there.
+    (outer,) = pieces(False, [b"".join(pieces(compressed, noise[:14]))])
+    outer = gzip.compress(outer, compresslevel=0) if compressed else outer
+    plain = pieces(compressed, noise[14:])
+    content = [b"junk", *plain[:5], outer, *plain[5:9], b"?" * 5000, *plain[9:], plain[0][:-9]]
+    (tmp_path / "large.warc").write_bytes(b"".join(content))
+    (tmp_path / "small.warc").write_bytes(plain[0])
+    columns = "file", "start", "stop", "damage", "payload"
+    expected = rows(warc.read_archives(spark, str(tmp_path)), *columns)
+    shared = warc.read_archives(spark, str(tmp_path), split_bytes=2000)
+    found = rows(shared.selectExpr(*columns, "spark_partition_id() AS task"))
+    assert [row[:-1] for row in found] == expected
+    assert len(expected) == 18 + 3 and len({row[-1] for row in found}) >= 4
+
+
 @pytest.mark.parametrize("compressed", [True, False])
 def test_damage_at_any_byte_costs_that_record_at_most(compressed):
     first, second, third = pieces(compressed)
