@@ -1,14 +1,15 @@
 """Exact deduplication by Grace hashing.
 
-Records are hash-partitioned into spill files in the shared folder, one file per bucket. A bucket
-that fits the memory budget is loaded into an open-addressing table. The others are partitioned
-again with a fresh hash, level by level, until they fit. Hashes only choose buckets and slots:
-records are equal when their complete content is.
+Records are hash-partitioned into spill files in the shared folder, one file per bucket and enough
+buckets to be half full on average. A bucket that fits the memory budget is loaded into an
+open-addressing table. The others are partitioned again with a fresh hash, level by level, until
+they fit. Hashes only choose buckets and slots: records are equal when their complete content is.
 
 Before each partitioning, a task folds the copies that it holds into one leader with the same
 table, so a text that makes up a third of the corpus reaches its bucket once per task.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from playtally.llm.corpus import pick_rows, row_key, utf8
 from playtally.session import shuffle_partitions
-from playtally.sources.scratch import materialize_result, scratch_path, store_parquet
+from playtally.sources.scratch import materialize_result, scratch_path
 
 BUCKET_BYTES = 64 << 20
 
@@ -48,9 +49,11 @@ def exact_copies(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame
         F.lit(1).cast("long").alias("copies"),
         "content",
     )
-    verdicts = materialize_result(
-        spark, lambda: _deduplicate(records, shuffle_partitions(spark), bucket_bytes, level=0)
-    )
+    # Measuring costs a scan. With too few buckets, all texts would be shuffled and spilled twice.
+    count, text_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    needed = _half_full(count, (text_bytes or 0) + count * _RECORD_BYTES, bucket_bytes)
+    buckets = max(needed, shuffle_partitions(spark))
+    verdicts = materialize_result(spark, lambda: _deduplicate(records, buckets, bucket_bytes, 0))
     return verdicts.select(
         "origin.row_key.doc_id",
         "keep_id",
@@ -102,8 +105,8 @@ def _deduplicate(records: DataFrame, buckets: int, budget: int, level: int) -> D
     )
     if too_large:
         rest = leaders.where(overflows).withColumn("origin", F.col("number"))
-        half_full = min(2 * sum(too_large.values()) // budget + 1, rest.count())
-        deeper = _deduplicate(rest.select(records.columns), half_full, budget, level + 1)
+        needed = _half_full(rest.count(), sum(too_large.values()), budget)
+        deeper = _deduplicate(rest.select(records.columns), needed, budget, level + 1)
         groups = groups.unionByName(deeper.withColumnRenamed("origin", "leader"))
     return (
         spill.select("origin", "number", "leader")
@@ -112,8 +115,19 @@ def _deduplicate(records: DataFrame, buckets: int, budget: int, level: int) -> D
     )
 
 
+def _half_full(records: int, size: int, budget: int) -> int:
+    """How many buckets so many bytes fill by half, but no more than there are records."""
+    return min(2 * size // budget + 1, records)
+
+
 def _spill(records: DataFrame, buckets: int, budget: int, level: int) -> DataFrame:
-    """Fold each task's copies, and write the records to one spill file per bucket."""
+    """Fold each task's copies, and write the records to one spill file per bucket.
+
+    A task writes several files if need be, so the shuffle is never wider than the session's.
+    """
+    spark = records.sparkSession
+    tasks = min(buckets, shuffle_partitions(spark))
+    fan_out = math.ceil(buckets / tasks)
     # Sorting brings copies together, and lets a retried task number and fold its records alike.
     numbered = (
         records.withColumn("hash", _content_hash(level))
@@ -121,12 +135,14 @@ def _spill(records: DataFrame, buckets: int, budget: int, level: int) -> DataFra
         .withColumn("number", F.monotonically_increasing_id())
         .withColumn("leader", F.col("number"))
     )
+    place = F.expr("IF(number = leader, hash, number)")
     partitioned = (
         numbered.mapInArrow(_fold_copies, numbered.schema)
-        .repartition(buckets, F.expr("IF(number = leader, hash, number)"))
-        .sortWithinPartitions(F.expr("number != leader"), "hash")
-        .withColumn("bucket", F.spark_partition_id())
+        .repartition(tasks, place)
+        .withColumn("file", F.pmod(place, fan_out))
+        .withColumn("bucket", F.col("file") * tasks + F.spark_partition_id())
         .withColumn("bytes", F.octet_length("content") + _RECORD_BYTES)
+        .sortWithinPartitions("file", F.expr("number != leader"), "hash")
     )
     # The leaders of a bucket that fits lie in its file's first row group, which no scan divides.
     layout = {
@@ -135,7 +151,9 @@ def _spill(records: DataFrame, buckets: int, budget: int, level: int) -> DataFra
         "parquet.block.size": 4 * budget,
         "parquet.block.row.count.limit": 2**31 - 1,
     }
-    return store_parquet(partitioned, scratch_path(records.sparkSession, "spill"), **layout)
+    path = scratch_path(spark, "spill")
+    partitioned.write.options(**layout).partitionBy("file").parquet(path)
+    return spark.read.schema(partitioned.schema).parquet(path)
 
 
 def _content_hash(level: int) -> Column:

@@ -69,6 +69,20 @@ def test_buckets_are_partitioned_again_until_they_fit(spark, monkeypatch):
     assert all(records_in[bucket] == 1 or size <= 30_000 for bucket, size in bytes_in.items())
 
 
+def test_a_corpus_of_many_buckets_per_task_is_spilled_only_once(spark, monkeypatch):
+    records, spill, levels = [(n, prose(n % 1500, 20)) for n in range(2000)], exact_dedup._spill, []
+
+    def watched(*arguments):
+        stored = spill(*arguments)
+        levels.append(rows(stored.select("bucket", "_metadata.file_path").distinct()))
+        return stored
+
+    monkeypatch.setattr(exact_dedup, "_spill", watched)
+    assert_groups(exact_dedup.exact_copies(documents(spark, records), 40_000), records)
+    (files,) = levels
+    assert len(files) == len(dict(files)) == len(set(dict(files).values())) >= 24
+
+
 def test_copies_that_each_fill_a_batch_and_a_bucket_still_meet(spark):
     records = [(n, "ab"[n % 2] * 5000) for n in range(40, 0, -1)]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1}):
