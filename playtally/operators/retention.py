@@ -1,22 +1,19 @@
-"""Whether players come back: cohorts, active windows, lifecycle, streaks, survival and silences.
+"""Whether players come back: cohorts, active windows, lifecycle, streaks and survival.
 
 Sessions are first reduced to one row per player and day or week. A window over one player is then
 bounded by the calendar, even for an account that holds a third of the log.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.numeric import or_zero
-from playtally.functions.times import time_slot, week_start, whole_days_between
-from playtally.operators.events import QUIT_GAME, SESSION_START, filter_events, is_event, signed_in
+from playtally.functions.times import week_start, whole_days_between
+from playtally.operators.events import signed_in
 from playtally.operators.summaries import fill_gaps
 
 # Trailing windows of active players, in days.
 ACTIVE_WINDOWS = {"dau": 1, "wau": 7, "mau": 30}
-SILENCE = timedelta(days=14)
 
 
 def _active(sessions: DataFrame, period: Column | str) -> DataFrame:
@@ -133,43 +130,3 @@ def survival_curve(players: DataFrame, observed_until: Column) -> DataFrame:
         .select("player_type", "tenure_days", at_risk.alias("at_risk"), "quits", "censored")
         .withColumn("survival", survival)
     )
-
-
-def activity_marks(events: DataFrame) -> DataFrame:
-    """One mark per session or quit, in a slot as long as ``SILENCE``; see ``merge_marks``."""
-    time = F.col("event_ts")
-    played = F.when(is_event(SESSION_START), time)
-    return signed_in(filter_events(events, SESSION_START, QUIT_GAME)).select(
-        "player_id",
-        time_slot(time, SILENCE).alias("slot"),
-        played.alias("first_session"),
-        played.alias("last_session"),
-        F.when(is_event(QUIT_GAME), time).alias("first_quit"),
-    )
-
-
-def merge_marks(marks: DataFrame) -> DataFrame:
-    """Keep the outer sessions of each player and slot. No long silence fits inside a slot."""
-    return marks.groupBy("player_id", "slot").agg(
-        F.min("first_session").alias("first_session"),
-        F.max("last_session").alias("last_session"),
-        F.min("first_quit").alias("first_quit"),
-    )
-
-
-def silences(merged_marks: DataFrame) -> DataFrame:
-    """Every gap longer than ``SILENCE`` between a player's sessions, and that after the last."""
-    player = Window.partitionBy("player_id")
-    alert_at = F.col("last_session") + F.lit(SILENCE)
-    return (
-        merged_marks.withColumn("quit_at", F.min("first_quit").over(player))
-        .where("last_session IS NOT NULL")
-        .select(
-            "player_id",
-            F.col("last_session").alias("silent_since"),
-            alert_at.alias("alert_at"),
-            F.lead("first_session").over(player.orderBy("slot")).alias("returned_at"),
-            (F.col("quit_at") <= alert_at).eqNullSafe(True).alias("had_quit"),
-        )
-        .where("returned_at IS NULL OR returned_at > alert_at")
-    )

@@ -155,7 +155,7 @@ class KeyedTable(_Table):
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Insert or update rows, which must have distinct keys."""
-        self._write(batch_id, rows.withColumn("deleted", F.lit(False)))
+        self.apply(batch_id, rows.withColumn("deleted", F.lit(False)))
 
     def accumulate(
         self, batch_id: int, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]
@@ -172,9 +172,10 @@ class KeyedTable(_Table):
 
         pairs = versions(old, "old").join(versions(new, "new"), "key", "full")
         changes = pairs.where("NOT old <=> new").withColumn("row", F.coalesce("new", "old"))
-        self._write(batch_id, changes.selectExpr("row.*", "new IS NULL AS deleted"))
+        self.apply(batch_id, changes.selectExpr("row.*", "new IS NULL AS deleted"))
 
-    def _write(self, batch_id: int, changes: DataFrame) -> None:
+    def apply(self, batch_id: int, changes: DataFrame) -> None:
+        """Store rows of distinct keys, and remove the keys of those marked as ``deleted``."""
         changes = changes.select(*self.columns, "deleted")
         if _first_folded(batch_id) < batch_id:
             folded = [n for n in self._live_batches(batch_id) if n >= _first_folded(batch_id)]

@@ -7,12 +7,13 @@ from playtally.functions.times import timestamp_literal
 from playtally.models.churn import published_score
 from playtally.models.features import churn_features
 from playtally.models.logistic import LogisticModel
-from playtally.operators import intervals, players, retention
+from playtally.operators import intervals, players
 from playtally.operators.events import sessions
 from playtally.session import cached
 from playtally.sources.batch_tables import KeyedTable
 from playtally.sources.scratch import materialize
 from playtally.streaming.job import StreamJob
+from playtally.streaming.silences import silence_changes
 
 _PROFILES = """
     player_id string, total_sessions bigint, total_playtime_mins double, first_seen timestamp_ntz,
@@ -27,9 +28,6 @@ _VISITS = "player_id string, visit_start timestamp_ntz, visit_end timestamp_ntz,
 # A batch that covers more days than this names several neighbouring days in one filter.
 _STRETCHES = 32
 
-_MARKS = """
-    player_id string, slot bigint, first_session timestamp_ntz, last_session timestamp_ntz,
-    first_quit timestamp_ntz"""
 _ALERTS = """
     player_id string, silent_since timestamp_ntz, alert_at timestamp_ntz,
     returned_at timestamp_ntz, had_quit boolean"""
@@ -129,31 +127,23 @@ class InactivityAlerts(StreamJob):
     """One alert per silence of over two weeks, by the log's own clock.
 
     The silence after each player's last session is stored at once, and shows as an alert when the
-    clock passes its ``alert_at``. So a batch revisits only the players whose events it brings.
+    clock passes its ``alert_at``. So a batch revisits only the players whose events it brings, and
+    finds them in the state store rather than in the stored table.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self._marks = KeyedTable(spark, f"{path}/marks", _MARKS, ["player_id", "slot"])
         self._alerts = KeyedTable(spark, f"{path}/alerts", _ALERTS, ["player_id", "silent_since"])
-        self._clock = KeyedTable(spark, f"{path}/clock", "clock int, now timestamp_ntz", ["clock"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select("player_id", "event_type", "event_ts")
+        return silence_changes(stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = retention.activity_marks(batch)
-        affected = arrived.select("player_id")
-        with (
-            cached(self._marks.read(batch_id, matching=affected)) as old_marks,
-            cached(self._alerts.read(batch_id, matching=affected)) as old_alerts,
-            cached(retention.merge_marks(old_marks.unionByName(arrived))) as marks,
-        ):
-            self._marks.replace(batch_id, old_marks, marks)
-            self._alerts.replace(batch_id, old_alerts, retention.silences(marks))
-        times = self._clock.read(batch_id).select("now").union(batch.select("event_ts"))
-        self._clock.upsert(batch_id, times.selectExpr("0 AS clock", "max(now) AS now"))
+        self._alerts.apply(batch_id, batch)
 
     def read(self) -> DataFrame:
-        (now,) = self._clock.read().agg(F.max("now")).first()
-        return self._alerts.read().where(F.col("alert_at") < timestamp_literal(now))
+        (now,) = self._alerts.read(only=F.isnull("player_id")).agg(F.max("silent_since")).first()
+        due = F.col("alert_at") < timestamp_literal(now)
+        return self._alerts.read(only=F.isnotnull("player_id") & due)

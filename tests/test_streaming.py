@@ -12,6 +12,7 @@ from playtally.models.features import modelling_table
 from playtally.queries.churn import churn_features
 from playtally.queries.sql import load_sql
 from playtally.queries.warehouse import dim_games
+from playtally.sources.batch_tables import KeyedTable
 from playtally.sources.inputs import read_input, scan_events
 from playtally.streaming import loading, players, reports
 from playtally.streaming.job import stream_input, stream_upload_folder
@@ -102,6 +103,20 @@ def test_an_alert_is_raised_by_the_clock_then_corrected_and_withdrawn(deliver):
     assert alerts_after(session("p", at(10))) == []
 
 
+def test_a_batch_of_alerts_reads_no_stored_table_and_writes_only_its_changes(
+    spark, deliver, tmp_path, monkeypatch
+):
+    history = [session(f"p{n}", at(day)) for n in range(50) for day in (0, 40)]
+    deliver(players.InactivityAlerts, history)
+    with monkeypatch.context() as patched:
+        patched.setattr(players.InactivityAlerts, "read", lambda job: None)
+        patched.setattr(KeyedTable, "_scan", None)
+        deliver(players.InactivityAlerts, [session("p1", at(20))] * 25_000)
+    written = spark.read.parquet(str(tmp_path / "tables/alerts/batch=1"))
+    expected = [(who, at(day), at(day + 20), False) for who in (None, "p1") for day in (0, 20)]
+    assert rows(written, "player_id", "silent_since", "returned_at", "deleted") == expected
+
+
 def backdate(path, days=30):
     os.utime(path, (time.time() - timedelta(days).total_seconds(),) * 2)
 
