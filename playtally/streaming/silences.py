@@ -1,12 +1,14 @@
 """Following each player's long silences in a stream, with their state in Spark's state store.
 
 A player's state is their first quit and their runs of play, which end at each long silence. It is
-bounded by the calendar, and a batch touches only that of the players whose events it brings. Tasks
-fold their events before the shuffle, so even a shared account sends few rows.
+bounded by the calendar. Spark spends milliseconds on each group that it hands to Python, so players
+are hashed into shards that advance as a whole, and a batch touches only the shards of its players.
+Tasks fold their events before the shuffle, so even a shared account sends few rows.
 """
 
 from collections.abc import Iterator
 from datetime import timedelta
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -19,6 +21,8 @@ from playtally.functions.times import time_slot
 from playtally.operators.events import QUIT_GAME, SESSION_START, is_event
 
 SILENCE = timedelta(days=14)
+# How many groups the players' state is kept in. Checkpoints depend on the value.
+SHARDS = 8192
 
 # Times pass through Python as microseconds since the epoch, which no time zone can move.
 _EPOCH, _TICK = "TIMESTAMP_NTZ '1970-01-01'", "INTERVAL '0.000001' SECOND"
@@ -26,27 +30,36 @@ _SILENCE_TICKS = SILENCE // timedelta(microseconds=1)
 _NEVER = 2**63 - 1
 
 _MARKS = "player_id string, quits boolean, time_min long, time_max long"
-_STATE = "firsts array<long>, lasts array<long>, quit_at long"
+_STATE = """
+    players array<string>, quit_at array<long>, owners array<long>, firsts array<long>,
+    lasts array<long>"""
 _CHANGES = "player_id string, since long, until long, had_quit boolean, deleted boolean"
 
 
+class _Runs(NamedTuple):
+    """Stretches of play. ``owners`` are places in a shard's list of players."""
+
+    owners: np.ndarray
+    firsts: np.ndarray
+    lasts: np.ndarray
+
+
 def silence_changes(events: DataFrame) -> DataFrame:
     """The silences that each batch of a stream adds, corrects or (``deleted``) withdraws.
 
     A silence is a gap longer than ``SILENCE`` between a player's sessions, or that after the last.
     The null player stands for all events of the log, so its last silence begins at the log's clock.
     """
-    player = F.when(is_event(SESSION_START, QUIT_GAME), F.col("player_id"))
-    owners = F.array_distinct(F.array(player, F.lit(None)))
-    marks = events.withColumn("player_id", F.explode(owners)).select(
-        "player_id",
-        (F.isnotnull("player_id") & is_event(QUIT_GAME)).alias("quits"),
+    marks = events.select(
+        F.when(is_event(SESSION_START, QUIT_GAME), F.col("player_id")).alias("player_id"),
+        is_event(QUIT_GAME).alias("quits"),
         time_slot(F.col("event_ts"), SILENCE).alias("slot"),
         F.expr(f"(event_ts - {_EPOCH}) DIV {_TICK} AS time"),
     )
     return (
         marks.mapInArrow(_fold_marks, _MARKS)
-        .groupBy("player_id")
+        .withColumn("shard", F.pmod(F.xxhash64("player_id"), F.lit(SHARDS)))
+        .groupBy("shard")
         .applyInPandasWithState(_advance, _CHANGES, _STATE, "update", GroupStateTimeout.NoTimeout)
         .withColumn("silent_since", F.expr(f"{_EPOCH} + {_TICK} * since"))
         .withColumn("alert_at", F.col("silent_since") + F.lit(SILENCE))
@@ -58,40 +71,60 @@ def silence_changes(events: DataFrame) -> DataFrame:
 def _fold_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the outer times of each player and slot. No long silence fits inside a slot."""
     for batch in batches:
-        slots = pa.table(batch).group_by(["player_id", "quits", "slot"], use_threads=False)
-        outer = slots.aggregate([("time", "min"), ("time", "max")])
-        yield from outer.drop_columns("slot").to_batches()
+        marks = pa.table(batch)
+        clock = {
+            "player_id": pa.nulls(len(marks), marks["player_id"].type),
+            "quits": pa.repeat(False, len(marks)),
+            "slot": marks["slot"],
+            "time": marks["time"],
+        }
+        for own in (marks.filter(marks["player_id"].is_valid()), pa.table(clock)):
+            slots = own.group_by(["player_id", "quits", "slot"], use_threads=False)
+            outer = slots.aggregate([("time", "min"), ("time", "max")])
+            yield from outer.drop_columns("slot").to_batches()
 
 
 def _advance(
     key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Take new marks into one player's state, and report how that changes their silences."""
-    firsts, lasts, quit_at = state.getOption or ([], [], _NEVER)
-    before = _silences(firsts, lasts, quit_at)
+    """Take new marks into one shard's state, and report how that changes its players' silences."""
+    players, *stored = state.getOption or [[]] * 5
+    quit_at, *runs = (np.array(values, dtype=np.int64) for values in stored)
+    runs, places = _Runs(*runs), {player: place for place, player in enumerate(players)}
+    before = _silences(runs, quit_at)
     for marks in frames:
+        names = marks["player_id"].to_numpy(object, na_value=None)
+        owner = np.array([places.setdefault(name, len(places)) for name in names], dtype=np.int64)
         quits, first, last = (marks[name].to_numpy() for name in ("quits", "time_min", "time_max"))
-        quit_at = int(first[quits].min(initial=quit_at))
-        firsts, lasts = _runs([*firsts, *first[~quits]], [*lasts, *last[~quits]])
-    state.update((firsts, lasts, quit_at))
-    after = _silences(firsts, lasts, quit_at)
+        quit_at = np.append(quit_at, np.full(len(places) - len(quit_at), _NEVER))
+        np.minimum.at(quit_at, owner[quits], first[quits])
+        runs = _joined(runs, _Runs(owner[~quits], first[~quits], last[~quits]))
+    players = list(places)
+    state.update((players, *(values.tolist() for values in (quit_at, *runs))))
+    after = _silences(runs, quit_at)
     changes = [
-        (*key, since, *silence, since not in after)
-        for since, silence in (before | after).items()
-        if before.get(since) != after.get(since)
+        (players[owner], since, *silence, (owner, since) not in after)
+        for (owner, since), silence in (before | after).items()
+        if before.get((owner, since)) != after.get((owner, since))
     ]
     if changes:
         yield pd.DataFrame(changes, columns=["player_id", "since", "until", "had_quit", "deleted"])
 
 
-def _runs(firsts: list[int], lasts: list[int]) -> tuple[list[int], list[int]]:
-    """Join the stretches of play that no long silence separates."""
-    starts, ends = np.sort(firsts), np.sort(lasts)
-    joined = np.flatnonzero(starts[1:] - ends[:-1] <= _SILENCE_TICKS)
-    return np.delete(starts, joined + 1).tolist(), np.delete(ends, joined).tolist()
+def _joined(known: _Runs, new: _Runs) -> _Runs:
+    """Join each player's stretches of play that no long silence separates, and sort them."""
+    owners, firsts, lasts = map(np.concatenate, zip(known, new))
+    by_start = np.lexsort((firsts, owners))
+    owners, starts, ends = owners[by_start], firsts[by_start], lasts[np.lexsort((lasts, owners))]
+    near = starts[1:] - ends[:-1] <= _SILENCE_TICKS
+    joined = np.flatnonzero(near & (owners[1:] == owners[:-1]))
+    return _Runs(np.delete(owners, joined), np.delete(starts, joined + 1), np.delete(ends, joined))
 
 
-def _silences(firsts: list[int], lasts: list[int], quit_at: int) -> dict[int, tuple[int, bool]]:
-    """By the end of each run: when the next begins, and whether a quit came before the alert."""
-    returns = [*firsts[1:], _NEVER]
-    return {end: (back, quit_at <= end + _SILENCE_TICKS) for end, back in zip(lasts, returns)}
+def _silences(runs: _Runs, quit_at: np.ndarray) -> dict[tuple[int, int], tuple[int, bool]]:
+    """By each run's owner and end: when the next begins, and if a quit came before the alert."""
+    owners, firsts, lasts = runs
+    returns = np.full(len(owners), _NEVER)
+    returns[:-1] = np.where(owners[1:] == owners[:-1], firsts[1:], _NEVER)
+    had_quit = quit_at[owners] <= lasts + _SILENCE_TICKS
+    return dict(zip(zip(owners.tolist(), lasts.tolist()), zip(returns.tolist(), had_quit.tolist())))

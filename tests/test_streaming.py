@@ -14,7 +14,7 @@ from playtally.queries.sql import load_sql
 from playtally.queries.warehouse import dim_games
 from playtally.sources.batch_tables import KeyedTable
 from playtally.sources.inputs import read_input, scan_events
-from playtally.streaming import loading, players, reports
+from playtally.streaming import loading, players, reports, silences
 from playtally.streaming.job import stream_input, stream_upload_folder
 from tests import awkward
 from tests.support import add_file, assert_matches_sql, assert_same_rows, at, event, rows, session
@@ -117,6 +117,18 @@ def test_a_batch_of_alerts_reads_no_stored_table_and_writes_only_its_changes(
     assert rows(written, "player_id", "silent_since", "returned_at", "deleted") == expected
 
 
+def test_players_who_share_a_state_row_keep_their_own_alerts(spark, deliver, tmp_path, monkeypatch):
+    monkeypatch.setattr(silences, "SHARDS", 2, raising=False)
+    history = [session(f"p{n}", at(n + day)) for n in range(30) for day in (0, 20)]
+    deliver(players.InactivityAlerts, [*history, event("quit_game", "new", at())])
+    late = [session("p1", at(11)), event("quit_game", "p2", at(30)), session("new", at(5))]
+    alerts = deliver(players.InactivityAlerts, [*late, event(None, None, at(100))])
+    expected = [(f"p{n}", at(n), at(n + 20), False) for n in range(30) if n != 1]
+    expected += [(f"p{n}", at(n + 20), None, n == 2) for n in range(30)]
+    assert_same_rows(alerts.drop("alert_at").collect(), [*expected, ("new", at(5), None, True)])
+    assert spark.read.format("statestore").load(str(tmp_path / "tables/checkpoint")).count() == 2
+
+
 def backdate(path, days=30):
     os.utime(path, (time.time() - timedelta(days).total_seconds(),) * 2)
 
