@@ -4,7 +4,7 @@ An ordinary key is one window partition. A hot one is cut into time slots, and e
 the state that the slots before it have reached.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from playtally.functions.times import seconds_between, time_slot
 from playtally.operators.events import signed_in
-from playtally.operators.ordering import running_total
 from playtally.operators.skew import among, hot_keys, lookup_join
 from playtally.operators.summaries import stack
 from playtally.sources.scratch import materialize
@@ -20,67 +19,96 @@ from playtally.sources.scratch import materialize
 PLAYER_STATE = ("player_type", "region")
 
 _HOT_SLOT = timedelta(minutes=5)
-
-
-def versions(instants: DataFrame, key: str, state: Sequence[str], *measures: Column) -> DataFrame:
-    """Cut each key's timeline into versions, numbered from 1, wherever its ``state`` changes.
-
-    ``instants`` has one row per key and ``time``, in which a null value means no news. A version
-    has its state, ``valid_from``, ``valid_to`` (excluded, null for the last), the ``previous``
-    version's state as a struct, and ``measures``, which aggregate its instants.
+_EARLIER = (Window.unboundedPreceding, -1)
+
+
+def versions(
+    rows: DataFrame,
+    key: str,
+    state: Sequence[str],
+    instants_of: Callable[[DataFrame], DataFrame],
+    *measures: Column,
+    first_number: str = "1",
+) -> DataFrame:
+    """Cut each key's timeline into numbered versions, wherever its ``state`` changes.
+
+    ``rows`` should be cheap to read again. ``instants_of`` reduces them to one row per key and
+    ``time``, in which a null value means no news. ``first_number`` is SQL over an instant that
+    gives 1, except on a key's first instant if its versions are to begin at a higher number.
+
+    A version has its state, ``valid_from``, ``valid_to`` (excluded, null for the last), the
+    ``previous`` version's state as a struct, and ``measures``. These aggregate its instants, and
+    must merge their own partial results too, as a sum does.
     """
-    instants = materialize(instants)
-    is_hot = among(key, hot_keys(instants, key))
-    slotted = instants.withColumn("slot", F.when(is_hot, time_slot(F.col("time"), _HOT_SLOT)))
-    previous = F.col("previous")
-    changed = F.struct(*state) != previous.dropFields("time")
-    marked = materialize(
-        _with_previous(slotted, key, ["time", *state])
-        .withColumns({name: F.coalesce(name, previous[name]) for name in state})
-        .withColumn("opens", previous.time.isNull() | changed)
-    )
-    numbered = running_total(marked, F.col("opens").cast("int"), ["time"], [key], F.col("slot"))
-    numbered = numbered.withColumn("version", F.col("running").cast("int"))
-    # The instant that opens a version also ends the one before it.
-    endings = numbered.where("opens AND version > 1").selectExpr(
-        key, "version - 1 AS version", "time AS ends_at"
-    )
-    return (
-        stack(numbered, endings)
-        .groupBy(key, "version")
-        .agg(
-            *[F.max(name).alias(name) for name in state],
-            F.min("time").alias("valid_from"),
-            F.min("ends_at").alias("valid_to"),
-            F.min_by("previous", "time").alias("previous"),
-            *measures,
-        )
-    )
+    hot = hot_keys(rows, key)
+    is_hot = among(key, hot)
+
+    def summed_up(parts: DataFrame, *by: str) -> DataFrame:
+        opening = F.min("time").alias("time"), F.min_by("previous", "time").alias("previous")
+        return parts.groupBy(*by, "version", *state).agg(*opening, *measures)
+
+    def cut(instants: DataFrame, *by: str) -> DataFrame:
+        timeline, previous = Window.partitionBy(*by).orderBy("time"), F.col("previous")
+        opens = previous.time.isNull() | (F.struct(*state) != previous.dropFields("time"))
+        opened = F.sum(F.when(opens, F.expr(first_number)).otherwise(0))
+        so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        filled = instants.withColumns({name: F.coalesce(name, previous[name]) for name in state})
+        numbered = filled.withColumn("version", opened.over(so_far))
+        return summed_up(numbered, *by).withColumn("valid_to", F.lead("time").over(timeline))
+
+    # This one shuffle serves every aggregate and window over the ordinary keys.
+    ordinary = instants_of(rows.where(~is_hot).repartition(key))
+    history = cut(ordinary.withColumn("previous", _previous(["time", *state], key)), key)
+    if hot:
+        slotted = instants_of(rows.where(is_hot))
+        slotted = materialize(slotted.withColumn("slot", time_slot(F.col("time"), _HOT_SLOT)))
+        pieces = materialize(cut(_with_previous(slotted, key, ["time", *state]), key, "slot"))
+        history = history.unionByName(summed_up(_across_slots(pieces, key), key, "valid_to"))
+    history = history.withColumn("version", F.col("version").cast("int"))
+    return history.withColumnRenamed("time", "valid_from")
 
 
 def session_instants(sessions: DataFrame) -> DataFrame:
-    """Per player and time of distinct sessions: their number, and the latest type and region."""
+    """Per player and time: the sum of ``sessions``, the latest type and region, and ``resumes``."""
     latest = [
         F.max_by(name, F.when(F.isnotnull(name), F.col("event_seq"))).alias(name)
         for name in PLAYER_STATE
     ]
-    by_instant = signed_in(sessions).groupBy("player_id", F.col("event_ts").alias("time"))
-    return by_instant.agg(*latest, F.count("*").alias("sessions"))
+    totals = F.sum("sessions").alias("sessions"), F.max("resumes").alias("resumes")
+    return sessions.groupBy("player_id", "time").agg(*latest, *totals)
+
 
+def player_versions(sessions: DataFrame, ongoing: DataFrame) -> DataFrame:
+    """Each player's versions of type and region, with the distinct sessions played in them.
 
-def player_versions(instants: DataFrame) -> DataFrame:
-    """Each player's versions of type and region, with the sessions played in them."""
-    history = versions(instants, "player_id", PLAYER_STATE, F.sum("sessions").alias("sessions"))
+    ``ongoing`` has at most one version per player, which began before their ``sessions``. Their
+    history goes on from its number, state and count.
+    """
+    shared = ("player_id", *PLAYER_STATE)
+    played = signed_in(sessions).selectExpr(
+        *shared, "event_ts AS time", "event_seq", "1L AS sessions"
+    )
+    resumed = ongoing.selectExpr(
+        *shared, "valid_from AS time", "0L AS event_seq", "sessions", "version AS resumes"
+    )
+    history = versions(
+        stack(played, resumed),
+        "player_id",
+        PLAYER_STATE,
+        session_instants,
+        F.sum("sessions").alias("sessions"),
+        first_number="coalesce(resumes, 1)",
+    )
     return history.withColumn("is_current", F.isnull("valid_to")).drop("previous")
 
 
 def price_periods(observations: DataFrame) -> DataFrame:
     """Each app's periods of one price. Of replies that share a time, the last one counts."""
-    instants = observations.groupBy("app_id", F.col("fetched_at").alias("time")).agg(
-        F.max_by("price_usd", "response_id").alias("price_usd"),
-        F.max_by("requested_name", "response_id").alias("title"),
+    prices = observations.selectExpr(
+        "app_id", "fetched_at AS time", "response_id", "price_usd", "requested_name"
     )
-    periods = versions(instants, "app_id", ["price_usd"], F.min_by("title", "time").alias("title"))
+    title = F.min_by("title", "time").alias("title")
+    periods = versions(materialize(prices), "app_id", ["price_usd"], _price_instants, title)
     return periods.selectExpr(
         "app_id",
         "valid_from",
@@ -115,22 +143,57 @@ def play_per_period(periods: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
+def _price_instants(prices: DataFrame) -> DataFrame:
+    return prices.groupBy("app_id", "time").agg(
+        F.max_by("price_usd", "response_id").alias("price_usd"),
+        F.max_by("requested_name", "response_id").alias("title"),
+    )
+
+
+def _previous(names: Sequence[str], *by: str) -> Column:
+    """A struct of each column's latest non-null value at an earlier instant of the group."""
+    earlier_instants = Window.partitionBy(*by).orderBy("time").rowsBetween(*_EARLIER)
+    return F.struct(*[F.last(name, True).over(earlier_instants).alias(name) for name in names])
+
+
 def _with_previous(instants: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
-    """Add ``previous``, a struct of each column's latest non-null value at an earlier instant."""
-    earlier = (Window.unboundedPreceding, -1)
-    earlier_slots = Window.partitionBy(key).orderBy("slot").rowsBetween(*earlier)
+    """Add ``previous`` to instants in slots, looking back through the key's earlier slots too."""
+    earlier_slots = Window.partitionBy(key).orderBy("slot").rowsBetween(*_EARLIER)
     latest = [F.max_by(n, F.when(F.isnotnull(n), F.col("time"))).alias(n) for n in names]
     handed_over = (
-        instants.where("slot IS NOT NULL")
-        .groupBy(key, "slot")
+        instants.groupBy(key, "slot")
         .agg(*latest)
         .select(key, "slot", *[F.last(n, True).over(earlier_slots).alias(n) for n in names])
     )
-    earlier_instants = Window.partitionBy(key, "slot").orderBy("time").rowsBetween(*earlier)
-    previous = F.struct(*[F.last(name, True).over(earlier_instants).alias(name) for name in names])
     return (
         stack(instants.withColumn("real", F.lit(True)), handed_over)
-        .withColumn("previous", previous)
+        .withColumn("previous", _previous(names, key, "slot"))
         .where("real")
         .drop("real")
     )
+
+
+def _across_slots(pieces: DataFrame, key: str) -> DataFrame:
+    """Give versions that were cut inside slots their number and end in the key's whole timeline.
+
+    A slot's piece number 0 continues the last version of the slots before it.
+    """
+    slots = Window.partitionBy(key).rowsBetween(*_EARLIER)
+    around = (
+        pieces.groupBy(key, "slot")
+        .agg(F.expr("max(version) AS opened"), F.expr("min(IF(version > 0, time, NULL)) AS opens"))
+        .select(
+            key,
+            "slot",
+            F.sum("opened").over(slots.orderBy("slot")),
+            F.min("opens").over(slots.orderBy(F.desc("slot"))),
+        )
+        .toDF("_key", "_slot", "opened_before", "opens_after")
+    )
+    same = [F.col(key).eqNullSafe(F.col("_key")), F.col("slot").eqNullSafe(F.col("_slot"))]
+    return pieces.join(around, same).withColumns(
+        {
+            "version": F.expr("version + zeroifnull(opened_before)"),
+            "valid_to": F.coalesce("valid_to", "opens_after"),
+        }
+    )

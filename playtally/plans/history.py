@@ -45,24 +45,19 @@ class PlayerHistoryLoader:
     def _merge(self, batch_id: int, events: DataFrame) -> None:
         arrived = materialize(self._sessions.new_rows(batch_id, signed_in(sessions(events))))
         self._sessions.append(batch_id, arrived)
-        news = F.min("event_ts").alias("cut"), F.count("*").alias("arrived")
-        cuts = materialize(arrived.groupBy("player_id").agg(*news))
-        (since,) = arrived.agg(F.min("date")).first()
-        recent = lookup_join(self._sessions.read(since or date.max), cuts, "player_id", "inner")
-        replayed = recent.where("event_ts >= cut")
+        cuts = materialize(arrived.groupBy("player_id").agg(F.min("event_ts").alias("cut")))
+        (since,) = cuts.agg(F.min("cut").cast("date")).first()
+        # No new session lies before its player's cut, so only the stored ones are looked up.
+        recent = self._sessions.read(since or date.max, before=batch_id)
+        revisited = lookup_join(recent, cuts, "player_id", "inner").where("event_ts >= cut")
+        revisited = materialize(revisited.drop("cut"))
         stored = self._versions.read(batch_id, matching=cuts.select("player_id"))
-        outdated = lookup_join(materialize(stored), cuts, "player_id", "inner").where(
-            "valid_to IS NULL OR valid_to >= cut"
-        )
+        outdated = lookup_join(materialize(stored), cuts, "player_id", "inner")
+        outdated = materialize(outdated.where("valid_to IS NULL OR valid_to >= cut"))
 
-        instants = history.session_instants(replayed)
-        ongoing = materialize(_ongoing_at_cut(outdated, replayed))
-        redone = history.player_versions(instants.unionByName(ongoing.select(instants.columns)))
-        earlier = ongoing.selectExpr("player_id", "version - 1 AS earlier")
-        renumbered = lookup_join(materialize(redone), earlier, "player_id").withColumn(
-            "version", F.expr("version + zeroifnull(earlier)")
-        )
-        self._versions.replace(batch_id, outdated, renumbered)
+        ongoing = materialize(_ongoing_at_cut(outdated, revisited))
+        replayed = arrived.where("event_ts IS NOT NULL").unionByName(revisited)
+        self._versions.replace(batch_id, outdated, history.player_versions(replayed, ongoing))
 
 
 def run_price_history(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -74,14 +69,11 @@ def run_price_history(spark: SparkSession, input_dir: str, output_dir: str) -> D
         return store_parquet(measured, f"{output_dir}/price_history")
 
 
-def _ongoing_at_cut(outdated: DataFrame, replayed: DataFrame) -> DataFrame:
-    """The version that each player had just before the cut, as one instant.
+def _ongoing_at_cut(outdated: DataFrame, revisited: DataFrame) -> DataFrame:
+    """The version that each player had just before the cut.
 
-    It keeps those sessions of the player's outdated versions that are not replayed.
+    It keeps those sessions of the player's outdated versions that are not revisited.
     """
-    balance = stack(outdated, replayed.selectExpr("player_id", "-1 AS sessions"))
-    return (
-        outdated.where("valid_from < cut")
-        .join(balance.groupBy("player_id").agg(F.sum("sessions").alias("balance")), "player_id")
-        .withColumns({"time": F.col("valid_from"), "sessions": F.expr("balance + arrived")})
-    )
+    balance = stack(outdated, revisited.selectExpr("player_id", "-1 AS sessions"))
+    kept = balance.groupBy("player_id").agg(F.sum("sessions").alias("sessions"))
+    return outdated.where("valid_from < cut").drop("sessions").join(kept, "player_id")

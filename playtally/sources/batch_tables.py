@@ -91,7 +91,8 @@ class DatedTable(_Table):
     def new_rows(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """The distinct rows whose key no earlier batch has stored."""
         rows = rows.select(self.columns)
-        dates = rows.selectExpr("string(date)").distinct().collect() if batch_id else []
+        days = rows.select("date").distinct().selectExpr("string(date)")
+        dates = days.collect() if batch_id else []
         stored = [day for (day,) in dates if files.exists(self.spark, f"{self.path}/date={day}")]
         known = self._scan("date", sorted(stored)).where(F.col("batch") < batch_id)
         return rows.distinct().join(known, list(self.key), "left_anti")
@@ -109,10 +110,13 @@ class DatedTable(_Table):
             .parquet(self.path)
         )
 
-    def read(self, since: date | None = None) -> DataFrame:
-        """All stored rows, or those from a date on."""
+    def read(self, since: date | None = None, before: int | None = None) -> DataFrame:
+        """All stored rows, or only those from a date on and those stored ``before`` a batch."""
         dates = [day for day in self._partition_values("date") if not since or day >= str(since)]
-        return self._scan("date", dates).select(self.columns)
+        rows = self._scan("date", dates)
+        if before is not None:
+            rows = rows.where(F.col("batch") < before)
+        return rows.select(self.columns)
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,7 @@
 """Player history, upload backfill and log cleaning, through late rows, replays and crashes."""
 
+import re
+
 import pytest
 
 from playtally import cli
@@ -20,6 +22,7 @@ from tests.support import (
     failing_ledger,
     log_of,
     purchase,
+    recorded_plans,
     rows,
     session,
     table,
@@ -67,6 +70,30 @@ def test_late_sessions_split_move_and_remove_versions(spark, tmp_path):
     ]
 
 
+def test_ordinary_players_and_a_shared_account_resume_their_versions(spark, tmp_path):
+    regions = ["A", None, "A", "B", "B", None, "A"]
+    played = [session("guest", at(minutes=2 * n), region=regions[n % 7]) for n in range(200)]
+    played += [
+        session(f"p{n}", at(minutes=step // 2 * 100), region=regions[(n + step) % 7])
+        for n in range(200)
+        for step in range(7)
+    ]
+    add_file(tmp_path, "player_events", played)
+    early = [row for row in played if row["event_ts"] < at(minutes=250) or row["event_seq"] % 2]
+    loader = PlayerHistoryLoader(spark, str(tmp_path / "history"))
+    loader.load(0, log_of(spark, *early))
+    loader.load(1, log_of(spark, *played))
+    assert_matches_sql(loader.read(), load_sql("player_versions"), tmp_path)
+
+
+def test_the_versions_of_ordinary_players_are_cut_after_one_shuffle(spark, tmp_path, as_if_large):
+    played = log_of(spark, *[session(f"p{n}", at(day)) for n in range(200) for day in (0, 1)])
+    with recorded_plans(spark) as plans:
+        PlayerHistoryLoader(spark, str(tmp_path)).load(0, played)
+    shuffles = re.findall(r"\) Exchange\nInput (.*\btime#.*)", "\n".join(plans))
+    assert len(set(shuffles)) == 1
+
+
 def test_uploads_count_once_each_and_give_what_a_rebuild_gives(spark, awkward_dir, tmp_path, crash):
     def uploads(*names):
         contents = {
