@@ -24,6 +24,10 @@ _CANDIDATES = 3
 _MIXERS = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 # Means are rounded, so that the order in which tasks add up cannot break a tie between centres.
 _CENTRE_DECIMALS = 12
+# As shares of the squared lengths: a gap between two distances that may be mere rounding, and a
+# cost so low that subtracting those lengths would lose digits of it.
+_CLOSE_CALL = 1e-12
+_TIGHT_FIT = 1e-4
 
 
 @dataclass(frozen=True)
@@ -178,13 +182,32 @@ def _costs(block: np.ndarray, trials: list[np.ndarray]) -> np.ndarray:
 
 
 def _assignment_sums(block: np.ndarray, trials: list[np.ndarray]) -> np.ndarray:
-    """Per trial: the points' cost, and each cluster's size and sums."""
-    sums = []
+    """Per trial: the points' cost, and each cluster's size and sums.
+
+    A squared distance is |x|^2 + |c|^2 - 2 c.x, so one matrix product ranks the centres and another
+    adds up their members. Where that form's rounding could matter, distances are taken directly.
+    """
+    points = block[: trials[0].shape[1]]
+    padded = np.vstack([np.ones(points.shape[1]), points])
+    norms = np.einsum("ij,ij->j", points, points)
+    scale, slack, sums = norms.sum(), _CLOSE_CALL * norms, []
     for centres in trials:
-        distances, (k, width) = _distances(block, centres), centres.shape
-        members = distances.argmin(axis=0)
-        sums.append([distances.min(axis=0).sum()])
-        sums += [np.bincount(members, values, k) for values in (None, *block[:width])]
+        lengths = np.einsum("ij,ij->i", centres, centres)
+        scores = np.column_stack([lengths, -2 * centres]) @ padded
+        reach = scores.min(axis=0)
+        cost = scale + reach.sum()
+        if cost < _TIGHT_FIT * scale:
+            cost = _distances(points, centres).min(axis=0).sum()
+        reach += slack
+        reach += _CLOSE_CALL * lengths.max()
+        members = np.less_equal(scores, reach, out=scores)
+        totals = padded @ members.T
+        if totals[0].sum() != len(norms):
+            close = np.flatnonzero(members.sum(axis=0) != 1)
+            members[:, close] = 0
+            members[_distances(points[:, close], centres).argmin(axis=0), close] = 1
+            totals = padded @ members.T
+        sums += [[cost], totals.ravel()]
     return np.concatenate(sums)
 
 

@@ -136,6 +136,29 @@ def test_a_centre_without_members_stays_and_iterations_are_limited(spark):
     assert settled.means.ravel().tolist() == [1, 10, 99]
 
 
+def test_a_pass_takes_direct_distances_only_for_close_calls(monkeypatch):
+    centres = np.array([[0.1, 0.7], [0.3, 0.7], [-2.0, 1.0]])
+    midway = np.column_stack([np.full(20, 0.2), np.linspace(0, 1, 20)])
+    points = np.vstack([np.random.default_rng(0).normal(size=(5000, 2)), midway])
+    direct, measured = kmeans._distances, []
+    distances = direct(points.T, centres)
+
+    def counting(block, centres):
+        measured.append(block.shape[1])
+        return direct(block, centres)
+
+    monkeypatch.setattr(kmeans, "_distances", counting)
+    totals = [np.bincount(distances.argmin(axis=0), values) for values in (None, *points.T)]
+    expected = np.concatenate([[distances.min(axis=0).sum()], *totals])
+    assert kmeans._assignment_sums(points.T, [centres]) == pytest.approx(expected, rel=1e-12)
+    assert measured == [20]
+
+
+def test_points_far_from_the_origin_keep_their_nearest_centre_and_exact_cost():
+    points, centres = 1e9 + np.array([[0.0, 1.0, 2.0, 3.0]]), 1e9 + np.array([[0.0], [2.0]])
+    assert kmeans._assignment_sums(points, [centres]).tolist() == [2, 2, 2, 2e9 + 1, 2e9 + 5]
+
+
 def test_a_cluster_that_leads_twice_keeps_its_first_name(spark):
     profiles = small_table(
         spark,
