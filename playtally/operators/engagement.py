@@ -5,14 +5,20 @@ The six standard reports take either the stored fact or ``events.sessions`` of a
 shuffles them by group and player after combining on the map side, so no group is a bottleneck.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.numeric import round_half_away, round_half_even
 from playtally.functions.times import date_label, hour_label, peak_hour_flag
+from playtally.operators.skew import among, hot_keys
 from playtally.operators.summaries import percent_of_sum, top_k
 from playtally.sources.scratch import materialize
 
+# How many sessions one task sums up for all reports at once, which bounds its hash tables.
+_SESSIONS_PER_TASK = 400_000
+
 
 def daily_active(sessions: DataFrame, player: str = "player_id") -> DataFrame:
     """Players, sessions, mean length and hours of each date with play, by date."""
@@ -52,18 +58,10 @@ def weekend_vs_weekday(sessions: DataFrame, player: str = "player_id") -> DataFr
 def activity_reports(
     sessions: DataFrame, games: DataFrame, player: str = "player_id", game: str = "game"
 ) -> dict[str, DataFrame]:
-    """All six reports by the names of their result tables, from one pass over the sessions."""
+    """All six reports by the names of their result tables, from one shuffle of the sessions."""
     keys = ("date", game, "player_type", "hour", "region", "is_weekend")
-    sets = [[key] if key == "hour" else [key, player] for key in keys]
-    report = F.coalesce(*[F.when(F.grouping(key) == 0, key) for key in keys]).alias("report")
-    sums = [F.sum(name).alias(name) for name in ("sessions", "timed", "minutes")]
-    totals = materialize(
-        sessions.groupingSets(sets, *keys, player)
-        .agg(report, *_volume())
-        .groupBy("report", *keys)
-        .agg(F.count(player).alias("players"), *sums)
-    )
-    by = {key: totals.where(F.col("report") == key) for key in keys}
+    totals = materialize(_play_by_each(sessions, keys, player))
+    by = {key: totals.where(F.col("report") == report) for report, key in enumerate(keys)}
     return {
         "eda_dau": _daily(by["date"]),
         "eda_game_engagement": _games(by[game], games, game),
@@ -136,6 +134,32 @@ def _play_by(sessions: DataFrame, key: str, player: str) -> DataFrame:
     return sessions.groupBy(key).agg(F.count_distinct(player).alias("players"), *_volume())
 
 
+def _play_by_each(sessions: DataFrame, keys: Sequence[str], player: str) -> DataFrame:
+    """The totals by each of several keys; ``report`` is the key's place among them.
+
+    A task holds an entry per player and value of each key. So the sessions are first dealt out by
+    player, over as many tasks as their number takes, and most players are counted where they land.
+    Only a hot account is split among tasks, and keeps its name until its parts have met.
+    """
+    cores = sessions.sparkSession.sparkContext.defaultParallelism
+    tasks = max(sessions.count() // _SESSIONS_PER_TASK + 1, cores)
+    part = F.when(among(player, hot_keys(sessions, player)), F.spark_partition_id()).alias("part")
+    own_key = {key: F.when(F.col("report") == n, F.col(key)) for n, key in enumerate(keys)}
+    sums = [F.sum(name).alias(name) for name in ("sessions", "timed", "minutes")]
+    return (
+        sessions.select(*keys, player, "duration_mins", part)
+        .repartition(tasks, player, "part")
+        .withColumn("report", F.explode(F.lit(list(range(len(keys))))))
+        .withColumns(own_key)
+        .groupBy(player, "part", "report", *keys)
+        .agg(*_volume())
+        .groupBy("report", *keys, F.when(F.isnotnull("part"), F.col(player)).alias("hot"))
+        .agg(F.count(player).alias("players"), *sums)
+        .groupBy("report", *keys)
+        .agg(F.expr("sum(IF(hot IS NULL, players, 1)) AS players"), *sums)
+    )
+
+
 def _mean_minutes(name: str) -> Column:
     return round_half_away(F.try_divide("minutes", "timed"), 1).alias(name)
 

@@ -17,6 +17,7 @@ from playtally.session import shuffle_partitions
 from playtally.sources.scratch import materialize
 
 _PIECES_PER_TASK = 8
+_ROWS_PER_TASK = 500_000
 
 
 def sort_evenly(
@@ -64,18 +65,22 @@ def keys_in_time_order(
     ``times`` has the same times as the table but is cheaper to read. Its rows are counted by the
     minute, which fixes each task's minutes and first key beforehand. A minute that would overload
     its task, as with a flood of copies, leaves the work to ``surrogate_keys``, which can split it.
+    More than ``tasks`` are used where each would otherwise sort over half a million rows.
     """
     minute = time_slot(F.col(order[0]), timedelta(minutes=1))
     ranges = sorted(
         times.groupBy(minute.alias("minute"))
         .count()
         .selectExpr("*", "sum(count) OVER (ORDER BY minute) - count AS before")
-        .withColumn("task", F.expr(f"before * {tasks} DIV sum(count) OVER ()"))
+        .selectExpr("*", "sum(count) OVER () AS total")
+        .withColumn("tasks", F.expr(f"greatest({tasks}, total DIV {_ROWS_PER_TASK} + 1)"))
+        .withColumn("task", F.expr("before * tasks DIV total"))
         .groupBy("task")
         .agg(F.min("minute"), F.min("before"), F.sum("count"))
         .collect()
     )
     _, starts, before, sizes = zip(*ranges or [(0, 0, 0, 0)])
+    tasks = max(tasks, sum(sizes) // _ROWS_PER_TASK + 1)
     if max(sizes) > 2 * sum(sizes) / tasks:
         return surrogate_keys(table, order, key, tasks)
     # Each row finds its task by a binary search in the tasks' first minutes.

@@ -52,6 +52,14 @@ def test_keys_in_time_order_are_dense_and_need_a_copy_only_for_a_flood(spark, si
     assert not size or largest_share(keyed.withColumn("task", task), "task") < 0.25
 
 
+def test_keys_in_time_order_take_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "_ROWS_PER_TASK", 100, raising=False)
+    table = spark.range(1000).selectExpr("TIMESTAMP_NTZ '1970-01-02' + id * INTERVAL 1 MINUTE AS t")
+    keyed = ordering.keys_in_time_order(table, table, ["t"], "key", tasks=2)
+    assert rows(keyed) == [(key, *row) for key, row in enumerate(rows(table), start=1)]
+    assert largest_share(keyed.withColumn("task", F.spark_partition_id()), "task") <= 0.1
+
+
 @pytest.mark.parametrize("given_slices", [False, True])
 def test_running_totals_cross_slices_and_stop_at_groups(spark, given_slices):
     amounts = {group: [random.Random(n).randint(-5, 9) for n in range(60)] for group in ("a", None)}

@@ -7,8 +7,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from playtally import queries
+from playtally.operators import engagement
+from playtally.operators.events import sessions
 from playtally.sources.scratch import materialize
-from tests.support import data_dir, plan_of, recorded_plans
+from tests.support import data_dir, plan_of, recorded_plans, rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -79,6 +81,27 @@ def test_the_fact_is_shuffled_once_for_each_lookup_and_once_for_its_keys(spark):
     assert len(re.findall(r"\) Exchange\nInput .*event_seq", text)) == 3 and log_scans([text]) == 1
 
 
+@pytest.mark.parametrize("size", [5_000, 10_000])
+def test_the_reports_take_more_tasks_for_more_sessions(spark, monkeypatch, size):
+    monkeypatch.setattr(engagement, "_SESSIONS_PER_TASK", 500, raising=False)
+    log = spark.range(0, size, numPartitions=3).selectExpr(
+        "CASE id % 5 WHEN 0 THEN 'guest' WHEN 1 THEN NULL ELSE string(id % 701) END AS player_id",
+        "'session_start' AS event_type",
+        "TIMESTAMP_NTZ '2025-01-06' + id * INTERVAL 3 MINUTES AS event_ts",
+        "double(nullif(id % 7, 0)) AS session_duration_mins",
+        *[f"string(nullif(id % 3, 0)) AS {name}" for name in ("game", "region", "player_type")],
+    )
+    played = sessions(log)
+    games = spark.sql("SELECT '1' game, 'One' game_name, 'Action' primary_genre, 4D catalog_rating")
+    with recorded_plans(spark) as plans:
+        reports = engagement.activity_reports(played, games)
+    (text,) = [text for text in plans if "InsertIntoHadoopFsRelationCommand" in text]
+    tasks = set(re.findall(r"hashpartitioning\(.*player_id.*, (\d+)\)", text))
+    assert tasks == {str(max(size // 500 + 1, spark.sparkContext.defaultParallelism))}
+    assert rows(reports["eda_dau"]) == rows(engagement.daily_active(played))
+    assert rows(reports["eda_regional"]) == rows(engagement.regional_stats(played))
+
+
 def test_a_global_row_number_behind_a_stored_table_would_be_noticed(spark, monkeypatch):
     def naive_keys(table, order, key):
         return materialize(table.select(F.row_number().over(Window.orderBy(order)).alias(key), "*"))
