@@ -15,6 +15,9 @@ _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _TIME = r"\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?"
 _END_OF_TIME = "TIMESTAMP_NTZ '9999-12-31 00:00:00'"
 
+# Looking a name up is far cheaper than formatting the date of every session.
+_DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+
 
 def parse_date(text: Column) -> Column:
     """Read ``yyyy-MM-dd``; other text and impossible dates give null."""
@@ -39,7 +42,7 @@ def calendar_parts(date: Column | str) -> dict[str, Column]:
         "month": F.month(date),
         "month_name": F.date_format(date, "MMMM"),
         "week": F.weekofyear(date),
-        "day_of_week": F.date_format(date, "EEEE"),
+        "day_of_week": F.lit(_DAY_NAMES)[F.weekday(date)],
         "is_weekend": is_weekend(date),
     }
 

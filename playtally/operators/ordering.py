@@ -18,6 +18,8 @@ from playtally.sources.scratch import materialize
 
 _PIECES_PER_TASK = 8
 _ROWS_PER_TASK = 500_000
+# The low 33 bits of ``monotonically_increasing_id`` count a partition's rows from 0.
+_IDS_PER_PARTITION = 2**33
 
 
 def sort_evenly(
@@ -88,9 +90,12 @@ def keys_in_time_order(
     for step in reversed([2**bit for bit in range(len(starts).bit_length())]):
         further = f"IF(_minute >= get({bounds}, _task + {step - 1}), {step}, 0)"
         rows = rows.withColumn("_task", F.expr(f"_task + {further}"))
-    place = F.row_number().over(Window.partitionBy("_task").orderBy(*order))
+    # A window would sort by the task first, which defeats Spark's fast comparison of leading
+    # values, and would then buffer all of the task's rows.
+    ordered = rows.repartitionById(len(starts), "_task").sortWithinPartitions(*order)
+    place = F.monotonically_increasing_id() % _IDS_PER_PARTITION + 1
     number = (F.expr(f"{_longs(before)}[_task]") + place).alias(key)
-    return rows.repartitionById(len(starts), "_task").select(number, *table.columns)
+    return ordered.select(number, *table.columns)
 
 
 def running_total(

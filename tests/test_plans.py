@@ -81,6 +81,12 @@ def test_the_fact_is_shuffled_once_for_each_lookup_and_once_for_its_keys(spark):
     assert len(re.findall(r"\) Exchange\nInput .*event_seq", text)) == 3 and log_scans([text]) == 1
 
 
+def test_the_fact_is_numbered_by_a_sort_on_time_without_buffering(spark):
+    text = plan(spark, "fact_sessions")
+    assert re.search(r"\) Sort\nInput .*\nArguments: \[event_ts#\d+ ASC", text)
+    assert not re.search(r"^\(\d+\) Window", text, re.MULTILINE)
+
+
 @pytest.mark.parametrize("size", [5_000, 10_000])
 def test_the_reports_take_more_tasks_for_more_sessions(spark, monkeypatch, size):
     monkeypatch.setattr(engagement, "_SESSIONS_PER_TASK", 500, raising=False)
